@@ -62,5 +62,6 @@ def publish_statements(spark: SparkSession, statements: Sequence[Statement], out
         return {"statement_no": number, "title": statement.title, **figures}
 
     lines = concurrently(spark, *(functools.partial(run, *pair) for pair in enumerate(statements, 1)))
-    published = publish_report(spark, output, "analytic_report", {"statements": lines})
+    failed = [line["title"] for line in lines if "error" in line]
+    published = publish_report(spark, output, "report", {"statements": lines, "failed": failed})
     return Outcome(small_frame(spark, lines, CONTENTS), published)

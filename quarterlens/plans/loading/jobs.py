@@ -20,9 +20,15 @@ from quarterlens.session import concurrently, materialize
 from quarterlens.sources.columns import require_columns
 from quarterlens.sources.csv_files import CONSOLIDATED_CSV
 from quarterlens.sources.outputs import publish
-from quarterlens.sources.tables import read_delivery, read_optional_delivery
+from quarterlens.sources.tables import CSV_FORMATS, read_delivery, read_optional_delivery
 from quarterlens.sources.warehouse import Warehouse
 
+# The inputs in the order of their loads, each with the check for its table.
+CHECKS = {
+    "registry_rows": constraints.check_operators,
+    "consolidated_rows": constraints.check_expenses,
+    "aggregated_rows": constraints.check_totals,
+}
 VALUE_COLUMNS = {"expenses": "valor_despesas", "expense_totals": "total_despesas"}
 
 
@@ -35,9 +41,11 @@ class Delivery:
     first_row_id: int
 
     @classmethod
-    def of(cls, checked: DataFrame) -> "Delivery":
+    def check(cls, name: str, rows: DataFrame) -> "Delivery":
+        """Check the rows of the input ``name``; it is refused if it lacks a required column."""
+        require_columns(rows, CSV_FORMATS[name].required)
         checked, counts = materialize_and_count(
-            checked.select("row_id", "clean", "reasons"),
+            CHECKS[name](rows).select("row_id", "clean", "reasons"),
             first_row_id=F.min("row_id"),
             **constraints.verdict_counts(),
         )
@@ -45,17 +53,10 @@ class Delivery:
         return cls(constraints.accepted(checked), counts, first_row_id)
 
     @classmethod
-    def of_operators(cls, registry: DataFrame) -> "Delivery":
-        return cls.of(constraints.check_operators(registry))
-
-    @classmethod
-    def of_expenses(cls, consolidated: DataFrame) -> "Delivery":
-        require_columns(consolidated, CONSOLIDATED_CSV.required)
-        return cls.of(constraints.check_expenses(consolidated))
-
-    @classmethod
-    def of_totals(cls, aggregated: DataFrame) -> "Delivery":
-        return cls.of(constraints.check_totals(aggregated))
+    def read(cls, spark: SparkSession, folder: str, name: str) -> "Delivery":
+        """Read and check an input. Only expenses must be there; other inputs may be absent."""
+        read = read_delivery if name == "consolidated_rows" else read_optional_delivery
+        return cls.check(name, read(spark, folder, name))
 
     def after(self, stored: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
         """The rows with an ``id`` past the stored ones, and a way to trace such ids back.
@@ -196,9 +197,9 @@ def load_all(
     """
     deliveries = concurrently(
         warehouse.spark,
-        lambda: Delivery.of_operators(registry),
-        lambda: Delivery.of_expenses(consolidated),
-        lambda: Delivery.of_totals(aggregated),
+        lambda: Delivery.check("registry_rows", registry),
+        lambda: Delivery.check("consolidated_rows", consolidated),
+        lambda: Delivery.check("aggregated_rows", aggregated),
     )
     warehouse.recreate()
     for load, delivery in zip((load_operators, load_expenses, load_totals), deliveries):

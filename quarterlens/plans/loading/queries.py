@@ -1,14 +1,17 @@
 """Loads and merges, each run on a working copy of the stored tables, and checks of those tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterlens.operators import audits, constraints, fuzzy, merging
 from quarterlens.plans.loading import jobs
 from quarterlens.plans.loading.jobs import Delivery
 from quarterlens.plans.loading.refresh import refresh
+from quarterlens.reporting import Outcome
 from quarterlens.schemas import STORED_TABLES
 from quarterlens.session import scratch_folder
-from quarterlens.sources.tables import read_delivery, read_optional_delivery, read_table, read_tables
+from quarterlens.sources.tables import read_delivery, read_table, read_tables
 from quarterlens.sources.warehouse import Warehouse
 
 
@@ -24,39 +27,37 @@ def rebuild_database(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_operators(spark: SparkSession, folder: str) -> DataFrame:
     """The operator table after a registry delivery; missing fields keep their stored values."""
-    delivery = Delivery.of_operators(read_delivery(spark, folder, "registry_rows"))
-    return jobs.load_operators(Warehouse.copy_of(spark, folder), delivery).rows
+    return _on_copy(jobs.load_operators, spark, folder, "registry_rows")
 
 
 def load_expenses(spark: SparkSession, folder: str) -> DataFrame:
     """The expense table after appending the consolidated rows, with each row's origin."""
-    return jobs.load_expenses(Warehouse.copy_of(spark, folder), _expenses(spark, folder)).rows
+    return _on_copy(jobs.load_expenses, spark, folder, "consolidated_rows")
 
 
 def load_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The totals table after appending the aggregated rows, linked by name and state."""
-    return jobs.load_totals(Warehouse.copy_of(spark, folder), _totals(spark, folder)).rows
+    return _on_copy(jobs.load_totals, spark, folder, "aggregated_rows")
 
 
 def insert_missing_operators(spark: SparkSession, folder: str) -> DataFrame:
     """The operator table with a bare row for each tax id that has expenses to load but no row."""
-    warehouse = Warehouse.copy_of(spark, folder)
-    return jobs.insert_missing_operators(warehouse, _expenses(spark, folder)).rows
+    return _on_copy(jobs.insert_missing_operators, spark, folder, "consolidated_rows")
 
 
 def upsert_expenses_keep_greater(spark: SparkSession, folder: str) -> DataFrame:
     """The expense table merged with a delivery: the greatest value per operator and quarter."""
-    return jobs.merge_expenses(Warehouse.copy_of(spark, folder), _expenses(spark, folder)).rows
+    return _on_copy(jobs.merge_expenses, spark, folder, "consolidated_rows")
 
 
 def upsert_totals_replace(spark: SparkSession, folder: str) -> DataFrame:
     """The totals table merged with a totals file: the newest figures per name and state."""
-    return jobs.merge_totals(Warehouse.copy_of(spark, folder), _totals(spark, folder)).rows
+    return _on_copy(jobs.merge_totals, spark, folder, "aggregated_rows")
 
 
 def replace_reloaded_periods(spark: SparkSession, folder: str) -> DataFrame:
     """The periods of the expense table after the delivered ones replaced the stored ones."""
-    return jobs.reload_periods(Warehouse.copy_of(spark, folder), _expenses(spark, folder)).rows
+    return _on_copy(jobs.reload_periods, spark, folder, "consolidated_rows")
 
 
 def cascade_delete_inactive(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,9 +95,7 @@ def match_unlinked_totals(spark: SparkSession, folder: str) -> DataFrame:
     return fuzzy.propose_operators(*read_tables(spark, folder, "expense_totals", "operators"))
 
 
-def _expenses(spark: SparkSession, folder: str) -> Delivery:
-    return Delivery.of_expenses(read_delivery(spark, folder, "consolidated_rows"))
-
-
-def _totals(spark: SparkSession, folder: str) -> Delivery:
-    return Delivery.of_totals(read_optional_delivery(spark, folder, "aggregated_rows"))
+def _on_copy(
+    job: Callable[[Warehouse, Delivery], Outcome], spark: SparkSession, folder: str, delivered: str
+) -> DataFrame:
+    return job(Warehouse.copy_of(spark, folder), Delivery.read(spark, folder, delivered)).rows

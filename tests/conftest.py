@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 
 from quarterlens.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import awkward_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -25,3 +25,8 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def samples(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))

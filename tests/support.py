@@ -1,17 +1,34 @@
 """Building small tables, and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from quarterlens import schemas
 from quarterlens.crosscheck import sql_for
+from quarterlens.sources.versioned import Versions
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def write_table(folder: Path | str, name: str, rows: Iterable[Mapping], part: str = "0") -> None:
@@ -72,3 +89,24 @@ def assert_same_rows(actual: Iterable[Mapping], expected: Iterable[Mapping]) ->
         }
         assert ours == {**theirs, **close}
     assert len(actual) == len(expected)
+
+
+def failing_midway(rows: DataFrame) -> DataFrame:
+    """``rows`` whose last task fails, as if the job had been stopped there."""
+    is_fine = F.spark_partition_id() < 3
+    return rows.repartition(4).where(F.assert_true(is_fine, "stopped for the test").isNull())
+
+
+@contextmanager
+def stopping_at(folder_name: str) -> Iterator[None]:
+    """Expect a job to stop when it is about to write a new version of the output ``folder_name``."""
+    write = Versions.write
+
+    def write_or_stop(versions: Versions, *arguments) -> str:
+        if Path(versions.path).name == folder_name:
+            raise RuntimeError("stopped for the test")
+        return write(versions, *arguments)
+
+    with mock.patch.object(Versions, "write", write_or_stop):
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield

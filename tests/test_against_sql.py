@@ -5,18 +5,12 @@ import pytest
 from quarterlens import schemas
 from quarterlens.catalog import QUERIES
 from quarterlens.crosscheck import has_sql
-from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, write_tables
 
 WITH_SQL = [name for name, query in QUERIES.items() if has_sql(query)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
 
-@pytest.fixture(scope="module")
-def awkward(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
-
-
 @pytest.fixture(scope="module")
 def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(schemas.TABLES, ()))
