@@ -12,8 +12,8 @@ from quarterlens.plans.analytics import jobs as analytics
 from quarterlens.plans.intake import jobs as intake
 from quarterlens.plans.ledger import jobs as ledger
 from quarterlens.plans.loading import jobs as loading
-from quarterlens.plans.loading.jobs import Delivery
-from quarterlens.plans.loading.refresh import refresh
+from quarterlens.plans.loading.delivery import Delivery
+from quarterlens.plans.loading.refresh import refresh, refresh_from_archives
 from quarterlens.plans.quality import jobs as quality
 from quarterlens.reporting import Outcome, log
 from quarterlens.session import build_session
@@ -49,6 +49,8 @@ JOBS: dict[str, Job] = {
     "rebuild": loading.rebuild,
     "report": _reading(analytics.report, "expenses", "operators"),
     "refresh": refresh,
+    "refresh-from-portal": refresh_from_archives,
+    "registry": _reading(intake.publish_registry, "listing_pages", "registry_files"),
     "catalogue-archives": _reading(intake.catalogue_archives, "archives"),
     "land-expense-rows": _reading(intake.land_expense_rows, "archives"),
     "flag": _reading(quality.flag, "consolidated_rows"),
@@ -90,8 +92,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _run(arguments: argparse.Namespace) -> int:
-    outcome = JOBS[arguments.name](build_session(arguments.master), arguments.input, arguments.output)
-    return int(bool(outcome.report.get("stopped") or outcome.report.get("failed")))
+    spark = build_session(arguments.master)
+    report = JOBS[arguments.name](spark, arguments.input, arguments.output).report
+    return 1 if report.get("stopped") or report.get("failed") else 0
 
 
 def _stream(arguments: argparse.Namespace) -> int:
@@ -125,7 +128,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quarterlens", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, summary: str, action: Callable, choices: dict) -> argparse.ArgumentParser:
+    def command(
+        name: str, summary: str, action: Callable, choices: dict
+    ) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=summary)
         sub.add_argument("name", choices=choices, metavar="NAME", help=", ".join(choices))
         sub.add_argument("--input", required=True, help="the folder of the input tables")

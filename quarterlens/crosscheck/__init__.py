@@ -1,7 +1,7 @@
 """Independent statements of the queries' results, in DuckDB SQL over views named as the tables.
 
-A query's statement is the ``.sql`` file of its name beside its code. ``$name`` in a statement stands
-for the shared fragment ``name.sql`` in this folder.
+A query's statement is the ``.sql`` file of its name beside its code. ``$name`` in a statement
+stands for the shared fragment ``name.sql`` in this folder.
 """
 
 import inspect

@@ -1,5 +1,7 @@
 """Tax ids and money as the dashboard and the printed reports show them."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,8 +32,8 @@ def currency_text(value: ColumnOrName) -> Column:
 def short_text(value: ColumnOrName) -> Column:
     """An axis label: ``R$ 2.5M`` from a million up, else whole thousands like ``R$ 12K``."""
     value = money_or_zero(value)
-    millions = F.concat(F.round(value / 1_000_000, 1).cast("string"), F.lit("M"))
-    thousands = F.concat(F.round(value / 1_000, 0).cast("string"), F.lit("K"))
+    millions = F.concat(F.round(value * Decimal("1e-6"), 1).cast("string"), F.lit("M"))
+    thousands = F.concat(F.round(value * Decimal("1e-3"), 0).cast("string"), F.lit("K"))
     return F.concat(F.lit("R$ "), F.when(value >= 1_000_000, millions).otherwise(thousands))
 
 

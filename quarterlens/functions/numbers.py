@@ -9,52 +9,61 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from quarterlens.functions.text import ColumnOrName, as_column, trim
+from quarterlens.functions.text import WHITE_SPACE, ColumnOrName, as_column, trim
 from quarterlens.schemas import MONEY, MONEY_SUM
 
-_MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_PLAIN_NUMBER = rf"\A{_MANTISSA}\z"
-_NUMBER = rf"\A{_MANTISSA}(?:[eE][+-]?[0-9]++)?\z"
-_INTEGER = r"\A[+-]?[0-9]{1,9}\z"
-_USUAL_BALANCE = r"\A-?[0-9]{1,16}+[,.][0-9]{2}\z"
+_SPACE = r"\p{IsWhite_Space}*+"
+_DIGITS = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_NUMBER = rf"\A{_SPACE}[+-]?{_DIGITS}{_SPACE}\z"
+_POSITIVE = rf"\A{_SPACE}\+?(?=[0.]*+[1-9]){_DIGITS}{_SPACE}\z"
+_NEGATIVE = rf"\A{_SPACE}-(?=[0.]*+[1-9]){_DIGITS}{_SPACE}\z"
+_INTEGER = rf"\A{_SPACE}[+-]?[0-9]{{1,9}}{_SPACE}\z"
+
+# Nine in ten values need no cleaning. Recognising those first halves the cost of a scan.
+_USUAL_INTEGER = r"\A[0-9]{1,9}+\z"
+_USUAL_NUMBER = r"\A-?[0-9]++\.?[0-9]*+\z"
+_USUAL_BALANCE = r"\A-?[0-9]++[,.][0-9]*+\z"
 
 # Balances of 10^18 and more do not fit, and count as unreadable.
 _BALANCE = DecimalType(20, 2)
 
 
 def is_number(text: ColumnOrName) -> Column:
-    """Whether the trimmed ``text`` is a number; false for null."""
-    return as_column(text).isNotNull() & trim(text).rlike(_NUMBER)
+    """Whether ``text`` is a number, give or take outer white space; false for null."""
+    text = as_column(text)
+    return text.isNotNull() & text.rlike(_NUMBER)
 
 
 def number(text: ColumnOrName) -> Column:
     """``text`` as an unrounded double, or null."""
-    return F.when(is_number(text), trim(text).try_cast("double"))
+    text = as_column(text)
+    usual = F.when(text.rlike(_USUAL_NUMBER), text.try_cast("double"))
+    return usual.when(text.rlike(_NUMBER), trim(text).try_cast("double"))
 
 
 def sign(text: ColumnOrName) -> Column:
     """-1, 0 or 1 for a number, else null. Read off the digits, so ``1e-999`` is positive."""
-    trimmed = trim(text)
-    return F.when(
-        is_number(text),
-        F.when(~trimmed.rlike(r"\A[^eE]*[1-9]"), 0).when(trimmed.startswith("-"), -1).otherwise(1),
-    )
+    text = as_column(text)
+    return F.when(text.rlike(_POSITIVE), 1).when(text.rlike(_NEGATIVE), -1).when(is_number(text), 0)
 
 
 def integer(text: ColumnOrName) -> Column:
     """``text`` as an int if it is an optional sign and one to nine digits, else null."""
-    trimmed = trim(text)
-    return F.when(trimmed.rlike(_INTEGER), trimmed.try_cast("int"))
+    text = as_column(text)
+    usual = F.when(text.rlike(_USUAL_INTEGER), text.try_cast("int"))
+    return usual.when(text.rlike(_INTEGER), trim(text).try_cast("int"))
 
 
 def money(text: ColumnOrName, kind: DecimalType = MONEY) -> Column:
     """``text`` rounded to cents; null if it is no number or does not fit ``kind``."""
-    return _decimal(trim(text), kind)
+    text = as_column(text)
+    usual = F.when(text.rlike(_USUAL_NUMBER), text.try_cast(kind))
+    return usual.otherwise(_decimal(trim(text), kind))
 
 
 def bare_balance(text: ColumnOrName) -> Column:
-    """A balance text without its currency sign and white space."""
-    return F.regexp_replace(text, r"[R$\p{IsWhite_Space}]+", "")
+    """A balance text with points for commas, and without currency sign and white space."""
+    return F.translate(text, f",R${WHITE_SPACE}", ".")
 
 
 def balance(text: ColumnOrName) -> Column:
@@ -63,15 +72,16 @@ def balance(text: ColumnOrName) -> Column:
     ``R$ 1234,56`` is readable and ``1.234,56`` is not.
     """
     text = as_column(text)
-    # Nine in ten balances need no cleaning; taking them first halves the cost of a ledger scan.
-    usual = F.when(text.rlike(_USUAL_BALANCE), _commas_as_points(text).try_cast(_BALANCE))
-    return usual.otherwise(_decimal(_commas_as_points(bare_balance(text)), _BALANCE))
+    pointed = F.replace(text, F.lit(","), F.lit("."))
+    usual = F.when(text.rlike(_USUAL_BALANCE), pointed.try_cast(_BALANCE))
+    return usual.otherwise(_decimal(bare_balance(text), _BALANCE))
 
 
 def grouped_balance(text: ColumnOrName) -> Column:
     """Like `balance`, but next to a comma points separate thousands, as in ``1.234,56``."""
     text = as_column(text)
-    return balance(F.when(text.contains(","), F.replace(text, F.lit("."))).otherwise(text))
+    ungrouped = F.replace(text, F.when(text.contains(","), ".").otherwise(""))
+    return _decimal(bare_balance(ungrouped), _BALANCE)
 
 
 def amount(text: ColumnOrName, thousands: bool = False) -> Column:
@@ -119,13 +129,8 @@ def rounded_quotient(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     return (hundredths / F.when(dividend < 0, -100).otherwise(100)).cast(MONEY_SUM)
 
 
-def _commas_as_points(text: Column) -> Column:
-    return F.replace(text, F.lit(","), F.lit("."))
-
-
 def _decimal(text: Column, kind: DecimalType) -> Column:
     # A decimal cast would expand an exponent such as 1e-99999999 digit by digit.
     size = F.abs(text.try_cast("double"))
-    scientific = F.when(size < 0.001, F.lit(0).cast(kind)).when(size < 1e38, text.try_cast(kind))
-    plain = F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(kind))
-    return plain.when(text.rlike(_NUMBER), scientific)
+    value = F.when(size < 0.001, F.lit(0).cast(kind)).when(size < 1e38, text.try_cast(kind))
+    return F.when(text.rlike(_NUMBER), value)

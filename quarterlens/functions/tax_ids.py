@@ -48,13 +48,17 @@ def is_plausible(tax_id: ColumnOrName) -> Column:
 
 def is_valid(tax_id: ColumnOrName) -> Column:
     """Whether ``tax_id``, given as bare digits, is plausible with both check digits right."""
-    figures = [F.ascii(F.substring(tax_id, place + 1, 1)) - ord("0") for place in range(LENGTH)]
-    valid = is_plausible(tax_id)
-    for weights in CHECK_WEIGHTS:
+    # Read as hexadecimal, each digit takes four bits of one number, and needs no substring of its
+    # own. Other text stands in as 00000000000001, which is not valid.
+    packed = F.coalesce(F.when(is_plausible(tax_id), F.conv(tax_id, 16, 10).cast("long")), F.lit(1))
+    figures = [F.shiftright(packed, 4 * place).bitwiseAND(15) for place in reversed(range(LENGTH))]
+
+    def has_right_digit(weights: tuple[int, ...]) -> Column:
         weighted = functools.reduce(operator.add, map(operator.mul, figures, weights))
         # What the sum lacks to a multiple of 11; a lack of 10 is written as 0.
-        valid &= figures[len(weights)] == F.pmod(-weighted, F.lit(11)) % 10
-    return valid
+        return figures[len(weights)] == F.pmod(-weighted, F.lit(11)) % 10
+
+    return operator.and_(*map(has_right_digit, CHECK_WEIGHTS))
 
 
 def with_leading_zeros(tax_id: ColumnOrName) -> Column:

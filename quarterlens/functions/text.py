@@ -20,12 +20,19 @@ def as_column(value: ColumnOrName) -> Column:
 
 def trim(text: ColumnOrName) -> Column:
     """``text`` without outer Unicode white space, no-break spaces included."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    trimmed = F.btrim(text, F.lit(WHITE_SPACE))
+    if not isinstance(text, str):
+        return trimmed
+    # A stored column is cheap to look at twice, and mostly has nothing to trim.
+    text = F.col(text)
+    last_byte = F.substring(text.cast("binary"), -1, 1).cast("string")
+    return F.when(_starts_visibly(text) & _starts_visibly(last_byte), text).otherwise(trimmed)
 
 
 def is_filled(text: ColumnOrName) -> Column:
     """Whether ``text`` has anything but white space; false for null."""
-    return as_column(text).isNotNull() & (trim(text) != "")
+    text = as_column(text)
+    return text.isNotNull() & (_starts_visibly(text) | (trim(text) != ""))
 
 
 def empty_as_null(text: ColumnOrName) -> Column:
@@ -39,7 +46,7 @@ def digits(text: ColumnOrName) -> Column:
 
 def without_punctuation(text: ColumnOrName) -> Column:
     """``text`` without the points, slashes and hyphens that tax ids are written with."""
-    return F.regexp_replace(text, "[./-]+", "")
+    return functools.reduce(F.replace, map(F.lit, "./-"), text)
 
 
 def fold(text: ColumnOrName) -> Column:
@@ -50,6 +57,10 @@ def fold(text: ColumnOrName) -> Column:
     return F.when(is_ascii, lowered).otherwise(unaccented)
 
 
+def _starts_visibly(text: Column) -> Column:
+    return text.between("!", "~")
+
+
 @functools.cache
 def _accent_table() -> tuple[str, str]:
     """The characters that Unicode composes from a base and marks, and their bases."""

@@ -74,11 +74,11 @@ def registry_duplicates(registry: DataFrame) -> DataFrame:
 
 def registry_versions(delivery: DataFrame) -> DataFrame:
     """The successive versions of each operator's entry among accepted registry rows."""
-    entries = materialize(delivery.select("cnpj", "row_id", F.struct(*OPERATOR_FIELDS).alias("entry")))
+    entry = F.struct(*OPERATOR_FIELDS).alias("entry")
+    entries = materialize(delivery.select("cnpj", "row_id", entry))
     compared = number_within(entries, ["cnpj"], ["row_id"], "row_no", {"before": ("entry", 1)})
-    starts = materialize(
-        compared.where(~F.col("entry").eqNullSafe(F.col("before"))).select("cnpj", "row_id", "entry")
-    )
+    is_change = ~F.col("entry").eqNullSafe(F.col("before"))
+    starts = materialize(compared.where(is_change).select(*entries.columns))
     versions = number_within(starts, ["cnpj"], ["row_id"], "version_no")
     ends = versions.select(
         "cnpj", (F.col("version_no") - 1).alias("version_no"), F.col("row_id").alias("until_row_id")
@@ -97,8 +97,8 @@ def registry_versions(delivery: DataFrame) -> DataFrame:
 
 def _problems(table: str, rows: DataFrame, key: str, **checks: Column) -> DataFrame:
     found = F.array(*(F.when(fails, problem) for problem, fails in checks.items()))
-    return rows.select(
+    return rows.withColumn("found", found).select(
         F.lit(table).alias("table_name"),
         F.col(key).cast("string").alias("row_key"),
-        F.explode(found).alias("problem"),
+        F.explode_outer("found").alias("problem"),
     ).where(F.isnotnull("problem"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quarterlens.functions import numbers
 from quarterlens.functions.periods import PERIOD
 from quarterlens.functions.text import fold
-from quarterlens.operators.joins import broadcast_if_small, skew_join
+from quarterlens.operators.joins import lookup_join
 from quarterlens.operators.ordering import number_all
 from quarterlens.schemas import MONEY
 
@@ -25,7 +25,7 @@ def above_average(expenses: DataFrame, min_quarters: int = MIN_QUARTERS) -> Data
     # Multiplying instead of dividing keeps the comparison exact.
     is_above = value * F.col("period_rows") > F.col("period_sum")
     spellings = (
-        skew_join(expenses, broadcast_if_small(quarters), PERIOD)
+        lookup_join(expenses, quarters, PERIOD)
         .groupBy("cnpj", "razao_social")
         .agg(
             F.min("id").alias("first_id"),

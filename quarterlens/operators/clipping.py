@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from quarterlens.functions.periods import PERIOD
-from quarterlens.operators.joins import broadcast_if_small, skew_join
+from quarterlens.operators.joins import lookup_join
 from quarterlens.reporting import materialize_and_count
 from quarterlens.schemas import DOUBLE, INT, LONG, schema
 from quarterlens.session import materialize, ship_with_tasks
@@ -61,10 +61,10 @@ def clipped_means(expenses: DataFrame, cell_bits: int = CELL_BITS) -> DataFrame:
         if not found["undecided"]:
             return clipped.drop("to_split")
         coarse = clipped.select(*PERIOD, F.inline("to_split"))
-        coarse = broadcast_if_small(coarse.withColumn("first_cell", _first_cell(low, cell_bits)))
-        inside = skew_join(values, coarse, [*PERIOD, "first_cell"]).where(cents.between(low, high))
+        coarse = coarse.withColumn("first_cell", _first_cell(low, cell_bits))
+        nearby = lookup_join(values, coarse, [*PERIOD, "first_cell"])
         width = F.shiftright(high - low, cell_bits) + 1
-        finer = _cells(inside, cents - (cents - low) % width)
+        finer = _cells(nearby.where(cents.between(low, high)), cents - (cents - low) % width)
         cells = cells.join(coarse, [*PERIOD, "low"], "left_anti").unionByName(finer)
 
 

@@ -1,5 +1,8 @@
 """From sums per filer to the consolidated file: tax ids, legal names and inconsistency flags."""
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +29,9 @@ def since(period: tuple[int, int]) -> Column:
 
 def id_map(records: DataFrame, order: ColumnOrName) -> DataFrame:
     """Per ``reg_ans``, its last record that has a ``cnpj`` and a ``razao_social``, trimmed."""
-    complete = records.where(is_filled("reg_ans") & is_filled("cnpj") & is_filled("razao_social"))
-    trimmed = complete.withColumns({name: trim(name) for name in ("reg_ans", "cnpj", "razao_social")})
+    fields = ("reg_ans", "cnpj", "razao_social")
+    complete = records.where(functools.reduce(operator.and_, map(is_filled, fields)))
+    trimmed = complete.withColumns({name: trim(name) for name in fields})
     return one_per_key(trimmed, ["reg_ans"], order, keep="last")
 
 

@@ -1,7 +1,7 @@
 """The constraints of the stored tables, checked on deliveries of text before they are loaded.
 
 Each ``check_*`` function keeps the delivered columns and adds two: ``clean``, a struct of the typed
-values, and ``reasons``, the rules that the row breaks. All of it works on streams too.
+values, and ``reasons``, the broken rules separated by commas. All of it works on streams too.
 """
 
 from collections.abc import Mapping
@@ -105,7 +105,8 @@ def accepted(checked: DataFrame) -> DataFrame:
 
 def refused(checked: DataFrame) -> DataFrame:
     """The other rows as they were delivered, with their ``reasons`` as an array."""
-    return checked.where(~is_accepted()).withColumn("reasons", F.split("reasons", ",")).drop("clean")
+    failed = checked.where(~is_accepted()).drop("clean")
+    return failed.withColumn("reasons", F.split("reasons", ","))
 
 
 def verdict_counts() -> dict[str, Column]:

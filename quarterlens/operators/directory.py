@@ -9,7 +9,7 @@ from quarterlens.functions import periods, tax_ids
 from quarterlens.functions.numbers import money_or_zero
 from quarterlens.functions.text import fold, is_filled, trim
 from quarterlens.operators import search
-from quarterlens.operators.joins import broadcast_if_small, skew_join
+from quarterlens.operators.joins import lookup_join, skew_join
 from quarterlens.operators.ordering import number_all, number_within, one_per_key
 from quarterlens.schemas import MONEY
 from quarterlens.session import materialize
@@ -57,10 +57,11 @@ def answer_listings(asked: DataFrame, operators: DataFrame, same: Sequence[str]
     total, page_size = F.col("total_items"), F.col("page_limit")
     skipped = (F.col("page").cast("long") - 1) * page_size
     last = F.least(skipped + page_size, total)
+    positions = F.when(last > skipped, F.sequence(skipped + 1, last))
     slots = (
         skew_join(asked.select("request_id", "page", "page_limit", *key), sizes, key, "left")
         .fillna(0, "total_items")
-        .withColumn("position", F.explode_outer(F.when(last > skipped, F.sequence(skipped + 1, last))))
+        .withColumn("position", F.explode_outer(positions))
     )
     return skew_join(slots, ranked, [*key, "position"], "left").select(
         "request_id",
@@ -136,7 +137,7 @@ def answer_details(
 def history(operators: DataFrame, expenses: DataFrame) -> DataFrame:
     """The expense rows of the given operators under the operator's name, newest in place 1."""
     filings = expenses.select("id", "cnpj", "ano", "trimestre", "valor_despesas")
-    named = materialize(skew_join(filings, operators.select("cnpj", "razao_social"), "cnpj"))
+    named = materialize(lookup_join(filings, operators.select("cnpj", "razao_social"), "cnpj"))
     return number_within(named, ["cnpj"], _newest_first(), "place").select(
         F.col("place").cast("int"),
         "cnpj",
@@ -151,8 +152,7 @@ def history(operators: DataFrame, expenses: DataFrame) -> DataFrame:
 
 def requested_histories(asked: DataFrame, operators: DataFrame, expenses: DataFrame) -> DataFrame:
     """The `history` of the operators in `operator_requests`, once however often they are named."""
-    wanted = operators.join(asked.select("cnpj").distinct(), "cnpj").select("cnpj", "razao_social")
-    return history(broadcast_if_small(wanted), expenses)
+    return history(operators.join(asked.select("cnpj").distinct(), "cnpj"), expenses)
 
 
 def documents(operators: DataFrame, totals: DataFrame, expenses: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ Two filters find the candidates, and neither can miss a match:
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterlens.functions.text import fold
@@ -24,6 +24,17 @@ MAX_DISTANCE = 2
 # Beyond this many names with one part, comparing costs more than listing the deletions.
 CROWD = 256
 
+# Where an intact part can be in the other name, as (which part, how much longer that name is, how
+# far the part has moved). The first part stays at the start and the last at the end. If both of
+# them were edited, the middle one has moved by at most one place from either end.
+_LENGTH_GAPS = range(-MAX_DISTANCE, MAX_DISTANCE + 1)
+_OWN_PARTS = [(index, 0, 0) for index in range(3)]
+_SURVIVING_PARTS = [
+    *((0, gap, 0) for gap in _LENGTH_GAPS),
+    *((1, front + back, front) for front in (-1, 0, 1) for back in (-1, 0, 1)),
+    *((2, gap, gap) for gap in _LENGTH_GAPS),
+]
+
 
 def propose_operators(totals: DataFrame, operators: DataFrame) -> DataFrame:
     """For each totals row without tax id, the operator of its state with the nearest name."""
@@ -53,14 +64,15 @@ def similar_names(
     Both sides hold each ``name`` once per value of the ``same`` columns, in which pairs agree.
     """
     bucket = [*same, "part"]
-    left_parts = materialize(left.select(*same, "name", F.explode(_own_parts()).alias("part")))
-    right_parts = right.select(*same, "name", F.explode(_surviving_parts()).alias("part"))
+    left_parts = materialize(_with_parts(left.select(*same, "name"), _OWN_PARTS))
+    right_parts = _with_parts(right.select(*same, "name"), _SURVIVING_PARTS)
     crowded, seen = materialize_and_count(
         left_parts.groupBy(*bucket).count().where(F.col("count") > crowd), buckets=F.count("*")
     )
 
     def pairs(ours: DataFrame, theirs: DataFrame, key: Sequence[str]) -> DataFrame:
-        joined = skew_join(ours, theirs.withColumnRenamed("name", "other"), key)
+        # Spark sizes an exploded side by its input, and might broadcast one far too large.
+        joined = skew_join(ours.hint("merge"), theirs.withColumnRenamed("name", "other"), key)
         return joined.select(*same, "name", "other")
 
     def crowded_variants(parts: DataFrame) -> DataFrame:
@@ -77,30 +89,14 @@ def similar_names(
     return measured.where(F.col("distance") >= 0).distinct()
 
 
-def _part(length: Column, index: int, shift: int = 0) -> Column:
-    """The key of third ``index`` of a name of ``length``, looked for ``shift`` places further."""
+def _with_parts(names: DataFrame, placements: Sequence[tuple[int, int, int]]) -> DataFrame:
+    """Each name once per placement, with the key of the ``part`` found there."""
+    index, longer_by, shift = (F.col("placement")[at] for at in range(3))
+    length = F.length("name") - longer_by
     start, end = F.floor(length * index / 3), F.floor(length * (index + 1) / 3)
     text = F.substring("name", (start + shift + 1).cast("int"), (end - start).cast("int"))
-    return F.xxhash64(length, F.lit(index), text)
-
-
-def _own_parts() -> Column:
-    return F.array(*(_part(F.length("name"), index) for index in range(3)))
-
-
-def _surviving_parts() -> Column:
-    """The keys of all parts that a near name could have left intact in this one.
-
-    The first part stays at the start and the last at the end. If both were edited, the middle
-    one has moved by at most one place from either end.
-    """
-    keys = []
-    for longer_by in range(-MAX_DISTANCE, MAX_DISTANCE + 1):
-        length = F.length("name") - longer_by
-        middle_shifts = [shift for shift in (-1, 0, 1) if abs(longer_by - shift) <= 1]
-        keys += [_part(length, 0), _part(length, 2, longer_by)]
-        keys += [_part(length, 1, shift) for shift in middle_shifts]
-    return F.array_distinct(F.array(*keys))
+    placed = names.withColumn("placement", F.explode(F.lit([list(place) for place in placements])))
+    return placed.select(*names.columns, F.xxhash64(length, index, text).alias("part"))
 
 
 def _deletion_variants(names: DataFrame) -> DataFrame:

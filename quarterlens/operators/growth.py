@@ -76,7 +76,7 @@ def deaccumulate(expenses: DataFrame) -> DataFrame:
 def volatility(expenses: DataFrame) -> DataFrame:
     """Mean and spread of each operator's spending in the quarters where it is known."""
     steps = (F.col(f"q{number}") - F.col(f"q{number - 1}") for number in QUARTERS[1:])
-    spending = yearly_figures(expenses).select("cnpj", F.explode(F.array("q1", *steps)).alias("spent"))
+    spending = yearly_figures(expenses).withColumn("spent", F.explode(F.array("q1", *steps)))
     mean, deviation = F.col("media_despesas"), F.col("desvio_padrao")
     return (
         spending.dropna(subset="spent")

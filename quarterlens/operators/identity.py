@@ -24,12 +24,10 @@ CHUNK_EDGES = 1_000_000
 
 def identity_groups(registry: DataFrame) -> DataFrame:
     """Each plausible tax id with the smallest id, the size and the registrations of its group."""
-    holdings = materialize(
-        registry.select(digits("cnpj").alias("cnpj"), trim("registro_operadora").alias("registro"))
-        .where(tax_ids.is_plausible("cnpj"))
-        .select(F.col("cnpj").cast("long").alias("node"), empty_as_null("registro").alias("registro"))
-        .distinct()
-    )
+    registro = empty_as_null(trim("registro_operadora")).alias("registro")
+    plausible = registry.withColumn("cnpj", digits("cnpj")).where(tax_ids.is_plausible("cnpj"))
+    node = F.col("cnpj").cast("long").alias("node")
+    holdings = materialize(plausible.select(node, registro).distinct())
     # Linking all holders of a number to its smallest holder takes no more edges than rows.
     hubs = holdings.dropna(subset="registro").groupBy("registro").agg(F.min("node").alias("parent"))
     roots = connected_components(skew_join(holdings, hubs, "registro").select("node", "parent"))

@@ -23,7 +23,7 @@ def skew_join(
 
     In outer, semi and anti joins, ``left`` is the side that may be skewed.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _keys(on)
     unlike = [key for key in keys if left.schema[key].dataType != right.schema[key].dataType]
     if unlike:
         raise TypeError(f"the join keys {unlike} differ in type, so their hashes would too")
@@ -32,13 +32,24 @@ def skew_join(
     return routed.join(right.withColumn(_ROUTE, route), [*keys, _ROUTE], how).drop(_ROUTE)
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``rows`` marked for broadcast if they prove small, else as they are, for a shuffle join.
+def lookup_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    max_rows: int = BROADCAST_ROWS,
+) -> DataFrame:
+    """Broadcast ``right`` if it proves small, else shuffle both sides in a `skew_join`.
 
-    Spark cannot foresee that an aggregate of a huge table is tiny, and shuffles the other side
-    of the join before it finds out. Measuring first saves that shuffle.
+    Spark cannot foresee that an aggregate of a huge table is tiny, and shuffles ``left`` before
+    it finds out. Measuring first saves that shuffle.
     """
-    fetched = rows.limit(max_rows + 1).toArrow()
+    fetched = right.limit(max_rows + 1).toArrow()
     if fetched.num_rows > max_rows or fetched.nbytes > BROADCAST_BYTES:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))
+        return skew_join(left, right.hint("merge"), on, how)
+    small = right.sparkSession.createDataFrame(fetched, right.schema)
+    return left.join(F.broadcast(small), _keys(on), how)
+
+
+def _keys(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)

@@ -11,7 +11,7 @@ from quarterlens.functions import tax_ids
 from quarterlens.functions.numbers import money_or_zero, money_sum
 from quarterlens.functions.periods import PERIOD
 from quarterlens.functions.text import fold
-from quarterlens.operators.joins import broadcast_if_small, skew_join
+from quarterlens.operators.joins import lookup_join, skew_join
 from quarterlens.schemas import MONEY_SUM, OPERATORS
 from quarterlens.session import materialize
 
@@ -27,7 +27,9 @@ def latest_operator_fields(delivery: DataFrame) -> DataFrame:
         return F.max_by(field, F.when(F.isnotnull(field), F.col("row_id"))).alias(field)
 
     return delivery.groupBy("cnpj").agg(
-        *map(latest, OPERATOR_FIELDS), F.max("row_id").alias("last_row_id"), F.count("*").alias("rows")
+        *map(latest, OPERATOR_FIELDS),
+        F.max("row_id").alias("last_row_id"),
+        F.count("*").alias("rows"),
     )
 
 
@@ -73,8 +75,8 @@ def compare_expenses(stored: DataFrame, delivery: DataFrame) -> DataFrame:
         return rows.groupBy(*EXPENSE_KEY).agg(F.max("valor_despesas").alias(name))
 
     delivered = materialize(greatest(delivery, "delivered_value"))
-    quarters = broadcast_if_small(delivered.select(*PERIOD).distinct())
-    comparable = greatest(skew_join(stored, quarters, PERIOD, "left_semi"), "stored_value")
+    quarters = delivered.select(*PERIOD).distinct()
+    comparable = greatest(lookup_join(stored, quarters, PERIOD, "left_semi"), "stored_value")
     old, new = F.col("stored_value"), F.col("delivered_value")
     status = (
         F.when(old.isNull(), "new")
@@ -88,6 +90,22 @@ def compare_expenses(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     )
 
 
+def reloaded_periods(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What a reload made of each period. Rows of ``after`` have ``origin`` stored or loaded."""
+    figures = after.groupBy(*PERIOD, "origin").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("cnpj").alias("operator_count"),
+        money_sum("valor_despesas").alias("value_sum"),
+    )
+    known = before.select(*PERIOD).distinct().withColumn("was_stored", F.lit(True))
+    outcome = F.when(F.col("origin") == "stored", "kept").when(F.col("was_stored"), "replaced")
+    return (
+        figures.join(known, list(PERIOD), "left")
+        .withColumn("outcome", outcome.otherwise("added"))
+        .select(*PERIOD, "outcome", "row_count", "operator_count", "value_sum")
+    )
+
+
 def link_by_name(totals: DataFrame, operators: DataFrame, column: str = "cnpj") -> DataFrame:
     """Add the smallest tax id with each row's name and state, ignoring case and accents."""
     key = _name_and_state()

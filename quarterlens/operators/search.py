@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlens.functions.text import ColumnOrName, as_column, fold, without_punctuation
-from quarterlens.operators.joins import broadcast_if_small, skew_join
+from quarterlens.operators.joins import lookup_join, skew_join
 from quarterlens.reporting import materialize_and_count
 
 # Width 0 is for terms of wildcards only, which any row may match.
@@ -54,61 +54,72 @@ def find(
     both sides have, search and row must be equal as well.
     """
     pattern, search = F.col("pattern"), ["pattern", *same]
-    pieces = F.split(pattern, "[%_]+")
-    longest = F.array_max(F.transform(pieces, lambda piece: F.length(piece)))
+    longest = F.array_max(F.transform(_pieces(), lambda piece: F.length(piece)))
     width = F.greatest(*(F.when(F.col("longest") >= size, size) for size in GRAM_WIDTHS))
+    distinct = searches.select(*search).distinct().withColumn("longest", longest)
     distinct, seen = materialize_and_count(
-        searches.select(*search).distinct().withColumn("longest", longest).withColumn("width", width),
-        searches=F.count("*"),
-        widths=F.collect_set("width"),
+        distinct.withColumn("width", width), searches=F.count("*"), widths=F.collect_set("width")
     )
     grams = _row_grams(rows, folded, sorted(seen["widths"]))
-    options = _anchor_options(pieces, F.col("width"))
     if seen["searches"] <= few_searches:
-        anchors = distinct.select(*search, F.element_at(options, -1).alias("_gram"))
+        anchors = distinct.select(*search, F.element_at(_anchor_options(), -1).alias("_anchor"))
     else:
-        anchors = _rarest(distinct.select(*search, F.explode(options).alias("_gram")), grams, search)
+        options = distinct.select(*search, F.explode(_anchor_options()).alias("_anchor"))
+        anchors = _rarest(options, grams, search)
 
-    anchors = broadcast_if_small(anchors.withColumn("_regex", _wildcard_regex(pattern)))
-    is_first_occurrence = F.col("_start") == F.position("_gram", "_text")
+    anchors = anchors.withColumns(
+        {"_hash": F.xxhash64("_anchor"), "_regex": _wildcard_regex(pattern)}
+    )
+    # A row that has the anchor twice must come out once.
+    earlier = F.substring("_bytes", 1, F.col("_start") + F.col("_width") - 2)
+    is_first = (F.col("_start") == 1) | ~F.contains(earlier, "_anchor")
     return (
-        skew_join(grams, anchors, ["_gram", *same])
-        .where(is_first_occurrence & _matches(pattern, F.col("_regex"), folded))
+        lookup_join(grams, anchors, ["_hash", *same])
+        .where(is_first & _matches(pattern, F.col("_regex"), folded))
         .select("pattern", *rows.columns)
     )
 
 
 def _row_grams(rows: DataFrame, folded: Sequence[str], widths: Sequence[int]) -> DataFrame:
+    """Each row once per gram. Grams are runs of UTF-8 bytes, which are cut in constant time."""
     width = F.col("_width")
-    last_start = F.when(width == 0, 1).otherwise(F.length("_text") - width + 1)
+    last_start = F.when(width == 0, 1).otherwise(F.length("_bytes") - width + 1)
     return (
-        rows.withColumn("_text", F.concat_ws("\n", *folded))
+        rows.withColumn("_bytes", F.concat_ws("\n", *folded).cast("binary"))
         .withColumn("_width", F.explode(F.lit(widths).cast("array<int>")))
         .withColumn("_start", F.explode(F.when(last_start > 0, F.sequence(F.lit(1), last_start))))
-        .withColumn("_gram", F.substring("_text", F.col("_start"), width))
+        .withColumn("_hash", F.xxhash64(F.substring("_bytes", F.col("_start"), width)))
     )
 
 
-def _anchor_options(pieces: Column, width: Column) -> Column:
-    """All grams of ``width`` in the literal pieces of a pattern."""
+def _pieces() -> Column:
+    """The runs of ``pattern`` between its wildcards, as bytes."""
+    return F.split("pattern", "[%_]+").cast("array<binary>")
+
+
+def _anchor_options() -> Column:
+    """All grams of ``width`` in the pieces of ``pattern``."""
+    width = F.col("width")
 
     def grams(piece: Column) -> Column:
         starts = F.sequence(F.lit(1), F.length(piece) - width + 1)
         return F.transform(starts, lambda start: F.substring(piece, start, width))
 
-    long_enough = F.filter(pieces, lambda piece: F.length(piece) >= width)
-    return F.array_distinct(F.flatten(F.transform(long_enough, grams)))
+    long_enough = F.filter(_pieces(), lambda piece: F.length(piece) >= width)
+    return F.flatten(F.transform(long_enough, grams))
 
 
 def _rarest(options: DataFrame, grams: DataFrame, search: Sequence[str]) -> DataFrame:
     """Each search's rarest gram, so that names which begin alike are not all its candidates."""
-    wanted = broadcast_if_small(options.select("_gram").distinct())
-    counts = skew_join(grams.select("_gram"), wanted, "_gram", "left_semi").groupBy("_gram").count()
-    rarest_first = F.struct(F.coalesce("count", F.lit(0)), "_gram")
+    options = options.withColumn("_hash", F.xxhash64("_anchor"))
+    wanted = options.select("_hash").distinct()
+    occurrences = lookup_join(grams.select("_hash"), wanted, "_hash", "left_semi")
+    counts = occurrences.groupBy("_hash").count()
+    rarest_first = F.struct(F.coalesce("count", F.lit(0)), "_hash")
     return (
-        skew_join(options, counts, "_gram", "left")
+        skew_join(options, counts, "_hash", "left")
         .groupBy(*search)
-        .agg(F.min_by("_gram", rarest_first).alias("_gram"))
+        .agg(F.min_by("_anchor", rarest_first).alias("_anchor"))
     )
 
 

@@ -35,7 +35,8 @@ def filers_per_account_group(lines: DataFrame) -> DataFrame:
 def amount_quantiles(lines: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Per quarter and percent, a filed expense amount that stands very near that rank."""
     expenses, amount = expense_lines(lines), F.col("amount")
-    sketch = F.percentile_approx(amount, [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    shares = [percent / 100 for percent in percents]
+    sketch = F.percentile_approx(amount, shares, _QUANTILE_ACCURACY)
     by_percent = F.map_from_arrays(F.lit(list(percents)), "amounts")
     is_huge = F.abs(amount) >= _EXACT_AS_DOUBLE
     quantiles, found = materialize_and_count(

@@ -27,7 +27,7 @@ class Statement:
 
 
 def report(expenses: DataFrame, operators: DataFrame, output: str) -> Outcome:
-    """Publish the four analyses. A DataFrame fixes its files, so all see one state of the tables."""
+    """Publish the four analyses. A DataFrame fixes its files, so all see the same rows."""
     above = once(lambda: materialize(averages.above_average(expenses)))
     statements = [
         Statement("growth_top5", lambda: growth.fastest_growing(expenses), "period_expense"),
@@ -36,13 +36,17 @@ def report(expenses: DataFrame, operators: DataFrame, output: str) -> Outcome:
             lambda: states.top_states_by_expenses(expenses, operators),
             "total_despesas",
         ),
-        Statement("above_average_count", lambda: averages.count_operators(above()), "operator_count"),
+        Statement(
+            "above_average_count", lambda: averages.count_operators(above()), "operator_count"
+        ),
         Statement("above_average_list", lambda: averages.rank_operators(above()), "quarters_above"),
     ]
     return publish_statements(expenses.sparkSession, statements, output)
 
 
-def publish_statements(spark: SparkSession, statements: Sequence[Statement], output: str) -> Outcome:
+def publish_statements(
+    spark: SparkSession, statements: Sequence[Statement], output: str
+) -> Outcome:
     """Write each result under its title; the outcome lists their row counts and control totals.
 
     A statement that fails is reported, with null figures, and the others still run.
@@ -61,7 +65,8 @@ def publish_statements(spark: SparkSession, statements: Sequence[Statement], out
             figures = {"error": str(error)}
         return {"statement_no": number, "title": statement.title, **figures}
 
-    lines = concurrently(spark, *(functools.partial(run, *pair) for pair in enumerate(statements, 1)))
+    runs = (functools.partial(run, *numbered) for numbered in enumerate(statements, 1))
+    lines = concurrently(spark, *runs)
     failed = [line["title"] for line in lines if "error" in line]
     published = publish_report(spark, output, "report", {"statements": lines, "failed": failed})
     return Outcome(small_frame(spark, lines, CONTENTS), published)

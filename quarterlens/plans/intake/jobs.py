@@ -1,6 +1,7 @@
 """The intake job, and the readers that land archives and registry files as tables."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,18 +9,20 @@ from pyspark.sql import functions as F
 from quarterlens.functions.numbers import money_sum
 from quarterlens.functions.periods import PERIOD
 from quarterlens.operators import consolidation
-from quarterlens.operators.joins import broadcast_if_small, skew_join
+from quarterlens.operators.joins import lookup_join, skew_join
 from quarterlens.plans.ledger.jobs import publish_consolidated
 from quarterlens.reporting import Outcome, log_report, materialize_and_count, publish_report
 from quarterlens.schemas import INT, LONG, MONEY_SUM, TEXT, schema
 from quarterlens.session import concurrently, materialize, small_frame
 from quarterlens.sources import archives as archive_files
 from quarterlens.sources import listings, registry_files, unpack
+from quarterlens.sources.csv_files import REGISTRY_CSV
 from quarterlens.sources.outputs import publish
 from quarterlens.sources.tables import read_tables
 from quarterlens.sources.versioned import Table
 
 PERIODS_PER_RUN = 3
+PORTAL_TABLES = ("listing_pages", "archives", "registry_files")
 
 # What is kept of an archive once it is taken in: its sums per filer, and its skipped members.
 TAKEN_IN = schema(
@@ -42,30 +45,36 @@ INGESTED = schema(
 )
 
 
-def ingest(spark: SparkSession, source: str, output: str, periods: int = PERIODS_PER_RUN) -> Outcome:
+def ingest(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    periods: int = PERIODS_PER_RUN,
+    memory: str | None = None,
+) -> Outcome:
     """Consolidate the archives of the newest quarters into ``consolidated_rows.csv``.
 
-    Each archive's sums are kept in ``taken_in``, so a restart, or next quarter's run, unpacks only
-    the archives that are new or were unreadable. Nothing is written if too few periods are listed
-    or no expense is found.
+    Each archive's sums are kept in the folder ``memory``, by default the output, so a restart or
+    next quarter's run unpacks only the archives that are new or were unreadable. Nothing is
+    written if too few periods are listed or no expense is found.
     """
-    pages, archives, files = read_tables(spark, source, "listing_pages", "archives", "registry_files")
+    pages, archives, files = read_tables(spark, source, *PORTAL_TABLES)
 
     def stop(reason: str, **figures: int) -> Outcome:
         report = log_report("ingest", {"stopped": reason, **figures})
         return Outcome(small_frame(spark, [], INGESTED), report)
 
-    listed = materialize(listings.listed_archives(pages))
+    listed, ids = concurrently(
+        spark,
+        lambda: materialize(listings.listed_archives(pages)),
+        lambda: current_id_map(pages, files),
+    )
     newest = consolidation.newest_periods(listed, periods)
     if len(newest) < periods:
         return stop("too few periods are listed", periods=len(newest))
 
-    taken_in = Table(spark, f"{output}/taken_in", TAKEN_IN)
-    parts, ids = concurrently(
-        spark,
-        lambda: _take_in(listed.where(consolidation.since(newest[-1])), archives, taken_in.read()),
-        lambda: current_id_map(pages, files),
-    )
+    taken_in = Table(spark, f"{memory or output}/taken_in", TAKEN_IN)
+    parts = _take_in(listed.where(consolidation.since(newest[-1])), archives, taken_in.read())
     if not parts.report["expense_rows"]:
         return stop("no expense row was found", **parts.report)
 
@@ -79,34 +88,25 @@ def ingest(spark: SparkSession, source: str, output: str, periods: int = PERIODS
         lambda: consolidation.flag_inconsistencies(consolidation.map_ids(sums, ids.rows)),
         lambda: taken_in.append(parts.rows.where("is_fresh")),
     )
-    report = {"periods": newest, **parts.report, **ids.report}
-    report |= publish_consolidated(flagged, output)
-    return Outcome(
-        flagged.select(*INGESTED.names), publish_report(spark, output, "ingest", report), parts.skipped
-    )
+    report = {"periods": newest} | parts.report | ids.report | publish_consolidated(flagged, output)
+    publish_report(spark, output, "ingest", report)
+    return Outcome(flagged.select(*INGESTED.names), report, parts.skipped)
 
 
 def current_id_map(pages: DataFrame, files: DataFrame) -> Outcome:
-    """The map from regulator number to tax id and name, from each portal's current registry file.
+    """The map from regulator number to tax id and name; the last record of a number wins."""
+    current = _read_current_files(pages, files, registry_files.id_map_entries)
+    ids = consolidation.id_map(current.rows, F.struct("url", "record_no"))
+    return replace(current, rows=ids.select("reg_ans", "cnpj", "razao_social", "url"))
 
-    Skipped are the pages without a registry link and the files without the needed columns.
-    """
-    links, linking = materialize_and_count(
-        listings.registry_links(pages), pages_without_registry_link=F.count_if(F.isnull("url"))
-    )
-    current = files.join(broadcast_if_small(links.select("url")), "url", "left_semi")
-    entries, reading = materialize_and_count(
-        registry_files.id_map_entries(current), refused_registry_files=F.count("problem")
-    )
-    records = entries.where(F.col("record_no") > 0).drop("header", "problem")
-    ids = consolidation.id_map(records, F.struct("url", "record_no"))
-    unlinked = links.where(F.isnull("url")).select("page", F.lit("no registry link"))
-    skipped = _with_problem(entries).select("url", "problem").union(unlinked)
-    return Outcome(
-        ids.select("reg_ans", "cnpj", "razao_social", "url"),
-        log_report("registry_id_map", linking | reading),
-        skipped,
-    )
+
+def publish_registry(pages: DataFrame, files: DataFrame, output: str) -> Outcome:
+    """Write the current registry files as one ``registry_rows.csv``, for the later stages."""
+    current = _read_current_files(pages, files, registry_files.full_entries)
+    in_order = current.rows.orderBy("url", "record_no")
+    written = REGISTRY_CSV.write(in_order, f"{output}/registry_rows.csv")
+    report = current.report | {"written_to": written}
+    return replace(current, report=publish_report(pages.sparkSession, output, "registry", report))
 
 
 def catalogue_archives(archives: DataFrame, output: str) -> Outcome:
@@ -164,12 +164,34 @@ def land_registry(entries: DataFrame, output: str) -> Outcome:
     )
 
 
+def _read_current_files(
+    pages: DataFrame, files: DataFrame, read: Callable[[DataFrame], DataFrame]
+) -> Outcome:
+    """The records of each portal's current registry file.
+
+    Skipped are the pages without a registry link and the files without the needed columns.
+    """
+    links, linking = materialize_and_count(
+        listings.registry_links(pages), pages_without_registry_link=F.count_if(F.isnull("url"))
+    )
+    entries, reading = materialize_and_count(
+        read(lookup_join(files, links.select("url"), "url", "left_semi")),
+        refused_registry_files=F.count("problem"),
+    )
+    unlinked = links.where(F.isnull("url")).select("page", F.lit("no registry link"))
+    return Outcome(
+        entries.where(F.col("record_no") > 0).drop("header", "problem"),
+        log_report("current_registry", linking | reading),
+        _with_problem(entries).select("url", "problem").union(unlinked),
+    )
+
+
 def _take_in(wanted: DataFrame, archives: DataFrame, taken_in: DataFrame) -> Outcome:
     """The `TAKEN_IN` rows of the wanted archives with their periods, unpacking only new ones."""
     reusable = taken_in.where(~F.col("problem").eqNullSafe(unpack.UNREADABLE_ARCHIVE))
     new = wanted.select("url").join(reusable.select("url").distinct(), "url", "left_anti")
     fresh = (
-        archive_files.expense_entries(archives.join(broadcast_if_small(new), "url", "left_semi"))
+        archive_files.expense_entries(lookup_join(archives, new, "url", "left_semi"))
         .groupBy("url", "member", "problem", "filer_id", "filed_name")
         .agg(F.count("amount").alias("records"), money_sum("amount").alias("amount"))
         .withColumn("is_fresh", F.lit(True))

@@ -78,5 +78,5 @@ def read_registry_by_position(spark: SparkSession, folder: str) -> DataFrame:
 
 def guess_file_encodings(spark: SparkSession, folder: str) -> DataFrame:
     """Each text file's character set, guessed from its start and checked against the whole."""
-    files = encodings.delivered_text_files(*read_tables(spark, folder, "archives", "registry_files"))
-    return encodings.guess_encodings(files)
+    packed, loose = read_tables(spark, folder, "archives", "registry_files")
+    return encodings.guess_encodings(encodings.delivered_text_files(packed, loose))

@@ -4,79 +4,24 @@ A row that breaks a constraint is counted and the load goes on. Every change of
 new version, so a stopped job leaves the earlier table whole.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterlens.functions.numbers import money_sum
-from quarterlens.functions.periods import PERIOD
 from quarterlens.operators import audits, constraints, merging, states
 from quarterlens.operators.joins import skew_join
 from quarterlens.operators.panels import union_all
+from quarterlens.plans.loading.delivery import Delivery, NewRows
 from quarterlens.reporting import Outcome, Report, materialize_and_count, publish_report
 from quarterlens.session import concurrently, materialize
-from quarterlens.sources.columns import require_columns
 from quarterlens.sources.csv_files import CONSOLIDATED_CSV
 from quarterlens.sources.outputs import publish
-from quarterlens.sources.tables import CSV_FORMATS, read_delivery, read_optional_delivery
+from quarterlens.sources.tables import read_delivery, read_optional_delivery
 from quarterlens.sources.warehouse import Warehouse
 
-# The inputs in the order of their loads, each with the check for its table.
-CHECKS = {
-    "registry_rows": constraints.check_operators,
-    "consolidated_rows": constraints.check_expenses,
-    "aggregated_rows": constraints.check_totals,
-}
 VALUE_COLUMNS = {"expenses": "valor_despesas", "expense_totals": "total_despesas"}
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """The accepted rows of an input, checked and typed once for all steps that need them."""
-
-    rows: DataFrame
-    counts: Report
-    first_row_id: int
-
-    @classmethod
-    def check(cls, name: str, rows: DataFrame) -> "Delivery":
-        """Check the rows of the input ``name``; it is refused if it lacks a required column."""
-        require_columns(rows, CSV_FORMATS[name].required)
-        checked, counts = materialize_and_count(
-            CHECKS[name](rows).select("row_id", "clean", "reasons"),
-            first_row_id=F.min("row_id"),
-            **constraints.verdict_counts(),
-        )
-        first_row_id = counts.pop("first_row_id") or 0
-        return cls(constraints.accepted(checked), counts, first_row_id)
-
-    @classmethod
-    def read(cls, spark: SparkSession, folder: str, name: str) -> "Delivery":
-        """Read and check an input. Only expenses must be there; other inputs may be absent."""
-        read = read_delivery if name == "consolidated_rows" else read_optional_delivery
-        return cls.check(name, read(spark, folder, name))
-
-    def after(self, stored: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-        """The rows with an ``id`` past the stored ones, and a way to trace such ids back.
-
-        Ids are the row ids shifted, which keeps the load order without a sort. Tracing replaces
-        ``id`` by ``origin`` and ``source_id``: the stored id, or the delivered row id.
-        """
-        last_id = stored.agg(F.max("id")).first()[0] or 0
-        shift, is_loaded = last_id + 1 - self.first_row_id, F.col("id") > last_id
-
-        def trace(table: DataFrame) -> DataFrame:
-            return table.select(
-                F.when(is_loaded, "loaded").otherwise("stored").alias("origin"),
-                (F.col("id") - F.when(is_loaded, shift).otherwise(0)).alias("source_id"),
-                *table.drop("id").columns,
-            )
-
-        return self.rows.withColumn("id", F.col("row_id") + shift).drop("row_id"), trace
-
-
 def load_operators(warehouse: Warehouse, delivery: Delivery) -> Outcome:
     """Upsert a registry delivery. Loading it twice is the same as loading it once."""
     table = warehouse.operators
@@ -96,46 +41,40 @@ def insert_missing_operators(warehouse: Warehouse, delivery: Delivery) -> Outcom
 def load_expenses(warehouse: Warehouse, delivery: Delivery) -> Outcome:
     """Append a delivery of expenses, repeats included, after the operators that it needs."""
     table = warehouse.expenses
-    added, (loaded, trace) = concurrently(
-        warehouse.spark,
-        lambda: _add_operators(warehouse, delivery),
-        lambda: delivery.after(table.read()),
-    )
-    table.append(loaded)
-    new = added.rows.select("cnpj", F.lit("loaded").alias("origin"), F.lit(True).alias("new_operator"))
-    traced = trace(table.read())
-    rows = skew_join(traced, new, ["origin", "cnpj"], "left").fillna(False, "new_operator")
-    rows = rows.select(*traced.columns, "new_operator")
+    added, new = _prepare_expenses(warehouse, delivery)
+    table.append(new.rows)
+
+    traced = new.trace(table.read())
+    marks = added.rows.select("cnpj", F.lit(True).alias("new_operator"))
+    is_loaded = F.col("origin") == "loaded"
+    loaded = skew_join(traced.where(is_loaded), marks, "cnpj", "left")
+    rows = union_all([traced.where(~is_loaded), loaded]).fillna(False, "new_operator")
     return _finish(warehouse, "load_expenses", rows, delivery.counts | added.report)
 
 
 def load_totals(warehouse: Warehouse, delivery: Delivery) -> Outcome:
     """Append a delivery of totals, each with the tax id found by its name and state."""
     table = warehouse.totals
-    loaded, trace = delivery.after(table.read())
+    new = delivery.after(table.read())
     if delivery.counts["accepted"]:
-        table.append(merging.link_by_name(loaded, warehouse.operators.read()))
-    return _finish(warehouse, "load_totals", trace(table.read()), delivery.counts)
+        table.append(merging.link_by_name(new.rows, warehouse.operators.read()))
+    return _finish(warehouse, "load_totals", new.trace(table.read()), delivery.counts)
 
 
 def merge_expenses(warehouse: Warehouse, delivery: Delivery) -> Outcome:
     """Leave one expense row per operator and quarter, with the greatest value delivered."""
-    table, stored = warehouse.expenses, warehouse.expenses.read()
-    added, merged = concurrently(
-        warehouse.spark,
-        lambda: _add_operators(warehouse, delivery),
-        lambda: materialize(merging.keep_greater(stored, delivery.after(stored)[0])),
-    )
-    table.replace(merged)
+    table = warehouse.expenses
+    added, new = _prepare_expenses(warehouse, delivery)
+    merged = table.replace_and_reread(merging.keep_greater(table.read(), new.rows))
     return _finish(warehouse, "merge_expenses", merged.drop("id"), delivery.counts | added.report)
 
 
 def merge_totals(warehouse: Warehouse, delivery: Delivery) -> Outcome:
     """Leave one totals row per name and state, with the newest figures."""
-    table, stored = warehouse.totals, warehouse.totals.read()
-    loaded, _ = delivery.after(stored)
-    merged = materialize(merging.replace_totals(stored, loaded, warehouse.operators.read()))
-    table.replace(merged)
+    stored, operators = warehouse.totals.read(), warehouse.operators.read()
+    merged = warehouse.totals.replace_and_reread(
+        merging.replace_totals(stored, delivery.after(stored).rows, operators)
+    )
     return _finish(warehouse, "merge_totals", merged.drop("id"), delivery.counts)
 
 
@@ -144,26 +83,12 @@ def reload_periods(warehouse: Warehouse, delivery: Delivery) -> Outcome:
 
     The outcome has a row for each period of the table as it reads afterwards.
     """
-    table, stored = warehouse.expenses, warehouse.expenses.read()
-    added, (loaded, trace) = concurrently(
-        warehouse.spark, lambda: _add_operators(warehouse, delivery), lambda: delivery.after(stored)
-    )
-    table.replace_periods(loaded)
-    periods = (
-        trace(table.read())
-        .groupBy(*PERIOD, "origin")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("cnpj").alias("operator_count"),
-            money_sum("valor_despesas").alias("value_sum"),
-        )
-    )
-    before = stored.select(*PERIOD).distinct().withColumn("was_stored", F.lit(True))
-    outcome = F.when(F.col("origin") == "stored", "kept").when(F.col("was_stored"), "replaced")
-    rows = periods.join(before, list(PERIOD), "left").select(
-        *PERIOD, outcome.otherwise("added").alias("outcome"), "row_count", "operator_count", "value_sum"
-    )
-    return _finish(warehouse, "reload_periods", rows, delivery.counts | added.report)
+    table = warehouse.expenses
+    before = table.read()
+    added, new = _prepare_expenses(warehouse, delivery)
+    table.replace_periods(new.rows)
+    periods = merging.reloaded_periods(before, new.trace(table.read()))
+    return _finish(warehouse, "reload_periods", periods, delivery.counts | added.report)
 
 
 def delete_inactive(warehouse: Warehouse, registry: DataFrame) -> Outcome:
@@ -206,16 +131,7 @@ def load_all(
         load(warehouse, delivery)
 
     stored = {name: table.read() for name, table in warehouse.tables.items()}
-    statistics = union_all(
-        rows.agg(
-            F.lit(name).alias("table_name"),
-            *(F.lit(count).cast("long").alias(verdict) for verdict, count in delivery.counts.items()),
-            F.count("*").alias("stored_rows"),
-            F.count_distinct("cnpj").alias("tax_ids"),
-            money_sum(VALUE_COLUMNS.get(name, F.lit(0))).alias("value_sum"),
-        )
-        for (name, rows), delivery in zip(stored.items(), deliveries)
-    )
+    statistics = union_all(map(_table_statistics, stored, stored.values(), deliveries))
     statistics, busiest = concurrently(
         warehouse.spark,
         lambda: materialize(statistics),
@@ -249,6 +165,25 @@ def record_registry_history(registry: DataFrame, output: str) -> Outcome:
     return Outcome(versions, report)
 
 
+def _table_statistics(name: str, stored: DataFrame, delivery: Delivery) -> DataFrame:
+    return stored.agg(
+        F.lit(name).alias("table_name"),
+        *(F.lit(count).cast("long").alias(verdict) for verdict, count in delivery.counts.items()),
+        F.count("*").alias("stored_rows"),
+        F.count_distinct("cnpj").alias("tax_ids"),
+        money_sum(VALUE_COLUMNS.get(name, F.lit(0))).alias("value_sum"),
+    )
+
+
+def _prepare_expenses(warehouse: Warehouse, delivery: Delivery) -> tuple[Outcome, NewRows]:
+    """Add the operators that delivered expenses need, and give those expenses their ids."""
+    return concurrently(
+        warehouse.spark,
+        lambda: _add_operators(warehouse, delivery),
+        lambda: delivery.after(warehouse.expenses.read()),
+    )
+
+
 def _add_operators(warehouse: Warehouse, delivery: Delivery) -> Outcome:
     """Uphold the foreign key: give every delivered expense an operator before it is stored."""
     missing, counts = materialize_and_count(

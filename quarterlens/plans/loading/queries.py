@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterlens.operators import audits, constraints, fuzzy, merging
 from quarterlens.plans.loading import jobs
-from quarterlens.plans.loading.jobs import Delivery
-from quarterlens.plans.loading.refresh import refresh
+from quarterlens.plans.loading.delivery import Delivery
+from quarterlens.plans.loading.refresh import refresh, refresh_from_archives
 from quarterlens.reporting import Outcome
 from quarterlens.schemas import STORED_TABLES
 from quarterlens.session import scratch_folder
@@ -20,6 +20,11 @@ def refresh_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     return refresh(spark, folder, scratch_folder(spark, "refresh")).rows
 
 
+def refresh_from_portal(spark: SparkSession, folder: str) -> DataFrame:
+    """State totals after running every stage, from the published archives and registry files."""
+    return refresh_from_archives(spark, folder, scratch_folder(spark, "refresh")).rows
+
+
 def rebuild_database(spark: SparkSession, folder: str) -> DataFrame:
     """What went into each of the three tables when they were recreated from the deliveries."""
     return jobs.rebuild(spark, folder, scratch_folder(spark, "rebuild")).rows

@@ -1,4 +1,4 @@
-"""All stages in a row, from raw accounting lines to the dashboard's state totals."""
+"""All stages in a row, from raw accounting lines or archives to the dashboard's state totals."""
 
 from collections.abc import Callable
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarterlens.functions.numbers import money_sum
 from quarterlens.operators import consolidation, states
-from quarterlens.plans.intake.jobs import PERIODS_PER_RUN
+from quarterlens.plans.intake.jobs import PERIODS_PER_RUN, ingest, publish_registry
 from quarterlens.plans.ledger.jobs import consolidate
 from quarterlens.plans.loading.jobs import load_all
 from quarterlens.plans.quality.jobs import aggregate
@@ -17,45 +17,68 @@ from quarterlens.sources.tables import read_table, read_tables
 from quarterlens.sources.warehouse import Warehouse
 
 
-def refresh(spark: SparkSession, source: str, output: str, periods: int = PERIODS_PER_RUN) -> Outcome:
-    """Consolidate the newest quarters, aggregate them, and rebuild the tables in ``output``.
+class Run:
+    """One pass through the stages, which hand over CSV files in a numbered folder under ``runs``.
 
-    Stages hand over CSV files in a numbered folder under ``runs``, and each leaves a mark there
-    when it is done. After a stop the same run resumes at its first unfinished stage; after a
-    finished run the next call starts a new one.
+    Each stage leaves a mark there when it is done. After a stop the same run resumes at its first
+    unfinished stage; after a finished run a new one starts.
     """
-    lines, registry = read_tables(spark, source, "ledger_lines", "registry_rows")
-    warehouse = Warehouse(spark, output)
-    newest = consolidation.newest_periods(lines, periods)
-    if len(newest) < periods:
-        report = log_report("refresh", {"stopped": "too few periods", "periods": len(newest)})
-        return Outcome(_state_totals(warehouse).limit(0), report)
 
-    run, reports = _current_run(spark, output), {}
+    def __init__(self, spark: SparkSession, output: str):
+        self._spark, self._warehouse, self._reports = spark, Warehouse(spark, output), {}
+        runs = f"{output}/runs"
+        last = max((int(name) for name in Folder(spark, runs).names() if name.isdigit()), default=1)
+        is_finished = published_report(spark, f"{runs}/{last:06d}", "refresh") is not None
+        self.folder = f"{runs}/{last + is_finished:06d}"
 
-    def stage(name: str, work: Callable[[], Outcome]) -> None:
-        reports[name] = _once(spark, run, f"{name}_done", work)
+    def stage(self, name: str, work: Callable[[], Outcome]) -> Report:
+        """Do ``work`` unless this run has done it already; either way, return its report."""
+        report = published_report(self._spark, self.folder, f"{name}_done")
+        if report is None:
+            report = work().report
+            if "stopped" not in report:
+                publish_report(self._spark, self.folder, f"{name}_done", report)
+        self._reports[name] = report
+        return report
 
-    recent = lines.where(consolidation.since(newest[-1]))
-    stage("consolidate", lambda: consolidate(recent, registry, run))
-    consolidated = read_table(spark, run, "consolidated_rows")
-    stage("aggregate", lambda: aggregate(consolidated, registry, run, exact_cents=True))
-    aggregated = read_table(spark, run, "aggregated_rows")
-    stage("load", lambda: load_all(warehouse, registry, consolidated, aggregated))
-    return Outcome(_state_totals(warehouse), publish_report(spark, run, "refresh", reports))
+    def handed_over(self, name: str) -> DataFrame:
+        return read_table(self._spark, self.folder, name)
+
+    def aggregate_and_load(self, registry: DataFrame) -> Outcome:
+        """The stages that follow the consolidated file. The outcome is the state totals."""
+        rows = self.handed_over("consolidated_rows")
+        self.stage("aggregate", lambda: aggregate(rows, registry, self.folder, exact_cents=True))
+        totals = self.handed_over("aggregated_rows")
+        self.stage("load", lambda: load_all(self._warehouse, registry, rows, totals))
+        publish_report(self._spark, self.folder, "refresh", self._reports)
+        return Outcome(_state_totals(self._warehouse), self._reports)
 
+    def give_up(self, reason: str) -> Outcome:
+        """End without rows, leaving the tables as they are."""
+        report = log_report("refresh", {"stopped": reason})
+        return Outcome(_state_totals(self._warehouse).limit(0), report)
 
-def _current_run(spark: SparkSession, output: str) -> str:
-    """The folder of the unfinished run if there is one, else that of a new run."""
-    runs = f"{output}/runs"
-    number = max((int(name) for name in Folder(spark, runs).names() if name.isdigit()), default=1)
-    if published_report(spark, f"{runs}/{number:06d}", "refresh") is not None:
-        number += 1
-    return f"{runs}/{number:06d}"
+
+def refresh(spark: SparkSession, source: str, output: str) -> Outcome:
+    """Consolidate the ledger's newest quarters, aggregate them, and rebuild the tables."""
+    lines, registry = read_tables(spark, source, "ledger_lines", "registry_rows")
+    run, newest = Run(spark, output), consolidation.newest_periods(lines, PERIODS_PER_RUN)
+    if len(newest) < PERIODS_PER_RUN:
+        return run.give_up("the ledger has too few periods")
+    recent = lines.where(consolidation.since(newest[-1]))
+    run.stage("consolidate", lambda: consolidate(recent, registry, run.folder))
+    return run.aggregate_and_load(registry)
 
 
-def _once(spark: SparkSession, run: str, mark: str, work: Callable[[], Outcome]) -> Report:
-    return published_report(spark, run, mark) or publish_report(spark, run, mark, work().report)
+def refresh_from_archives(spark: SparkSession, source: str, output: str) -> Outcome:
+    """Like `refresh`, but from nothing more than what the portals publish."""
+    pages, files = read_tables(spark, source, "listing_pages", "registry_files")
+    run = Run(spark, output)
+    ingested = run.stage("ingest", lambda: ingest(spark, source, run.folder, memory=output))
+    if "stopped" in ingested:
+        return run.give_up(ingested["stopped"])
+    run.stage("registry", lambda: publish_registry(pages, files, run.folder))
+    return run.aggregate_and_load(run.handed_over("registry_rows"))
 
 
 def _state_totals(warehouse: Warehouse) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quarterlens.functions import periods
 from quarterlens.functions.periods import PERIOD
-from quarterlens.operators.joins import broadcast_if_small, skew_join
+from quarterlens.operators.joins import lookup_join
 from quarterlens.operators.ordering import number_all
 from quarterlens.operators.states import UNKNOWN
 from quarterlens.session import materialize
@@ -16,6 +16,7 @@ SUSPICIOUS = 5.0
 _MIN_QUARTERS = 3
 # The least spread assumed, so that a few near-equal peers do not make small gaps look large.
 _MIN_SPREAD = {"departure": 0.08, "rate": 0.75}
+_QUARTILES = (0.25, 0.5, 0.75)
 _QUARTILE_RANGE_OF_NORMAL = 1.349
 
 
@@ -43,7 +44,8 @@ def score_filings(expenses: DataFrame, operators: DataFrame) -> DataFrame:
         .withColumns({"departure": rate - usual, "falls": falls})
     )
     quartiles = figures.groupBy(*peers).agg(
-        *(F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(f"peer_{name}") for name in _MIN_SPREAD)
+        F.percentile_approx("departure", _QUARTILES).alias("peer_departure"),
+        F.percentile_approx("rate", _QUARTILES).alias("peer_rate"),
     )
     history, peer = F.col("history_score"), F.col("peer_score")
     direction = F.when(F.col("departure") > 0, "above own history").otherwise("below own history")
@@ -53,7 +55,7 @@ def score_filings(expenses: DataFrame, operators: DataFrame) -> DataFrame:
         .when(F.col("falls"), "falls within the year")
     )
     scored = (
-        skew_join(figures, broadcast_if_small(quartiles), peers)
+        lookup_join(figures, quartiles, peers)
         .withColumns({"history_score": _deviations("departure"), "peer_score": _deviations("rate")})
         .select(
             "cnpj",

@@ -27,7 +27,8 @@ def forecast_half_year(expenses: DataFrame, base_year: int) -> Outcome:
     features, seen = materialize_and_count(
         _features(years.where(F.col("ano") <= base_year)), examples=F.count("label")
     )
-    growth = _fit(features.dropna(subset="label")) if seen["examples"] >= _MIN_EXAMPLES else F.lit(0)
+    examples = features.dropna(subset="label")
+    growth = _fit(examples) if seen["examples"] >= _MIN_EXAMPLES else F.lit(0)
     actuals = years.where(F.col("ano") == base_year + 1).select("cnpj", F.col("q2").alias("actual"))
     forecasts = (
         features.where((F.col("ano") == base_year) & F.isnotnull("baseline"))
@@ -48,7 +49,7 @@ def _features(years: DataFrame) -> DataFrame:
     halves = [F.log(F.col(f"q{quarter}").cast("double") * 2 / quarter) for quarter in QUARTERS]
     known, level = F.col("known"), F.col("level")
     middle = (F.size(known) - 1) / 2
-    median = (F.get(known, F.floor(middle).cast("int")) + F.get(known, F.ceil(middle).cast("int"))) / 2
+    median = (known[F.floor(middle)] + known[F.ceil(middle)]) / 2
     by_year = Window.partitionBy("cnpj").orderBy("ano")
 
     def in_year(value: Column, offset: int) -> Column:
@@ -79,7 +80,7 @@ def _limited(log_ratio: Column) -> Column:
 
 def _fit(examples: DataFrame) -> Column:
     """The fitted log growth. Weights are rounded so that summation order cannot show in them."""
-    regression = LinearRegression(solver="normal", regParam=0.01)
-    model = regression.fit(examples.select("label", array_to_vector(F.col("inputs")).alias("features")))
+    vectors = examples.select("label", array_to_vector(F.col("inputs")).alias("features"))
+    model = LinearRegression(solver="normal", regParam=0.01).fit(vectors)
     terms = (F.col("inputs")[at] * round(float(w), 5) for at, w in enumerate(model.coefficients))
     return sum(terms, F.lit(round(model.intercept, 5)))

@@ -12,6 +12,8 @@ from quarterlens.reporting import materialize_and_count
 from quarterlens.schemas import DOUBLE, INT, TEXT, schema
 from quarterlens.session import small_frame
 
+CLUSTERED = schema(reg_ans=TEXT, cluster_id=INT, distance=DOUBLE)
+
 # Shorter codes are parents, whose balances repeat those of their children.
 _DETAIL_CODE_LENGTH = 9
 
@@ -30,7 +32,7 @@ def cluster_cost_profiles(lines: DataFrame, clusters: int = 5) -> DataFrame:
         groups=F.collect_set("group"),
     )
     if not seen["groups"]:
-        return small_frame(lines.sparkSession, [], schema(reg_ans=TEXT, cluster_id=INT, distance=DOUBLE))
+        return small_frame(lines.sparkSession, [], CLUSTERED)
 
     in_group = (F.when(F.col("group") == group, F.col("spent")) for group in sorted(seen["groups"]))
     shares = F.array(*(F.sum(part.otherwise(0.0)) / F.sum("spent") for part in in_group))

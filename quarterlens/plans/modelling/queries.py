@@ -7,7 +7,7 @@ from quarterlens.sources.tables import read_table, read_tables
 
 
 def forecast_half_year(spark: SparkSession, folder: str, base_year: int = 2024) -> DataFrame:
-    """Each operator's forecast for the next mid-year, beside the base year's and the filed figure."""
+    """Each operator's forecast for the next mid-year, beside its baseline and what was filed."""
     return forecast.forecast_half_year(read_table(spark, folder, "expenses"), base_year).rows
 
 

@@ -68,11 +68,12 @@ class Dashboard:
 
     def detail(self, cnpj: str) -> DataFrame:
         """The operator with its totals and quarter count; no row for an unknown tax id."""
-        return directory.details(self._operator(cnpj), self.totals, self.expenses)
+        return directory.details(_of(cnpj, self.operators), self.totals, self.expenses)
 
     def history(self, cnpj: str) -> DataFrame:
         """The operator's expenses, newest first."""
-        return directory.history(self._operator(cnpj), self.expenses).orderBy("place")
+        rows = directory.history(_of(cnpj, self.operators), _of(cnpj, self.expenses))
+        return rows.orderBy("place")
 
     def statistics(self, term: str | None = None) -> DataFrame:
         """The summary, top and state panels, under a search if there is one."""
@@ -87,8 +88,9 @@ class Dashboard:
     def _matching(self, term: str | None) -> DataFrame:
         return directory.searchable(self.operators).where(_finds(term, *directory.SEARCHED))
 
-    def _operator(self, cnpj: str) -> DataFrame:
-        return self.operators.where(F.col("cnpj") == tax_ids.plain(F.lit(cnpj)))
+
+def _of(cnpj: str, rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("cnpj") == tax_ids.plain(F.lit(cnpj)))
 
 
 def _finds(term: str | None, *folded: str) -> Column:

@@ -22,6 +22,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -65,13 +66,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Ahead of costly per-row work, give an input with few partitions to all cores.
+    """Ahead of costly per-row work, give an input that may not fill the cluster to all cores.
 
-    An input that already fills the cluster is not shuffled. Meant for scans and materialized
-    rows, whose partitions are known without running anything.
+    An input with more files than there are cores is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores, *keys)
+    return rows if len(rows.inputFiles()) > cores else rows.repartition(cores, *keys)
 
 
 def small_frame(
@@ -81,11 +81,11 @@ def small_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> tuple[Any, ...]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+        return tuple(step.result() for step in running)
 
 
 def once[T](step: Callable[[], T]) -> Callable[[], T]:

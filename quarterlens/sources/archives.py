@@ -52,18 +52,11 @@ def catalogue(archives: DataFrame) -> DataFrame:
 
 def pending(listed: DataFrame, archives: DataFrame) -> DataFrame:
     """The ``listed`` archives that are not at hand in readable form, with the ``reason``."""
-    problems = unpack.archive_members(archives).select("url", "problem").distinct()
-    sizes = archives.select("url", F.coalesce(F.length("content"), F.lit(0)).alias("size"))
-    reason = (
-        F.when(F.col("size").isNull(), "missing")
-        .when(F.col("size") == 0, "empty")
-        .when(F.col("problem").isNotNull(), "broken")
-    )
-    return (
-        listed.join(sizes.join(problems, "url"), "url", "left")
-        .select(*listed.columns, reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    damage = F.when(F.col("size_bytes") == 0, "empty").otherwise("broken")
+    state = F.when(F.isnotnull("problem"), damage).otherwise("readable").alias("reason")
+    fetched = unpack.archive_members(archives).select("url", state).distinct()
+    states = listed.join(fetched, "url", "left").fillna("missing", "reason")
+    return states.where(F.col("reason") != "readable")
 
 
 def member_layouts(archives: DataFrame) -> DataFrame:
@@ -101,11 +94,11 @@ def expense_entries(archives: DataFrame, kinds: Collection[str] = unpack.DATA_KI
     blocks = _with_layout(unpack.archive_blocks(archives, kinds))
     layout, fields = F.col("layout"), F.col("fields")
     unknown = F.when(F.col("member").isNotNull() & (layout == "unknown"), UNKNOWN_LAYOUT)
+    picked = {role: field_at(fields, F.col(role)) for role in ROLES}
     records = (
         blocks.withColumns({"width": F.size("header"), "problem": F.coalesce("problem", unknown)})
         .select("url", "member", "problem", "layout", "width", *ROLES, F.inline("records"))
-        .withColumns({role: field_at(fields, F.col(role)) for role in ROLES})
-        .withColumn("id", trim("id"))
+        .withColumns(picked | {"id": trim(picked["id"]), "name": trim(picked["name"])})
     )
     is_accounting, is_record = layout == "accounting", F.col("record_no") > 0
     is_expense = (
@@ -113,7 +106,7 @@ def expense_entries(archives: DataFrame, kinds: Collection[str] = unpack.DATA_KI
         & (~is_accounting | accounts.is_expense("account"))
         & (F.col("id") != "")
     )
-    name = F.when(is_accounting, accounts.placeholder_name("id")).otherwise(trim("name"))
+    name = F.when(is_accounting, accounts.placeholder_name("id")).otherwise(F.col("name"))
     return records.where((F.col("record_no") == 0) | (is_record & is_expense)).select(
         "url",
         "member",

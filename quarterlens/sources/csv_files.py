@@ -98,10 +98,8 @@ REGISTRY_CSV = CsvFormat(
         "registro_operadora": "REGISTRO_OPERADORA",
         "cnpj": "CNPJ",
         "razao_social": "Razao_Social",
-        "nome_fantasia": "Nome_Fantasia",
         "modalidade": "Modalidade",
         "uf": "UF",
     },
-    optional=frozenset({"nome_fantasia"}),
     delimiter=";",
 )

@@ -18,5 +18,6 @@ def publish(rows: DataFrame, path: str, /, **figures: Column) -> tuple[DataFrame
 def publish_json(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as JSON lines, nulls spelled out. Returns the written rows."""
     spark = rows.sparkSession
-    written = Versions(spark, path).write(rows.write.format("json").option("ignoreNullFields", False))
+    writer = rows.write.format("json").option("ignoreNullFields", False)
+    written = Versions(spark, path).write(writer)
     return spark.read.schema(rows.schema).json(written)

@@ -1,4 +1,4 @@
-"""Registry files, read in the three ways that the intake, the enrichment and the load need.
+"""Registry files, read in the ways that the intake, the enrichment and the load need.
 
 Every reader returns *entries*: ``url``, ``record_no``, its fields, ``header`` and ``problem``.
 Each file has one entry with ``record_no`` 0. It holds the headers chosen for the fields, the whole
@@ -56,6 +56,18 @@ def enrichment_entries(files: DataFrame) -> DataFrame:
     return entries.withColumn("cnpj", cnpj)
 
 
+def full_entries(files: DataFrame) -> DataFrame:
+    """All five fields of a registry row, under any known header, from files with three of them."""
+    aliases = {
+        "registro_operadora": ID_MAP_HEADERS["reg_ans"] + ENRICHMENT_HEADERS["registro_ans"],
+        "cnpj": ID_MAP_HEADERS["cnpj"] + ENRICHMENT_HEADERS["cnpj"],
+        "razao_social": ID_MAP_HEADERS["razao_social"],
+        "modalidade": ENRICHMENT_HEADERS["modalidade"],
+        "uf": ENRICHMENT_HEADERS["uf"],
+    }
+    return _by_alias(files, unpack.DELIMITERS, aliases, min_fields=3)
+
+
 def load_entries(files: DataFrame) -> DataFrame:
     """The operator table's fields from semicolon-delimited UTF-8 files, by name, else by place."""
     names = F.transform("header", lambda name: trim(name))

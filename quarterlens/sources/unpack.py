@@ -84,7 +84,6 @@ _DAMAGE = (
     ValueError,
 )
 
-Record = tuple[int, list[str | None]]
 Opener = Callable[[], IO[bytes]]
 
 
@@ -130,7 +129,7 @@ def _member_rows(content: bytes, head_bytes: int) -> list[dict]:
                 for entry in archive.infolist()
             }
     except _DAMAGE:
-        return [{"problem": UNREADABLE_ARCHIVE}]
+        return [{"problem": UNREADABLE_ARCHIVE, "size_bytes": len(content)}]
     members = [
         {"member": name, "kind": kind, **description}
         for name, description in entries.items()
@@ -186,18 +185,23 @@ def _text_blocks(opener: Opener, encoding: str, delimiters: str) -> Iterator[dic
     csv.field_size_limit(2**31 - 1)
     codec = "latin-1" if encoding == "latin-1" else "utf-8-sig"
 
-    def records(delimiter: str) -> Iterator[Record]:
-        with io.TextIOWrapper(opener(), codec, newline="") as text:
-            yield from enumerate(filter(None, csv.reader(text, delimiter=delimiter)))
+    def lines() -> IO[str]:
+        return io.TextIOWrapper(opener(), codec, newline="")
 
-    tried = {delimiter: next(records(delimiter), (0, []))[1] for delimiter in delimiters}
+    def records(text: Iterable[str], delimiter: str) -> Iterator[list[str]]:
+        return filter(None, csv.reader(text, delimiter=delimiter))
+
+    with lines() as text:
+        starts = zip(delimiters, itertools.tee(text, len(delimiters)))
+        tried = {delimiter: next(records(start, delimiter), []) for delimiter, start in starts}
     headers = {delimiter: header for delimiter, header in tried.items() if len(header) > 1}
     if not headers:
         yield {**_NOTHING_TO_READ, "encoding": encoding, "headers": [tried[delimiters[0]]]}
     common = {"encoding": encoding, "headers": list(headers.values())}
     for reading, delimiter in enumerate(headers, 1):
-        for block in itertools.batched(records(delimiter), _BLOCK_RECORDS):
-            yield {**common, "reading": reading, "delimiter": delimiter, "records": block}
+        with lines() as text:
+            for block in itertools.batched(enumerate(records(text, delimiter)), _BLOCK_RECORDS):
+                yield {**common, "reading": reading, "delimiter": delimiter, "records": block}
 
 
 def _spreadsheet_blocks(content: bytes) -> Iterator[dict]:

@@ -89,6 +89,17 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         self.versions.write(self._writer(rows), FULL)
 
+    def replace_and_reread(self, rows: DataFrame) -> DataFrame:
+        """`replace`, returning ``rows`` as written, even the columns that the table ignores."""
+        fields = {field.name: field for field in (*rows.schema, *self.schema)}
+        stored = StructType(list(fields.values()))
+        path = self.versions.write(rows.to(stored).write.format("parquet"), FULL)
+        return self.spark.read.schema(stored).parquet(path)
+
+    def compact(self) -> None:
+        """Write the table whole again, so that no earlier version is needed any more."""
+        self.replace(self.read())
+
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add all of ``rows`` or, if the job stops, none."""
         self.versions.write(self._writer(rows), MORE, tag)
@@ -119,14 +130,15 @@ class PeriodTable(Table):
         self.versions.write(writer.partitionBy(*PERIOD), PERIODS)
 
     def read(self) -> DataFrame:
-        rows, plain = self._scan([]), []
-        for path in self.live_paths():
-            if path.endswith(f"-{PERIODS}"):
-                earlier = rows.unionByName(self._scan(plain))
-                rows, plain = self._without_periods(earlier, path).unionByName(self._scan([path])), []
-            else:
-                plain.append(path)
-        return rows.unionByName(self._scan(plain))
+        return self._combine(self.live_paths())
+
+    def _combine(self, paths: Sequence[str]) -> DataFrame:
+        reloads = [at for at, path in enumerate(paths) if path.endswith(f"-{PERIODS}")]
+        if not reloads:
+            return self._scan(paths)
+        at = reloads[-1]
+        earlier = self._without_periods(self._combine(paths[:at]), paths[at])
+        return earlier.unionByName(self._scan([paths[at]])).unionByName(self._scan(paths[at + 1 :]))
 
     def _without_periods(self, rows: DataFrame, version: str) -> DataFrame:
         for year in self._partition_values(version):
@@ -183,7 +195,7 @@ class KeyedTable(Table):
         """Insert ``rows``, one per key, in place of the rows with the same keys."""
         self.append(rows, tag)
         if len(self.live_paths()) > self._compact_after:
-            self.replace(self.read())
+            self.compact()
 
     def upsert_once(self, rows: DataFrame, tag: str) -> None:
         """For rows computed from the table itself, which a repeat would count twice."""

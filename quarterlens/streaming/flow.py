@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quarterlens import schemas
+from quarterlens.sources.folders import Folder
 from quarterlens.sources.versioned import KeyedTable, Table
 
 # Each core gets about this much input per batch, so a backlog is worked off in bounded steps.
@@ -18,6 +19,8 @@ def arriving(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive as ``<folder>/<name>.parquet``, under the declared schema."""
+    if not Folder(spark, folder).has(f"{name}.parquet"):
+        raise FileNotFoundError(f"no table {name} in {folder}")
     reader = spark.readStream.schema(schemas.TABLES[name])
     if files_per_batch:
         reader.option("maxFilesPerTrigger", files_per_batch)

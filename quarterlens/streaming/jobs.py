@@ -14,7 +14,7 @@ from quarterlens.functions import numbers
 from quarterlens.functions.numbers import money_or_zero, money_sum
 from quarterlens.functions.periods import PERIOD
 from quarterlens.operators import constraints, ledger, merging, states, validation
-from quarterlens.operators.joins import broadcast_if_small
+from quarterlens.operators.joins import lookup_join
 from quarterlens.operators.merging import EXPENSE_KEY
 from quarterlens.operators.ordering import top_within
 from quarterlens.reporting import log_report, materialize_and_count, named
@@ -54,7 +54,8 @@ def ledger_totals(lines: DataFrame, output: str) -> Flow:
 
 def quality_by_day(consolidated: DataFrame, output: str) -> Flow:
     """Keep ``daily_quality``, the quality counts per day of receipt, current."""
-    days = validation.flag_rows(consolidated).groupBy(F.to_date("received_at").alias("received_day"))
+    day = F.to_date("received_at").alias("received_day")
+    days = validation.flag_rows(consolidated).groupBy(day)
     counts = days.agg(*named(validation.quality_counts())).drop("valid_ids")
     return Flow.upserting(counts, ["received_day"], output, "daily_quality")
 
@@ -95,18 +96,19 @@ def land_lines_once(lines: DataFrame, output: str) -> Flow:
         new = batch.distinct()
         if landed.live_paths():
             in_span = line_id.between(*batch.agg(F.min(line_id), F.max(line_id)).first())
-            touched = broadcast_if_small(batch.select(block).distinct())
-            nearby = landed.read().where(in_span).select(line_id, block)
-            new = new.join(nearby.join(touched, "block", "left_semi"), "line_id", "left_anti")
+            known = landed.read().where(in_span).select(line_id, block)
+            nearby = lookup_join(known, batch.select(block).distinct(), "block", "left_semi")
+            new = new.join(nearby, "line_id", "left_anti")
         landed.append(new, tag)
 
     return Flow(lines, absorb, landed, output)
 
 
 def registry_upsert(registry: DataFrame, stored: DataFrame, output: str) -> Flow:
-    """Keep ``current_operators``, which starts as ``stored``, current; ``row_id`` says what is new."""
+    """Upsert into ``current_operators``, which starts as ``stored``; higher row ids win."""
+    spark = stored.sparkSession
     initial = stored.withColumn("last_row_id", F.lit(None).cast(LONG))
-    operators = KeyedTable(stored.sparkSession, f"{output}/current_operators", initial.schema, ["cnpj"])
+    operators = KeyedTable(spark, f"{output}/current_operators", initial.schema, ["cnpj"])
     # Failed rows gather under the null tax id, so their count survives restarts with the rest.
     cleaned = constraints.check_operators(registry).select(
         "row_id", F.when(constraints.is_accepted(), F.col("clean")).alias("clean")
@@ -159,12 +161,13 @@ def state_totals(consolidated: DataFrame, operators: DataFrame, output: str) ->
     figures = KeyedTable(spark, f"{output}/annual_figures", ANNUAL_FIGURES, ["cnpj", "ano"])
     totals = KeyedTable(spark, f"{output}/state_totals", STATE_TOTALS, ["uf", "ano"])
     figure, before = F.col("total_despesas"), F.col("before")
+    has_risen = before.isNull() | (figure > before)
 
     def absorb(batch: DataFrame, tag: str) -> None:
         accepted = constraints.accepted(constraints.check_expenses(batch))
         delivered = materialize(states.annual_figures(accepted))
         known = figures.lookup(delivered).withColumnRenamed("total_despesas", "before")
-        risen = known.join(delivered, figures.keys, "right").where(before.isNull() | (figure > before))
+        risen = known.join(delivered, figures.keys, "right").where(has_risen)
         rises = risen.join(operators, "cnpj", "left").select(
             F.coalesce("uf", F.lit(states.UNKNOWN)).alias("uf"),
             "ano",
@@ -175,7 +178,10 @@ def state_totals(consolidated: DataFrame, operators: DataFrame, output: str) ->
             totals.read()
             .unionByName(rises)
             .groupBy(*totals.keys)
-            .agg(F.sum("operator_count").alias("operator_count"), money_sum(figure).alias("total_despesas"))
+            .agg(
+                F.sum("operator_count").alias("operator_count"),
+                money_sum(figure).alias("total_despesas"),
+            )
         )
         # Rises are measured against the old figures, so those must change last.
         totals.upsert_once(updated, tag)
@@ -193,17 +199,18 @@ def latest_growth(consolidated: DataFrame, output: str) -> Flow:
     spark = consolidated.sparkSession
     table = KeyedTable(spark, f"{output}/latest_growth", LATEST_GROWTH, ["cnpj"])
     value, newest = F.col("valor_despesas"), F.col("newest")
-    latest, previous, earlier = (money_or_zero(F.get(newest, back)["valor_despesas"]) for back in range(3))
+    latest, previous, earlier = (
+        money_or_zero(F.get(newest, back)["valor_despesas"]) for back in range(3)
+    )
+
+    def greatest_per_period(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*EXPENSE_KEY).agg(F.max(value).alias("valor_despesas"))
 
     def absorb(batch: DataFrame, tag: str) -> None:
         accepted = constraints.accepted(constraints.check_expenses(batch)).where(value > 0)
-        delivered = materialize(accepted.groupBy(*EXPENSE_KEY).agg(F.max(value).alias("valor_despesas")))
+        delivered = materialize(greatest_per_period(accepted))
         remembered = table.lookup(delivered).select("cnpj", F.inline(newest))
-        figures = (
-            remembered.unionByName(delivered)
-            .groupBy(*EXPENSE_KEY)
-            .agg(F.max(value).alias("valor_despesas"))
-        )
+        figures = greatest_per_period(remembered.unionByName(delivered))
         changed = (
             top_within(figures, ["cnpj"], 3, *map(F.desc, PERIOD))
             .groupBy("cnpj")

@@ -29,13 +29,15 @@ def stream_drop_redelivered(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_registry_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The operator table, kept current from registry rows that may arrive out of order."""
-    registry, stored = arriving(spark, folder, "registry_rows"), read_table(spark, folder, "operators")
+    registry = arriving(spark, folder, "registry_rows")
+    stored = read_table(spark, folder, "operators")
     return jobs.registry_upsert(registry, stored, scratch_folder(spark, "stream")).catch_up()
 
 
 def stream_expense_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The greatest value per operator and quarter, loaded continuously with a quarantine."""
-    rows, stored = arriving(spark, folder, "consolidated_rows"), read_table(spark, folder, "expenses")
+    rows = arriving(spark, folder, "consolidated_rows")
+    stored = read_table(spark, folder, "expenses")
     return jobs.expense_upsert(rows, stored, scratch_folder(spark, "stream")).catch_up()
 
 
@@ -47,7 +49,8 @@ def stream_quality_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_state_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly state totals, kept current from arriving consolidated rows."""
-    rows, stored = arriving(spark, folder, "consolidated_rows"), read_table(spark, folder, "operators")
+    rows = arriving(spark, folder, "consolidated_rows")
+    stored = read_table(spark, folder, "operators")
     return jobs.state_totals(rows, stored, scratch_folder(spark, "stream")).catch_up()
 
 

@@ -27,15 +27,22 @@ NAMES = [
 ]
 STATES = ["SP", "RJ", "MG", "AC", "BA", "TO", "DF"]
 VALUES = ["0", "0.01", "-0.01", "100", "250", "400", "-499.99", "500", "999999.99", "1050000"]
-VALUE_TEXTS = VALUES + [
-    *("12.345", "-12.345", "0.004", "-0.00", ".5", "5.", "+7", "1.5e3", "1E-2", f" 8{EM_SPACE}"),
-    *("9999999999999.99", "9999999999999.995", "1e13", "1,5", "NaN", "inf", "2.5d", "1_0", "", None),
+VALUE_TEXTS = [
+    *VALUES,
+    *"12.345 -12.345 0.004 -0.00 .5 5. +7 1.5e3 1E-2".split(),
+    f" 8{EM_SPACE}",
+    *"9999999999999.99 9999999999999.995 1e13 1,5 NaN inf 2.5d 1_0".split(),
+    "",
+    None,
 ]
 BALANCES = [
-    *("100,00", "250,50", "-40,25", "0,00", "1.50", "R$ 1,50", f"1{NBSP}234,56", "1,20E+03", "0,005"),
-    *("1.234,56", "-1.000.000,10", "(1,50)", "1,2,3", "NaN", "1e18", "R$", " ", "", None),
+    *f"100,00|250,50|-40,25|0,00|1.50|R$ 1,50|1{NBSP}234,56|1,20E+03|0,005".split("|"),
+    *"1.234,56|-1.000.000,10|(1,50)|1,2,3|NaN|1e18|R$| |".split("|"),
+    None,
 ]
-ACCOUNTS = ["4", "41", "411", "411110011", "411120024", "412110011", "42", "4211", "41x", " 41", "3", None]
+ACCOUNTS = [*"4|41|411|411110011|411120024|412110011|42|4211|41x| 41|3".split("|"), None]
+FILERS = ["000001", "000001", " 000001 ", "00002B", "000003", "000004", "1234567", " ", None]
+QUARTER_TEXTS = ["1T", "2T", "3T", "4T", " T3 ", "5T", "3t", "2025-Q3", "x", None]
 TERMS = [
     *(None, "", " ", "./-", "%", "_", "__", "%%", "saude", "SAÚDE", "sa_de", "s%l", "100%", "a_b"),
     *("\\", "(", "[x]+", "vida _ longa", "11.444", "0191", "agil%0", "z" * 9, "z" * 300, "nobody"),
@@ -59,7 +66,15 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     def tax_id_text() -> str | None:
         plain = tax_id()
         dotted = f"{plain[:2]}.{plain[2:8]}/{plain[8:12]}-{plain[12:]}"
-        odd = [f" {plain}{NBSP}", f"CNPJ {dotted}", plain.lstrip("0"), plain + "\n", "ISENTO", "", None]
+        odd = [
+            f" {plain}{NBSP}",
+            f"CNPJ {dotted}",
+            plain.lstrip("0"),
+            plain + "\n",
+            "ISENTO",
+            "",
+            None,
+        ]
         return pick([plain, plain, dotted, pick(odd)])
 
     def name_text() -> str | None:
@@ -69,7 +84,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         return pick([*STATES, *STATES, " sp ", "XX", "SPX", "", None])
 
     def filer() -> str | None:
-        return pick(["000001", "000001", " 000001 ", "00002B", "000003", "000004", "1234567", " ", None])
+        return pick(FILERS)
 
     def value_text() -> str | None:
         return pick([pick(VALUES), pick(VALUE_TEXTS)])
@@ -106,7 +121,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
                 "row_id": row_id,
                 "cnpj": tax_id_text(),
                 "razao_social": name_text(),
-                "trimestre": pick(["1T", "2T", "3T", "4T", " T3 ", "5T", "3t", "2025-Q3", "x", None]),
+                "trimestre": pick(QUARTER_TEXTS),
                 "ano": pick(["2024", "2024", "2025", "2026 ", "25", "-3", "2025.0", None]),
                 "valor_despesas": value_text(),
                 "received_at": moment(),

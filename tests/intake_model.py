@@ -62,7 +62,9 @@ def parse_delimited(content, delimiter):
 
 def parse_sheet(content):
     def text(node, tag):
-        return "".join(part.data for run in node.getElementsByTagName(tag) for part in run.childNodes)
+        return "".join(
+            part.data for run in node.getElementsByTagName(tag) for part in run.childNodes
+        )
 
     workbook = zipfile.ZipFile(io.BytesIO(content))
     parts = {name: minidom.parseString(workbook.read(name)) for name in workbook.namelist()}
@@ -106,7 +108,9 @@ def data_files(content):
         files = {entry.filename: archive.read(entry) for entry in archive.infolist()}
     except Exception:
         return None
-    return {name: data for name, data in files.items() if re.search(r"(?i)\.(csv|txt|xlsx)\Z", name)}
+    return {
+        name: data for name, data in files.items() if re.search(r"(?i)\.(csv|txt|xlsx)\Z", name)
+    }
 
 
 def is_sheet(name):
@@ -131,7 +135,9 @@ class IntakeModel:
     def __init__(self, folder):
         self.pages = {row["url"]: hrefs(row["html"]) for row in read_rows(folder, "listing_pages")}
         self.fetched = {row["url"]: row["content"] for row in read_rows(folder, "archives")}
-        self.registry = {row["url"]: row["content"] or b"" for row in read_rows(folder, "registry_files")}
+        self.registry = {
+            row["url"]: row["content"] or b"" for row in read_rows(folder, "registry_files")
+        }
         self.files = {url: data_files(content) for url, content in self.fetched.items()}
         self.members = [
             (url, name, content, *member_records(name, content))
@@ -160,7 +166,9 @@ class IntakeModel:
                     named = (
                         re.search(r"(?i)(?P<q>[0-9])T(?P<y>[0-9]{4})\.zip\Z", href)
                         or re.fullmatch(r"(?i)(?P<q>[0-9])-?trimestre\.zip", href)
-                        or re.search(r"(?i)(?P<y>[0-9]{4})[_-](?P<q>[0-9])[_-]?trimestre\.zip\Z", href)
+                        or re.search(
+                            r"(?i)(?P<y>[0-9]{4})[_-](?P<q>[0-9])[_-]?trimestre\.zip\Z", href
+                        )
                         or (href.endswith(".zip") and re.search("(?P<q>[0-9])[Tt]", href))
                     )
                     if named and named["q"] in "1234":
@@ -267,8 +275,8 @@ class IntakeModel:
         listed = {row["url"]: row for row in self.archive_manifest() if row["period_rank"] <= 3}
         ids, sums = {row["reg_ans"]: row for row in self.registry_id_map()}, defaultdict(Decimal)
         for row in (row for row in self.expenses if row["url"] in listed):
-            archive = listed[row["url"]]
-            sums[row["filer_id"], row["filed_name"], archive["ano"], archive["trimestre"]] += row["amount"]
+            period = listed[row["url"]]["ano"], listed[row["url"]]["trimestre"]
+            sums[row["filer_id"], row["filed_name"], *period] += row["amount"]
         for (filer, name, year, quarter), total in sums.items():
             known = ids.get(filer, {"cnpj": filer, "razao_social": name})
             yield {

@@ -19,7 +19,8 @@ PAGES = {
         <a href="1T2024.zip"> <a href="4-Trimestre.zip"> <a href="7T2024.zip"> <a href="a.ZIP">
         <a href="2010_2_trimestre.ZIP"> <a href="x3t_final.zip"> <a href="x3t_final.ZIP">""",
     "contabil/2025/": """
-        <a href="1T2025.zip"> <a href="1T2025.zip"> <a href="b&amp;c_1t2025.zip"> <a href="4T2024.zip">
+        <a href="1T2025.zip"> <a href="1T2025.zip"> <a href="b&amp;c_1t2025.zip">
+        <a href="4T2024.zip">
         <a href="cut_1T2025.zip"> <a href="flipped_1T2025.zip"> <a href="null_1T2025.zip">""",
     "contabil/2023/": '<a href="4T2029.zip">',
     "cadastro/": '<a href="A.CSV"> <a href="current.csv"> <a href="old.csv">',
@@ -49,17 +50,22 @@ def workbook(rows: str, shared: str = "") -> bytes:
             "xl/_rels/workbook.xml.rels",
             '<Relationships><Relationship Id="a" Type="x/worksheet" Target="worksheets/other.xml"/>'
             '<Relationship Id="b" Type="x/worksheet" Target="/xl/worksheets/sheet1.xml"/>'
-            '<Relationship Id="c" Type="x/sharedStrings" Target="sharedStrings.xml"/></Relationships>',
+            '<Relationship Id="c" Type="x/sharedStrings" Target="sharedStrings.xml"/>'
+            "</Relationships>",
         ),
         ("xl/worksheets/other.xml", "<worksheet/>"),
-        ("xl/worksheets/sheet1.xml", f'<worksheet xmlns="urn:m"><sheetData>{rows}</sheetData></worksheet>'),
+        (
+            "xl/worksheets/sheet1.xml",
+            f'<worksheet xmlns="urn:m"><sheetData>{rows}</sheetData></worksheet>',
+        ),
         ("xl/sharedStrings.xml", f'<sst xmlns="urn:m">{shared}</sst>'),
     )
 
 
 def archives() -> dict[str, bytes | None]:
     ragged = (
-        f"\n{ACCOUNTING}\r\n000001;411;a;1,50\r\n\r\n000001;411;a;1,50\n 000002 ;42;5\" disk;R$ 2,005\n"
+        f"\n{ACCOUNTING}\r\n000001;411;a;1,50\r\n\r\n000001;411;a;1,50\n"
+        ' 000002 ;42;5" disk;R$ 2,005\n'
         '000001;41;"two\nlines; ""quoted""";-3,00\n000001;41;long;9,00;\n000003;41\n ;41;a;9,00\n'
         '""\n000001; 41;a;9,00\n000001;31;a;9,00\n000004;41;a;1.234,56'
     )
@@ -72,11 +78,16 @@ def archives() -> dict[str, bytes | None]:
         '<row r="9"><c r="B9"><v>191</v></c><c r="D9" t="str"><v> Ágil </v></c><c r="E9"/></row>',
         "<si><t>CNPJ</t></si><si><r><t>Opera</t></r><r><t>dora</t></r></si><si><t>000001</t></si>",
     )
-    plain = zipped(("a.csv", f"{ACCOUNTING}\n000001;41;a;10,00"), ("b.pdf", "MARK"), method=zipfile.ZIP_STORED)
+    plain = zipped(
+        ("a.csv", f"{ACCOUNTING}\n000001;41;a;10,00"), ("b.pdf", "MARK"), method=zipfile.ZIP_STORED
+    )
     return {
         "contabil/2025/1T2025.zip": zipped(
             ("deep/er/ragged.CSV", ragged.encode("utf-8-sig")),
-            ("relação.txt", "Num_Cnpj|Operadora|valor|VALOR\n0.01-91| Ação |1|2\nISENTO||3|4".encode("latin-1")),
+            (
+                "relação.txt",
+                "Num_Cnpj|Operadora|valor|VALOR\n0.01-91| Ação |1|2\nISENTO||3|4".encode("latin-1"),
+            ),
             ("mixed.csv", 'note;x,cnpj,razaosocial,despesa\n;"a,191,"B;C",5\n'),
             ("tabs.txt", "reg_ans\tdescricao\tvl_saldo_inicial\n000001\tno account\t9\n"),
             ("padded.csv", "cnpj; operadora;valor\n1;a;9"),
@@ -106,15 +117,17 @@ def archives() -> dict[str, bytes | None]:
 
 def registry_files() -> dict[str, bytes | None]:
     current = (
-        f"{REGISTRY}\n000001;00.000.000/0001-91;First;;M;;;;;;SP\n 000001 ;00000000000191; Last ;;;;;;;;\n"
-        "000002;11444777000161;Second\n000003; ;Blank id\n000004;1;Long;;;;;;;;;\n000005;ISENTO;Junk"
+        f"{REGISTRY}\n000001;00.000.000/0001-91;First;;M;;;;;;SP\n"
+        " 000001 ;00000000000191; Last ;;;;;;;;\n"
+        "000002;11444777000161;Second\n000003; ;Blank id\n"
+        "000004;1;Long;;;;;;;;;\n000005;ISENTO;Junk"
     )
     return {
         "cadastro/current.csv": current.encode("utf-8-sig"),
         "cadastro/old.csv": b"a; CNPJ ;RAZAO_SOCIAL;CNPJ;e;UF \n000001;2;Old;3;;RJ",
         "cadastro/bars.csv": b"registro|cd_cnpj|estado|ESTADO\n1|2|a|b",
         "cadastro/null.csv": None,
-        "mirror/cadastro/latin.csv": "reg_ans,nu_cnpj,nome_fantasia\n000002,191,Saúde".encode("latin-1"),
+        "mirror/cadastro/latin.csv": b"reg_ans,nu_cnpj,nome_fantasia\n000002,191,Sa\xfade",
         "narrow/cadastro/narrow.csv": b"reg_ans;cnpj\n000001;9",
     }
 
@@ -128,6 +141,7 @@ def portal_tables() -> dict[str, list[dict]]:
             for path, content in archives().items()
         ],
         "registry_files": [
-            {"url": f"{SITE}/{path}", "content": content} for path, content in registry_files().items()
+            {"url": f"{SITE}/{path}", "content": content}
+            for path, content in registry_files().items()
         ],
     }

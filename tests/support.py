@@ -99,7 +99,7 @@ def failing_midway(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def stopping_at(folder_name: str) -> Iterator[None]:
-    """Expect a job to stop when it is about to write a new version of the output ``folder_name``."""
+    """Expect a job to stop just before it writes a version of the output ``folder_name``."""
     write = Versions.write
 
     def write_or_stop(versions: Versions, *arguments) -> str:

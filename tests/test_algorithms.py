@@ -26,19 +26,27 @@ def many_partitions(spark):
 
 
 def random_texts(chance: random.Random, alphabet: str, longest: int, count: int) -> list[str]:
-    return ["".join(chance.choices(alphabet, k=chance.randrange(longest + 1))) for _ in range(count)]
+    return [
+        "".join(chance.choices(alphabet, k=chance.randrange(longest + 1))) for _ in range(count)
+    ]
 
 
 @pytest.mark.parametrize("hot_group_rows", [1, 40, 10_000])
 def test_numbering_and_lags_equal_a_plain_window(spark, hot_group_rows):
     chance = random.Random(1)
     keys = ["hot"] * 8 + [None] * 4 + list("abcdefghijkl")
-    records = [{"key": chance.choice(keys), "rank": chance.randrange(9), "id": n} for n in range(600)]
+    records = [
+        {"key": chance.choice(keys), "rank": chance.randrange(9), "id": n} for n in range(600)
+    ]
     rows = small_frame(spark, records, schema(key=TEXT, rank=LONG, id=LONG))
     order = [F.desc("rank"), "id"]
     window = Window.partitionBy("key").orderBy(*order)
     expected = rows.withColumns(
-        {"n": F.row_number().over(window), "a": F.lag("id").over(window), "b": F.lag("rank", 2).over(window)}
+        {
+            "n": F.row_number().over(window),
+            "a": F.lag("id").over(window),
+            "b": F.lag("rank", 2).over(window),
+        }
     )
     lags = {"a": ("id", 1), "b": ("rank", 2)}
     actual = ordering.number_within(rows, ["key"], order, "n", lags, hot_group_rows)
@@ -55,7 +63,9 @@ def test_search_finds_what_testing_every_pair_finds(spark, few_searches):
     chance, letters = random.Random(2), "aaaabbb.\\\n\N{HOSPITAL}"
     patterns = random_texts(chance, letters + "%_", 11, 400)
     names = random_texts(chance, letters, 30, 150)
-    records = [{"id": n, "a": name, "b": chance.choice([None, *names])} for n, name in enumerate(names)]
+    records = [
+        {"id": n, "a": name, "b": chance.choice([None, *names])} for n, name in enumerate(names)
+    ]
     found = search.find(
         small_frame(spark, [{"pattern": pattern} for pattern in patterns], schema(pattern=TEXT)),
         small_frame(spark, records, schema(id=LONG, a=TEXT, b=TEXT)),
@@ -92,11 +102,16 @@ def test_similar_names_equal_all_pairs_edit_distance(spark, crowd):
 
     chance = random.Random(3)
     left, right = (
-        {(chance.choice("XY"), name) for name in random_texts(chance, "aabb \N{HOSPITAL}ø", 10, 300)}
+        {
+            (chance.choice("XY"), name)
+            for name in random_texts(chance, "aabb \N{HOSPITAL}ø", 10, 300)
+        }
         for _ in range(2)
     )
     frames = (
-        small_frame(spark, [{"uf": uf, "name": name} for uf, name in side], schema(uf=TEXT, name=TEXT))
+        small_frame(
+            spark, [{"uf": uf, "name": name} for uf, name in side], schema(uf=TEXT, name=TEXT)
+        )
         for side in (left, right)
     )
     expected = [
@@ -113,7 +128,11 @@ def test_components_of_chains_rings_and_hubs(spark, chunk_edges):
     chain, ring, spokes, loner = nodes[:300], nodes[300:400], nodes[400:699], nodes[699]
     pairs = [*itertools.pairwise(chain), *itertools.pairwise([*ring, ring[0]]), (loner, loner)]
     pairs += [(spokes[0], spoke) for spoke in spokes] * 2
-    edges = small_frame(spark, [{"node": max(pair), "parent": min(pair)} for pair in pairs], schema(node=LONG, parent=LONG))
+    edges = small_frame(
+        spark,
+        [{"node": max(pair), "parent": min(pair)} for pair in pairs],
+        schema(node=LONG, parent=LONG),
+    )
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
         roots = identity.connected_components(edges.repartition(8), chunk_edges)
     expected = [(node, min(group)) for group in (chain, ring, spokes) for node in sorted(group)[1:]]
@@ -123,7 +142,11 @@ def test_components_of_chains_rings_and_hubs(spark, chunk_edges):
 def clip_by_hand(rows: list[dict]) -> list[dict]:
     results = []
     for year, quarter in {(row["ano"], row["trimestre"]) for row in rows}:
-        values = [Fraction(row["valor_despesas"]) for row in rows if (row["ano"], row["trimestre"]) == (year, quarter)]
+        values = [
+            Fraction(row["valor_despesas"])
+            for row in rows
+            if (row["ano"], row["trimestre"]) == (year, quarter)
+        ]
         kept = values
         for steps in itertools.count():
             mean = sum(kept) / len(kept)

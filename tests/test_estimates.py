@@ -73,7 +73,9 @@ def test_heavy_filers_stand_out_among_more_filers_than_the_sketch_holds(spark):
     random.Random(1).shuffle(filers)
     lines = small_frame(spark, [{"reg_ans": filer} for filer in filers], schemas.LEDGER_LINES)
     found = {filer: rest for filer, *rest in tuples(sketches.heavy_filers(lines.repartition(3)))}
-    assert found == {filer: [pytest.approx(counts[filer], abs=1_500), 300_000] for filer in ("third", "just")}
+    assert found == {
+        filer: [pytest.approx(counts[filer], abs=1_500), 300_000] for filer in ("third", "just")
+    }
 
 
 def test_clusters_are_tight_and_distances_are_to_their_means(spark, ledger):
@@ -82,13 +84,22 @@ def test_clusters_are_tight_and_distances_are_to_their_means(spark, ledger):
     for _, filer, account, value in lines:
         if len(account) >= 9 and value > 0:
             spent[filer][account[:3]] += float(value)
-    filers, labels, distances = map(np.array, zip(*tuples(QUERIES["cluster_cost_profiles"](spark, folder))))
+    filers, labels, distances = map(
+        np.array, zip(*tuples(QUERIES["cluster_cost_profiles"](spark, folder)))
+    )
     assert sorted(filers) == sorted(spent) and set(labels) <= set(range(5))
 
     groups = sorted(set().union(*spent.values()))
-    profiles = np.array([[spent[filer][group] / spent[filer].total() for group in groups] for filer in filers])
-    to_means = {label: np.linalg.norm(profiles - profiles[labels == label].mean(0), axis=1) for label in set(labels)}
-    assert distances == pytest.approx([to_means[label][at] for at, label in enumerate(labels)], abs=1e-9)
+    profiles = np.array(
+        [[spent[filer][group] / spent[filer].total() for group in groups] for filer in filers]
+    )
+    to_means = {
+        label: np.linalg.norm(profiles - profiles[labels == label].mean(0), axis=1)
+        for label in set(labels)
+    }
+    assert distances == pytest.approx(
+        [to_means[label][at] for at, label in enumerate(labels)], abs=1e-9
+    )
     if len(filers) >= 50:
         assert (distances**2).sum() <= ((profiles - profiles.mean(0)) ** 2).sum() / 2
         assert np.mean(distances <= np.min(list(to_means.values()), axis=0) + 1e-9) >= 0.9
@@ -99,14 +110,18 @@ def test_forecast_beats_last_years_figure_without_seeing_the_future(spark, sampl
     outcome = forecast.forecast_half_year(expenses, 2024)
     rows = dicts(outcome.rows)
     errors = {
-        name: statistics.median(abs(float(row[name]) / float(row["actual"]) - 1) for row in rows if row["actual"])
+        name: statistics.median(
+            abs(float(row[name]) / float(row["actual"]) - 1) for row in rows if row["actual"]
+        )
         for name in ("predicted", "baseline")
     }
     assert errors["predicted"] <= 0.8 * errors["baseline"]
     assert outcome.report["predicted_median_error"] == pytest.approx(errors["predicted"], rel=0.05)
 
     blind = forecast.forecast_half_year(expenses.where("ano <= 2024").repartition(7), 2024).rows
-    assert dict(tuples(blind.select("cnpj", "predicted"))) == {row["cnpj"]: row["predicted"] for row in rows}
+    assert dict(tuples(blind.select("cnpj", "predicted"))) == {
+        row["cnpj"]: row["predicted"] for row in rows
+    }
 
 
 def test_broken_histories_get_finite_positive_forecasts(spark, awkward):
@@ -133,13 +148,20 @@ def test_plan_types_beat_the_commonest_label_on_held_out_operators(spark, sample
     # Neither the spelling of names nor the held-out labels have any influence.
     hidden = F.when(F.col("cnpj").rlike("[789]$"), "hidden").otherwise(F.col("modalidade"))
     respelled = F.translate(F.lower("razao_social"), "éúç", "euc")
-    again = plan_types.infer_plan_types(operators.withColumns({"razao_social": respelled, "modalidade": hidden}))
-    assert dict(tuples(again.rows.select("cnpj", "predicted"))) == {row["cnpj"]: row["predicted"] for row in rows}
+    again = plan_types.infer_plan_types(
+        operators.withColumns({"razao_social": respelled, "modalidade": hidden})
+    )
+    assert dict(tuples(again.rows.select("cnpj", "predicted"))) == {
+        row["cnpj"]: row["predicted"] for row in rows
+    }
 
 
 @pytest.mark.parametrize(("labelled", "expected"), [("1", "A"), ("7", None)])
 def test_plan_types_with_one_or_no_training_row(spark, labelled, expected):
-    rows = [{"cnpj": labelled, "razao_social": "", "modalidade": "A"}, {"cnpj": "2", "razao_social": "other"}]
+    rows = [
+        {"cnpj": labelled, "razao_social": "", "modalidade": "A"},
+        {"cnpj": "2", "razao_social": "other"},
+    ]
     predictions = plan_types.infer_plan_types(small_frame(spark, rows, schemas.OPERATORS)).rows
     assert tuples(predictions.select("predicted")) == [(expected,)] * 2
 
@@ -150,14 +172,19 @@ def test_planted_unit_errors_rank_first(spark):
         size = chance.lognormvariate(12, 1)
         for year, quarter in ((year, quarter) for year in (2023, 2024) for quarter in (1, 2, 3, 4)):
             value = Decimal(int(size * quarter * chance.uniform(0.95, 1.05)))
-            rows.append({"cnpj": str(operator), "ano": year, "trimestre": quarter, "valor_despesas": value})
+            rows.append(
+                {"cnpj": str(operator), "ano": year, "trimestre": quarter, "valor_despesas": value}
+            )
     planted = {}
     for number, row in enumerate(rows[::49]):
         row["valor_despesas"] *= Decimal(100 if number % 2 else "0.01")
-        planted[row["cnpj"], row["ano"], row["trimestre"]] = f"{'above' if number % 2 else 'below'} own history"
+        reason = "above own history" if number % 2 else "below own history"
+        planted[row["cnpj"], row["ano"], row["trimestre"]] = reason
 
-    expenses, operators = small_frame(spark, rows, schemas.EXPENSES), small_frame(spark, [], schemas.OPERATORS)
+    expenses = small_frame(spark, rows, schemas.EXPENSES)
+    operators = small_frame(spark, [], schemas.OPERATORS)
     ranked = anomalies.score_filings(expenses, operators).orderBy("place").collect()
     assert [row.place for row in ranked] == list(range(1, len(rows) + 1))
-    assert {(row.cnpj, row.ano, row.trimestre): row.reason for row in ranked[: len(planted)]} == planted
+    first = {(row.cnpj, row.ano, row.trimestre): row.reason for row in ranked[: len(planted)]}
+    assert first == planted
     assert {row.reason for row in ranked[len(planted) :]} == {None, "falls within the year"}

@@ -15,8 +15,20 @@ CASES = {
     text.trim: {f"{NBSP}\t a b{EM_SPACE}\n": "a b", "": "", None: None},
     text.is_filled: {" a": True, NBSP: False, "": False, None: False},
     text.digits: {"CNPJ 0.1-9": "019", "\N{ARABIC-INDIC DIGIT ONE}x": "", None: None},
-    text.fold: {"AÇÃO, S.A. ": "acao, s.a. ", "A\N{COMBINING TILDE}O": "ao", "Øß": "øß", None: None},
-    numbers.number: {" 1.5e3 ": 1500.0, "5.": 5.0, "-.5": -0.5, "NaN": None, "2.5d": None, ".": None},
+    text.fold: {
+        "AÇÃO, S.A. ": "acao, s.a. ",
+        "A\N{COMBINING TILDE}O": "ao",
+        "Øß": "øß",
+        None: None,
+    },
+    numbers.number: {
+        " 1.5e3 ": 1500.0,
+        "5.": 5.0,
+        "-.5": -0.5,
+        "NaN": None,
+        "2.5d": None,
+        ".": None,
+    },
     numbers.sign: {"1e-999": 1, "-0.00": 0, "0e5": 0, "-0.01": -1, "1,5": None, None: None},
     numbers.integer: {" +25": 25, "-3": -3, "2025.0": None, "1234567890": None, "": None},
     numbers.money: {
@@ -44,7 +56,12 @@ CASES = {
         "": False,
         None: False,
     },
-    tax_ids.with_leading_zeros: {"191": "00000000000191", "192": None, "": None, "00000000000191": None},
+    tax_ids.with_leading_zeros: {
+        "191": "00000000000191",
+        "192": None,
+        "": None,
+        "00000000000191": None,
+    },
     periods.file_label: {"3-trimestre": "3T", "2025-Q3": "2T", " x5": " X5", None: None},
     periods.quarter_number: {"4T": 4, "T3": 3, " 5 T": 5, "t4": None, None: None},
     state_code: {" sp ": "SP", "XX": None, None: None},
@@ -85,7 +102,9 @@ def test_money_cases(spark, function):
 def test_check_digits_against_long_hand_arithmetic(spark):
     def is_valid(tax_id: str) -> bool:
         for length in (12, 13):
-            total = sum(int(digit) * (2 + at % 8) for at, digit in enumerate(tax_id[length - 1 :: -1]))
+            total = sum(
+                int(digit) * (2 + at % 8) for at, digit in enumerate(tax_id[length - 1 :: -1])
+            )
             if int(tax_id[length]) != (11 - total % 11 if total % 11 > 1 else 0):
                 return False
         return len(set(tax_id)) > 1
@@ -110,18 +129,29 @@ def test_folding_against_unicode_decomposition(spark):
         parts = unicodedata.normalize("NFD", letter.lower())
         return "".join(part for part in parts if not unicodedata.category(part).startswith("M"))
 
-    letters = [*map(chr, range(0x20, 0x370)), *map(chr, range(0x400, 0x500)), *map(chr, range(0x1E00, 0x1F00))]
+    letters = [
+        *map(chr, range(0x20, 0x370)),
+        *map(chr, range(0x400, 0x500)),
+        *map(chr, range(0x1E00, 0x1F00)),
+    ]
     assert apply(spark, text.fold, letters) == [fold(letter) for letter in letters]
 
 
 def test_rounded_quotient_is_exact_next_to_half_a_cent(spark):
     chance = random.Random(3)
-    pairs = [(Decimal("0.01"), Decimal(2)), (Decimal("-0.01"), Decimal(2)), (Decimal(10**15), Decimal("0.01"))]
+    pairs = [
+        (Decimal("0.01"), Decimal(2)),
+        (Decimal("-0.01"), Decimal(2)),
+        (Decimal(10**15), Decimal("0.01")),
+    ]
     for _ in range(2_000):
         divisor = chance.randrange(1, 10 ** chance.randrange(1, 16))
-        near_half = (2 * chance.randrange(-(10**5), 10**5) + 1) * divisor // 200 + chance.randrange(2)
+        half_cents = 2 * chance.randrange(-(10**5), 10**5) + 1
+        near_half = half_cents * divisor // 200 + chance.randrange(2)
         pairs.append((Decimal(near_half) / 100, Decimal(divisor) / 100))
-    rows = small_frame(spark, [{"a": a, "b": b} for a, b in pairs], schema(a=MONEY_SUM, b=MONEY_SUM))
+    rows = small_frame(
+        spark, [{"a": a, "b": b} for a, b in pairs], schema(a=MONEY_SUM, b=MONEY_SUM)
+    )
     with localcontext(prec=80):
         expected = [(a / b).quantize(Decimal("0.01"), ROUND_HALF_UP) for a, b in pairs]
     assert [row[0] for row in rows.select(numbers.rounded_quotient("a", "b")).collect()] == expected

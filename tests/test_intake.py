@@ -8,6 +8,7 @@ import pytest
 from quarterlens import schemas
 from quarterlens.catalog import QUERIES
 from quarterlens.plans.intake import jobs
+from quarterlens.plans.loading.refresh import refresh_from_archives
 from quarterlens.session import small_frame
 from quarterlens.sources import archives, encodings, listings, registry_files
 from quarterlens.sources.tables import read_table, read_tables
@@ -119,14 +120,20 @@ def test_registry_reader_reports_chosen_columns_and_refusals(spark, site, tmp_pa
     assert refused["/mirror/cadastro/latin.csv"][1] == "not UTF-8"
     assert refused["/cadastro/null.csv"] == [[], "empty"]
     chosen = spark.read.parquet(f"{tmp_path}/registry_columns/*").where("url LIKE '%old.csv'")
-    assert tuples(chosen.select(*registry_files.LOAD_COLUMNS)) == [("a", " CNPJ ", "RAZAO_SOCIAL", "e", "UF ")]
+    assert tuples(chosen.select(*registry_files.LOAD_COLUMNS)) == [
+        ("a", " CNPJ ", "RAZAO_SOCIAL", "e", "UF ")
+    ]
 
 
 def test_spreadsheet_that_breaks_off_gives_nothing(spark):
-    header = "".join(f'<c t="inlineStr"><is><t>{name}</t></is></c>' for name in ("cnpj", "operadora", "valor"))
+    header = "".join(
+        f'<c t="inlineStr"><is><t>{name}</t></is></c>' for name in ("cnpj", "operadora", "valor")
+    )
     rows = f"<row>{header}</row>" + "<row><c><v>1</v></c><c/><c><v>2</v></c></row>" * 1_500
     content = zipped(("whole.xlsx", workbook(rows)), ("cut.xlsx", workbook(rows + "<row>")))
-    entries = archives.expense_entries(small_frame(spark, [{"url": "u", "content": content}], schemas.ARCHIVES))
+    entries = archives.expense_entries(
+        small_frame(spark, [{"url": "u", "content": content}], schemas.ARCHIVES)
+    )
     assert sorted(tuples(entries.groupBy("member", "problem").sum("amount"))) == [
         ("cut.xlsx", "unreadable spreadsheet", None),
         ("whole.xlsx", None, 3_000),
@@ -145,12 +152,13 @@ def test_spreadsheet_that_breaks_off_gives_nothing(spark):
 )
 def test_links_are_read_as_a_browser_would(spark, html, expected):
     pages = small_frame(spark, [{"url": "u", "html": html}], schemas.LISTING_PAGES)
-    assert [row.href for row in listings.extract_links(pages).orderBy("place").collect()] == expected
+    links = listings.extract_links(pages).orderBy("place").collect()
+    assert [link.href for link in links] == expected
 
 
 def test_encodings_are_guessed_from_the_head_and_checked_on_the_whole(spark):
     text = "razão;ação\nSAÚDE MÉDICA;não há opção\n"
-    names = ["utf-8", "utf-8-sig", "utf-16", "utf-16-le", "utf-16-be", "utf-32", "latin-1", "cp850", "mac-roman"]
+    names = "utf-8 utf-8-sig utf-16 utf-16-le utf-16-be utf-32 latin-1 cp850 mac-roman".split()
     cases = {name: (text.encode(name), name, True) for name in names}
     filler = b"a" * (encodings.HEAD_BYTES - 1)
     cases |= {
@@ -171,3 +179,20 @@ def test_encodings_are_guessed_from_the_head_and_checked_on_the_whole(spark):
         name = (guess.member or guess.url).removesuffix(".csv")
         assert (guess.encoding, guess.confirmed) == cases[name][1:], name
         assert 0.5 <= guess.confidence <= 1
+
+
+def test_refresh_from_the_portal_reuses_archives_across_runs(spark, site, tmp_path):
+    # The filers with this tax id take the state of its first registry record, one row per name.
+    greatest = {}
+    for row in IntakeModel(site).ingest_latest_quarters():
+        if row["cnpj"] == "00000000000191":
+            name = row["razao_social"]
+            greatest[name] = max(greatest.get(name, 0), row["valor_despesas"])
+
+    first, second = (refresh_from_archives(spark, site, str(tmp_path)) for _ in range(2))
+    assert tuples(first.rows) == tuples(second.rows) == [("SP", greatest["Last"], 1, 1, 4)]
+    assert second.report["ingest"]["reused_expense_rows"] == first.report["ingest"]["expense_rows"]
+    assert sorted(tuples(read_table(spark, str(tmp_path), "operators"))) == [
+        ("00000000000191", "000001", "Last", "M", "SP"),
+        ("11444777000161", "000002", "Second", None, None),
+    ]

@@ -13,7 +13,7 @@ from quarterlens.catalog import QUERIES
 from quarterlens.plans.analytics.jobs import Statement, publish_statements
 from quarterlens.plans.ledger.jobs import consolidate
 from quarterlens.plans.loading import jobs as loading
-from quarterlens.plans.loading.jobs import Delivery
+from quarterlens.plans.loading.delivery import Delivery
 from quarterlens.plans.loading.refresh import refresh
 from quarterlens.plans.quality.jobs import transform
 from quarterlens.sources.columns import MissingColumns
@@ -40,15 +40,33 @@ def warehouse(spark, awkward, tmp_path):
 @pytest.fixture
 def three_quarters(tmp_path):
     """One operator files 100, 250 and 400 year to date; another 900, and an unknown one -1."""
-    filings = [("000001", 1, 100), ("000001", 2, 250), ("000001", 3, 400), ("000002", 3, 900), ("9", 3, -1)]
-    registry = [("000001", TAX_ID, "Ágil", "SP"), ("000002", OTHER_ID, "Vida", "RJ"), ("000003", TAX_ID, "Ágil", None)]
+    filings = [
+        ("000001", 1, 100),
+        ("000001", 2, 250),
+        ("000001", 3, 400),
+        ("000002", 3, 900),
+        ("9", 3, -1),
+    ]
+    registry = [
+        ("000001", TAX_ID, "Ágil", "SP"),
+        ("000002", OTHER_ID, "Vida", "RJ"),
+        ("000003", TAX_ID, "Ágil", None),
+    ]
     columns = ("registro_operadora", "cnpj", "razao_social", "uf")
     tables = {
         "ledger_lines": [
-            {"reg_ans": filer, "ano": 2025, "trimestre": quarter, "cd_conta_contabil": "41", "vl_saldo_final": f"{value},00"}
+            {
+                "reg_ans": filer,
+                "ano": 2025,
+                "trimestre": quarter,
+                "cd_conta_contabil": "41",
+                "vl_saldo_final": f"{value},00",
+            }
             for filer, quarter, value in filings
         ],
-        "registry_rows": [dict(zip(columns, row), row_id=number) for number, row in enumerate(registry)],
+        "registry_rows": [
+            dict(zip(columns, row), row_id=number) for number, row in enumerate(registry)
+        ],
     }
     return write_tables(tmp_path / "work", tables)
 
@@ -87,7 +105,9 @@ def test_the_totals_file_is_sorted_and_its_report_agrees_with_the_queries(spark,
             written += [float(row["Total_Despesas"] or "-inf") for row in csv.DictReader(text)]
     assert written == sorted(written, reverse=True) and len(written) == outcome.rows.count()
 
-    [quality], [coverage] = (dicts(QUERIES[name](spark, awkward)) for name in ("quality_counters", "enrichment_coverage"))
+    [quality], [coverage] = (
+        dicts(QUERIES[name](spark, awkward)) for name in ("quality_counters", "enrichment_coverage")
+    )
     assert quality.items() <= outcome.report.items()
     assert outcome.report["with_registry_pct"] == pytest.approx(coverage["with_pct"])
     assert outcome.report["registry_duplicates"] == coverage["registry_duplicates"]
@@ -113,7 +133,9 @@ def test_rebuild_needs_only_the_consolidated_rows_with_all_their_columns(spark,
     source, output = write_tables(tmp_path / "source", {"consolidated_rows": [row]}), str(tmp_path)
     loading.rebuild(spark, source, output)
 
-    read_table(spark, source, "consolidated_rows").drop("ano").write.parquet(f"{tmp_path}/bad/consolidated_rows.parquet")
+    read_table(spark, source, "consolidated_rows").drop("ano").write.parquet(
+        f"{tmp_path}/bad/consolidated_rows.parquet"
+    )
     with pytest.raises(MissingColumns, match="ano"):
         loading.rebuild(spark, f"{tmp_path}/bad", output)
     with pytest.raises(FileNotFoundError):
@@ -134,7 +156,9 @@ def test_rebuild_needs_only_the_consolidated_rows_with_all_their_columns(spark,
         (loading.merge_totals, "aggregated_rows", "expense_totals"),
     ],
 )
-def test_a_stop_changes_nothing_and_neither_does_a_rerun(spark, awkward, warehouse, job, delivered, table):
+def test_a_stop_changes_nothing_and_neither_does_a_rerun(
+    spark, awkward, warehouse, job, delivered, table
+):
     def content():
         return dicts(warehouse.tables[table].read().drop("id"))
 
@@ -156,19 +180,23 @@ def test_loaded_expenses_get_new_ids_and_have_operators(spark, awkward, warehous
     for _ in range(2):
         loading.load_expenses(warehouse, delivery)
     loaded = warehouse.expenses.read().join(stored, "id", "left_anti")
-    assert loaded.select("id").distinct().count() == loaded.count() == 2 * delivery.counts["accepted"]
+    ids = tuples(loaded.select("id"))
+    assert len(set(ids)) == len(ids) == 2 * delivery.counts["accepted"]
     assert loaded.join(warehouse.operators.read(), "cnpj", "left_anti").isEmpty()
 
 
 def test_expenses_are_deleted_before_their_operators(spark, samples, tmp_path):
-    warehouse, registry = Warehouse(spark, str(tmp_path), samples), read_table(spark, samples, "registry_rows")
+    warehouse = Warehouse(spark, str(tmp_path), samples)
+    registry = read_table(spark, samples, "registry_rows")
 
     def sizes():
         return [table.read().count() for table in warehouse.tables.values()]
 
     operators, expenses, totals = sizes()
     effects = dicts(QUERIES["cascade_delete_inactive"](spark, samples))
-    deleted, removed = (sum(row[name] for row in effects) for name in ("deleted", "expenses_removed"))
+    deleted, removed = (
+        sum(row[name] for row in effects) for name in ("deleted", "expenses_removed")
+    )
     with stopping_at("operators"):
         loading.delete_inactive(warehouse, registry)
     assert removed and sizes() == [operators, expenses - removed, totals]
@@ -181,7 +209,10 @@ def test_accepted_and_quarantined_rows_are_the_input(spark, awkward, tmp_path):
     outcome = loading.quarantine(consolidated, str(tmp_path))
     both = outcome.rows.select("row_id").union(outcome.skipped.select("row_id"))
     assert sorted(tuples(both)) == sorted(tuples(consolidated.select("row_id")))
-    assert outcome.report == {"accepted": outcome.rows.count(), "quarantined": outcome.skipped.count()}
+    assert outcome.report == {
+        "accepted": outcome.rows.count(),
+        "quarantined": outcome.skipped.count(),
+    }
 
 
 def test_a_failing_statement_does_not_stop_the_report(spark, tmp_path):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarterlens.catalog import QUERIES
 from quarterlens.operators import ledger, ordering
-from quarterlens.operators.joins import broadcast_if_small, skew_join
+from quarterlens.operators.joins import lookup_join, skew_join
 from quarterlens.plans.serving.dashboard import Dashboard
 from quarterlens.sources.tables import read_table
 from tests.support import settings
@@ -55,8 +55,11 @@ def test_join_keys_must_agree_in_type(spark, skewed):
 
 def test_no_task_gets_a_hot_group_whole(spark, skewed):
     with settings(spark, TINY_PARTITIONS):
-        numbered = ordering.number_within(skewed, ["key"], ["id"], "n", {"before": ("id", 1)}, 1_000)
-        tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("before").alias("hot_rows")).collect()
+        numbered = ordering.number_within(
+            skewed, ["key"], ["id"], "n", {"before": ("id", 1)}, 1_000
+        )
+        hot_rows = F.count("before").alias("hot_rows")
+        tasks = numbered.groupBy(F.spark_partition_id()).agg(hot_rows).collect()
     assert sum(task.hot_rows for task in tasks) == 29_999
     assert max(task.hot_rows for task in tasks) <= 6_000
 
@@ -64,8 +67,8 @@ def test_no_task_gets_a_hot_group_whole(spark, skewed):
 def test_only_what_proves_small_is_broadcast(spark, skewed):
     lookup = skewed.select("key").distinct()
     with settings(spark, NO_BROADCASTS):
-        assert "Broadcast" in plan_of(skewed.join(broadcast_if_small(lookup), "key"))
-        assert "Broadcast" not in plan_of(skewed.join(broadcast_if_small(lookup, 100), "key"))
+        assert "Broadcast" in plan_of(lookup_join(skewed, lookup, "key"))
+        assert "Broadcast" not in plan_of(lookup_join(skewed, lookup, "key", max_rows=100))
 
 
 def test_the_ledger_scan_is_filtered_and_pruned(spark, samples):

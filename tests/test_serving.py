@@ -15,18 +15,25 @@ def reads(spark, awkward):
 
 
 def test_pages_in_turn_give_the_whole_listing(spark, awkward, reads, monkeypatch):
-    whole = tuples(queries.operator_directory_pages(spark, awkward).orderBy("page", "place").select("razao_social", "cnpj"))
+    def listed(rows):
+        return tuples(rows.select("razao_social", "cnpj"))
+
+    whole = listed(queries.operator_directory_pages(spark, awkward).orderBy("page", "place"))
     monkeypatch.setattr(dashboard, "SHALLOW_ROWS", 10)
     pages = [reads.listing(page=number) for number in (1, 2, 3, 4)]
-    assert [row for page in pages for row in tuples(page.rows.select("razao_social", "cnpj"))] == whole
+    assert [row for page in pages for row in listed(page.rows)] == whole
     assert (pages[-1].total_items, pages[-1].total_pages) == (len(whole), 3)
-    assert tuples(reads.listing(after=whole[6]).rows.select("razao_social", "cnpj")) == whole[7:17]
+    assert listed(reads.listing(after=whole[6]).rows) == whole[7:17]
 
 
 def test_listing_searches_within_a_state(awkward, reads):
     names = ("SAÚDE ÁGIL", "Saude Agil", "SAUDE AGIO")
     found = dicts(reads.listing("s.a_DE ag", uf=" sp", page_size=100).rows)
-    expected = [row for row in read_rows(awkward, "operators") if row["uf"] == "SP" and row["razao_social"] in names]
+    expected = [
+        row
+        for row in read_rows(awkward, "operators")
+        if row["uf"] == "SP" and row["razao_social"] in names
+    ]
     assert expected and all(row in found for row in expected)
     assert all(row["uf"] == "SP" and "de " in row["razao_social"].lower() for row in found)
 
@@ -38,26 +45,39 @@ def test_impossible_pages_are_refused(reads, asked):
 
 
 def test_drill_down_equals_the_batch_answers(spark, awkward, reads):
-    for read, query in ((reads.detail, queries.serve_operator_detail), (reads.history, queries.serve_operator_history)):
-        answers = query(spark, awkward).where(f"cnpj = '{TAX_IDS[0]}'").drop("request_id", "found").distinct()
+    for read, query in (
+        (reads.detail, queries.serve_operator_detail),
+        (reads.history, queries.serve_operator_history),
+    ):
+        answers = query(spark, awkward).where(f"cnpj = '{TAX_IDS[0]}'")
+        answers = answers.drop("request_id", "found").distinct()
         assert_same_rows(dicts(read(" 00.000.000/0001-91")), dicts(answers))
         assert not answers.isEmpty() and read("unknown").isEmpty()
 
 
 def test_statistics_equal_the_batch_answers(spark, awkward, reads):
-    assert_same_rows(dicts(reads.statistics("./-")), dicts(queries.dashboard_statistics(spark, awkward)))
+    assert_same_rows(
+        dicts(reads.statistics("./-")), dicts(queries.dashboard_statistics(spark, awkward))
+    )
     panels = reads.statistics("SAÚDE")
     for panel, query, ours, theirs in [
-        ("summary", queries.serve_searched_statistics, ["row_count", "total"], ["operator_count", "total"]),
+        (
+            "summary",
+            queries.serve_searched_statistics,
+            ["row_count", "total"],
+            ["operator_count", "total"],
+        ),
         ("top", queries.searched_top_operators, ["place", "cnpj"], ["place", "cnpj"]),
         ("state", queries.searched_state_totals, ["place", "total"], ["place", "total_despesas"]),
     ]:
         expected = sorted(tuples(query(spark, awkward).where("term = 'SAÚDE'").select(theirs)))
-        assert expected and sorted(tuples(panels.where(f"panel = '{panel}'").select(ours))) == expected
+        assert sorted(tuples(panels.where(f"panel = '{panel}'").select(ours))) == expected != []
 
 
 def test_every_request_is_answered_or_reported(spark, awkward, tmp_path):
-    requests, operators, expenses = read_tables(spark, awkward, "api_requests", "operators", "expenses")
+    requests, operators, expenses = read_tables(
+        spark, awkward, "api_requests", "operators", "expenses"
+    )
     outcomes = {
         "list": jobs.serve_listings(requests, operators, str(tmp_path)),
         "history": jobs.serve_histories(requests, operators, expenses, str(tmp_path)),

@@ -40,7 +40,9 @@ def test_periods_are_replaced_alone(spark, tmp_path):
     table = PeriodTable(spark, str(tmp_path), layout)
 
     def rows(source, *periods):
-        return small_frame(spark, [dict(zip(layout.names, (*period, source))) for period in periods], layout)
+        return small_frame(
+            spark, [dict(zip(layout.names, (*period, source))) for period in periods], layout
+        )
 
     table.replace(rows("a", (2024, 1), (2024, 2), (2025, 1), (-3, 5)))
     table.replace_periods(rows("b", (2024, 1), (2025, 2), (-3, 5)))
@@ -86,14 +88,18 @@ def test_foreign_csv_files_are_read_in_file_order(spark, tmp_path):
     (folder / "b 1.csv").write_bytes(f"{HEADER}\r\n{body}".encode("utf-8-sig"))
     (folder / "c.csv").write_text(f"{HEADER}\n05000\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        rows = read_table(spark, str(folder.parent), "consolidated_rows").orderBy("row_id").collect()
+        table = read_table(spark, str(folder.parent), "consolidated_rows")
+        rows = table.orderBy("row_id").collect()
     assert [row.cnpj for row in rows] == [f"{number:05d}" for number in range(5_001)]
     assert len({row.row_id for row in rows}) == len(rows)
 
 
 def test_csv_columns_are_found_by_name(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("ano,Extra,ValorDespesas,Trimestre,RazaoSocial,CNPJ\n1,2,3,4,5,06\n")
-    assert tuples(CONSOLIDATED_CSV.read(spark, str(tmp_path / "a.csv"))) == [("06", "5", "4", "1", "3")]
+    (tmp_path / "a.csv").write_text(
+        "ano,Extra,ValorDespesas,Trimestre,RazaoSocial,CNPJ\n1,2,3,4,5,06\n"
+    )
+    rows = CONSOLIDATED_CSV.read(spark, str(tmp_path / "a.csv"))
+    assert tuples(rows) == [("06", "5", "4", "1", "3")]
 
 
 def test_csv_without_a_required_column_is_refused(spark, tmp_path):
@@ -107,7 +113,9 @@ def test_csv_without_a_required_column_is_refused(spark, tmp_path):
 
 def test_the_first_alias_and_the_last_equal_header_win(spark):
     rows = spark.sql("SELECT 1 AS estado, 2 AS UF, 3 AS uf, 4 AS `a.b`")
-    resolved = resolve_columns(rows, {"state": ["uf", "estado"], "dotted": ["A.B"], "absent": ["x"]})
+    resolved = resolve_columns(
+        rows, {"state": ["uf", "estado"], "dotted": ["A.B"], "absent": ["x"]}
+    )
     assert resolved.first().asDict() == {"state": 3, "dotted": 4}
 
 

@@ -67,7 +67,9 @@ def written(spark, path: Path):
         ("latest-growth", queries.stream_latest_growth, "latest_growth"),
     ],
 )
-def test_streamed_table_equals_the_batch_result(spark, awkward, tmp_path, name, query, last_written):
+def test_streamed_table_equals_the_batch_result(
+    spark, awkward, tmp_path, name, query, last_written
+):
     table = stream_roughly(spark, name, awkward, tmp_path, last_written)
     expected = run_sql(awkward, sql_for(query))
     assert_same_rows(dicts(table.select(*expected.column_names)), expected.to_pylist())
@@ -85,10 +87,13 @@ def test_each_archive_is_taken_in_once(spark, tmp_path):
     model = IntakeModel(site)
     intake_log = stream_roughly(spark, "archive-intake", site, tmp_path, "intake_log")
     assert_same_rows(dicts(intake_log), model.stream_archive_intake())
-    assert_same_rows(dicts(written(spark, tmp_path / "output" / "archive_expenses")), model.expenses)
+    assert_same_rows(
+        dicts(written(spark, tmp_path / "output" / "archive_expenses")), model.expenses
+    )
 
 
 def test_a_run_without_new_files_writes_nothing(spark, awkward, tmp_path):
+    command = ["stream", "ledger-totals", "--input", awkward, "--output", str(tmp_path)]
     for _ in range(2):
-        assert cli.main(["stream", "ledger-totals", "--input", awkward, "--output", str(tmp_path)]) == 0
+        assert cli.main(command) == 0
     assert len(list((tmp_path / "ledger_totals").iterdir())) == 1
