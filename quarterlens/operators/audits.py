@@ -79,11 +79,8 @@ def registry_versions(delivery: DataFrame) -> DataFrame:
     compared = number_within(entries, ["cnpj"], ["row_id"], "row_no", {"before": ("entry", 1)})
     is_change = ~F.col("entry").eqNullSafe(F.col("before"))
     starts = materialize(compared.where(is_change).select(*entries.columns))
-    versions = number_within(starts, ["cnpj"], ["row_id"], "version_no")
-    ends = versions.select(
-        "cnpj", (F.col("version_no") - 1).alias("version_no"), F.col("row_id").alias("until_row_id")
-    )
-    return versions.join(ends, ["cnpj", "version_no"], "left").select(
+    ends = {"until_row_id": ("row_id", -1)}
+    return number_within(starts, ["cnpj"], ["row_id"], "version_no", ends).select(
         "cnpj",
         F.col("version_no").cast("int"),
         F.col("entry.registro_ans").alias("registro_operadora"),

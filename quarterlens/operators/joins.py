@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 200_000
-BROADCAST_BYTES = 32 * 1024 * 1024
+from quarterlens.reporting import materialize_and_count
 
+BROADCAST_BYTES = 64 * 1024 * 1024
+
+_BYTES_PER_FIELD = 24
 _ROUTE = "_route"
 
 
@@ -37,18 +39,24 @@ def lookup_join(
     right: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    max_rows: int = BROADCAST_ROWS,
+    max_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Broadcast ``right`` if it proves small, else shuffle both sides in a `skew_join`.
+    """Compute and measure ``right``; broadcast it if it is small, else use a `skew_join`.
 
     Spark cannot foresee that an aggregate of a huge table is tiny, and shuffles ``left`` before
     it finds out. Measuring first saves that shuffle.
     """
-    fetched = right.limit(max_rows + 1).toArrow()
-    if fetched.num_rows > max_rows or fetched.nbytes > BROADCAST_BYTES:
+    right, measured = materialize_and_count(right, size=F.sum(_row_bytes(right)))
+    if (measured["size"] or 0) > max_bytes:
         return skew_join(left, right.hint("merge"), on, how)
-    small = right.sparkSession.createDataFrame(fetched, right.schema)
-    return left.join(F.broadcast(small), _keys(on), how)
+    return left.join(F.broadcast(right), _keys(on), how)
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    """A generous size of a row of plain values."""
+    texts = (name for name, kind in rows.dtypes if kind in ("string", "binary"))
+    fixed = F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1))
+    return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
 
 
 def _keys(on: str | Sequence[str]) -> list[str]:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterlens.functions.text import ColumnOrName
@@ -12,7 +12,7 @@ from quarterlens.session import materialize
 # A group with more rows than this is sorted by many tasks.
 HOT_GROUP_ROWS = 100_000
 
-# New column name -> (column to look back at, rows to look back).
+# New column name -> (column to look at, rows to look back; negative to look ahead).
 Lags = Mapping[str, tuple[str, int]]
 
 
@@ -112,15 +112,18 @@ def _number_by_slices(
 def _lag_by_blocks(
     numbered: DataFrame, keys: Sequence[str], position: str, lags: Lags, block_rows: int
 ) -> DataFrame:
-    """Look back within blocks of positions, each of which borrows the tail of the one before."""
-    reach = max(back for _, back in lags.values())
-    own_block = F.floor(F.col(position) / block_rows)
-    farthest_block = F.floor((F.col(position) + reach) / block_rows)
+    """Look back within blocks of positions, each of which borrows its neighbours' edge rows."""
+
+    def block(offset: int) -> Column:
+        return F.floor((F.col(position) + offset) / block_rows)
+
+    reaches = [0, *(back for _, back in lags.values())]
+    seen_from = F.sequence(block(min(reaches)), block(max(reaches)))
     window = Window.partitionBy(*keys, "_block").orderBy(position)
     looked_back = {name: F.lag(column, back).over(window) for name, (column, back) in lags.items()}
     return (
-        numbered.withColumn("_block", F.explode(F.sequence(own_block, farthest_block)))
+        numbered.withColumn("_block", F.explode(seen_from))
         .withColumns(looked_back)
-        .where(F.col("_block") == own_block)
+        .where(F.col("_block") == block(0))
         .drop("_block")
     )

@@ -10,6 +10,7 @@ from quarterlens.operators.joins import skew_join
 from quarterlens.operators.ordering import top, top_within
 from quarterlens.operators.panels import stack_panels
 
+TOP_OPERATORS = 5
 SEARCHED = ("folded_own_name", "folded_name", "folded_id")
 SHOWN = ("cnpj", "razao_social", "uf", "total_despesas")
 
@@ -53,17 +54,24 @@ def summary(operators: DataFrame, totals: DataFrame) -> DataFrame:
     return figures.select(operators.agg(F.count("*")).scalar().alias("operator_count"), "*")
 
 
-def panels(figures: DataFrame, shown: DataFrame, k: int = 5) -> DataFrame:
-    """The dashboard in one table: a `summary`, then the top rows and the states of ``shown``."""
+def panels(figures: DataFrame, leaders: DataFrame, shown: DataFrame) -> DataFrame:
+    """The dashboard in one table: a `summary`, the top of ``leaders``, the states of ``shown``."""
     as_total = {"total_despesas": "total", "operator_count": "row_count"}
     return stack_panels(
         ("place", "cnpj", "razao_social", "uf", "row_count", "total", "mean"),
         summary=figures.withColumn("place", F.lit(1)).withColumnsRenamed(as_total),
-        top=top(shown, k, F.desc("total_despesas"), "id").withColumnsRenamed(as_total),
+        top=top(leaders, TOP_OPERATORS, *_greatest_first()).withColumnsRenamed(as_total),
         state=by_state(shown).withColumnsRenamed(as_total),
     )
 
 
+def unfiltered_panels(operators: DataFrame, totals: DataFrame) -> DataFrame:
+    """The `panels` without a search. Names are looked up for the top rows alone."""
+    greatest = totals.orderBy(*_greatest_first()).limit(TOP_OPERATORS)
+    leaders = shown_totals(greatest, operators.join(F.broadcast(greatest), "cnpj", "left_semi"))
+    return panels(summary(operators, totals), leaders, shown_totals(totals, operators))
+
+
 def state_shares(shown: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` states with the greatest totals, each with its share of all states."""
     states = shown.groupBy("uf").agg(
@@ -113,11 +121,11 @@ def searched_summaries(terms: DataFrame, operators: DataFrame, totals: DataFrame
     )
 
 
-def searched_top(terms: DataFrame, shown: DataFrame, k: int = 5) -> DataFrame:
+def searched_top(terms: DataFrame, shown: DataFrame, k: int = TOP_OPERATORS) -> DataFrame:
     """The ``k`` greatest of the `shown_totals` that match each non-empty term."""
     terms = terms.where(F.col("term") != "")
     found = search.find(terms, searchable(shown), SEARCHED)
-    best = top_within(found, ["pattern"], k, F.desc("total_despesas"), "id")
+    best = top_within(found, ["pattern"], k, *_greatest_first())
     return skew_join(terms, best, "pattern").select("term", "place", *SHOWN)
 
 
@@ -129,6 +137,10 @@ def searched_states(terms: DataFrame, shown: DataFrame) -> DataFrame:
     return answered.select("term", "uf", "place", "total_despesas", "row_count")
 
 
+def _greatest_first() -> list[Column]:
+    return [F.desc("total_despesas"), F.asc("id")]
+
+
 def _rank_states(states: DataFrame, *keys: str) -> DataFrame:
     """The window holds one row per two-character state, so it cannot grow with the data."""
     greatest_first = Window.partitionBy(*keys).orderBy(F.desc("total_despesas"), "uf")

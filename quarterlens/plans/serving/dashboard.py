@@ -26,7 +26,7 @@ class Page:
 
 @dataclass(frozen=True)
 class Dashboard:
-    """Tax ids become literal filters here, so a lookup reads only the files that can hold it."""
+    """Tax ids become literal filters here, which Parquet's statistics answer like an index."""
 
     operators: DataFrame
     expenses: DataFrame
@@ -77,13 +77,13 @@ class Dashboard:
 
     def statistics(self, term: str | None = None) -> DataFrame:
         """The summary, top and state panels, under a search if there is one."""
-        operators, totals = self.operators, self.totals
-        shown = statistics.shown_totals(totals, operators)
-        if term and term.strip("./-"):
-            operators = self._matching(term)
-            totals = skew_join(totals, operators, "cnpj", "left_semi")
-            shown = statistics.searchable(shown).where(_finds(term, *statistics.SEARCHED))
-        return statistics.panels(statistics.summary(operators, totals), shown)
+        if not (term or "").strip("./-"):
+            return statistics.unfiltered_panels(self.operators, self.totals)
+        found = self._matching(term)
+        figures = statistics.summary(found, skew_join(self.totals, found, "cnpj", "left_semi"))
+        shown = statistics.searchable(statistics.shown_totals(self.totals, self.operators))
+        shown = shown.where(_finds(term, *statistics.SEARCHED))
+        return statistics.panels(figures, shown, shown)
 
     def _matching(self, term: str | None) -> DataFrame:
         return directory.searchable(self.operators).where(_finds(term, *directory.SEARCHED))

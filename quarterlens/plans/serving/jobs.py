@@ -50,10 +50,8 @@ def serve_histories(
 
 def dashboard(operators: DataFrame, totals: DataFrame) -> Outcome:
     """The unfiltered dashboard. The time is in the report, so equal tables give equal rows."""
-    figures = statistics.summary(operators, totals)
-    shown = statistics.shown_totals(totals, operators)
     report = log_report("dashboard", {"computed_at": datetime.now(UTC).isoformat()})
-    return Outcome(statistics.panels(figures, shown), report)
+    return Outcome(statistics.unfiltered_panels(operators, totals), report)
 
 
 def publish_documents(documents: DataFrame, output: str) -> DataFrame:

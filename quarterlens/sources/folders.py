@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._hadoop_path(path)
+        self._path = self._hadoop_path(str(path))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def has(self, name: str) -> bool:

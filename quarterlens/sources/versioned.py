@@ -69,13 +69,20 @@ class Table:
     """A Parquet table with a declared schema, kept as `Versions`.
 
     ``origin`` is data that stands in for the first version. It is only ever read, which makes the
-    table a working copy that costs nothing to take.
+    table a working copy that costs nothing to take. Each file is sorted by ``sort_by``, so that a
+    lookup by those columns skips nearly all of it.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, origin: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        origin: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ):
-        self.spark, self.schema, self._origin = spark, schema, origin
+        self.spark, self.schema = spark, schema
+        self._origin, self._sort_by = origin, sort_by
         self.versions = Versions(spark, path)
 
     def live_paths(self) -> list[str]:
@@ -93,7 +100,7 @@ class Table:
         """`replace`, returning ``rows`` as written, even the columns that the table ignores."""
         fields = {field.name: field for field in (*rows.schema, *self.schema)}
         stored = StructType(list(fields.values()))
-        path = self.versions.write(rows.to(stored).write.format("parquet"), FULL)
+        path = self.versions.write(self._writer(rows, stored), FULL)
         return self.spark.read.schema(stored).parquet(path)
 
     def compact(self) -> None:
@@ -116,8 +123,12 @@ class Table:
             return small_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.select(*self.schema.names).to(self.schema).write.format("parquet")
+    def _writer(self, rows: DataFrame, layout: StructType | None = None) -> DataFrameWriter:
+        layout = layout or self.schema
+        typed = rows.select(*layout.names).to(layout)
+        if self._sort_by:
+            typed = typed.sortWithinPartitions(*self._sort_by)
+        return typed.write.format("parquet")
 
 
 class PeriodTable(Table):

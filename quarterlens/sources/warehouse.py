@@ -37,7 +37,8 @@ class Warehouse:
             table.read().createOrReplaceTempView(name)
 
     def _open[T: Table](self, kind: type[T], name: str) -> T:
-        return kind(self.spark, f"{self.path}/{name}", schemas.TABLES[name], self._origin(name))
+        path, schema = f"{self.path}/{name}", schemas.TABLES[name]
+        return kind(self.spark, path, schema, self._origin(name), sort_by=["cnpj"])
 
     def _origin(self, name: str) -> list[str]:
         if self._base is None:

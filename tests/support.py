@@ -66,8 +66,10 @@ def run_sql(folder: Path | str, statement: str) -> pa.Table:
 
 
 def assert_matches_sql(rows: DataFrame, query, folder: Path | str) -> None:
-    expected = run_sql(folder, sql_for(query))
-    actual = rows.toArrow()
+    assert_same_table(rows.toArrow(), run_sql(folder, sql_for(query)))
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 

@@ -1,28 +1,46 @@
 """Every query that has a statement in SQL gives that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from quarterlens import schemas
 from quarterlens.catalog import QUERIES
-from quarterlens.crosscheck import has_sql
-from tests.support import assert_matches_sql, write_tables
+from quarterlens.crosscheck import has_sql, sql_for
+from tests.support import assert_same_table, run_sql, write_tables
 
 WITH_SQL = [name for name, query in QUERIES.items() if has_sql(query)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
 
 @pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(schemas.TABLES, ()))
+def folders(samples, awkward, tmp_path_factory):
+    empty = write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(schemas.TABLES, ()))
+    return {"samples": samples, "awkward": awkward, "empty": empty}
+
+
+@pytest.fixture(scope="module")
+def results(spark, folders, request):
+    """The future result of each selected test. Small queries leave cores idle, so they overlap."""
+
+    def run(tables: str, name: str):
+        return QUERIES[name](spark, folders[tables]).toArrow()
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = [(test.callspec.params["tables"], test.callspec.params["name"]) for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
 @pytest.mark.parametrize("tables", ["samples", "awkward", "empty"])
-def test_query_matches_its_sql(spark, request, tables, name):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, folder), QUERIES[name], folder)
+def test_query_matches_its_sql(folders, results, tables, name):
+    expected = run_sql(folders[tables], sql_for(QUERIES[name]))
+    assert_same_table(results[tables, name].result(), expected)
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_other_queries_give_no_rows_for_empty_tables(spark, empty, name):
-    assert QUERIES[name](spark, empty).collect() == []
+@pytest.mark.parametrize("tables", ["empty"])
+def test_other_queries_give_no_rows(results, tables, name):
+    assert results[tables, name].result().num_rows == 0

@@ -46,9 +46,10 @@ def test_numbering_and_lags_equal_a_plain_window(spark, hot_group_rows):
             "n": F.row_number().over(window),
             "a": F.lag("id").over(window),
             "b": F.lag("rank", 2).over(window),
+            "c": F.lead("id").over(window),
         }
     )
-    lags = {"a": ("id", 1), "b": ("rank", 2)}
+    lags = {"a": ("id", 1), "b": ("rank", 2), "c": ("id", -1)}
     actual = ordering.number_within(rows, ["key"], order, "n", lags, hot_group_rows)
     assert_same_rows(dicts(actual), dicts(expected))
 

@@ -68,7 +68,7 @@ def test_only_what_proves_small_is_broadcast(spark, skewed):
     lookup = skewed.select("key").distinct()
     with settings(spark, NO_BROADCASTS):
         assert "Broadcast" in plan_of(lookup_join(skewed, lookup, "key"))
-        assert "Broadcast" not in plan_of(lookup_join(skewed, lookup, "key", max_rows=100))
+        assert "Broadcast" not in plan_of(lookup_join(skewed, lookup, "key", max_bytes=100_000))
 
 
 def test_the_ledger_scan_is_filtered_and_pruned(spark, samples):
