@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterlens.reporting import materialize_and_count
@@ -35,28 +35,26 @@ def skew_join(
 
 
 def lookup_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    max_bytes: int = BROADCAST_BYTES,
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Compute and measure ``right``; broadcast it if it is small, else use a `skew_join`.
+    """Broadcast ``right`` if it proves small, else shuffle both sides in a `skew_join`.
 
     Spark cannot foresee that an aggregate of a huge table is tiny, and shuffles ``left`` before
     it finds out. Measuring first saves that shuffle.
     """
-    right, measured = materialize_and_count(right, size=F.sum(_row_bytes(right)))
-    if (measured["size"] or 0) > max_bytes:
-        return skew_join(left, right.hint("merge"), on, how)
-    return left.join(F.broadcast(right), _keys(on), how)
+    right, is_small = measure(right)
+    if is_small:
+        return left.join(F.broadcast(right), _keys(on), how)
+    return skew_join(left, right.hint("merge"), on, how)
 
 
-def _row_bytes(rows: DataFrame) -> Column:
-    """A generous size of a row of plain values."""
+def measure(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialize rows of plain values, and tell whether they are small enough to broadcast."""
     texts = (name for name, kind in rows.dtypes if kind in ("string", "binary"))
     fixed = F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1))
-    return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
+    row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
+    rows, total = materialize_and_count(rows, size=F.sum(row_bytes))
+    return rows, (total["size"] or 0) <= BROADCAST_BYTES
 
 
 def _keys(on: str | Sequence[str]) -> list[str]:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlens.functions.text import ColumnOrName, as_column, fold, without_punctuation
-from quarterlens.operators.joins import lookup_join, skew_join
+from quarterlens.operators.joins import measure, skew_join
 from quarterlens.reporting import materialize_and_count
 
 # Width 0 is for terms of wildcards only, which any row may match.
@@ -42,18 +42,14 @@ def matches(pattern: ColumnOrName, *folded: ColumnOrName) -> Column:
 
 
 def find(
-    searches: DataFrame,
-    rows: DataFrame,
-    folded: Sequence[str],
-    same: Sequence[str] = (),
-    few_searches: int = FEW_SEARCHES,
+    searches: DataFrame, rows: DataFrame, folded: Sequence[str], same: Sequence[str] = ()
 ) -> DataFrame:
     """Each row once for each distinct search it satisfies, with that search's ``pattern``.
 
     ``folded`` names the row's searched columns, already folded. In the columns ``same``, which
     both sides have, search and row must be equal as well.
     """
-    pattern, search = F.col("pattern"), ["pattern", *same]
+    pattern, search, key = F.col("pattern"), ["pattern", *same], ["_hash", *same]
     longest = F.array_max(F.transform(_pieces(), lambda piece: F.length(piece)))
     width = F.greatest(*(F.when(F.col("longest") >= size, size) for size in GRAM_WIDTHS))
     distinct = searches.select(*search).distinct().withColumn("longest", longest)
@@ -61,23 +57,32 @@ def find(
         distinct.withColumn("width", width), searches=F.count("*"), widths=F.collect_set("width")
     )
     grams = _row_grams(rows, folded, sorted(seen["widths"]))
-    if seen["searches"] <= few_searches:
+    if seen["searches"] <= FEW_SEARCHES:
         anchors = distinct.select(*search, F.element_at(_anchor_options(), -1).alias("_anchor"))
     else:
         options = distinct.select(*search, F.explode(_anchor_options()).alias("_anchor"))
         anchors = _rarest(options, grams, search)
 
-    anchors = anchors.withColumns(
-        {"_hash": F.xxhash64("_anchor"), "_regex": _wildcard_regex(pattern)}
-    )
-    # A row that has the anchor twice must come out once.
-    earlier = F.substring("_bytes", 1, F.col("_start") + F.col("_width") - 2)
-    is_first = (F.col("_start") == 1) | ~F.contains(earlier, "_anchor")
-    return (
-        lookup_join(grams, anchors, ["_hash", *same])
-        .where(is_first & _matches(pattern, F.col("_regex"), folded))
-        .select("pattern", *rows.columns)
+    anchors, is_small = measure(
+        anchors.withColumns({"_hash": F.xxhash64("_anchor"), "_regex": _wildcard_regex(pattern)})
     )
+    if is_small:
+        # Nothing is shuffled. A row that has the anchor twice counts where it first has it.
+        earlier = F.substring("_bytes", 1, F.col("_start") + F.col("_width") - 2)
+        is_first = (F.col("_start") == 1) | ~F.contains(earlier, "_anchor")
+        candidates = grams.join(F.broadcast(anchors), key).where(is_first)
+    else:
+        # Grams travel with only a hash of their text, by which the hits find their rows again.
+        hits = skew_join(grams.select(*key, "_text"), anchors.hint("merge"), key)
+        hits = hits.select(*search, "_regex", "_text").distinct()
+        candidates = skew_join(hits, _with_text(rows, folded), ["_text", *same])
+    satisfied = _matches(pattern, F.col("_regex"), folded)
+    return candidates.where(satisfied).select("pattern", *rows.columns)
+
+
+def _with_text(rows: DataFrame, folded: Sequence[str]) -> DataFrame:
+    joined = rows.withColumn("_bytes", F.concat_ws("\n", *folded).cast("binary"))
+    return joined.withColumn("_text", F.xxhash64("_bytes"))
 
 
 def _row_grams(rows: DataFrame, folded: Sequence[str], widths: Sequence[int]) -> DataFrame:
@@ -85,7 +90,7 @@ def _row_grams(rows: DataFrame, folded: Sequence[str], widths: Sequence[int]) ->
     width = F.col("_width")
     last_start = F.when(width == 0, 1).otherwise(F.length("_bytes") - width + 1)
     return (
-        rows.withColumn("_bytes", F.concat_ws("\n", *folded).cast("binary"))
+        _with_text(rows, folded)
         .withColumn("_width", F.explode(F.lit(widths).cast("array<int>")))
         .withColumn("_start", F.explode(F.when(last_start > 0, F.sequence(F.lit(1), last_start))))
         .withColumn("_hash", F.xxhash64(F.substring("_bytes", F.col("_start"), width)))
@@ -112,9 +117,10 @@ def _anchor_options() -> Column:
 def _rarest(options: DataFrame, grams: DataFrame, search: Sequence[str]) -> DataFrame:
     """Each search's rarest gram, so that names which begin alike are not all its candidates."""
     options = options.withColumn("_hash", F.xxhash64("_anchor"))
-    wanted = options.select("_hash").distinct()
-    occurrences = lookup_join(grams.select("_hash"), wanted, "_hash", "left_semi")
-    counts = occurrences.groupBy("_hash").count()
+    wanted, is_small = measure(options.select("_hash").distinct())
+    if is_small:
+        grams = grams.join(F.broadcast(wanted), "_hash", "left_semi")
+    counts = grams.groupBy("_hash").count()
     rarest_first = F.struct(F.coalesce("count", F.lit(0)), "_hash")
     return (
         skew_join(options, counts, "_hash", "left")

@@ -1,7 +1,7 @@
 """Jobs that change the stored tables.
 
 A row that breaks a constraint is counted and the load goes on. Every change of a table is a single
-new version, so a stopped job leaves the earlier table whole.
+new version, so a stopped load leaves the earlier table whole. A stopped rebuild is run again.
 """
 
 from pyspark.sql import DataFrame, SparkSession

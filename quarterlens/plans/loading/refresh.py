@@ -11,7 +11,7 @@ from quarterlens.plans.intake.jobs import PERIODS_PER_RUN, ingest, publish_regis
 from quarterlens.plans.ledger.jobs import consolidate
 from quarterlens.plans.loading.jobs import load_all
 from quarterlens.plans.quality.jobs import aggregate
-from quarterlens.reporting import Outcome, Report, log_report, publish_report, published_report
+from quarterlens.reporting import Outcome, Report, log_report, save_report, saved_report
 from quarterlens.sources.folders import Folder
 from quarterlens.sources.tables import read_table, read_tables
 from quarterlens.sources.warehouse import Warehouse
@@ -27,17 +27,17 @@ class Run:
     def __init__(self, spark: SparkSession, output: str):
         self._spark, self._warehouse, self._reports = spark, Warehouse(spark, output), {}
         runs = f"{output}/runs"
-        last = max((int(name) for name in Folder(spark, runs).names() if name.isdigit()), default=1)
-        is_finished = published_report(spark, f"{runs}/{last:06d}", "refresh") is not None
+        last = max(map(int, Folder(spark, runs).names("[0-9]" * 6)), default=1)
+        is_finished = saved_report(spark, f"{runs}/{last:06d}", "refresh") is not None
         self.folder = f"{runs}/{last + is_finished:06d}"
 
     def stage(self, name: str, work: Callable[[], Outcome]) -> Report:
         """Do ``work`` unless this run has done it already; either way, return its report."""
-        report = published_report(self._spark, self.folder, f"{name}_done")
+        report = saved_report(self._spark, self.folder, f"{name}_done")
         if report is None:
             report = work().report
             if "stopped" not in report:
-                publish_report(self._spark, self.folder, f"{name}_done", report)
+                save_report(self._spark, self.folder, f"{name}_done", report)
         self._reports[name] = report
         return report
 
@@ -50,7 +50,7 @@ class Run:
         self.stage("aggregate", lambda: aggregate(rows, registry, self.folder, exact_cents=True))
         totals = self.handed_over("aggregated_rows")
         self.stage("load", lambda: load_all(self._warehouse, registry, rows, totals))
-        publish_report(self._spark, self.folder, "refresh", self._reports)
+        save_report(self._spark, self.folder, "refresh", self._reports)
         return Outcome(_state_totals(self._warehouse), self._reports)
 
     def give_up(self, reason: str) -> Outcome:

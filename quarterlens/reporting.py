@@ -18,6 +18,8 @@ Report = dict[str, Any]
 
 @dataclass(frozen=True)
 class Outcome:
+    """A job's result. ``skipped`` lists the input that it set aside, if it can set any aside."""
+
     rows: DataFrame
     report: Report
     skipped: DataFrame | None = None
@@ -48,13 +50,17 @@ def log_report(job: str, report: Report) -> Report:
     return report
 
 
+def save_report(spark: SparkSession, output: str, job: str, report: Report) -> None:
+    Folder(spark, f"{output}/reports").write_text(f"{job}.json", _as_json(report))
+
+
 def publish_report(spark: SparkSession, output: str, job: str, report: Report) -> Report:
     """Log a job's report and keep it as ``reports/<job>.json`` beside the job's output."""
-    Folder(spark, f"{output}/reports").write_text(f"{job}.json", _as_json(report))
+    save_report(spark, output, job, report)
     return log_report(job, report)
 
 
-def published_report(spark: SparkSession, output: str, job: str) -> Report | None:
+def saved_report(spark: SparkSession, output: str, job: str) -> Report | None:
     """The report that ``job`` left in ``output``, or None if it did not get that far."""
     reports = Folder(spark, f"{output}/reports")
     if not reports.has(f"{job}.json"):

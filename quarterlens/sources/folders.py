@@ -12,11 +12,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
-    def names(self) -> list[str]:
-        """The sorted names in the folder; none if it does not exist."""
-        if not self._files.exists(self._path):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names in the folder that match a glob; none if it does not exist."""
+        entries = self._files.globStatus(self._child(pattern)) or []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))

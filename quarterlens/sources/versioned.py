@@ -55,7 +55,7 @@ class Versions:
         return any(version["tag"] == tag and self._is_complete(version) for version in self._all())
 
     def _all(self) -> list[re.Match]:
-        return [match for match in map(_VERSION.fullmatch, self._folder.names()) if match]
+        return list(filter(None, map(_VERSION.fullmatch, self._folder.names("[0-9]*-*"))))
 
     def _is_complete(self, version: re.Match) -> bool:
         return self._folder.has(f"{version.string}/{_MARKER}")
@@ -158,8 +158,8 @@ class PeriodTable(Table):
         return rows
 
     def _partition_values(self, path: str) -> list[int]:
-        names = Folder(self.spark, path).names()
-        return [int(name.partition("=")[2]) for name in names if "=" in name]
+        names = Folder(self.spark, path).names("*=*")
+        return [int(name.partition("=")[2]) for name in names]
 
 
 class KeyedTable(Table):

@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quarterlens import schemas
-from quarterlens.operators import clipping, fuzzy, identity, ordering, search
+from quarterlens.operators import clipping, fuzzy, identity, joins, ordering, search
 from quarterlens.schemas import LONG, TEXT, schema
 from quarterlens.session import small_frame
 from quarterlens.sources.tables import read_table
@@ -60,7 +60,10 @@ def test_number_all_counts_across_partitions(spark):
 
 
 @pytest.mark.parametrize("few_searches", [0, 10_000])
-def test_search_finds_what_testing_every_pair_finds(spark, few_searches):
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
+def test_search_equals_testing_every_pair(spark, monkeypatch, few_searches, broadcast_bytes):
+    monkeypatch.setattr(search, "FEW_SEARCHES", few_searches)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     chance, letters = random.Random(2), "aaaabbb.\\\n\N{HOSPITAL}"
     patterns = random_texts(chance, letters + "%_", 11, 400)
     names = random_texts(chance, letters, 30, 150)
@@ -71,7 +74,6 @@ def test_search_finds_what_testing_every_pair_finds(spark, few_searches):
         small_frame(spark, [{"pattern": pattern} for pattern in patterns], schema(pattern=TEXT)),
         small_frame(spark, records, schema(id=LONG, a=TEXT, b=TEXT)),
         ["a", "b"],
-        few_searches=few_searches,
     )
 
     def contains(text: str | None, pattern: str) -> bool:

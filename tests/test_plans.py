@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterlens.catalog import QUERIES
-from quarterlens.operators import ledger, ordering
+from quarterlens.operators import joins, ledger, ordering
 from quarterlens.operators.joins import lookup_join, skew_join
 from quarterlens.plans.serving.dashboard import Dashboard
 from quarterlens.sources.tables import read_table
-from tests.support import settings
+from tests.support import assert_matches_sql, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = {
@@ -64,11 +64,27 @@ def test_no_task_gets_a_hot_group_whole(spark, skewed):
     assert max(task.hot_rows for task in tasks) <= 6_000
 
 
-def test_only_what_proves_small_is_broadcast(spark, skewed):
+def test_only_what_proves_small_is_broadcast(spark, skewed, monkeypatch):
     lookup = skewed.select("key").distinct()
     with settings(spark, NO_BROADCASTS):
         assert "Broadcast" in plan_of(lookup_join(skewed, lookup, "key"))
-        assert "Broadcast" not in plan_of(lookup_join(skewed, lookup, "key", max_bytes=100_000))
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", 100_000)
+        assert "Broadcast" not in plan_of(lookup_join(skewed, lookup, "key"))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "above_average_list",
+        "compare_batch_with_stored",
+        "serve_operator_history",
+        "state_filtered_listing",
+    ],
+)
+def test_results_stay_the_same_when_nothing_fits_a_broadcast(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    with settings(spark, NO_BROADCASTS):
+        assert_matches_sql(QUERIES[name](spark, awkward), QUERIES[name], awkward)
 
 
 def test_the_ledger_scan_is_filtered_and_pruned(spark, samples):
