@@ -1,7 +1,7 @@
 """Independent statements of the queries' results, in DuckDB SQL over views named as the tables.
 
 A query's statement is the ``.sql`` file of its name beside its code. ``$name`` in a statement
-stands for the shared fragment ``name.sql`` in this folder.
+stands for the file ``name.sql`` beside it or, for shared fragments, in this folder.
 """
 
 import inspect
@@ -25,5 +25,8 @@ def _path(query: Callable) -> Path:
 
 
 def _expand(path: Path) -> str:
-    text = path.read_text(encoding="utf-8").strip()
-    return re.sub(r"\$([a-z_]+)", lambda name: _expand(_FRAGMENTS / f"{name[1]}.sql"), text)
+    def included(mention: re.Match) -> str:
+        beside = path.with_name(f"{mention[1]}.sql")
+        return _expand(beside if beside.exists() else _FRAGMENTS / beside.name)
+
+    return re.sub(r"\$([a-z][a-z0-9_]+)", included, path.read_text(encoding="utf-8").strip())

@@ -1,5 +1,5 @@
 SELECT cnpj, ano, trimestre, CAST(a - b AS DECIMAL(25, 2)) AS period_expense,
-  CASE WHEN b > c THEN ((a - b) - (b - c)) / (b - c) * 100 END AS growth_pct
+  CASE WHEN b > c THEN ((a - b) - (b - c)) * 100 / ((b - c) * 100) * 100 END AS growth_pct
 FROM (
   SELECT *, lead(a, 1, 0) OVER w AS b, lead(a, 2, 0) OVER w AS c
   FROM (
