@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quarterlens.functions import periods, tax_ids
 from quarterlens.functions.text import digits, trim
-from quarterlens.operators.joins import skew_join
+from quarterlens.operators.joins import lookup_join, skew_join
 from quarterlens.operators.merging import EXPENSE_KEY, OPERATOR_FIELDS
 from quarterlens.operators.ordering import number_within
 from quarterlens.operators.panels import union_all
@@ -15,18 +15,18 @@ from quarterlens.session import materialize
 def integrity_problems(operators: DataFrame, expenses: DataFrame, totals: DataFrame) -> DataFrame:
     """One row per stored row and problem: broken links, repeated periods, impossible values."""
     known = operators.select("cnpj", F.col("uf").alias("operator_uf"), F.lit(True).alias("known"))
-    unknown = F.isnull("known")
     repeats = (
         expenses.groupBy(*EXPENSE_KEY)
         .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
     spenders = expenses.select("cnpj").distinct().withColumn("spends", F.lit(True))
+    orphans = spenders.join(operators, "cnpj", "left_anti").withColumnRenamed("spends", "is_orphan")
     in_expenses = _problems(
         "expenses",
-        skew_join(skew_join(expenses, known, "cnpj", "left"), repeats, EXPENSE_KEY, "left"),
+        skew_join(lookup_join(expenses, orphans, "cnpj", "left"), repeats, EXPENSE_KEY, "left"),
         "id",
-        no_operator=unknown,
+        no_operator=F.col("is_orphan"),
         bad_year=~periods.is_year(),
         bad_quarter=~periods.is_quarter(),
         repeated_period=F.col("id") > F.col("first_id"),
@@ -36,7 +36,7 @@ def integrity_problems(operators: DataFrame, expenses: DataFrame, totals: DataFr
         skew_join(totals, known, "cnpj", "left"),
         "id",
         no_tax_id=F.isnull("cnpj"),
-        no_operator=F.isnotnull("cnpj") & unknown,
+        no_operator=F.isnotnull("cnpj") & F.isnull("known"),
         state_differs=F.col("operator_uf") != F.col("uf"),
     )
     in_operators = _problems(

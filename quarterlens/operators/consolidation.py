@@ -10,9 +10,9 @@ from quarterlens.functions import accounts, periods, tax_ids
 from quarterlens.functions.periods import PERIOD
 from quarterlens.functions.text import ColumnOrName, digits, is_filled, trim
 from quarterlens.operators import ledger
-from quarterlens.operators.joins import skew_join
+from quarterlens.operators.joins import Lookup, skew_join
 from quarterlens.operators.ordering import one_per_key
-from quarterlens.session import materialize
+from quarterlens.reporting import Outcome, materialize_and_count
 
 
 def newest_periods(rows: DataFrame, count: int) -> list[tuple[int, int]]:
@@ -52,38 +52,40 @@ def map_ids(sums: DataFrame, ids: DataFrame) -> DataFrame:
     )
 
 
-def flag_inconsistencies(consolidated: DataFrame) -> DataFrame:
-    """Flag invalid tax ids, tax ids with several names, and zero and negative sums."""
-    consolidated = materialize(consolidated)
-    conflicts = (
-        consolidated.groupBy("cnpj")
-        .agg((F.min("razao_social") != F.max("razao_social")).alias("conflict"))
-        .where("conflict")
+def flag_inconsistencies(consolidated: DataFrame) -> Outcome:
+    """Flag and count invalid tax ids, tax ids with several names, and zero and negative sums."""
+    value = F.col("valor_despesas")
+    flags = {
+        "cnpj_valid": tax_ids.is_valid("cnpj"),
+        "is_zero": value == 0,
+        "is_negative": value < 0,
+    }
+    rows, row_counts = materialize_and_count(
+        consolidated.withColumns(flags),
+        rows=F.count("*"),
+        invalid_ids=F.count_if(~F.col("cnpj_valid")),
+        zero_sums=F.count_if("is_zero"),
+        negative_sums=F.count_if("is_negative"),
+        empty_names=F.count_if(F.col("razao_social") == ""),
     )
-    return skew_join(consolidated, conflicts, "cnpj", "left").select(
-        *consolidated.columns,
-        tax_ids.is_valid("cnpj").alias("cnpj_valid"),
-        F.col("conflict").isNotNull().alias("many_names"),
-        (F.col("valor_despesas") == 0).alias("is_zero"),
-        (F.col("valor_despesas") < 0).alias("is_negative"),
-    )
-
-
-def inconsistency_counts(flagged: DataFrame) -> DataFrame:
-    """One row with the count of each flag."""
-    many_names = F.col("many_names")
-    return flagged.agg(
+    names = rows.groupBy("cnpj").agg(
+        (F.min("razao_social") != F.max("razao_social")).alias("many_names"),
         F.count("*").alias("rows"),
-        F.count_if(~F.col("cnpj_valid")).alias("invalid_ids"),
-        F.count_if(many_names).alias("rows_with_many_names"),
-        F.count_distinct(F.when(many_names, F.col("cnpj"))).alias("ids_with_many_names"),
-        F.count_if("is_zero").alias("zero_sums"),
-        F.count_if("is_negative").alias("negative_sums"),
-        F.count_if(F.col("razao_social") == "").alias("empty_names"),
     )
+    conflicts = Lookup.of(
+        names.where("many_names"),
+        ids_with_many_names=F.count("*"),
+        rows_with_many_names=F.coalesce(F.sum("rows"), F.lit(0)),
+    )
+    flagged = (
+        conflicts.join_to(rows, "cnpj", "left")
+        .fillna(False, "many_names")
+        .select(*consolidated.columns, "cnpj_valid", "many_names", "is_zero", "is_negative")
+    )
+    return Outcome(flagged, row_counts | conflicts.figures)
 
 
-def consolidate(lines: DataFrame, registry: DataFrame) -> DataFrame:
+def consolidate(lines: DataFrame, registry: DataFrame) -> Outcome:
     """One flagged expense figure per filer and quarter, from ledger lines and registry rows."""
     sums = ledger.filer_totals(lines).withColumns(
         {"filer_id": F.col("reg_ans"), "filed_name": accounts.placeholder_name("reg_ans")}

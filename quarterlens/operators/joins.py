@@ -1,11 +1,12 @@
 """Joins that stay spread out when one key holds much of a table."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterlens.reporting import materialize_and_count
+from quarterlens.reporting import Report, materialize_and_count
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -34,27 +35,39 @@ def skew_join(
     return routed.join(right.withColumn(_ROUTE, route), [*keys, _ROUTE], how).drop(_ROUTE)
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """The right side of a join, materialized and measured.
+
+    Spark cannot foresee that an aggregate of a huge table is tiny, and shuffles the other side
+    before it finds out. Measuring first saves that shuffle.
+    """
+
+    rows: DataFrame
+    is_small: bool
+    figures: Report
+
+    @classmethod
+    def of(cls, rows: DataFrame, /, **figures: Column) -> "Lookup":
+        """Measure rows of plain values, and aggregate ``figures`` in the same pass."""
+        texts = (name for name, kind in rows.dtypes if kind in ("string", "binary"))
+        fixed = F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1))
+        row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
+        rows, found = materialize_and_count(rows, _bytes=F.sum(row_bytes), **figures)
+        return cls(rows, (found.pop("_bytes") or 0) <= BROADCAST_BYTES, found)
+
+    def join_to(self, left: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+        """Broadcast the rows if they proved small, else shuffle both sides in a `skew_join`."""
+        if self.is_small:
+            return left.join(F.broadcast(self.rows), _keys(on), how)
+        return skew_join(left, self.rows.hint("merge"), on, how)
+
+
 def lookup_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Broadcast ``right`` if it proves small, else shuffle both sides in a `skew_join`.
-
-    Spark cannot foresee that an aggregate of a huge table is tiny, and shuffles ``left`` before
-    it finds out. Measuring first saves that shuffle.
-    """
-    right, is_small = measure(right)
-    if is_small:
-        return left.join(F.broadcast(right), _keys(on), how)
-    return skew_join(left, right.hint("merge"), on, how)
-
-
-def measure(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """Materialize rows of plain values, and tell whether they are small enough to broadcast."""
-    texts = (name for name, kind in rows.dtypes if kind in ("string", "binary"))
-    fixed = F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1))
-    row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
-    rows, total = materialize_and_count(rows, size=F.sum(row_bytes))
-    return rows, (total["size"] or 0) <= BROADCAST_BYTES
+    """A join with a side that is probably small; see `Lookup`."""
+    return Lookup.of(right).join_to(left, on, how)
 
 
 def _keys(on: str | Sequence[str]) -> list[str]:

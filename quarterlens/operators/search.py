@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlens.functions.text import ColumnOrName, as_column, fold, without_punctuation
-from quarterlens.operators.joins import measure, skew_join
+from quarterlens.operators.joins import Lookup, skew_join
 from quarterlens.reporting import materialize_and_count
 
 # Width 0 is for terms of wildcards only, which any row may match.
@@ -63,17 +63,17 @@ def find(
         options = distinct.select(*search, F.explode(_anchor_options()).alias("_anchor"))
         anchors = _rarest(options, grams, search)
 
-    anchors, is_small = measure(
+    lookup = Lookup.of(
         anchors.withColumns({"_hash": F.xxhash64("_anchor"), "_regex": _wildcard_regex(pattern)})
     )
-    if is_small:
+    if lookup.is_small:
         # Nothing is shuffled. A row that has the anchor twice counts where it first has it.
         earlier = F.substring("_bytes", 1, F.col("_start") + F.col("_width") - 2)
         is_first = (F.col("_start") == 1) | ~F.contains(earlier, "_anchor")
-        candidates = grams.join(F.broadcast(anchors), key).where(is_first)
+        candidates = lookup.join_to(grams, key).where(is_first)
     else:
         # Grams travel with only a hash of their text, by which the hits find their rows again.
-        hits = skew_join(grams.select(*key, "_text"), anchors.hint("merge"), key)
+        hits = lookup.join_to(grams.select(*key, "_text"), key)
         hits = hits.select(*search, "_regex", "_text").distinct()
         candidates = skew_join(hits, _with_text(rows, folded), ["_text", *same])
     satisfied = _matches(pattern, F.col("_regex"), folded)
@@ -117,9 +117,9 @@ def _anchor_options() -> Column:
 def _rarest(options: DataFrame, grams: DataFrame, search: Sequence[str]) -> DataFrame:
     """Each search's rarest gram, so that names which begin alike are not all its candidates."""
     options = options.withColumn("_hash", F.xxhash64("_anchor"))
-    wanted, is_small = measure(options.select("_hash").distinct())
-    if is_small:
-        grams = grams.join(F.broadcast(wanted), "_hash", "left_semi")
+    wanted = Lookup.of(options.select("_hash").distinct())
+    if wanted.is_small:
+        grams = wanted.join_to(grams, "_hash", "left_semi")
     counts = grams.groupBy("_hash").count()
     rarest_first = F.struct(F.coalesce("count", F.lit(0)), "_hash")
     return (

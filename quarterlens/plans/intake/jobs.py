@@ -59,24 +59,14 @@ def ingest(
     written if too few periods are listed or no expense is found.
     """
     pages, archives, files = read_tables(spark, source, *PORTAL_TABLES)
-
-    def stop(reason: str, **figures: int) -> Outcome:
-        report = log_report("ingest", {"stopped": reason, **figures})
-        return Outcome(small_frame(spark, [], INGESTED), report)
-
-    listed, ids = concurrently(
+    taken_in = Table(spark, f"{memory or output}/taken_in", TAKEN_IN)
+    parts, ids = concurrently(
         spark,
-        lambda: materialize(listings.listed_archives(pages)),
+        lambda: _take_in_newest(pages, archives, taken_in.read(), periods),
         lambda: current_id_map(pages, files),
     )
-    newest = consolidation.newest_periods(listed, periods)
-    if len(newest) < periods:
-        return stop("too few periods are listed", periods=len(newest))
-
-    taken_in = Table(spark, f"{memory or output}/taken_in", TAKEN_IN)
-    parts = _take_in(listed.where(consolidation.since(newest[-1])), archives, taken_in.read())
-    if not parts.report["expense_rows"]:
-        return stop("no expense row was found", **parts.report)
+    if "stopped" in parts.report:
+        return Outcome(small_frame(spark, [], INGESTED), log_report("ingest", parts.report))
 
     sums = (
         parts.rows.where(F.col("records") > 0)
@@ -88,9 +78,9 @@ def ingest(
         lambda: consolidation.flag_inconsistencies(consolidation.map_ids(sums, ids.rows)),
         lambda: taken_in.append(parts.rows.where("is_fresh")),
     )
-    report = {"periods": newest} | parts.report | ids.report | publish_consolidated(flagged, output)
-    publish_report(spark, output, "ingest", report)
-    return Outcome(flagged.select(*INGESTED.names), report, parts.skipped)
+    report = parts.report | ids.report | flagged.report
+    outcome = Outcome(flagged.rows.select(*INGESTED.names), report, parts.skipped)
+    return publish_consolidated(outcome, output, "ingest")
 
 
 def current_id_map(pages: DataFrame, files: DataFrame) -> Outcome:
@@ -186,8 +176,16 @@ def _read_current_files(
     )
 
 
-def _take_in(wanted: DataFrame, archives: DataFrame, taken_in: DataFrame) -> Outcome:
-    """The `TAKEN_IN` rows of the wanted archives with their periods, unpacking only new ones."""
+def _take_in_newest(
+    pages: DataFrame, archives: DataFrame, taken_in: DataFrame, periods: int
+) -> Outcome:
+    """The `TAKEN_IN` rows of the newest periods' archives, unpacking only those not yet known."""
+    listed = materialize(listings.listed_archives(pages))
+    newest = consolidation.newest_periods(listed, periods)
+    if len(newest) < periods:
+        return Outcome(taken_in.limit(0), {"periods": newest, "stopped": "too few periods listed"})
+
+    wanted = listed.where(consolidation.since(newest[-1]))
     reusable = taken_in.where(~F.col("problem").eqNullSafe(unpack.UNREADABLE_ARCHIVE))
     new = wanted.select("url").join(reusable.select("url").distinct(), "url", "left_anti")
     fresh = (
@@ -203,7 +201,10 @@ def _take_in(wanted: DataFrame, archives: DataFrame, taken_in: DataFrame) -> Out
         reused_expense_rows=F.sum(F.when(F.col("is_fresh"), 0).otherwise(F.col("records"))),
         **archive_files.problem_counts(),
     )
-    return Outcome(parts, counts, _with_problem(parts).select("url", "member", "problem"))
+    report = {"periods": newest} | counts
+    if not counts["expense_rows"]:
+        report["stopped"] = "no expense row was found"
+    return Outcome(parts, report, _with_problem(parts).select("url", "member", "problem"))
 
 
 def _with_problem(entries: DataFrame) -> DataFrame:

@@ -1,25 +1,21 @@
 """The consolidation job."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from quarterlens.operators import consolidation
-from quarterlens.reporting import Outcome, Report, publish_report
-from quarterlens.session import concurrently
+from quarterlens.reporting import Outcome, publish_report
 from quarterlens.sources.csv_files import CONSOLIDATED_CSV
 
 
 def consolidate(lines: DataFrame, registry: DataFrame, output: str) -> Outcome:
     """Sum the ledger per filer and quarter into ``consolidated_rows.csv``, and flag the sums."""
-    flagged = consolidation.consolidate(lines, registry)
-    report = publish_consolidated(flagged, output)
-    return Outcome(flagged, publish_report(lines.sparkSession, output, "consolidate", report))
+    return publish_consolidated(consolidation.consolidate(lines, registry), output, "consolidate")
 
 
-def publish_consolidated(flagged: DataFrame, output: str) -> Report:
-    """Replace the consolidated file, which carries no flags, and count each flag."""
-    written, counts = concurrently(
-        flagged.sparkSession,
-        lambda: CONSOLIDATED_CSV.write(flagged, f"{output}/consolidated_rows.csv"),
-        consolidation.inconsistency_counts(flagged).first,
-    )
-    return {**counts.asDict(), "written_to": written}
+def publish_consolidated(flagged: Outcome, output: str, job: str) -> Outcome:
+    """Replace the consolidated file, which carries no flags, and publish the count of each."""
+    written = CONSOLIDATED_CSV.write(flagged.rows, f"{output}/consolidated_rows.csv")
+    report = flagged.report | {"written_to": written}
+    return replace(flagged, report=publish_report(flagged.rows.sparkSession, output, job, report))

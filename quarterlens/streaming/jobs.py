@@ -93,7 +93,7 @@ def land_lines_once(lines: DataFrame, output: str) -> Flow:
     block = F.shiftright(line_id, _ID_BLOCK_BITS).alias("block")
 
     def absorb(batch: DataFrame, tag: str) -> None:
-        new = batch.distinct()
+        new = ledger.without_copies(batch)
         if landed.live_paths():
             in_span = line_id.between(*batch.agg(F.min(line_id), F.max(line_id)).first())
             known = landed.read().where(in_span).select(line_id, block)

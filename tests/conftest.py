@@ -10,8 +10,9 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
+    """A local session that, like a cluster, gives a failed task another attempt."""
     settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("local[*]", {"spark.driver.memory": "4g", **settings})
+    session = build_session("local[*,2]", {"spark.driver.memory": "4g", **settings})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -7,6 +7,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from quarterlens import cli
 from quarterlens.catalog import QUERIES
@@ -24,6 +25,7 @@ from tests.support import (
     assert_same_rows,
     dicts,
     failing_midway,
+    settings,
     stopping_at,
     tuples,
     write_tables,
@@ -185,6 +187,19 @@ def test_loaded_expenses_get_new_ids_and_have_operators(spark, awkward, warehous
     assert loaded.join(warehouse.operators.read(), "cnpj", "left_anti").isEmpty()
 
 
+def test_load_counts_stay_exact_when_tasks_are_lost_and_retried(spark, awkward, tmp_path):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("task lost, made up for the test")
+
+    inputs = read_tables(spark, awkward, "registry_rows", "consolidated_rows", "aggregated_rows")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        flaky = [rows.mapInArrow(lose_first_attempt, rows.schema) for rows in inputs]
+        outcome = loading.load_all(Warehouse(spark, str(tmp_path)), *flaky)
+    assert_matches_sql(outcome.rows, QUERIES["rebuild_database"], awkward)
+
+
 def test_expenses_are_deleted_before_their_operators(spark, samples, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), samples)
     registry = read_table(spark, samples, "registry_rows")
