@@ -13,10 +13,12 @@ _FRAGMENTS = Path(__file__).parent
 
 
 def has_sql(query: Callable) -> bool:
+    """Whether the query's result has a statement in SQL."""
     return _path(query).exists()
 
 
 def sql_for(query: Callable) -> str:
+    """The query's statement, with all its fragments filled in."""
     return _expand(_path(query))
 
 

@@ -24,7 +24,7 @@ def integrity_problems(operators: DataFrame, expenses: DataFrame, totals: DataFr
     orphans = spenders.join(operators, "cnpj", "left_anti").withColumnRenamed("spends", "is_orphan")
     in_expenses = _problems(
         "expenses",
-        skew_join(lookup_join(expenses, orphans, "cnpj", "left"), repeats, EXPENSE_KEY, "left"),
+        lookup_join(lookup_join(expenses, orphans, "cnpj", "left"), repeats, EXPENSE_KEY, "left"),
         "id",
         no_operator=F.col("is_orphan"),
         bad_year=~periods.is_year(),

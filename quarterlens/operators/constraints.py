@@ -93,6 +93,7 @@ def check_totals(aggregated: DataFrame) -> DataFrame:
 
 
 def is_accepted() -> Column:
+    """Whether a checked row breaks no rule."""
     return F.col("reasons") == ""
 
 

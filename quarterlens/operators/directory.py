@@ -27,6 +27,7 @@ def searchable(operators: DataFrame) -> DataFrame:
 
 
 def page_count(items: Column, page_size: Column | int) -> Column:
+    """The pages that ``items`` fill, which is also the page of the item with that number."""
     return F.ceil(items / page_size)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlens.functions import numbers, tax_ids
-from quarterlens.operators.joins import skew_join
+from quarterlens.operators.joins import lookup_join
 from quarterlens.operators.ordering import one_per_key, top
 from quarterlens.operators.panels import stack_panels
 from quarterlens.reporting import named
@@ -21,7 +21,7 @@ def enrich(consolidated: DataFrame, registry: DataFrame) -> DataFrame:
         .where(F.col("_key").isNotNull())
     )
     first = one_per_key(entries, ["_key"], "row_id", keep="first").drop("row_id")
-    return skew_join(consolidated.withColumn("_key", key), first, "_key", "left").select(
+    return lookup_join(consolidated.withColumn("_key", key), first, "_key", "left").select(
         *consolidated.columns,
         *REGISTRY_FIELDS,
         F.col("registro_ans").isNotNull().alias("has_registry"),

@@ -51,7 +51,6 @@ def number_within(
     order: Sequence[ColumnOrName],
     position: str,
     lags: Lags | None = None,
-    hot_group_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """``row_number`` and ``lag`` within groups of any size. ``order`` must leave no ties.
 
@@ -63,24 +62,24 @@ def number_within(
     windowed = {position: F.row_number().over(window).cast("long")}
     windowed |= {name: F.lag(column, back).over(window) for name, (column, back) in lags.items()}
 
-    hot_hashes = _hot_group_hashes(rows, keys, hot_group_rows)
+    hot_hashes = _hot_group_hashes(rows, keys)
     if not hot_hashes:
         return rows.withColumns(windowed)
     is_hot = F.xxhash64(*keys).isin(hot_hashes)
     hot = _number_by_slices(rows.where(is_hot), keys, order, position)
     if lags:
-        hot = _lag_by_blocks(hot, keys, position, lags, block_rows=hot_group_rows)
+        hot = _lag_by_blocks(hot, keys, position, lags)
     return rows.where(~is_hot).withColumns(windowed).unionByName(hot)
 
 
-def _hot_group_hashes(rows: DataFrame, keys: Sequence[str], hot_group_rows: int) -> list[int]:
+def _hot_group_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The key hashes of the largest groups, at most one for each shuffle partition.
 
     A group that misses this list cannot be larger than an average partition.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
-    largest = sizes.where(F.col("count") > hot_group_rows).orderBy(F.desc("count"))
+    largest = sizes.where(F.col("count") > HOT_GROUP_ROWS).orderBy(F.desc("count"))
     return [group["hash"] for group in largest.limit(partitions).collect()]
 
 
@@ -110,12 +109,12 @@ def _number_by_slices(
 
 
 def _lag_by_blocks(
-    numbered: DataFrame, keys: Sequence[str], position: str, lags: Lags, block_rows: int
+    numbered: DataFrame, keys: Sequence[str], position: str, lags: Lags
 ) -> DataFrame:
     """Look back within blocks of positions, each of which borrows its neighbours' edge rows."""
 
     def block(offset: int) -> Column:
-        return F.floor((F.col(position) + offset) / block_rows)
+        return F.floor((F.col(position) + offset) / HOT_GROUP_ROWS)
 
     reaches = [0, *(back for _, back in lags.values())]
     seen_from = F.sequence(block(min(reaches)), block(max(reaches)))

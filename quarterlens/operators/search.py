@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quarterlens.functions.text import ColumnOrName, as_column, fold, without_punctuation
 from quarterlens.operators.joins import Lookup, skew_join
 from quarterlens.reporting import materialize_and_count
+from quarterlens.session import spread
 
 # Width 0 is for terms of wildcards only, which any row may match.
 GRAM_WIDTHS = (0, 1, 2, 3, 5, 8)
@@ -56,7 +57,7 @@ def find(
     distinct, seen = materialize_and_count(
         distinct.withColumn("width", width), searches=F.count("*"), widths=F.collect_set("width")
     )
-    grams = _row_grams(rows, folded, sorted(seen["widths"]))
+    grams = _row_grams(spread(rows), folded, sorted(seen["widths"]))
     if seen["searches"] <= FEW_SEARCHES:
         anchors = distinct.select(*search, F.element_at(_anchor_options(), -1).alias("_anchor"))
     else:

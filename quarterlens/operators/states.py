@@ -27,6 +27,7 @@ def state_totals(expenses: DataFrame, operators: DataFrame) -> DataFrame:
 
 
 def top_states_by_expenses(expenses: DataFrame, operators: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` states with the greatest sums, with their means per row and per operator."""
     total = "total_despesas"
     return top(state_totals(expenses, operators), k, F.desc(total), "uf").select(
         "place",
@@ -39,6 +40,7 @@ def top_states_by_expenses(expenses: DataFrame, operators: DataFrame, k: int = 5
 
 
 def top_states_by_rows(expenses: DataFrame, operators: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` states with the most expense rows."""
     counts = state_totals(expenses, operators).select("uf", "row_count")
     return top(counts, k, F.desc("row_count"), "uf")
 

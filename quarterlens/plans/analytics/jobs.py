@@ -21,6 +21,8 @@ CONTENTS = schema(statement_no=INT, title=TEXT, row_count=LONG, control_total=MO
 
 @dataclass(frozen=True)
 class Statement:
+    """An analysis, and the column whose sum lets a reader check the published copy."""
+
     title: str
     compute: Callable[[], DataFrame]
     control_column: str

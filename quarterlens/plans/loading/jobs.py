@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarterlens.functions.numbers import money_sum
 from quarterlens.operators import audits, constraints, merging, states
-from quarterlens.operators.joins import skew_join
+from quarterlens.operators.joins import lookup_join, skew_join
 from quarterlens.operators.panels import union_all
 from quarterlens.plans.loading.delivery import Delivery, NewRows
 from quarterlens.reporting import Outcome, Report, materialize_and_count, publish_report
@@ -99,7 +99,7 @@ def delete_inactive(warehouse: Warehouse, registry: DataFrame) -> Outcome:
     )
     if counts["deleted_operators"]:
         inactive = marked.where("deleted").select("cnpj")
-        warehouse.expenses.replace(skew_join(expenses, inactive, "cnpj", "left_anti"))
+        warehouse.expenses.replace(lookup_join(expenses, inactive, "cnpj", "left_anti"))
         warehouse.operators.replace(marked.where(~F.col("deleted")))
     effects = merging.deletion_effects(marked, expenses, totals)
     return _finish(warehouse, "delete_inactive", effects, counts)

@@ -42,6 +42,7 @@ class Run:
         return report
 
     def handed_over(self, name: str) -> DataFrame:
+        """The rows that an earlier stage wrote, read back as text."""
         return read_table(self._spark, self.folder, name)
 
     def aggregate_and_load(self, registry: DataFrame) -> Outcome:

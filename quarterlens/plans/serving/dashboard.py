@@ -19,6 +19,8 @@ SHALLOW_ROWS = 10_000
 
 @dataclass(frozen=True)
 class Page:
+    """One page of a listing, with the size of the whole listing."""
+
     rows: DataFrame
     total_items: int
     total_pages: int

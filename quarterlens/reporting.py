@@ -26,6 +26,7 @@ class Outcome:
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns, each under its name."""
     return [column.alias(name) for name, column in columns.items()]
 
 

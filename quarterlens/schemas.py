@@ -12,7 +12,6 @@ INT = T.IntegerType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()
 BYTES = T.BinaryType()
-DATE = T.DateType()
 TIME = T.TimestampNTZType()
 MONEY = T.DecimalType(15, 2)
 MONEY_SUM = T.DecimalType(25, 2)

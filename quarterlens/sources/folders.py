@@ -4,6 +4,8 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
+    """A folder that need not exist yet."""
+
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._hadoop_path(str(path))

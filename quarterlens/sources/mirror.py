@@ -17,6 +17,7 @@ def decode_text(content: str) -> Column:
 
 
 def read_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The mirror as ``listing_pages``."""
     return _files(spark, root, "index.html").select(
         F.regexp_replace("path", r"index\.html\z", "").alias("url"),
         decode_text("content").alias("html"),
@@ -24,6 +25,7 @@ def read_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_archives(spark: SparkSession, root: str) -> DataFrame:
+    """The mirror as ``archives``."""
     return _files(spark, root, "*.[zZ][iI][pP]").select(
         F.col("path").alias("url"),
         "content",
@@ -32,6 +34,7 @@ def read_archives(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_registry_files(spark: SparkSession, root: str) -> DataFrame:
+    """The mirror as ``registry_files``."""
     return _files(spark, root, "*.csv").select(F.col("path").alias("url"), "content")
 
 

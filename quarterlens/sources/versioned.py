@@ -6,6 +6,7 @@ has put its ``_SUCCESS`` marker there. Nothing is rewritten or deleted. An outpu
 a time and any number of readers.
 """
 
+import functools
 import re
 from collections.abc import Sequence
 
@@ -38,6 +39,7 @@ class Versions:
         return path
 
     def write_empty(self) -> None:
+        """Add a full version without any rows."""
         self._folder.write_text(f"{self._next_name(FULL)}/{_MARKER}", "")
 
     def live(self, origin: Sequence[str] = ()) -> list[str]:
@@ -94,6 +96,7 @@ class Table:
         return self._scan(self.live_paths())
 
     def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table. They may be computed from the table itself."""
         self.versions.write(self._writer(rows), FULL)
 
     def replace_and_reread(self, rows: DataFrame) -> DataFrame:
@@ -112,6 +115,7 @@ class Table:
         self.versions.write(self._writer(rows), MORE, tag)
 
     def append_once(self, rows: DataFrame, tag: str) -> None:
+        """`append`, unless a write with this tag was completed before."""
         if not self.versions.has(tag):
             self.append(rows, tag)
 
@@ -141,25 +145,24 @@ class PeriodTable(Table):
         self.versions.write(writer.partitionBy(*PERIOD), PERIODS)
 
     def read(self) -> DataFrame:
-        return self._combine(self.live_paths())
-
-    def _combine(self, paths: Sequence[str]) -> DataFrame:
-        reloads = [at for at, path in enumerate(paths) if path.endswith(f"-{PERIODS}")]
+        paths = self.live_paths()
+        reloads = {path for path in paths if path.endswith(f"-{PERIODS}")}
         if not reloads:
             return self._scan(paths)
-        at = reloads[-1]
-        earlier = self._without_periods(self._combine(paths[:at]), paths[at])
-        return earlier.unionByName(self._scan([paths[at]])).unionByName(self._scan(paths[at + 1 :]))
-
-    def _without_periods(self, rows: DataFrame, version: str) -> DataFrame:
-        for year in self._partition_values(version):
-            quarters = self._partition_values(f"{version}/ano={year}")
-            rows = rows.where((F.col("ano") != year) | ~F.col("trimestre").isin(quarters))
-        return rows
-
-    def _partition_values(self, path: str) -> list[int]:
-        names = Folder(self.spark, path).names("*=*")
-        return [int(name.partition("=")[2]) for name in names]
+        period = F.concat(F.lit("ano="), "ano", F.lit("/trimestre="), "trimestre")
+        parts, replaced = [], set()
+        for path in reversed(paths):
+            parts.append(self._scan([path]).where(~period.isin(replaced)))
+            if path in reloads:
+                replaced |= self._period_folders(path)
+        return functools.reduce(DataFrame.unionByName, parts).select(*self.schema.names)
+
+    def _period_folders(self, version: str) -> set[str]:
+        return {
+            f"{year}/{quarter}"
+            for year in Folder(self.spark, version).names("ano=*")
+            for quarter in Folder(self.spark, f"{version}/{year}").names("trimestre=*")
+        }
 
 
 class KeyedTable(Table):

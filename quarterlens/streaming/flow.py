@@ -59,6 +59,7 @@ class Flow:
         return self.table.read()
 
     def keep_running(self, interval: str = "1 minute") -> StreamingQuery:
+        """Look for new files at every ``interval`` until the returned query is stopped."""
         return self._writer().trigger(processingTime=interval).start()
 
     def _writer(self) -> DataStreamWriter:

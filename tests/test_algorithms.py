@@ -32,7 +32,8 @@ def random_texts(chance: random.Random, alphabet: str, longest: int, count: int)
 
 
 @pytest.mark.parametrize("hot_group_rows", [1, 40, 10_000])
-def test_numbering_and_lags_equal_a_plain_window(spark, hot_group_rows):
+def test_numbering_and_lags_equal_a_plain_window(spark, monkeypatch, hot_group_rows):
+    monkeypatch.setattr(ordering, "HOT_GROUP_ROWS", hot_group_rows)
     chance = random.Random(1)
     keys = ["hot"] * 8 + [None] * 4 + list("abcdefghijkl")
     records = [
@@ -50,7 +51,7 @@ def test_numbering_and_lags_equal_a_plain_window(spark, hot_group_rows):
         }
     )
     lags = {"a": ("id", 1), "b": ("rank", 2), "c": ("id", -1)}
-    actual = ordering.number_within(rows, ["key"], order, "n", lags, hot_group_rows)
+    actual = ordering.number_within(rows, ["key"], order, "n", lags)
     assert_same_rows(dicts(actual), dicts(expected))
 
 

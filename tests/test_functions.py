@@ -124,6 +124,11 @@ def test_amounts_of_random_text_against_python_decimals(spark):
     assert apply(spark, numbers.amount, texts) == [intake_model.amount(value) for value in texts]
 
 
+def test_amounts_can_be_read_with_thousands_separators(spark):
+    amounts = apply(spark, lambda value: numbers.amount(value, thousands=True), ["1.234,5", "x"])
+    assert amounts == [Decimal("1234.50"), 0]
+
+
 def test_folding_against_unicode_decomposition(spark):
     def fold(letter: str) -> str:
         parts = unicodedata.normalize("NFD", letter.lower())

@@ -31,6 +31,7 @@ from tests.support import (
     write_tables,
 )
 
+# Sample tax ids with right check digits; the operators behind them are made up for the tests.
 TAX_ID, OTHER_ID = "00000000000191", "11444777000161"
 
 

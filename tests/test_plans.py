@@ -53,11 +53,10 @@ def test_join_keys_must_agree_in_type(spark, skewed):
         skew_join(skewed, skewed.select(F.col("key").cast("int")), "key")
 
 
-def test_no_task_gets_a_hot_group_whole(spark, skewed):
+def test_no_task_gets_a_hot_group_whole(spark, skewed, monkeypatch):
+    monkeypatch.setattr(ordering, "HOT_GROUP_ROWS", 1_000)
     with settings(spark, TINY_PARTITIONS):
-        numbered = ordering.number_within(
-            skewed, ["key"], ["id"], "n", {"before": ("id", 1)}, 1_000
-        )
+        numbered = ordering.number_within(skewed, ["key"], ["id"], "n", {"before": ("id", 1)})
         hot_rows = F.count("before").alias("hot_rows")
         tasks = numbered.groupBy(F.spark_partition_id()).agg(hot_rows).collect()
     assert sum(task.hot_rows for task in tasks) == 29_999
@@ -77,11 +76,14 @@ def test_only_what_proves_small_is_broadcast(spark, skewed, monkeypatch):
     [
         "above_average_list",
         "compare_batch_with_stored",
+        "period_growth_all",
+        "registry_change_history",
         "serve_operator_history",
         "state_filtered_listing",
     ],
 )
-def test_results_stay_the_same_when_nothing_fits_a_broadcast(spark, awkward, monkeypatch, name):
+def test_results_hold_with_hot_groups_and_without_broadcasts(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr(ordering, "HOT_GROUP_ROWS", 3)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     with settings(spark, NO_BROADCASTS):
         assert_matches_sql(QUERIES[name](spark, awkward), QUERIES[name], awkward)

@@ -44,13 +44,13 @@ def test_periods_are_replaced_alone(spark, tmp_path):
             spark, [dict(zip(layout.names, (*period, source))) for period in periods], layout
         )
 
-    table.replace(rows("a", (2024, 1), (2024, 2), (2025, 1), (-3, 5)))
-    table.replace_periods(rows("b", (2024, 1), (2025, 2), (-3, 5)))
+    table.replace(rows("a", (2024, 1), (2024, 2), (2025, 1), (-(2**31), -5)))
+    table.replace_periods(rows("b", (2024, 1), (2025, 2), (-(2**31), -5)))
     table.append(rows("c", (2024, 1), (2025, 2)))
     table.replace_periods(rows("d", (2025, 2)))
     table.replace_periods(rows("nothing"))
     assert sorted(tuples(table.read())) == [
-        (-3, 5, "b"),
+        (-(2**31), -5, "b"),
         (2024, 1, "b"),
         (2024, 1, "c"),
         (2024, 2, "a"),

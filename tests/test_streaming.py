@@ -11,7 +11,7 @@ from quarterlens.crosscheck import sql_for
 from quarterlens.plans.loading.queries import quarantine_expense_rows
 from quarterlens.sources.tables import read_tables
 from quarterlens.sources.versioned import Versions
-from quarterlens.streaming import queries
+from quarterlens.streaming import jobs, queries
 from quarterlens.streaming.flow import arriving
 from tests.intake_model import IntakeModel
 from tests.portal import portal_tables
@@ -97,3 +97,21 @@ def test_a_run_without_new_files_writes_nothing(spark, awkward, tmp_path):
     for _ in range(2):
         assert cli.main(command) == 0
     assert len(list((tmp_path / "ledger_totals").iterdir())) == 1
+
+
+def test_a_running_stream_picks_up_files_and_its_sums_may_fall(spark, tmp_path):
+    line = {"reg_ans": "1", "ano": 2025, "trimestre": 1, "cd_conta_contabil": "41"}
+    write_table(tmp_path, "ledger_lines", [line | {"vl_saldo_final": "10,00"}])
+    write_table(tmp_path / "later", "ledger_lines", [line | {"vl_saldo_final": "-4,00"}], part="1")
+    flow = jobs.ledger_totals(arriving(spark, str(tmp_path), "ledger_lines"), f"{tmp_path}/output")
+    running = flow.keep_running("100 milliseconds")
+    try:
+        running.processAllAvailable()
+        new_file = "ledger_lines.parquet/part-1.parquet"
+        (tmp_path / new_file).hardlink_to(tmp_path / "later" / new_file)
+        # The first wait may end with a look at the folder that began before the file was there.
+        running.processAllAvailable()
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert [(row.valor_despesas, row.line_count) for row in flow.table.read().collect()] == [(6, 2)]
