@@ -60,7 +60,7 @@ def answer_listings(asked: DataFrame, operators: DataFrame, same: Sequence[str]
     last = F.least(skipped + page_size, total)
     positions = F.when(last > skipped, F.sequence(skipped + 1, last))
     slots = (
-        skew_join(asked.select("request_id", "page", "page_limit", *key), sizes, key, "left")
+        lookup_join(asked.select("request_id", "page", "page_limit", *key), sizes, key, "left")
         .fillna(0, "total_items")
         .withColumn("position", F.explode_outer(positions))
     )

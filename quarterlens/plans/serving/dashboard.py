@@ -61,7 +61,9 @@ class Dashboard:
             name, cnpj = map(F.lit, after)
             rows = rows.where(F.array(*order) > F.array(fold(name), cnpj))
         skipped = (page - 1) * page_size
-        if skipped <= SHALLOW_ROWS:
+        if skipped >= total:
+            rows = rows.limit(0)
+        elif skipped <= SHALLOW_ROWS:
             rows = rows.orderBy(*order).offset(skipped).limit(page_size)
         else:
             on_page = F.col("position").between(skipped + 1, skipped + page_size)

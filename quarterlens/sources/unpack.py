@@ -12,7 +12,6 @@ import hashlib
 import io
 import itertools
 import lzma
-import posixpath
 import re
 import struct
 import zipfile
@@ -28,6 +27,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from quarterlens.schemas import BYTES, INT, LONG, TEXT, schema
 from quarterlens.session import ship_with_tasks, spread
+from quarterlens.sources.spreadsheets import first_sheet
 
 ship_with_tasks(__name__)
 
@@ -69,6 +69,9 @@ _BATCH_ROWS = 32
 _CHUNK_BYTES = 1 << 20
 _NOTHING_TO_READ = {"headers": [[]], "reading": 1, "records": [(0, [])]}
 
+# Half of a surrogate pair, which decoded text never contains.
+_MASK = chr(0xD800)
+
 # What the standard library raises for damaged containers.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -140,6 +143,7 @@ def _member_rows(content: bytes, head_bytes: int) -> list[dict]:
 
 
 def _describe(stream: IO[bytes], head_bytes: int = 0) -> dict:
+    """Size, checksum, encoding and first bytes of a file, read in chunks."""
     size, digest, decoder = 0, hashlib.sha256(), codecs.getincrementaldecoder("utf-8")()
     with stream:
         first = stream.read(max(head_bytes, _CHUNK_BYTES))
@@ -186,29 +190,40 @@ def _text_blocks(opener: Opener, encoding: str, delimiters: str) -> Iterator[dic
     codec = "latin-1" if encoding == "latin-1" else "utf-8-sig"
 
     def lines() -> IO[str]:
-        return io.TextIOWrapper(opener(), codec, newline="")
-
-    def records(text: Iterable[str], delimiter: str) -> Iterator[list[str]]:
-        return filter(None, csv.reader(text, delimiter=delimiter))
+        return io.TextIOWrapper(opener(), codec, newline="\n")
 
     with lines() as text:
         starts = zip(delimiters, itertools.tee(text, len(delimiters)))
-        tried = {delimiter: next(records(start, delimiter), []) for delimiter, start in starts}
+        tried = {delimiter: next(_records(start, delimiter), []) for delimiter, start in starts}
     headers = {delimiter: header for delimiter, header in tried.items() if len(header) > 1}
     if not headers:
         yield {**_NOTHING_TO_READ, "encoding": encoding, "headers": [tried[delimiters[0]]]}
     common = {"encoding": encoding, "headers": list(headers.values())}
     for reading, delimiter in enumerate(headers, 1):
         with lines() as text:
-            for block in itertools.batched(enumerate(records(text, delimiter)), _BLOCK_RECORDS):
+            for block in itertools.batched(enumerate(_records(text, delimiter)), _BLOCK_RECORDS):
                 yield {**common, "reading": reading, "delimiter": delimiter, "records": block}
 
 
+def _records(lines: Iterable[str], delimiter: str) -> Iterator[list[str]]:
+    """The non-empty records. Only LF and CRLF end a line, so a lone CR is hidden from `csv`."""
+    is_masked = False
+
+    def masked(line: str) -> str:
+        nonlocal is_masked
+        if "\r" not in line.removesuffix("\r\n"):
+            return line
+        is_masked = True
+        return re.sub("\r(?!\n)", _MASK, line)
+
+    for fields in filter(None, csv.reader(map(masked, lines), delimiter=delimiter)):
+        yield [field.replace(_MASK, "\r") for field in fields] if is_masked else fields
+
+
 def _spreadsheet_blocks(content: bytes) -> Iterator[dict]:
-    # A sheet has at most about a million rows. Holding them lets a broken one give nothing.
+    """The sheet is read to its end first, so that a broken one gives nothing."""
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as workbook:
-            rows = dict(_sheet_rows(workbook))
+        rows = first_sheet(content)
     except _DAMAGE:
         yield {"problem": UNREADABLE_SPREADSHEET, **_NOTHING_TO_READ}
         return
@@ -216,40 +231,3 @@ def _spreadsheet_blocks(content: bytes) -> Iterator[dict]:
     records = ((number - 1, list(map(cells.get, header))) for number, cells in rows.items())
     for block in itertools.batched(records, _BLOCK_RECORDS):
         yield {"headers": [list(header.values())], "reading": 1, "records": block}
-
-
-def _sheet_rows(workbook: zipfile.ZipFile) -> Iterator[tuple[int, dict[int, str]]]:
-    """The rows of the first sheet, each as its number and its cells by column number."""
-
-    def elements(part: str, tag: str) -> Iterator[ElementTree.Element]:
-        path = posixpath.normpath(posixpath.join("/xl", part)).lstrip("/")
-        with workbook.open(path) as stream:
-            for _, element in ElementTree.iterparse(stream):
-                if element.tag.rpartition("}")[2] == tag:
-                    yield element
-                    element.clear()
-
-    def text(parent: ElementTree.Element, path: str) -> str:
-        runs = parent.findall(path + "/{*}t") + parent.findall(path + "/{*}r/{*}t")
-        return "".join(run.text or "" for run in runs)
-
-    links = [dict(link.attrib) for link in elements("_rels/workbook.xml.rels", "Relationship")]
-    sheets = [dict(sheet.attrib) for sheet in elements("workbook.xml", "sheet")]
-    [sheet_id] = [value for name, value in sheets[0].items() if name.endswith("}id")]
-    [sheet_part] = [link["Target"] for link in links if link["Id"] == sheet_id]
-    string_parts = [link["Target"] for link in links if link["Type"].endswith("/sharedStrings")]
-    shared = [text(item, ".") for part in string_parts for item in elements(part, "si")]
-
-    number = 0
-    for row in elements(sheet_part, "row"):
-        number, column, cells = int(row.get("r", number + 1)), 0, {}
-        for cell in row.iterfind("{*}c"):
-            letters = re.match("[A-Z]*", cell.get("r", ""))[0]
-            column = _column_number(letters) or column + 1
-            stored = cell.findtext("{*}v") or text(cell, "{*}is")
-            cells[column] = shared[int(stored)] if stored and cell.get("t") == "s" else stored
-        yield number, cells
-
-
-def _column_number(letters: str) -> int:
-    return functools.reduce(lambda number, letter: number * 26 + ord(letter) - 64, letters, 0)

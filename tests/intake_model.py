@@ -43,7 +43,7 @@ def encoding_of(content):
 def parse_delimited(content, delimiter):
     text = content.decode("latin-1" if encoding_of(content) == "latin-1" else "utf-8-sig")
     records, fields, state = [], [""], "line start"
-    for character, following in zip(text + "\n", text[1:] + "\n\n"):
+    for character, following in zip(text, text[1:] + " "):
         if state == "quoted":
             state = "closed" if character == '"' else state
             fields[-1] += character.strip('"')
@@ -57,7 +57,8 @@ def parse_delimited(content, delimiter):
             fields, state = [""], "line start"
         elif character + following != "\r\n":
             fields[-1], state = fields[-1] + character, "plain"
-    return records
+    # The file's end also ends a record, even inside a quote that was never closed.
+    return records + [[field or None for field in fields]] * (state != "line start")
 
 
 def parse_sheet(content):

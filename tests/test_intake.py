@@ -1,5 +1,6 @@
 import csv
 import gzip
+import random
 from decimal import Decimal
 from pathlib import Path
 
@@ -25,6 +26,20 @@ def site(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("site"), portal_tables())
 
 
+@pytest.fixture(scope="module")
+def garbled(tmp_path_factory):
+    """Archives with random text and randomly damaged bytes, made up for the tests."""
+    chance, pieces = random.Random(1), [*'1;;;"""\n\n\r,\0 é', "41", "\r\n"]
+    fetched = []
+    for number in range(600):
+        text = "cnpj;operadora;valor\n" + "".join(chance.choices(pieces, k=60))
+        content = bytearray(zipped(("a.csv", text.encode(chance.choice(["utf-8", "latin-1"])))))
+        if number % 2:
+            content[chance.randrange(len(content))] = chance.randrange(256)
+        fetched.append({"url": str(number), "content": bytes(content)})
+    return write_tables(tmp_path_factory.mktemp("garbled"), portal_tables() | {"archives": fetched})
+
+
 @pytest.fixture(scope="module", params=["samples", "site"])
 def modelled(request):
     folder = request.getfixturevalue(request.param)
@@ -39,6 +54,13 @@ def test_query_matches_the_plain_python_model(spark, modelled, name):
     assert_same_rows(dicts(QUERIES[name](spark, folder)), expected)
 
 
+@pytest.mark.parametrize(
+    "name", ["read_expense_members", "detect_member_layouts", "skipped_archive_files"]
+)
+def test_garbled_archives_match_the_model(spark, garbled, name):
+    assert_same_rows(dicts(QUERIES[name](spark, garbled)), getattr(IntakeModel(garbled), name)())
+
+
 def test_ragged_records_keep_their_numbers(spark, site):
     rows = QUERIES["read_expense_members"](spark, site).where("member = 'deep/er/ragged.CSV'")
     assert sorted(tuples(rows.select("record_no", "filer_id", "amount"))) == [

@@ -1,6 +1,7 @@
 import gzip
 import random
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,3 +123,15 @@ def test_the_first_alias_and_the_last_equal_header_win(spark):
 def test_scratch_folders_are_new_and_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "job"), scratch_folder(spark, "job")
     assert first != second and Path(first).parent == Path(shared_folder(spark))
+
+
+def test_only_a_local_session_may_lack_a_shared_folder():
+    session = mock.Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session)
+
+    session.sparkContext.master = "local[2]"
+    folder = shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
