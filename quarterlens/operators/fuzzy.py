@@ -11,12 +11,11 @@ Two filters find the candidates, and neither can miss a match:
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlens.functions.text import fold
-from quarterlens.operators.joins import skew_join
-from quarterlens.reporting import materialize_and_count
+from quarterlens.operators.joins import Lookup, skew_join
 from quarterlens.session import materialize, spread
 
 MAX_DISTANCE = 2
@@ -24,6 +23,10 @@ MAX_DISTANCE = 2
 # Beyond this many names with one part, comparing costs more than listing the deletions.
 CROWD = 256
 
+# A part with few names on the left may have very many on the right. Salting spreads those
+# comparisons, which are too small in bytes for Spark to see them as skew.
+_SALTS = 16
+
 # Where an intact part can be in the other name, as (which part, how much longer that name is, how
 # far the part has moved). The first part stays at the start and the last at the end. If both of
 # them were edited, the middle one has moved by at most one place from either end.
@@ -66,37 +69,59 @@ def similar_names(
     bucket = [*same, "part"]
     left_parts = materialize(_with_parts(left.select(*same, "name"), _OWN_PARTS))
     right_parts = _with_parts(right.select(*same, "name"), _SURVIVING_PARTS)
-    crowded, seen = materialize_and_count(
+    crowded = Lookup.of(
         left_parts.groupBy(*bucket).count().where(F.col("count") > crowd), buckets=F.count("*")
     )
 
-    def pairs(ours: DataFrame, theirs: DataFrame, key: Sequence[str]) -> DataFrame:
-        # Spark sizes an exploded side by its input, and might broadcast one far too large.
-        joined = skew_join(ours.hint("merge"), theirs.withColumnRenamed("name", "other"), key)
-        return joined.select(*same, "name", "other")
-
     def crowded_variants(parts: DataFrame) -> DataFrame:
-        names = skew_join(parts, crowded, bucket, "left_semi").select(*same, "name").distinct()
+        names = crowded.join_to(parts, bucket, "left_semi").drop("part").distinct()
         return _deletion_variants(spread(materialize(names), "name"))
 
-    if seen["buckets"]:
-        roomy = pairs(skew_join(left_parts, crowded, bucket, "left_anti"), right_parts, bucket)
+    roomy = crowded.join_to(left_parts, bucket, "left_anti")
+    found = _near_pairs(
+        roomy.withColumn("salt", F.explode(F.lit(list(range(_SALTS))))),
+        right_parts.withColumn("salt", F.pmod(F.hash("name"), F.lit(_SALTS))),
+        same,
+        ["part", "salt"],
+    )
+    if crowded.figures["buckets"]:
         variants = crowded_variants(left_parts), crowded_variants(right_parts)
-        candidates = roomy.unionByName(pairs(*variants, [*same, "variant"]))
-    else:
-        candidates = pairs(left_parts, right_parts, bucket)
-    measured = candidates.withColumn("distance", F.levenshtein("name", "other", MAX_DISTANCE))
-    return measured.where(F.col("distance") >= 0).distinct()
+        found = found.unionByName(_near_pairs(*variants, same, ["variant"]))
+    return found.distinct()
+
+
+def _near_pairs(
+    left: DataFrame, right: DataFrame, same: Sequence[str], key: Sequence[str]
+) -> DataFrame:
+    """The names that share ``key`` and are near. Their tallies rule out most pairs cheaply."""
+    right = right.withColumnsRenamed({"name": "other", "tally": "other_tally"})
+    is_possible = F.bit_count(F.col("tally").bitwiseXOR(F.col("other_tally"))) <= 2 * MAX_DISTANCE
+    distance = F.when(is_possible, F.levenshtein("name", "other", MAX_DISTANCE)).alias("distance")
+    # Spark sizes an exploded side by its input, and might broadcast one far too large.
+    pairs = skew_join(left.hint("merge"), right, [*same, *key])
+    return pairs.select(*same, "name", "other", distance).where(F.col("distance") >= 0)
 
 
 def _with_parts(names: DataFrame, placements: Sequence[tuple[int, int, int]]) -> DataFrame:
-    """Each name once per placement, with the key of the ``part`` found there."""
+    """Each name once per placement, with the key of the ``part`` found there.
+
+    Its ``tally`` has a bit for each character that it has an odd number of times, so that an edit
+    flips at most two bits.
+    """
+
+    def flip(bits: Column, character: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(character) % 64)
+        return bits.bitwiseXOR(bit)
+
     index, longer_by, shift = (F.col("placement")[at] for at in range(3))
     length = F.length("name") - longer_by
     start, end = F.floor(length * index / 3), F.floor(length * (index + 1) / 3)
     text = F.substring("name", (start + shift + 1).cast("int"), (end - start).cast("int"))
-    placed = names.withColumn("placement", F.explode(F.lit([list(place) for place in placements])))
-    return placed.select(*names.columns, F.xxhash64(length, index, text).alias("part"))
+    return (
+        names.withColumn("tally", F.aggregate(F.split("name", ""), F.lit(0).cast("long"), flip))
+        .withColumn("placement", F.explode(F.lit([list(place) for place in placements])))
+        .select(*names.columns, "tally", F.xxhash64(length, index, text).alias("part"))
+    )
 
 
 def _deletion_variants(names: DataFrame) -> DataFrame:
