@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from quarterlens.functions import tax_ids
 from quarterlens.functions.text import digits, empty_as_null, trim
 from quarterlens.operators.joins import skew_join
-from quarterlens.session import materialize
+from quarterlens.session import materialize, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # The most edges that a task holds at a time.
 CHUNK_EDGES = 1_000_000
@@ -64,6 +66,18 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
         edges = _small_star(materialize(_large_star(edges)))
 
 
+def spanning_stars(edges: np.ndarray) -> pa.RecordBatch:
+    """Within a task: point the nodes of ``edges``, two rows of ends, at the least they reach."""
+    ids, ends = np.unique(edges, return_inverse=True)
+    ends, root = ends.reshape(edges.shape), np.arange(len(ids))
+    while ((roots := root[ends])[0] != roots[1]).any():
+        np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    moved = root != np.arange(len(ids))
+    return pa.record_batch({"node": ids[moved], "parent": ids[root[moved]]})
+
+
 def _with_least_parent(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("parent").alias("least"))
 
@@ -94,14 +108,7 @@ def _shorten_chains(edges: DataFrame, chunk_edges: int) -> DataFrame:
 
     def stars(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(chunk)
-        ids, ends = np.unique([column.to_numpy() for column in table.columns], return_inverse=True)
-        ends, root = ends.reshape(2, -1), np.arange(len(ids))
-        while ((roots := root[ends])[0] != roots[1]).any():
-            np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-        moved = root != np.arange(len(ids))
-        return pa.record_batch({"node": ids[moved], "parent": ids[root[moved]]})
+        return spanning_stars(np.array([column.to_numpy() for column in table.columns]))
 
     def shorten(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, held = [], 0

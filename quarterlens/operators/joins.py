@@ -11,7 +11,6 @@ from quarterlens.reporting import Report, materialize_and_count
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 _BYTES_PER_FIELD = 24
-_ROUTE = "_route"
 
 
 def skew_join(
@@ -30,9 +29,17 @@ def skew_join(
     unlike = [key for key in keys if left.schema[key].dataType != right.schema[key].dataType]
     if unlike:
         raise TypeError(f"the join keys {unlike} differ in type, so their hashes would too")
-    route = F.xxhash64(*keys)
-    routed = left.withColumn(_ROUTE, route)
-    return routed.join(right.withColumn(_ROUTE, route), [*keys, _ROUTE], how).drop(_ROUTE)
+    route = unused_name("_route", left, right)
+    left, right = (side.withColumn(route, F.xxhash64(*keys)) for side in (left, right))
+    return left.join(right, [*keys, route], how).drop(route)
+
+
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """A name for a working column that no column of ``frames`` has."""
+    taken = {existing.lower() for frame in frames for existing in frame.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 @dataclass(frozen=True)

@@ -42,7 +42,7 @@ def one_per_key(
 
 def number_all(rows: DataFrame, order: Sequence[ColumnOrName], position: str) -> DataFrame:
     """Number all rows from 1 by a distributed sort. ``order`` must leave no ties."""
-    return _number_by_slices(rows, [], order, position)
+    return number_by_slices(rows, [], order, position)
 
 
 def number_within(
@@ -66,7 +66,7 @@ def number_within(
     if not hot_hashes:
         return rows.withColumns(windowed)
     is_hot = F.xxhash64(*keys).isin(hot_hashes)
-    hot = _number_by_slices(rows.where(is_hot), keys, order, position)
+    hot = number_by_slices(rows.where(is_hot), keys, order, position)
     if lags:
         hot = _lag_by_blocks(hot, keys, position, lags)
     return rows.where(~is_hot).withColumns(windowed).unionByName(hot)
@@ -83,10 +83,13 @@ def _hot_group_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [group["hash"] for group in largest.limit(partitions).collect()]
 
 
-def _number_by_slices(
+def number_by_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], position: str
 ) -> DataFrame:
-    """Sort into ranges, count within each range, and add the sizes of the ranges before it."""
+    """Number the rows of a few huge groups from 1.
+
+    Sorts into ranges, counts within each range, and adds the sizes of the ranges before it.
+    """
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     # Range bounds are drawn anew for each run of a plan; both readers must see the same ones.
     sliced = materialize(

@@ -71,12 +71,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Ahead of costly per-row work, give an input that may not fill the cluster to all cores.
+    """Ahead of costly per-row work, give a scan that would not fill the cluster to all cores.
 
-    An input with more files than there are cores is not shuffled.
+    An input that already has a partition for every core is left as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if len(rows.inputFiles()) > cores else rows.repartition(cores, *keys)
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *keys)
 
 
 def small_frame(
