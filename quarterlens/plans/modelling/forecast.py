@@ -1,5 +1,7 @@
 """Next year's mid-year figure, by one regression fitted across all operators."""
 
+import itertools
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +14,6 @@ from quarterlens.reporting import Outcome, log_report, materialize_and_count
 # Log ratios beyond this are unit errors or upheavals rather than growth, and are cut back to it.
 _MAX_LOG_RATIO = 0.35
 _TREND_YEARS = 3
-_MIN_EXAMPLES = 20
 
 
 def forecast_half_year(expenses: DataFrame, base_year: int) -> Outcome:
@@ -21,14 +22,18 @@ def forecast_half_year(expenses: DataFrame, base_year: int) -> Outcome:
     An operator's *level* is the median of what its quarters say about half a year's spending,
     which one wrong figure does not move. The model learns from earlier years how next mid-year
     differs from that level, given the course of the year and the trend before it. Later years
-    give only ``actual``. The report has the median error with and without the model.
+    give only ``actual``. Without any earlier year to learn from, one growth rate is fitted to the
+    quarters of all operators. The report names the model, and has the median error with and
+    without it.
     """
     years = yearly_figures(expenses.where(F.col("valor_despesas") > 0))
     features, seen = materialize_and_count(
         _features(years.where(F.col("ano") <= base_year)), examples=F.count("label")
     )
-    examples = features.dropna(subset="label")
-    growth = _fit(examples) if seen["examples"] >= _MIN_EXAMPLES else F.lit(0)
+    if count := seen["examples"]:
+        seen["model"], growth = "regression", _fit(features.dropna(subset="label"), count)
+    else:
+        seen["model"], growth = "pooled growth", _pooled_growth(features)
     actuals = years.where(F.col("ano") == base_year + 1).select("cnpj", F.col("q2").alias("actual"))
     forecasts = (
         features.where((F.col("ano") == base_year) & F.isnotnull("baseline"))
@@ -57,6 +62,9 @@ def _features(years: DataFrame) -> DataFrame:
         return F.when(is_filed, F.lead(value, offset).over(by_year))
 
     course = [half - level for half in halves]
+    # Each further quarter moves the middle of the year to date on by an eighth of a year.
+    spans = sorted(itertools.combinations(range(len(halves)), 2), key=lambda at: at[0] - at[1])
+    drift = F.coalesce(*((halves[late] - halves[soon]) * 8 / (late - soon) for soon, late in spans))
     trends = [(level - in_year(level, -back)) / back for back in range(1, _TREND_YEARS + 1)]
     inputs = F.transform(F.array(*course, *trends), lambda x: F.coalesce(_limited(x), F.lit(0.0)))
     return (
@@ -69,6 +77,7 @@ def _features(years: DataFrame) -> DataFrame:
             F.col("q2").alias("baseline"),
             "level",
             "inputs",
+            _limited(drift).alias("drift"),
             _limited(F.col("change")).alias("label"),
         )
     )
@@ -78,9 +87,18 @@ def _limited(log_ratio: Column) -> Column:
     return F.signum(log_ratio) * F.least(F.abs(log_ratio), F.lit(_MAX_LOG_RATIO))
 
 
-def _fit(examples: DataFrame) -> Column:
-    """The fitted log growth. Weights are rounded so that summation order cannot show in them."""
+def _fit(examples: DataFrame, count: int) -> Column:
+    """The fitted log growth; the fewer the examples, the more it is drawn to their mean.
+
+    Weights are rounded so that summation order cannot show in them.
+    """
     vectors = examples.select("label", array_to_vector(F.col("inputs")).alias("features"))
-    model = LinearRegression(solver="normal", regParam=0.01).fit(vectors)
+    model = LinearRegression(solver="normal", regParam=0.01 + 1 / count).fit(vectors)
     terms = (F.col("inputs")[at] * round(float(w), 5) for at, w in enumerate(model.coefficients))
-    return sum(terms, F.lit(round(model.intercept, 5)))
+    return _limited(sum(terms, F.lit(round(model.intercept, 5))))
+
+
+def _pooled_growth(features: DataFrame) -> Column:
+    """A year's log growth, from the median rise of the spending rate within years."""
+    [median] = features.agg(F.median(F.round("drift", 4))).first()
+    return _limited(F.lit(median or 0.0))

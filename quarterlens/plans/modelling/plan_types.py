@@ -2,17 +2,17 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterlens.functions.text import fold
 from quarterlens.reporting import Outcome, log_report, materialize_and_count
 
-# The model is broadcast, and holds one weight per plan type for at most this many words.
-_VOCABULARY = 50_000
-# Rarer words are proper names, from which nothing carries over to other operators.
-_MIN_OPERATORS_PER_WORD = 3
+# Every word is hashed to one of these, so the model has a fixed size and no word is left out.
+_WORD_BUCKETS = 1 << 18
+# Added to every bucket. It is small because nearly all of them are empty for any one plan type.
+_SMOOTHING = 0.003
 
 
 def infer_plan_types(operators: DataFrame) -> Outcome:
@@ -32,7 +32,7 @@ def infer_plan_types(operators: DataFrame) -> Outcome:
         test_rows=F.count_if(is_test),
     )
     if sizes["train_rows"]:
-        rows = _predict(rows.where(is_train), sizes["train_rows"], rows)
+        rows = _predict(rows.where(is_train), rows)
     else:
         rows = rows.withColumn("predicted", F.lit(None).cast("string"))
     is_right = (F.col("predicted") == F.col("modalidade")).cast("double")
@@ -44,20 +44,15 @@ def infer_plan_types(operators: DataFrame) -> Outcome:
 
 
 def _words() -> Column:
-    """The name's folded words, the state, and a word that all have, so there is a vocabulary."""
+    """The name's folded words, and the state."""
     in_name = F.regexp_extract_all(fold("razao_social"), F.lit(r"\p{L}{3,}"), 0)
-    others = F.array(F.concat_ws("=", F.lit("state"), "uf"), F.lit("*"))
-    return F.array_union(in_name, others)
+    return F.array_union(in_name, F.array(F.concat_ws("=", F.lit("state"), "uf")))
 
 
-def _predict(train: DataFrame, train_rows: int, rows: DataFrame) -> DataFrame:
-    words = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        vocabSize=_VOCABULARY,
-        minDF=min(_MIN_OPERATORS_PER_WORD, train_rows),
-    )
+def _predict(train: DataFrame, rows: DataFrame) -> DataFrame:
+    words = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS)
     labels = StringIndexer(inputCol="modalidade", outputCol="label")
-    labels, words, classifier = Pipeline(stages=[labels, words, NaiveBayes()]).fit(train).stages
+    pipeline = Pipeline(stages=[labels, words, NaiveBayes(smoothing=_SMOOTHING)])
+    labels, words, classifier = pipeline.fit(train).stages
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels)
     return names.transform(classifier.transform(words.transform(rows)))

@@ -1,6 +1,7 @@
 """Sketches against exact counts, and models against held-out or planted truth."""
 
 import bisect
+import itertools
 import math
 import random
 import statistics
@@ -135,6 +136,31 @@ def test_broken_histories_get_finite_positive_forecasts(spark, awkward):
     assert all(0 < row["predicted"] < math.inf for row in rows)
 
 
+@pytest.mark.parametrize(("first_year", "model"), [(2023, "regression"), (2024, "pooled growth")])
+def test_a_few_short_histories_still_give_a_fitted_growth(spark, first_year, model):
+    def filed(operator: int, year: int, quarter: int) -> dict:
+        spent = sum(operator * 10**6 * 1.2 ** (year - 2024 + past / 4) for past in range(quarter))
+        period = {"ano": year, "trimestre": quarter}
+        return {"cnpj": str(operator), **period, "valor_despesas": Decimal(round(spent))}
+
+    periods = itertools.product(range(1, 6), range(first_year, 2025), range(1, 5))
+    expenses = small_frame(spark, list(itertools.starmap(filed, periods)), schemas.EXPENSES)
+    outcome = forecast.forecast_half_year(expenses, 2024)
+    growths = [row.predicted / float(row.baseline) for row in outcome.rows.collect()]
+    assert outcome.report["model"] == model and growths == pytest.approx([1.2] * 5, rel=0.02)
+
+
+def test_one_rare_word_among_very_many_decides_a_plan_type(spark):
+    words = list(map("".join, itertools.product("abcdefghijklmnop", repeat=4)))
+    names = [" ".join(words[start::100]) for start in range(100)] * 2
+    rows = [{"razao_social": name, "modalidade": kind} for name in names for kind in "AB"]
+    rows += [{"razao_social": "zebra", "modalidade": "B"}, {"razao_social": "zebra"}]
+    rows += [{"razao_social": "", "modalidade": "A"}] * 9
+    operators = [row | {"cnpj": f"{at}0"} for at, row in enumerate(rows)]
+    predictions = plan_types.infer_plan_types(small_frame(spark, operators, schemas.OPERATORS)).rows
+    assert tuples(predictions.where("split = 'unlabelled'").select("predicted")) == [("B",)]
+
+
 def test_plan_types_beat_the_commonest_label_on_held_out_operators(spark, samples):
     operators = read_table(spark, samples, "operators")
     outcome = plan_types.infer_plan_types(operators)
@@ -188,3 +214,18 @@ def test_planted_unit_errors_rank_first(spark):
     first = {(row.cnpj, row.ano, row.trimestre): row.reason for row in ranked[: len(planted)]}
     assert first == planted
     assert {row.reason for row in ranked[len(planted) :]} == {None, "falls within the year"}
+
+
+def test_a_figure_is_judged_against_the_peers_of_its_plan_type(spark):
+    """Operator 0 is steady and of a usual size for a hospital plan, but it is a dental plan."""
+    sizes = {str(n): (10**8 if n % 2 or n == 0 else 10**4) + n for n in range(40)}
+    kinds = [{"cnpj": str(n), "modalidade": "hospital" if n % 2 else "dental"} for n in range(40)]
+    rows = [
+        {"cnpj": cnpj, "ano": 2024, "trimestre": quarter, "valor_despesas": Decimal(size * quarter)}
+        for cnpj, size in sizes.items()
+        for quarter in (1, 2, 3, 4)
+    ]
+    scored = anomalies.score_filings(
+        small_frame(spark, rows, schemas.EXPENSES), small_frame(spark, kinds, schemas.OPERATORS)
+    )
+    assert tuples(scored.select("cnpj", "reason").dropna()) == [("0", "unlike peers")] * 4
