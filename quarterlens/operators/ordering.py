@@ -62,7 +62,7 @@ def number_within(
     windowed = {position: F.row_number().over(window).cast("long")}
     windowed |= {name: F.lag(column, back).over(window) for name, (column, back) in lags.items()}
 
-    hot_hashes = _hot_group_hashes(rows, keys)
+    hot_hashes = hot_group_hashes(rows, keys)
     if not hot_hashes:
         return rows.withColumns(windowed)
     is_hot = F.xxhash64(*keys).isin(hot_hashes)
@@ -72,7 +72,7 @@ def number_within(
     return rows.where(~is_hot).withColumns(windowed).unionByName(hot)
 
 
-def _hot_group_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def hot_group_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The key hashes of the largest groups, at most one for each shuffle partition.
 
     A group that misses this list cannot be larger than an average partition.

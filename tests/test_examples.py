@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from quarterlens import schemas
-from quarterlens.operators import growth, ledger
+from quarterlens.operators import averages, growth, ledger, states
 from quarterlens.session import small_frame
 from tests.support import tuples
 
@@ -58,6 +58,24 @@ def test_a_missing_quarter_is_a_gap(expenses):
     assert tuples(growth.filing_gaps(expenses)) == [("1", "2024-Q3", "2024-Q3", 1, True)]
 
 
+def test_states_and_above_average_operators(spark):
+    """The quarters' means are 30, 40 and 50. Operator 3 has no state, and only meets one mean."""
+    filed = {"1": (60, 70, 40), "2": (10, 10, 60), "3": (20, 40)}
+    rows = [
+        {"cnpj": cnpj, "ano": 2025, "trimestre": at, "valor_despesas": Decimal(v)}
+        for cnpj, values in filed.items()
+        for at, v in enumerate(values, 1)
+    ]
+    expenses = small_frame(spark, rows, schemas.EXPENSES)
+    above = averages.above_average(expenses).drop("razao_social")
+    assert tuples(above) == [("1", 2, 3, Decimal("56.67"))]
+
+    registered = [{"cnpj": "1", "uf": "SP"}, {"cnpj": "2", "uf": "SP"}, {"cnpj": "3"}]
+    operators = small_frame(spark, registered, schemas.OPERATORS)
+    ranked = states.top_states_by_expenses(expenses, operators)
+    assert tuples(ranked) == [(1, "SP", 2, 250, Decimal("41.67"), 125)]
+
+
 def test_summing_all_levels_counts_parents_twice(lines):
     assert tuples(ledger.leaf_totals(lines)) == [("1", 2025, 1, 2, 90, 250, 160)]
     assert tuples(ledger.expense_lines(lines, level=2).select("amount")) == [(100,)]

@@ -75,6 +75,7 @@ def test_only_what_proves_small_is_broadcast(spark, skewed, monkeypatch):
     "name",
     [
         "above_average_list",
+        "account_rollup_check",
         "compare_batch_with_stored",
         "period_growth_all",
         "registry_change_history",
@@ -95,6 +96,13 @@ def test_the_ledger_scan_is_filtered_and_pruned(spark, samples):
     assert not re.search("ReadSchema: .*(descricao|source_file|vl_saldo_inicial)", plan)
 
 
+def test_ordinary_filings_are_shuffled_once_and_copies_are_dropped_without_sorting(spark, samples):
+    lines = read_table(spark, samples, "ledger_lines")
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(ledger.rollup_mismatches(lines)))) == 1
+    for rows in (ledger.parsed_balances(lines), ledger.restated_totals(lines)):
+        assert "Sort" not in plan_of(rows)
+
+
 def test_a_lookup_filters_every_table_at_the_scan(spark, samples):
     plan = plan_of(Dashboard.open(spark, samples).detail("00.000.000/0001-91"))
     assert len(re.findall(r"PushedFilters: .*EqualTo\(cnpj,00000000000191\)", plan)) == 3
