@@ -1,15 +1,18 @@
 """The intake job, and the readers that land archives and registry files as tables."""
 
+import math
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterlens.functions.numbers import money_sum
 from quarterlens.functions.periods import PERIOD
 from quarterlens.operators import consolidation
-from quarterlens.operators.joins import lookup_join, skew_join
+from quarterlens.operators.joins import Lookup, lookup_join, skew_join
+from quarterlens.operators.panels import union_all
 from quarterlens.plans.ledger.jobs import publish_consolidated
 from quarterlens.reporting import Outcome, log_report, materialize_and_count, publish_report
 from quarterlens.schemas import INT, LONG, MONEY_SUM, TEXT, schema
@@ -22,6 +25,8 @@ from quarterlens.sources.tables import read_tables
 from quarterlens.sources.versioned import Table
 
 PERIODS_PER_RUN = 3
+# Progress is saved each time every core has unpacked about this many archives.
+ARCHIVES_PER_CORE = 64
 PORTAL_TABLES = ("listing_pages", "archives", "registry_files")
 
 # What is kept of an archive once it is taken in: its sums per filer, and its skipped members.
@@ -62,7 +67,7 @@ def ingest(
     taken_in = Table(spark, f"{memory or output}/taken_in", TAKEN_IN)
     parts, ids = concurrently(
         spark,
-        lambda: _take_in_newest(pages, archives, taken_in.read(), periods),
+        lambda: _take_in_newest(pages, archives, taken_in, periods),
         lambda: current_id_map(pages, files),
     )
     if "stopped" in parts.report:
@@ -73,11 +78,7 @@ def ingest(
         .groupBy("filer_id", "filed_name", *PERIOD)
         .agg(money_sum("amount").alias("valor_despesas"))
     )
-    flagged, _ = concurrently(
-        spark,
-        lambda: consolidation.flag_inconsistencies(consolidation.map_ids(sums, ids.rows)),
-        lambda: taken_in.append(parts.rows.where("is_fresh")),
-    )
+    flagged = consolidation.flag_inconsistencies(consolidation.map_ids(sums, ids.rows))
     report = parts.report | ids.report | flagged.report
     outcome = Outcome(flagged.rows.select(*INGESTED.names), report, parts.skipped)
     return publish_consolidated(outcome, output, "ingest")
@@ -118,18 +119,19 @@ def land_expense_rows(
     archives: DataFrame, output: str, kinds: Collection[str] = unpack.DATA_KINDS
 ) -> Outcome:
     """Read the archives' members into one table; unreadable ones are skipped and reported."""
-    is_record = F.col("record_no") > 0
-    entries, counts = publish(
-        archive_files.expense_entries(archives, kinds),
-        f"{output}/expense_entries",
-        expense_rows=F.count_if(is_record),
-        **archive_files.problem_counts(),
-    )
-    return Outcome(
-        entries.where(is_record).select(*archive_files.EXPENSE_COLUMNS),
-        publish_report(archives.sparkSession, output, "land_expense_rows", counts),
-        _with_problem(entries).select("url", "member", "problem"),
-    )
+    landed = _land_entries(archive_files.expense_entries(archives, kinds), output)
+    return replace(landed, rows=landed.rows.select(*archive_files.EXPENSE_COLUMNS))
+
+
+def land_rows_in_any_encoding(archives: DataFrame, output: str) -> Outcome:
+    """Like `land_expense_rows` for text members, each read in the character set it is written in.
+
+    Members with bytes that are invalid in that set are skipped and reported as well.
+    """
+    reading = archive_files.READING._replace(any_charset=True)
+    entries = archive_files.expense_entries(archives, unpack.TEXT_KINDS, reading)
+    undecodable = F.count_if(F.col("problem") == unpack.UNDECODABLE_MEMBER)
+    return _land_entries(entries, output, undecodable_members=undecodable)
 
 
 def land_registry(entries: DataFrame, output: str) -> Outcome:
@@ -154,6 +156,22 @@ def land_registry(entries: DataFrame, output: str) -> Outcome:
     )
 
 
+def _land_entries(entries: DataFrame, output: str, **figures: Column) -> Outcome:
+    is_record = F.col("record_no") > 0
+    entries, counts = publish(
+        entries,
+        f"{output}/expense_entries",
+        expense_rows=F.count_if(is_record),
+        **archive_files.problem_counts(),
+        **figures,
+    )
+    return Outcome(
+        entries.where(is_record).drop("problem"),
+        publish_report(entries.sparkSession, output, "land_expense_rows", counts),
+        _with_problem(entries).select("url", "member", "problem"),
+    )
+
+
 def _read_current_files(
     pages: DataFrame, files: DataFrame, read: Callable[[DataFrame], DataFrame]
 ) -> Outcome:
@@ -177,34 +195,50 @@ def _read_current_files(
 
 
 def _take_in_newest(
-    pages: DataFrame, archives: DataFrame, taken_in: DataFrame, periods: int
+    pages: DataFrame, archives: DataFrame, taken_in: Table, periods: int
 ) -> Outcome:
-    """The `TAKEN_IN` rows of the newest periods' archives, unpacking only those not yet known."""
-    listed = materialize(listings.listed_archives(pages))
+    """The `TAKEN_IN` rows of the newest periods' archives.
+
+    Those not yet known are unpacked in waves, and each wave that finds expenses is saved at once.
+    """
+    listed, known = materialize(listings.listed_archives(pages)), taken_in.read()
     newest = consolidation.newest_periods(listed, periods)
     if len(newest) < periods:
-        return Outcome(taken_in.limit(0), {"periods": newest, "stopped": "too few periods listed"})
+        return Outcome(known.limit(0), {"periods": newest, "stopped": "too few periods listed"})
 
     wanted = listed.where(consolidation.since(newest[-1]))
-    reusable = taken_in.where(~F.col("problem").eqNullSafe(unpack.UNREADABLE_ARCHIVE))
-    new = wanted.select("url").join(reusable.select("url").distinct(), "url", "left_anti")
-    fresh = (
-        archive_files.expense_entries(lookup_join(archives, new, "url", "left_semi"))
-        .groupBy("url", "member", "problem", "filer_id", "filed_name")
-        .agg(F.count("amount").alias("records"), money_sum("amount").alias("amount"))
-        .withColumn("is_fresh", F.lit(True))
-    )
-    parts = fresh.unionByName(reusable.withColumn("is_fresh", F.lit(False)))
-    parts, counts = materialize_and_count(
-        skew_join(parts, wanted, "url"),
-        expense_rows=F.sum("records"),
-        reused_expense_rows=F.sum(F.when(F.col("is_fresh"), 0).otherwise(F.col("records"))),
-        **archive_files.problem_counts(),
-    )
-    report = {"periods": newest} | counts
+    figures = {"expense_rows": F.zeroifnull(F.sum("records")), **archive_files.problem_counts()}
+    parts, counts = [], Counter(dict.fromkeys(figures, 0))
+
+    def take(sums: DataFrame) -> bool:
+        part, found = materialize_and_count(sums, **figures)
+        parts.append(part)
+        counts.update(found)
+        return found["expense_rows"] > 0
+
+    if taken_in.live_paths():
+        reusable = known.where(~F.col("problem").eqNullSafe(unpack.UNREADABLE_ARCHIVE))
+        take(skew_join(reusable, wanted, "url"))
+        wanted = wanted.join(reusable.select("url").distinct(), "url", "left_anti")
+    report = {"periods": newest, "reused_expense_rows": counts["expense_rows"]}
+
+    new = Lookup.of(wanted, archives=F.count("*"))
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    waves = max(1, math.ceil(new.figures["archives"] / (cores * ARCHIVES_PER_CORE)))
+    for number in range(waves):
+        wave = replace(new, rows=new.rows.where(F.pmod(F.xxhash64("url"), F.lit(waves)) == number))
+        sums = (
+            archive_files.expense_entries(wave.join_to(archives, "url", "left_semi"))
+            .groupBy("url", "member", "problem", "filer_id", "filed_name")
+            .agg(F.count("amount").alias("records"), money_sum("amount").alias("amount"))
+        )
+        if take(wave.join_to(sums, "url")):
+            taken_in.append(parts[-1])
+
     if not counts["expense_rows"]:
         report["stopped"] = "no expense row was found"
-    return Outcome(parts, report, _with_problem(parts).select("url", "member", "problem"))
+    rows = union_all(parts)
+    return Outcome(rows, report | counts, _with_problem(rows).select("url", "member", "problem"))
 
 
 def _with_problem(entries: DataFrame) -> DataFrame:

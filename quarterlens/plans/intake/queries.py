@@ -42,11 +42,17 @@ def detect_member_layouts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_expense_members(spark: SparkSession, folder: str) -> DataFrame:
-    """The expense rows of all text members, whatever their encoding, delimiter and layout."""
+    """The expense rows of all text members, in UTF-8 or Latin-1 and any delimiter and layout."""
     fetched, output = read_table(spark, folder, "archives"), scratch_folder(spark, "members")
     return jobs.land_expense_rows(fetched, output, unpack.TEXT_KINDS).rows
 
 
+def read_members_any_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """The expense rows of all text members, UTF-16, Windows and DOS ones too, with the encoding."""
+    fetched, output = read_table(spark, folder, "archives"), scratch_folder(spark, "members")
+    return jobs.land_rows_in_any_encoding(fetched, output).rows
+
+
 def read_spreadsheet_members(spark: SparkSession, folder: str) -> DataFrame:
     """The expense rows on the first sheet of all spreadsheet members."""
     fetched, output = read_table(spark, folder, "archives"), scratch_folder(spark, "members")
@@ -55,8 +61,7 @@ def read_spreadsheet_members(spark: SparkSession, folder: str) -> DataFrame:
 
 def skipped_archive_files(spark: SparkSession, folder: str) -> DataFrame:
     """The archives and members that the intake cannot read, and why: what to ask for again."""
-    entries = archives.expense_entries(read_table(spark, folder, "archives"))
-    return entries.select("url", "member", "problem").dropna(subset="problem")
+    return archives.skipped_files(read_table(spark, folder, "archives"))
 
 
 def registry_id_map(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,8 @@ from quarterlens.functions import accounts
 from quarterlens.functions.numbers import amount
 from quarterlens.functions.text import trim
 from quarterlens.sources import unpack
-from quarterlens.sources.columns import field_at, place_of_alias, text_array
+from quarterlens.sources.columns import place_of_alias, text_array
+from quarterlens.sources.delimited import field_at
 
 # The headers under which each field may be filed, in order of preference, for the two layouts.
 ACCOUNTING_HEADERS = {
@@ -39,6 +40,9 @@ GENERIC_HEADERS = {
     ),
 }
 
+# Whatever fits the accounting layout fits the generic one too.
+READING = unpack.Reading(needed=tuple(GENERIC_HEADERS.values()))
+
 ROLES = ("id", "name", "value", "account")
 UNKNOWN_LAYOUT = "unknown layout"
 EXPENSE_COLUMNS = ("url", "member", "record_no", "filer_id", "filed_name", "amount")
@@ -61,45 +65,38 @@ def pending(listed: DataFrame, archives: DataFrame) -> DataFrame:
 
 def member_layouts(archives: DataFrame) -> DataFrame:
     """Delimiter, layout and column roles of each text member, with its record counts."""
-    blocks = _with_layout(unpack.archive_blocks(archives, unpack.TEXT_KINDS))
-    known = F.col("layout") != "unknown"
-    body = F.filter("records", lambda record: record["record_no"] > 0)
-    surplus = F.transform(body, lambda record: F.size(record["fields"]) - F.size("header"))
-    counts = {
-        "records": F.size("surplus"),
-        "long_records": F.size(F.filter("surplus", lambda fields: fields > 0)),
-        "short_records": F.size(F.filter("surplus", lambda fields: fields < 0)),
-    }
+    blocks = _with_layout(unpack.archive_blocks(archives, unpack.TEXT_KINDS, READING))
+    known, surplus = F.col("layout") != "unknown", F.size("fields") - F.col("width")
+    chosen = {f"{role}_column": F.try_element_at("header", role) for role in ROLES}
+    described = ["url", "member", "layout", "delimiter", *chosen]
+    members = blocks.where(F.col("member").isNotNull()).withColumns(chosen)
+    counted = {"records": F.lit(True), "long_records": surplus > 0, "short_records": surplus < 0}
+    counts = (F.when(known, F.count_if((F.col("record_no") > 0) & c)) for c in counted.values())
     return (
-        blocks.where(F.col("member").isNotNull())
-        .withColumn("surplus", surplus)
-        .groupBy(
-            "url",
-            "member",
-            "layout",
-            F.when(known, F.col("delimiter")).alias("delimiter"),
-            *(F.try_element_at("header", role).alias(f"{role}_column") for role in ROLES),
-        )
-        .agg(*(F.sum(F.when(known, count)).alias(name) for name, count in counts.items()))
+        unpack.records_of(members, *described, "width")
+        .groupBy(*described)
+        .agg(*(count.alias(name) for name, count in zip(counted, counts)))
+        .withColumn("delimiter", F.when(known, F.col("delimiter")))
     )
 
 
-def expense_entries(archives: DataFrame, kinds: Collection[str] = unpack.DATA_KINDS) -> DataFrame:
+def expense_entries(
+    archives: DataFrame,
+    kinds: Collection[str] = unpack.DATA_KINDS,
+    reading: unpack.Reading = READING,
+) -> DataFrame:
     """Expense rows and an account of the files they came from, in a single pass.
 
-    Entries have `EXPENSE_COLUMNS` and ``problem``. Those with ``record_no`` 0 are no expenses:
-    there is one for each member, or for the archive if it has none, and ``problem`` says why it
-    was skipped, if it was.
+    Entries have `EXPENSE_COLUMNS`, ``encoding`` and ``problem``. Those with ``record_no`` 0 are no
+    expenses: there is one for each member, or for the archive if it has none, and ``problem`` says
+    why it was skipped, if it was.
     """
-    blocks = _with_layout(unpack.archive_blocks(archives, kinds))
+    blocks = _with_layout(unpack.archive_blocks(archives, kinds, reading))
     layout, fields = F.col("layout"), F.col("fields")
-    unknown = F.when(F.col("member").isNotNull() & (layout == "unknown"), UNKNOWN_LAYOUT)
     picked = {role: field_at(fields, F.col(role)) for role in ROLES}
-    records = (
-        blocks.withColumns({"width": F.size("header"), "problem": F.coalesce("problem", unknown)})
-        .select("url", "member", "problem", "layout", "width", *ROLES, F.inline("records"))
-        .withColumns(picked | {"id": trim(picked["id"]), "name": trim(picked["name"])})
-    )
+    records = unpack.records_of(
+        blocks, "url", "member", "encoding", "problem", "layout", "width", *ROLES
+    ).withColumns(picked | {"id": trim(picked["id"]), "name": trim(picked["name"])})
     is_accounting, is_record = layout == "accounting", F.col("record_no") > 0
     is_expense = (
         (F.size(fields) <= F.col("width"))
@@ -111,6 +108,7 @@ def expense_entries(archives: DataFrame, kinds: Collection[str] = unpack.DATA_KI
         "url",
         "member",
         "record_no",
+        "encoding",
         F.when(is_record, F.col("id")).alias("filer_id"),
         F.when(is_record, F.coalesce(name, F.lit(""))).alias("filed_name"),
         F.when(is_record, amount("value")).alias("amount"),
@@ -118,6 +116,13 @@ def expense_entries(archives: DataFrame, kinds: Collection[str] = unpack.DATA_KI
     )
 
 
+def skipped_files(archives: DataFrame) -> DataFrame:
+    """The archives and members that give no expense rows, and why. No record is read for this."""
+    reading = READING._replace(headers_only=True)
+    heads = _with_layout(unpack.archive_blocks(archives, unpack.DATA_KINDS, reading))
+    return heads.select("url", "member", "problem").dropna(subset="problem")
+
+
 def problem_counts() -> dict[str, Column]:
     """Aggregates over entries: how many files were skipped for each reason."""
     problem = F.col("problem")
@@ -129,28 +134,22 @@ def problem_counts() -> dict[str, Column]:
 
 
 def _with_layout(blocks: DataFrame) -> DataFrame:
-    """Keep each file's first reading that fits a layout, and find the place of each role."""
+    """Add each block's ``layout``, its ``width`` and the place of each role."""
 
     def fits(names: Column, layout: dict[str, tuple[str, ...]]) -> Column:
         fields = F.array(*map(text_array, layout.values()))
         return F.forall(fields, lambda aliases: F.arrays_overlap(names, aliases))
 
-    def lowered(header: Column) -> Column:
-        return F.transform(header, lambda name: F.lower(name))
-
-    # Whatever fits the accounting layout fits the generic one too.
-    fitting = F.transform("headers", lambda header: fits(lowered(header), GENERIC_HEADERS))
     names, layout = F.col("names"), F.col("layout")
     accounting, generic = layout == "accounting", layout == "generic"
+    unknown = F.when(F.col("member").isNotNull() & (layout == "unknown"), UNKNOWN_LAYOUT)
 
     def place(role: str) -> Column:
         by_layout = F.when(accounting, place_of_alias(names, ACCOUNTING_HEADERS[role]))
         return by_layout.when(generic, place_of_alias(names, GENERIC_HEADERS[role]))
 
     return (
-        blocks.where(F.col("reading") == F.greatest(F.array_position(fitting, True), F.lit(1)))
-        .withColumn("header", F.element_at("headers", F.col("reading")))
-        .withColumn("names", lowered(F.col("header")))
+        blocks.withColumn("names", F.transform("header", lambda name: F.lower(name)))
         .withColumn(
             "layout",
             F.when(fits(names, ACCOUNTING_HEADERS), "accounting")
@@ -159,6 +158,8 @@ def _with_layout(blocks: DataFrame) -> DataFrame:
         )
         .withColumns(
             {
+                "width": F.size("header"),
+                "problem": F.coalesce("problem", unknown),
                 "id": place("id"),
                 "name": F.when(generic, place_of_alias(names, GENERIC_HEADERS["name"])),
                 "value": place("value"),

@@ -44,8 +44,3 @@ def place_of_alias(header: Column, aliases: Sequence[str]) -> Column:
     present = F.filter(text_array(aliases), lambda alias: F.array_contains(header, alias))
     from_end = F.array_position(F.reverse(header), F.get(present, 0))
     return (F.size(header) + 1 - from_end).cast("int")
-
-
-def field_at(fields: Column, place: Column) -> Column:
-    """A record's field at ``place``; null if it is empty or the record is too short."""
-    return F.nullif(F.try_element_at(fields, place), F.lit(""))

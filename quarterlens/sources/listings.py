@@ -4,6 +4,7 @@ import html
 import re
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -101,12 +102,17 @@ def _decode_entities(hrefs: Column) -> Column:
     entity = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[a-zA-Z0-9]++(?:;|(?!=)))")
 
     def character(match: re.Match) -> str:
-        known = match[1].startswith("#") or match[1] in html.entities.html5
-        return html.unescape(match[0]) if known else match[0]
+        if match[1].startswith("#"):
+            # Eight digits already lie past the last character, and read as U+FFFD like any more.
+            return html.unescape(re.sub(r"(#[xX]?)0*(\w{1,8})\w*", r"\1\2", match[0]))
+        return html.entities.html5.get(match[1], match[0])
 
     @F.arrow_udf(ArrayType(TEXT))
     def decode_entities(pages: pa.Array) -> pa.Array:
-        decoded = [[entity.sub(character, href) for href in page or ()] for page in pages.tolist()]
-        return pa.array(decoded, pa.list_(pa.string()))
+        links = pages.values
+        has_entity = pc.match_substring(links, "&")
+        decoded = [entity.sub(character, href) for href in links.filter(has_entity).tolist()]
+        links = pc.replace_with_mask(links, has_entity, pa.array(decoded, links.type))
+        return pa.ListArray.from_arrays(pages.offsets, links)
 
-    return decode_entities(hrefs)
+    return decode_entities(F.coalesce(hrefs, F.array()))

@@ -35,7 +35,12 @@ def read_archives(spark: SparkSession, root: str) -> DataFrame:
 
 def read_registry_files(spark: SparkSession, root: str) -> DataFrame:
     """The mirror as ``registry_files``."""
-    return _files(spark, root, "*.csv").select(F.col("path").alias("url"), "content")
+    return read_files(spark, root, "*.csv")
+
+
+def read_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+    """``url`` and ``content`` of a file, or of the files under a folder."""
+    return _files(spark, root, pattern).select(F.col("path").alias("url"), "content")
 
 
 def _files(spark: SparkSession, root: str, pattern: str) -> DataFrame:

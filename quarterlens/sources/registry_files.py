@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from quarterlens.functions import tax_ids
 from quarterlens.functions.text import trim
 from quarterlens.sources import unpack
-from quarterlens.sources.columns import field_at, place_of_alias
+from quarterlens.sources.columns import place_of_alias
+from quarterlens.sources.delimited import field_at
 
 # The headers under which each field may be published, in order of preference.
 ID_MAP_HEADERS = {
@@ -57,7 +58,11 @@ def enrichment_entries(files: DataFrame) -> DataFrame:
 
 
 def full_entries(files: DataFrame) -> DataFrame:
-    """All five fields of a registry row, under any known header, from files with three of them."""
+    """All five fields of a registry row, from files that give three of them.
+
+    A field is found under any known header. Failing that, a file as wide as the usual one has it
+    in its usual place, unless another field was found there.
+    """
     aliases = {
         "registro_operadora": ID_MAP_HEADERS["reg_ans"] + ENRICHMENT_HEADERS["registro_ans"],
         "cnpj": ID_MAP_HEADERS["cnpj"] + ENRICHMENT_HEADERS["cnpj"],
@@ -65,7 +70,15 @@ def full_entries(files: DataFrame) -> DataFrame:
         "modalidade": ENRICHMENT_HEADERS["modalidade"],
         "uf": ENRICHMENT_HEADERS["uf"],
     }
-    return _by_alias(files, unpack.DELIMITERS, aliases, min_fields=3)
+    names = F.transform("header", lambda name: F.lower(trim(name)))
+    named = {field: place_of_alias(names, headers) for field, headers in aliases.items()}
+    is_wide = F.size("header") >= max(usual for _, usual in LOAD_COLUMNS.values())
+    taken = F.array_compact(F.array(*named.values()))
+    places = {
+        field: F.coalesce(named[field], F.when(is_wide & ~F.array_contains(taken, usual), usual))
+        for field, (_, usual) in LOAD_COLUMNS.items()
+    }
+    return _entries(unpack.file_blocks(files), places, min_fields=3)
 
 
 def load_entries(files: DataFrame) -> DataFrame:
@@ -78,7 +91,13 @@ def load_entries(files: DataFrame) -> DataFrame:
 
     places = {field: place(*column) for field, column in LOAD_COLUMNS.items()}
     not_utf8 = F.when(F.col("encoding") == "latin-1", "not UTF-8")
-    return _entries(_blocks(files, ";").withColumn("problem", not_utf8), places, len(places))
+    blocks = unpack.file_blocks(files, ";").withColumn("problem", not_utf8)
+    return _entries(blocks, places, len(places))
+
+
+def in_file_order(records: DataFrame) -> DataFrame:
+    """Records as a registry delivery, whose ``row_id`` orders them by file and then by place."""
+    return records.withColumn("row_id", F.struct("url", "record_no"))
 
 
 def _by_alias(
@@ -86,23 +105,16 @@ def _by_alias(
 ) -> DataFrame:
     names = F.transform("header", lambda name: F.lower(name))
     places = {field: place_of_alias(names, headers) for field, headers in aliases.items()}
-    return _entries(_blocks(files, delimiters), places, min_fields)
-
-
-def _blocks(files: DataFrame, delimiters: str) -> DataFrame:
-    """The files as read with the first delimiter that splits their header."""
-    blocks = unpack.file_blocks(files, delimiters).where(F.col("reading") == 1)
-    return blocks.withColumn("header", F.get("headers", 0))
+    return _entries(unpack.file_blocks(files, delimiters), places, min_fields)
 
 
 def _entries(blocks: DataFrame, places: Mapping[str, Column], min_fields: int) -> DataFrame:
     found = F.size(F.array_compact(F.array(*places)))
     lacking = F.when(F.size("header") == 0, "empty").when(found < min_fields, "missing columns")
     is_header, fields = F.col("record_no") == 0, F.col("fields")
+    placed = blocks.withColumns(places).withColumn("problem", F.coalesce("problem", lacking))
     return (
-        blocks.withColumns(places)
-        .withColumn("problem", F.coalesce("problem", lacking))
-        .select("url", "header", "problem", *places, F.inline("records"))
+        unpack.records_of(placed, "url", "header", "problem", *places)
         .where(is_header | (F.col("problem").isNull() & (F.size(fields) <= F.size("header"))))
         .select(
             "url",

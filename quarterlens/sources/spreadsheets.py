@@ -12,12 +12,9 @@ from quarterlens.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The format's own limit, which bounds what a task holds.
-MAX_ROWS = 1_048_576
 
-
-def first_sheet(content: bytes) -> dict[int, dict[int, str]]:
-    """Each cell's text or stored number, by row number and column number."""
+def first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
+    """Stream each row's number with its cells' text or stored number, by column number."""
     with zipfile.ZipFile(io.BytesIO(content)) as workbook:
         links = _attributes(workbook, "_rels/workbook.xml.rels", "Relationship")
         sheet = _attributes(workbook, "workbook.xml", "sheet")[0]
@@ -29,13 +26,13 @@ def first_sheet(content: bytes) -> dict[int, dict[int, str]]:
             if link["Type"].endswith("/sharedStrings")
             for item in _elements(workbook, link["Target"], "si")
         ]
-        rows, number = {}, 0
+        previous = 0
         for row in _elements(workbook, sheet_part, "row"):
-            number = int(row.get("r", number + 1))
-            if not 1 <= number <= MAX_ROWS:
-                raise ValueError(f"a sheet has no row {number}")
-            rows[number] = _cells(row, shared)
-        return rows
+            number = int(row.get("r", previous + 1))
+            if not previous < number < 2**63:
+                raise ValueError(f"row {number} cannot follow row {previous}")
+            yield number, _cells(row, shared)
+            previous = number
 
 
 def _cells(row: ElementTree.Element, shared: list[str]) -> dict[int, str]:
@@ -67,7 +64,10 @@ def _elements(workbook: zipfile.ZipFile, part: str, tag: str) -> Iterator[Elemen
     """The elements of a part with ``tag``, in any namespace, each discarded after its turn."""
     path = posixpath.normpath(posixpath.join("/xl", part)).lstrip("/")
     with workbook.open(path) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.rpartition("}")[2] == tag:
+        ancestors = []
+        for event, element in ElementTree.iterparse(stream, ("start", "end")):
+            if event == "start":
+                ancestors.append(element)
+            elif ancestors.pop().tag.rpartition("}")[2] == tag:
                 yield element
-                element.clear()
+                ancestors[-1].remove(element)

@@ -1,32 +1,40 @@
 """The one step of the intake that Spark has no function for: opening ZIP and XLSX containers.
 
-These generators run inside tasks and only cut files into records of raw fields. They stream, so
-memory does not grow with a text file's unpacked size. Which delimiter is right, what the columns
-mean and which records count is decided afterwards, in Spark expressions.
+Tasks inflate each file as a stream, read its header, and cut it into blocks of whole records. The
+blocks are then dealt out over the cluster, so even one huge file is split into fields, filtered and
+summed by many tasks, in Spark expressions.
 """
 
 import codecs
-import csv
 import functools
 import hashlib
 import io
 import itertools
 import lzma
-import re
 import struct
 import zipfile
 import zlib
 from collections.abc import Callable, Collection, Iterable, Iterator
-from typing import IO
+from typing import NamedTuple
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
-from quarterlens.schemas import BYTES, INT, LONG, TEXT, schema
+from quarterlens.schemas import BYTES, LONG, TEXT, schema
 from quarterlens.session import ship_with_tasks, spread
+from quarterlens.sources.charsets import (
+    Opener,
+    any_charset,
+    chunks_of,
+    decodes,
+    open_text,
+    utf8_or_latin1,
+)
+from quarterlens.sources.delimited import as_record, header_of, record_runs, split_record
 from quarterlens.sources.spreadsheets import first_sheet
 
 ship_with_tasks(__name__)
@@ -38,6 +46,7 @@ DATA_KINDS = TEXT_KINDS + SPREADSHEET_KINDS
 
 UNREADABLE_ARCHIVE = "unreadable archive"
 UNREADABLE_SPREADSHEET = "unreadable spreadsheet"
+UNDECODABLE_MEMBER = "undecodable member"
 
 MEMBERS = schema(
     url=TEXT,
@@ -50,27 +59,25 @@ MEMBERS = schema(
     problem=TEXT,
 )
 
-# A block is a run of one file's records; the header is record 0. A text file is read once for
-# each delimiter that splits its header, which is nearly always just one. ``headers`` has the
-# header under each of these readings, and ``reading`` says which one, from 1, the block is from.
+# A block is a run of one file's records, numbered from ``first_record``; the header is record 0.
 BLOCKS = schema(
     url=TEXT,
     member=TEXT,
     encoding=TEXT,
     problem=TEXT,
-    headers=ArrayType(ArrayType(TEXT)),
-    reading=INT,
+    header=ArrayType(TEXT),
     delimiter=TEXT,
-    records=ArrayType(schema(record_no=LONG, fields=ArrayType(TEXT))),
+    first_record=LONG,
+    records=ArrayType(TEXT),
 )
 
-_BLOCK_RECORDS = 1_000
-_BATCH_ROWS = 32
-_CHUNK_BYTES = 1 << 20
-_NOTHING_TO_READ = {"headers": [[]], "reading": 1, "records": [(0, [])]}
+BLOCK_CHARACTERS = 1 << 18
 
-# Half of a surrogate pair, which decoded text never contains.
-_MASK = chr(0xD800)
+_SHEET_BLOCK_ROWS = 1_000
+_BATCH_ROWS = 64
+# This much of an archive stays in memory after its check, and need not be inflated again.
+_KEPT_BYTES = 32 << 20
+_NOTHING_TO_READ = {"header": [], "delimiter": DELIMITERS[0], "first_record": 0, "records": [""]}
 
 # What the standard library raises for damaged containers.
 _DAMAGE = (
@@ -87,7 +94,23 @@ _DAMAGE = (
     ValueError,
 )
 
-Opener = Callable[[], IO[bytes]]
+
+class Reading(NamedTuple):
+    """How to read files.
+
+    A file's delimiter is the first of ``delimiters`` that splits its header and finds in it,
+    ignoring case, a name from each group in ``needed``. Of other files only the header is read.
+    Text is UTF-8 or else Latin-1, unless ``any_charset`` is set.
+    """
+
+    delimiters: str = DELIMITERS
+    needed: tuple[tuple[str, ...], ...] = ()
+    any_charset: bool = False
+    headers_only: bool = False
+
+    def accepts(self, header: list[str]) -> bool:
+        names = {name.lower() for name in header}
+        return len(header) > 1 and not any(map(names.isdisjoint, self.needed))
 
 
 def archive_members(archives: DataFrame, head_bytes: int = 0) -> DataFrame:
@@ -95,14 +118,31 @@ def archive_members(archives: DataFrame, head_bytes: int = 0) -> DataFrame:
     return _expand(archives, functools.partial(_member_rows, head_bytes=head_bytes), MEMBERS)
 
 
-def archive_blocks(archives: DataFrame, kinds: Collection[str] = DATA_KINDS) -> DataFrame:
+def archive_blocks(archives: DataFrame, kinds: Collection[str], reading: Reading) -> DataFrame:
     """`BLOCKS` of the members of the given kinds. Every member, and every archive, has one."""
-    return _expand(archives, functools.partial(_archive_blocks, kinds=kinds), BLOCKS)
+    blocks_of = functools.partial(_archive_blocks, kinds=kinds, reading=reading)
+    return _dealt_out(_expand(archives, blocks_of, BLOCKS))
 
 
 def file_blocks(files: DataFrame, delimiters: str = DELIMITERS) -> DataFrame:
     """`BLOCKS` of delimited files given as ``url`` and ``content``. Every file has one."""
-    return _expand(files, functools.partial(_file_blocks, delimiters=delimiters), BLOCKS)
+    blocks_of = functools.partial(_file_blocks, reading=Reading(delimiters))
+    return _dealt_out(_expand(files, blocks_of, BLOCKS))
+
+
+def records_of(blocks: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns of blocks, with the ``record_no`` and ``fields`` of each record."""
+    numbered = blocks.select("*", F.posexplode("records").alias("index", "record"))
+    return numbered.select(
+        *kept,
+        (F.col("first_record") + F.col("index")).alias("record_no"),
+        # A plain column would be split again for every filter that Spark pushes below it.
+        F.explode(F.array(split_record(F.col("record"), F.col("delimiter")))).alias("fields"),
+    )
+
+
+def _dealt_out(blocks: DataFrame) -> DataFrame:
+    return blocks.repartition("url", "member", "first_record")
 
 
 def _expand(
@@ -123,111 +163,108 @@ def _expand(
     return spread(files.select("url", "content"), "url").mapInArrow(unpack, result)
 
 
-def _member_rows(content: bytes, head_bytes: int) -> list[dict]:
-    """Unpack every entry once, which also verifies its checksum, and describe the data files."""
+def _data_files(content: bytes) -> list[tuple[str, str, Opener]] | None:
+    """Name, kind and opener of each data file; None if any entry fails its checksum."""
+    openers, room = {}, _KEPT_BYTES
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            entries = {
-                entry.filename: _describe(archive.open(entry), head_bytes)
-                for entry in archive.infolist()
-            }
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        for entry in archive.infolist():
+            opener = functools.partial(archive.open, entry)
+            if entry.file_size <= room:
+                opener = functools.partial(io.BytesIO, archive.read(entry))
+                room -= entry.file_size
+            else:
+                sum(map(len, chunks_of(opener)))
+            openers[entry.filename] = opener
     except _DAMAGE:
-        return [{"problem": UNREADABLE_ARCHIVE, "size_bytes": len(content)}]
-    members = [
-        {"member": name, "kind": kind, **description}
-        for name, description in entries.items()
+        return None
+    return [
+        (name, kind, opener)
+        for name, opener in openers.items()
         for kind in DATA_KINDS
         if name.lower().endswith(f".{kind}")
     ]
-    return members or [{}]
-
-
-def _describe(stream: IO[bytes], head_bytes: int = 0) -> dict:
-    """Size, checksum, encoding and first bytes of a file, read in chunks."""
-    size, digest, decoder = 0, hashlib.sha256(), codecs.getincrementaldecoder("utf-8")()
-    with stream:
-        first = stream.read(max(head_bytes, _CHUNK_BYTES))
-        encoding = "utf-8-bom" if first.startswith(codecs.BOM_UTF8) else "utf-8"
-        for chunk in itertools.chain([first], iter(lambda: stream.read(_CHUNK_BYTES), b""), [b""]):
-            size += len(chunk)
-            digest.update(chunk)
-            try:
-                decoder.decode(chunk, final=not chunk)
-            except UnicodeDecodeError:
-                encoding = "latin-1"
-    return {
-        "size_bytes": size,
-        "sha256": digest.hexdigest(),
-        "encoding": encoding,
-        "head": first[:head_bytes],
-    }
 
 
-def _archive_blocks(content: bytes, kinds: Collection[str]) -> Iterator[dict]:
-    described = _member_rows(content, head_bytes=0)
-    members = [member for member in described if member.get("kind") in kinds]
-    if not members:
-        yield {"problem": described[0].get("problem"), **_NOTHING_TO_READ}
-        return
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        for member in members:
-            name = member["member"]
-            if member["kind"] in SPREADSHEET_KINDS:
-                blocks = _spreadsheet_blocks(archive.read(name))
-            else:
-                opener = functools.partial(archive.open, name)
-                blocks = _text_blocks(opener, member["encoding"], DELIMITERS)
-            yield from ({"member": name, **block} for block in blocks)
+def _member_rows(content: bytes, head_bytes: int) -> list[dict]:
+    files = _data_files(content)
+    if files is None:
+        return [{"problem": UNREADABLE_ARCHIVE, "size_bytes": len(content)}]
+    described = [
+        {"member": name, "kind": kind, **_describe(opener, head_bytes)}
+        for name, kind, opener in files
+    ]
+    return described or [{}]
 
 
-def _file_blocks(content: bytes, delimiters: str) -> Iterator[dict]:
-    opener = functools.partial(io.BytesIO, content)
-    return _text_blocks(opener, _describe(opener())["encoding"], delimiters)
+def _describe(opener: Opener, head_bytes: int) -> dict:
+    with opener() as stream:
+        head = stream.read(max(head_bytes, len(codecs.BOM_UTF8)))
+    size, digest, encoding = 0, hashlib.sha256(), utf8_or_latin1(opener)
+    for chunk in chunks_of(opener):
+        size += len(chunk)
+        digest.update(chunk)
+    is_marked = encoding == "utf-8" and head.startswith(codecs.BOM_UTF8)
+    return {
+        "size_bytes": size,
+        "sha256": digest.hexdigest(),
+        "encoding": "utf-8-bom" if is_marked else encoding,
+        "head": head[:head_bytes],
+    }
 
 
-def _text_blocks(opener: Opener, encoding: str, delimiters: str) -> Iterator[dict]:
-    csv.field_size_limit(2**31 - 1)
-    codec = "latin-1" if encoding == "latin-1" else "utf-8-sig"
+def _archive_blocks(content: bytes, kinds: Collection[str], reading: Reading) -> Iterator[dict]:
+    files = _data_files(content)
+    wanted = [(name, kind, opener) for name, kind, opener in files or [] if kind in kinds]
+    if not wanted:
+        yield {"problem": UNREADABLE_ARCHIVE if files is None else None, **_NOTHING_TO_READ}
+    for name, kind, opener in wanted:
+        blocks_of = _spreadsheet_blocks if kind in SPREADSHEET_KINDS else _text_blocks
+        yield from ({"member": name, **block} for block in blocks_of(opener, reading))
 
-    def lines() -> IO[str]:
-        return io.TextIOWrapper(opener(), codec, newline="\n")
 
-    with lines() as text:
-        starts = zip(delimiters, itertools.tee(text, len(delimiters)))
-        tried = {delimiter: next(_records(start, delimiter), []) for delimiter, start in starts}
-    headers = {delimiter: header for delimiter, header in tried.items() if len(header) > 1}
-    if not headers:
-        yield {**_NOTHING_TO_READ, "encoding": encoding, "headers": [tried[delimiters[0]]]}
-    common = {"encoding": encoding, "headers": list(headers.values())}
-    for reading, delimiter in enumerate(headers, 1):
-        with lines() as text:
-            for block in itertools.batched(enumerate(_records(text, delimiter)), _BLOCK_RECORDS):
-                yield {**common, "reading": reading, "delimiter": delimiter, "records": block}
+def _file_blocks(content: bytes, reading: Reading) -> Iterator[dict]:
+    return _text_blocks(functools.partial(io.BytesIO, content), reading)
 
 
-def _records(lines: Iterable[str], delimiter: str) -> Iterator[list[str]]:
-    """The non-empty records. Only LF and CRLF end a line, so a lone CR is hidden from `csv`."""
-    is_masked = False
+def _text_blocks(opener: Opener, reading: Reading) -> Iterator[dict]:
+    def headers(encoding: str) -> Iterator[dict]:
+        for delimiter in reading.delimiters:
+            with open_text(opener, encoding) as text:
+                yield {"delimiter": delimiter, "header": header_of(text, delimiter)}
 
-    def masked(line: str) -> str:
-        nonlocal is_masked
-        if "\r" not in line.removesuffix("\r\n"):
-            return line
-        is_masked = True
-        return re.sub("\r(?!\n)", _MASK, line)
+    def accepted(encoding: str) -> dict | None:
+        return next((one for one in headers(encoding) if reading.accepts(one["header"])), None)
 
-    for fields in filter(None, csv.reader(map(masked, lines), delimiter=delimiter)):
-        yield [field.replace(_MASK, "\r") for field in fields] if is_masked else fields
+    encoding = any_charset(opener, accepted) if reading.any_charset else utf8_or_latin1(opener)
+    if reading.any_charset and not decodes(opener, encoding):
+        yield {**_NOTHING_TO_READ, "encoding": encoding, "problem": UNDECODABLE_MEMBER}
+        return
+    known, number = accepted(encoding), 0
+    if not known or reading.headers_only:
+        yield {**_NOTHING_TO_READ, "encoding": encoding, **(known or next(headers(encoding)))}
+        return
+    with open_text(opener, encoding) as text:
+        for records in record_runs(text, known["delimiter"], BLOCK_CHARACTERS):
+            yield {**known, "encoding": encoding, "first_record": number, "records": records}
+            number += len(records)
 
 
-def _spreadsheet_blocks(content: bytes) -> Iterator[dict]:
-    """The sheet is read to its end first, so that a broken one gives nothing."""
+def _spreadsheet_blocks(opener: Opener, reading: Reading) -> Iterator[dict]:
+    """A sheet is streamed twice: first to its end, so that a broken one gives nothing."""
+    content = b"".join(chunks_of(opener))
     try:
-        rows = first_sheet(content)
+        header = {number: cells for number, cells in first_sheet(content) if number == 1}.get(1, {})
     except _DAMAGE:
         yield {"problem": UNREADABLE_SPREADSHEET, **_NOTHING_TO_READ}
         return
-    header = rows.setdefault(1, {})
-    records = ((number - 1, list(map(cells.get, header))) for number, cells in rows.items())
-    for block in itertools.batched(records, _BLOCK_RECORDS):
-        yield {"headers": [list(header.values())], "reading": 1, "records": block}
+    head = {**_NOTHING_TO_READ, "header": list(header.values())}
+    yield head
+    if reading.headers_only or not reading.accepts(head["header"]):
+        return
+    body = enumerate(row for row in first_sheet(content) if row[0] > 1)
+    for _, unbroken in itertools.groupby(body, lambda seen: seen[1][0] - seen[0]):
+        for rows in itertools.batched((row for _, row in unbroken), _SHEET_BLOCK_ROWS):
+            fields = ((cells.get(column, "") for column in header) for _, cells in rows)
+            records = [as_record(values, head["delimiter"]) for values in fields]
+            yield {**head, "first_record": rows[0][0] - 1, "records": records}

@@ -130,6 +130,24 @@ def member_records(name, content):
     return None, [[]]
 
 
+def written_charset(content):
+    """A text's character set and its content as UTF-8, which is None if it cannot be decoded."""
+
+    def is_known(charset):
+        return member_records(".csv", content.decode(charset, "replace").encode())[0]
+
+    def letters(charset):
+        return len(re.findall("(?i)[áàâãçéêíóôõú\xa0]", content.decode(charset, "replace")))
+
+    candidates = [*filter(is_known, ("utf-16le", "utf-16be"))]
+    candidates += ["utf-8"] * (encoding_of(content) != "latin-1")
+    candidates += ["cp850" if letters("cp850") > letters("cp1252") else "windows-1252"]
+    try:
+        return candidates[0], content.decode(candidates[0]).encode()
+    except UnicodeDecodeError:
+        return candidates[0], None
+
+
 class IntakeModel:
     """Has a method for each intake query, which returns its expected rows."""
 
@@ -145,7 +163,7 @@ class IntakeModel:
             for url, files in self.files.items()
             for name, content in (files or {}).items()
         ]
-        self.expenses = list(self._expense_rows())
+        self.expenses = list(self._expense_rows(self.members))
 
     def listing_links(self):
         for url, links in self.pages.items():
@@ -217,6 +235,13 @@ class IntakeModel:
     def read_expense_members(self):
         return [row for row in self.expenses if not is_sheet(row["member"])]
 
+    def read_members_any_encoding(self):
+        for url, name, content, _, _ in self.members:
+            charset, text = (None, None) if is_sheet(name) else written_charset(content)
+            if text:
+                member = (url, name, text, *member_records(name, text))
+                yield from (row | {"encoding": charset} for row in self._expense_rows([member]))
+
     def read_spreadsheet_members(self):
         return [row for row in self.expenses if is_sheet(row["member"])]
 
@@ -299,8 +324,8 @@ class IntakeModel:
                 return picked(records, places) if is_usable else []
         return []
 
-    def _expense_rows(self):
-        for url, name, _, _, records in self.members:
+    def _expense_rows(self, members):
+        for url, name, _, _, records in members:
             layout, places = layout_of(records[0])
             for number, record in picked(records, places):
                 filer = (record["id"] or "").strip()

@@ -1,5 +1,6 @@
 """Building small tables, and comparing results."""
 
+import itertools
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -70,10 +71,21 @@ def assert_matches_sql(rows: DataFrame, query, folder: Path | str) -> None:
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    assert actual.column_names == expected.column_names
+    assert _kind(pa.struct(actual.schema)) == _kind(pa.struct(expected.schema))
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 
+def _kind(column: pa.DataType) -> str | list:
+    """A type, without the widths that the two engines choose differently for sums and counts."""
+    if pa.types.is_struct(column):
+        return [(field.name, _kind(field.type)) for field in column]
+    if pa.types.is_list(column):
+        return [_kind(column.value_type)]
+    if pa.types.is_integer(column) or pa.types.is_decimal(column):
+        return f"exact to {getattr(column, 'scale', 0)} places"
+    return str(column)
+
+
 def assert_same_rows(actual: Iterable[Mapping], expected: Iterable[Mapping]) -> None:
     """Equal as multisets; doubles may differ in their last digits."""
 
@@ -100,12 +112,12 @@ def failing_midway(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def stopping_at(folder_name: str) -> Iterator[None]:
-    """Expect a job to stop just before it writes a version of the output ``folder_name``."""
-    write = Versions.write
+def stopping_at(folder_name: str, after: int = 0) -> Iterator[None]:
+    """Expect a job to stop once it has written ``after`` versions of the output ``folder_name``."""
+    write, attempts = Versions.write, itertools.count()
 
     def write_or_stop(versions: Versions, *arguments) -> str:
-        if Path(versions.path).name == folder_name:
+        if Path(versions.path).name == folder_name and next(attempts) >= after:
             raise RuntimeError("stopped for the test")
         return write(versions, *arguments)
 

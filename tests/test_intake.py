@@ -1,22 +1,25 @@
 import csv
 import gzip
 import random
+from collections import Counter
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarterlens import schemas
 from quarterlens.catalog import QUERIES
+from quarterlens.crosscheck import sql_for
 from quarterlens.plans.intake import jobs
 from quarterlens.plans.loading.refresh import refresh_from_archives
 from quarterlens.session import small_frame
-from quarterlens.sources import archives, encodings, listings, registry_files
+from quarterlens.sources import archives, encodings, listings, registry_files, unpack
 from quarterlens.sources.tables import read_table, read_tables
 from tests import portal
 from tests.intake_model import IntakeModel
 from tests.portal import ACCOUNTING, SITE, portal_tables, workbook, zipped
-from tests.support import assert_same_rows, dicts, tuples, write_tables
+from tests.support import assert_same_rows, dicts, run_sql, stopping_at, tuples, write_tables
 
 MODELLED = [name for name in QUERIES if hasattr(IntakeModel, name)]
 
@@ -30,14 +33,14 @@ def site(tmp_path_factory):
 def garbled(tmp_path_factory):
     """Archives with random text and randomly damaged bytes, made up for the tests."""
     chance, pieces = random.Random(1), [*'1;;;"""\n\n\r,\0 é', "41", "\r\n"]
-    fetched = []
+    rows = []
     for number in range(600):
         text = "cnpj;operadora;valor\n" + "".join(chance.choices(pieces, k=60))
         content = bytearray(zipped(("a.csv", text.encode(chance.choice(["utf-8", "latin-1"])))))
         if number % 2:
             content[chance.randrange(len(content))] = chance.randrange(256)
-        fetched.append({"url": str(number), "content": bytes(content)})
-    return write_tables(tmp_path_factory.mktemp("garbled"), portal_tables() | {"archives": fetched})
+        rows.append({"url": str(number), "content": bytes(content)})
+    return write_tables(tmp_path_factory.mktemp("garbled"), portal_tables() | {"archives": rows})
 
 
 @pytest.fixture(scope="module", params=["samples", "site"])
@@ -73,6 +76,48 @@ def test_ragged_records_keep_their_numbers(spark, site):
     ]
 
 
+def fetched(spark, *members):
+    return small_frame(spark, [{"url": "u", "content": zipped(*members)}], schemas.ARCHIVES)
+
+
+def test_records_keep_their_numbers_across_blocks_of_streamed_members(spark, garbled, monkeypatch):
+    monkeypatch.setattr(unpack, "BLOCK_CHARACTERS", 7)
+    monkeypatch.setattr(unpack, "_KEPT_BYTES", 0)
+    rows = QUERIES["read_expense_members"](spark, garbled)
+    assert_same_rows(dicts(rows), IntakeModel(garbled).read_expense_members())
+
+
+def test_one_large_member_is_parsed_by_several_tasks(spark):
+    body = "".join(f'\n"{n:06d}";411;"line\nbreak {n**3}";{n},00' for n in range(1, 200_001))
+    entries = archives.expense_entries(fetched(spark, ("large.csv", ACCOUNTING + body)))
+    in_place = entries.where("record_no = amount AND filer_id = lpad(record_no, 6, '0')")
+    sizes = [size for _, size in in_place.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 200_000 and max(sizes) < 150_000
+
+
+def test_members_are_read_in_the_character_set_they_were_written_in(spark, tmp_path):
+    text, names = "cnpj;operadora;valor\r\n1;Saúde e Ação;2,5", "utf-8 utf-16le utf-16be".split()
+    members = [(f"{name}.csv", text.encode(name)) for name in (*names, "windows-1252", "cp850")]
+    members += [(f"{name}.txt", f"\ufeff{text}".encode(name)) for name in names]
+    # Deliberately corrupted: half a character, and a byte that Windows leaves undefined.
+    members += [("a.csv", text.encode("utf-16le")[:-1]), ("b.csv", text.encode("cp1252") + b"\x81")]
+    outcome = jobs.land_rows_in_any_encoding(fetched(spark, *members), str(tmp_path))
+    assert sorted(tuples(outcome.rows.select("member", "encoding", "filed_name", "amount"))) == [
+        (name, name[:-4], "Saúde e Ação", 2.5) for name, _ in sorted(members[:-2])
+    ]
+    assert outcome.report["undecodable_members"] == outcome.skipped.count() == 2
+
+
+def test_a_stop_while_unpacking_keeps_the_finished_waves(spark, samples, tmp_path, monkeypatch):
+    whole = jobs.ingest(spark, samples, f"{tmp_path}/whole")
+    monkeypatch.setattr(jobs, "ARCHIVES_PER_CORE", 16 / spark.sparkContext.defaultParallelism)
+    with stopping_at("taken_in", after=1):
+        jobs.ingest(spark, samples, str(tmp_path))
+    resumed = jobs.ingest(spark, samples, str(tmp_path))
+    assert 0 < resumed.report["reused_expense_rows"] < whole.report["expense_rows"]
+    assert_same_rows(dicts(resumed.rows), dicts(whole.rows))
+
+
 def test_ingest_writes_the_consolidated_file_and_reports(spark, site, tmp_path):
     outcome = jobs.ingest(spark, site, str(tmp_path))
 
@@ -102,8 +147,8 @@ def test_restarted_ingest_reuses_archives_and_retries_unreadable_ones(spark, sit
 
     # Only the refetched archive is at hand now; the others can come only from the earlier runs.
     refetched = zipped(("a.csv", f"{ACCOUNTING}\n000009;41;a;5,00"))
-    fetched = [{"url": f"{SITE}/contabil/2025/cut_1T2025.zip", "content": refetched}]
-    later = write_tables(tmp_path / "later", portal_tables() | {"archives": fetched})
+    at_hand = [{"url": f"{SITE}/contabil/2025/cut_1T2025.zip", "content": refetched}]
+    later = write_tables(tmp_path / "later", portal_tables() | {"archives": at_hand})
     added = set(tuples(jobs.ingest(spark, later, output).rows)) ^ set(tuples(first.rows))
     assert added == {("000009", "Operadora 000009", 2025, "1T", "000009", "Operadora 000009", 5)}
 
@@ -147,18 +192,17 @@ def test_registry_reader_reports_chosen_columns_and_refusals(spark, site, tmp_pa
     ]
 
 
-def test_spreadsheet_that_breaks_off_gives_nothing(spark):
+def test_a_sheet_has_no_row_limit_but_gives_nothing_if_it_breaks_off(spark):
     header = "".join(
         f'<c t="inlineStr"><is><t>{name}</t></is></c>' for name in ("cnpj", "operadora", "valor")
     )
     rows = f"<row>{header}</row>" + "<row><c><v>1</v></c><c/><c><v>2</v></c></row>" * 1_500
-    content = zipped(("whole.xlsx", workbook(rows)), ("cut.xlsx", workbook(rows + "<row>")))
-    entries = archives.expense_entries(
-        small_frame(spark, [{"url": "u", "content": content}], schemas.ARCHIVES)
-    )
+    rows += '<row r="5000000"><c><v>1</v></c><c/><c><v>7</v></c></row>'
+    members = ("whole.xlsx", workbook(rows)), ("cut.xlsx", workbook(rows + "<row>"))
+    entries = archives.expense_entries(fetched(spark, *members))
     assert sorted(tuples(entries.groupBy("member", "problem").sum("amount"))) == [
         ("cut.xlsx", "unreadable spreadsheet", None),
-        ("whole.xlsx", None, 3_000),
+        ("whole.xlsx", None, 3_007),
     ]
 
 
@@ -169,8 +213,9 @@ def test_spreadsheet_that_breaks_off_gives_nothing(spark):
         ('<a href="x"><!-- <a href="y">', ["x"]),
         ("<a href=\" it's \"><a hreflang=en href=a=b>", [" it's ", "a=b"]),
         ("<a " + "x='1' " * 20_000 + "href=z>" + "<a b " * 50_000, ["z"]),
+        (f'<a href="&#{"9" * 5_000};&#x{"0" * 5_000}41;&#{"0" * 5_000}66">', ["\ufffdAB"]),
     ],
-    ids=["query string", "open comment", "spaces and equals", "huge tags"],
+    ids=["query string", "open comment", "spaces and equals", "huge tags", "huge references"],
 )
 def test_links_are_read_as_a_browser_would(spark, html, expected):
     pages = small_frame(spark, [{"url": "u", "html": html}], schemas.LISTING_PAGES)
@@ -218,3 +263,19 @@ def test_refresh_from_the_portal_reuses_archives_across_runs(spark, site, tmp_pa
         ("00000000000191", "000001", "Last", "M", "SP"),
         ("11444777000161", "000002", "Second", None, None),
     ]
+
+
+def test_refresh_from_the_sample_portals_matches_the_plain_model(spark, samples, tmp_path):
+    outcome = refresh_from_archives(spark, samples, f"{tmp_path}/output")
+    consolidated = [
+        {name: str(value) for name, value in row.items()} | {"row_id": at}
+        for at, row in enumerate(IntakeModel(samples).ingest_latest_quarters())
+    ]
+    registry = dicts(read_table(spark, f"{tmp_path}/output/runs/000001", "registry_rows"))
+    folder = write_tables(tmp_path, {"consolidated_rows": consolidated, "registry_rows": registry})
+    expected = Counter()
+    for row in run_sql(folder, sql_for(QUERIES["validate_enrich_aggregate"])).to_pylist():
+        if len(state := row["uf"].strip().upper()) <= 2 and len(row["razao_social"].strip()) <= 255:
+            expected[state] += row["total_despesas"]
+    totals = {row.uf: float(row.total_despesas) for row in outcome.rows.collect()}
+    assert len(totals) > 10 and totals == pytest.approx(dict(expected))
