@@ -176,5 +176,42 @@ def deletion_effects(marked: DataFrame, expenses: DataFrame, totals: DataFrame)
     )
 
 
+def operator_holdings(
+    operators: DataFrame,
+    expenses: DataFrame,
+    totals: DataFrame,
+    stored: DataFrame,
+    registered: DataFrame,
+) -> DataFrame:
+    """Each operator with the count and sum of its expenses and totals, and its ``origin``.
+
+    That is ``stored`` or ``registry`` if it is among those rows, else ``expenses``.
+    """
+
+    def among(rows: DataFrame, origin: str) -> DataFrame:
+        return rows.select("cnpj", F.lit(origin).alias(origin)).distinct()
+
+    def figures(rows: DataFrame, value: str, name: str) -> DataFrame:
+        sums = F.count("*").alias(f"{name}_rows"), money_sum(value).alias(f"{name}_sum")
+        return rows.groupBy("cnpj").agg(*sums)
+
+    return (
+        operators.join(among(stored, "stored"), "cnpj", "left")
+        .join(among(registered, "registry"), "cnpj", "left")
+        .join(figures(expenses, "valor_despesas", "expense"), "cnpj", "left")
+        .join(figures(totals, "total_despesas", "total"), "cnpj", "left")
+        .select(
+            "cnpj",
+            "razao_social",
+            "uf",
+            F.coalesce("stored", "registry", F.lit("expenses")).alias("origin"),
+            F.zeroifnull("expense_rows").alias("expense_rows"),
+            money_or_zero("expense_sum").alias("expense_sum"),
+            F.zeroifnull("total_rows").alias("total_rows"),
+            money_or_zero("total_sum").alias("total_sum"),
+        )
+    )
+
+
 def _name_and_state() -> dict[str, Column]:
     return {"_name": fold("razao_social"), "_state": fold("uf")}

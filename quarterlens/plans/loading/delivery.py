@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterlens.operators import constraints
+from quarterlens.operators.ordering import number_all
 from quarterlens.reporting import Report, materialize_and_count
 from quarterlens.sources.columns import require_columns
 from quarterlens.sources.tables import CSV_FORMATS, read_delivery, read_optional_delivery
@@ -19,32 +20,41 @@ CHECKS = {
 
 @dataclass(frozen=True)
 class NewRows:
-    """Delivered rows with an ``id`` past ``last_stored_id``.
-
-    Ids are the row ids plus ``shift``, which keeps the load order without a sort.
-    """
+    """Delivered rows with their ``row_id`` and an ``id`` past ``last_stored_id``."""
 
     rows: DataFrame
     last_stored_id: int
-    shift: int
 
-    def trace(self, table: DataFrame) -> DataFrame:
-        """Replace ``id`` by ``origin`` and ``source_id``: the stored id or the delivered row id."""
+    def with_origin(self, table: DataFrame) -> DataFrame:
+        """Add ``origin`` to the table after the load: ``stored`` or ``loaded``."""
         is_loaded = F.col("id") > self.last_stored_id
-        return table.select(
-            F.when(is_loaded, "loaded").otherwise("stored").alias("origin"),
-            (F.col("id") - F.when(is_loaded, self.shift).otherwise(0)).alias("source_id"),
-            *table.drop("id").columns,
-        )
+        return table.withColumn("origin", F.when(is_loaded, "loaded").otherwise("stored"))
+
+    def trace(self, table: DataFrame, *notes: str) -> DataFrame:
+        """Replace ``id`` by ``origin`` and ``source_id``: the stored id or the delivered row id.
+
+        ``notes`` are further columns of the delivered rows to show; stored rows get nulls.
+        """
+        is_loaded = F.col("id") > self.last_stored_id
+        sources = self.rows.select("id", F.col("row_id").alias("source_id"), *notes)
+        stored = table.where(~is_loaded).withColumn("source_id", F.col("id"))
+        loaded = table.where(is_loaded).join(sources, "id")
+        both = self.with_origin(stored.unionByName(loaded, allowMissingColumns=True))
+        return both.select("origin", "source_id", *table.drop("id").columns, *notes)
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """The accepted rows of an input, and how many were read, accepted, skipped and rejected."""
+    """The checked rows of an input, and how many were read, accepted, skipped and rejected."""
 
-    rows: DataFrame
+    checked: DataFrame
     counts: Report
-    first_row_id: int
+    row_id_span: tuple
+
+    @property
+    def rows(self) -> DataFrame:
+        """The accepted rows, typed."""
+        return constraints.accepted(self.checked)
 
     @classmethod
     def check(cls, name: str, rows: DataFrame) -> "Delivery":
@@ -52,11 +62,12 @@ class Delivery:
         require_columns(rows, CSV_FORMATS[name].required)
         checked, counts = materialize_and_count(
             CHECKS[name](rows).select("row_id", "clean", "reasons"),
-            first_row_id=F.min("row_id"),
+            first=F.min("row_id"),
+            last=F.max("row_id"),
             **constraints.verdict_counts(),
         )
-        first_row_id = counts.pop("first_row_id") or 0
-        return cls(constraints.accepted(checked), counts, first_row_id)
+        span = counts.pop("first") or 0, counts.pop("last") or 0
+        return cls(checked, counts, span)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, name: str) -> "Delivery":
@@ -65,8 +76,12 @@ class Delivery:
         return cls.check(name, read(spark, folder, name))
 
     def after(self, stored: DataFrame) -> NewRows:
-        """The rows, numbered to follow those of a stored table."""
-        last_id = stored.agg(F.max("id")).first()[0] or 0
-        shift = last_id + 1 - self.first_row_id
-        rows = self.rows.withColumn("id", F.col("row_id") + shift).drop("row_id")
-        return NewRows(rows, last_id, shift)
+        """The rows, numbered by the rank of their row ids to follow those of a stored table."""
+        last_id, (first, last) = stored.agg(F.max("id")).first()[0] or 0, self.row_id_span
+        if last - first < max(self.counts["rows_read"], 1):
+            # Row ids without gaps give their ranks without a sort.
+            ranked = self.checked.withColumn("rank", F.col("row_id") - first + 1)
+        else:
+            ranked = number_all(self.checked, ["row_id"], "rank")
+        clean = F.col("clean").withField("id", F.col("rank") + last_id)
+        return NewRows(constraints.accepted(ranked.withColumn("clean", clean)), last_id)

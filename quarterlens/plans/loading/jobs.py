@@ -1,9 +1,15 @@
 """Jobs that change the stored tables.
 
 A row that breaks a constraint is counted and the load goes on. Every change of a table is a single
-new version, so a stopped load leaves the earlier table whole. A stopped rebuild is run again.
+new version, so a stopped load leaves the earlier table whole. Expenses and the operators added for
+them appear together or not at all. A stopped rebuild is run again.
 """
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +17,11 @@ from quarterlens.functions.numbers import money_sum
 from quarterlens.operators import audits, constraints, merging, states
 from quarterlens.operators.joins import lookup_join, skew_join
 from quarterlens.operators.panels import union_all
+from quarterlens.plans.intake.jobs import land_registry
 from quarterlens.plans.loading.delivery import Delivery, NewRows
 from quarterlens.reporting import Outcome, Report, materialize_and_count, publish_report
 from quarterlens.session import concurrently, materialize
+from quarterlens.sources import registry_files
 from quarterlens.sources.csv_files import CONSOLIDATED_CSV
 from quarterlens.sources.outputs import publish
 from quarterlens.sources.tables import read_delivery, read_optional_delivery
@@ -29,6 +37,20 @@ def load_operators(warehouse: Warehouse, delivery: Delivery) -> Outcome:
     return _finish(warehouse, "load_operators", table.read(), delivery.counts)
 
 
+def load_registry_files(warehouse: Warehouse, files: DataFrame) -> Outcome:
+    """Upsert raw registry files, whose columns are found by name or else by position.
+
+    Each operator of the outcome has the ``url`` and ``record_no`` of its last accepted record.
+    """
+    landed = land_registry(registry_files.load_entries(files), warehouse.path)
+    delivery = Delivery.check("registry_rows", registry_files.in_file_order(landed.rows))
+    table, latest = warehouse.operators, merging.latest_operator_fields(delivery.rows)
+    merged = table.replace_and_reread(merging.overlay_operators(table.read(), latest))
+    rows = merged.select(*table.schema.names, "last_row_id.*")
+    outcome = _finish(warehouse, "load_registry_files", rows, landed.report | delivery.counts)
+    return replace(outcome, skipped=landed.skipped)
+
+
 def insert_missing_operators(warehouse: Warehouse, delivery: Delivery) -> Outcome:
     """Add a bare operator for each delivered tax id that has none; the rest stay as they are."""
     stored, added = warehouse.operators.read(), _add_operators(warehouse, delivery)
@@ -41,14 +63,12 @@ def insert_missing_operators(warehouse: Warehouse, delivery: Delivery) -> Outcom
 def load_expenses(warehouse: Warehouse, delivery: Delivery) -> Outcome:
     """Append a delivery of expenses, repeats included, after the operators that it needs."""
     table = warehouse.expenses
-    added, new = _prepare_expenses(warehouse, delivery)
-    table.append(new.rows)
+    with _operators_for(warehouse, delivery) as (added, new, tag):
+        table.append(new.rows, tag)
 
-    traced = new.trace(table.read())
     marks = added.rows.select("cnpj", F.lit(True).alias("new_operator"))
-    is_loaded = F.col("origin") == "loaded"
-    loaded = skew_join(traced.where(is_loaded), marks, "cnpj", "left")
-    rows = union_all([traced.where(~is_loaded), loaded]).fillna(False, "new_operator")
+    marked = replace(new, rows=skew_join(new.rows, marks, "cnpj", "left"))
+    rows = marked.trace(table.read(), "new_operator").fillna(False, "new_operator")
     return _finish(warehouse, "load_expenses", rows, delivery.counts | added.report)
 
 
@@ -64,8 +84,9 @@ def load_totals(warehouse: Warehouse, delivery: Delivery) -> Outcome:
 def merge_expenses(warehouse: Warehouse, delivery: Delivery) -> Outcome:
     """Leave one expense row per operator and quarter, with the greatest value delivered."""
     table = warehouse.expenses
-    added, new = _prepare_expenses(warehouse, delivery)
-    merged = table.replace_and_reread(merging.keep_greater(table.read(), new.rows))
+    with _operators_for(warehouse, delivery) as (added, new, tag):
+        merged = merging.keep_greater(table.read(), new.rows.drop("row_id"))
+        merged = table.replace_and_reread(merged, tag)
     return _finish(warehouse, "merge_expenses", merged.drop("id"), delivery.counts | added.report)
 
 
@@ -78,6 +99,24 @@ def merge_totals(warehouse: Warehouse, delivery: Delivery) -> Outcome:
     return _finish(warehouse, "merge_totals", merged.drop("id"), delivery.counts)
 
 
+def merge_delivery(warehouse: Warehouse, source: str) -> Outcome:
+    """Merge the registry, expenses and totals in ``source``, of which only expenses are required.
+
+    Each merge sees what the one before it wrote, and repeating one changes nothing, so a stopped
+    job is simply run again. The outcome has each operator with its expenses and totals afterwards.
+    """
+    spark, before = warehouse.spark, warehouse.operators.read()
+    deliveries = _check_all(spark, *_read_all(spark, source))
+    merges = (load_operators, merge_expenses, merge_totals)
+    report = {
+        name: merge(warehouse, delivery).report
+        for name, merge, delivery in zip(warehouse.tables, merges, deliveries)
+    }
+    after = (table.read() for table in warehouse.tables.values())
+    rows = merging.operator_holdings(*after, stored=before, registered=deliveries[0].rows)
+    return _finish(warehouse, "merge_delivery", rows, report)
+
+
 def reload_periods(warehouse: Warehouse, delivery: Delivery) -> Outcome:
     """Let each delivered period replace the stored one; only delivered rows are written.
 
@@ -85,9 +124,9 @@ def reload_periods(warehouse: Warehouse, delivery: Delivery) -> Outcome:
     """
     table = warehouse.expenses
     before = table.read()
-    added, new = _prepare_expenses(warehouse, delivery)
-    table.replace_periods(new.rows)
-    periods = merging.reloaded_periods(before, new.trace(table.read()))
+    with _operators_for(warehouse, delivery) as (added, new, tag):
+        table.replace_periods(new.rows, tag)
+    periods = merging.reloaded_periods(before, new.with_origin(table.read()))
     return _finish(warehouse, "reload_periods", periods, delivery.counts | added.report)
 
 
@@ -107,10 +146,7 @@ def delete_inactive(warehouse: Warehouse, registry: DataFrame) -> Outcome:
 
 def rebuild(spark: SparkSession, source: str, output: str) -> Outcome:
     """Run `load_all` on the deliveries in ``source``, of which only expenses are required."""
-    consolidated = read_delivery(spark, source, "consolidated_rows")
-    registry = read_optional_delivery(spark, source, "registry_rows")
-    aggregated = read_optional_delivery(spark, source, "aggregated_rows")
-    return load_all(Warehouse(spark, output), registry, consolidated, aggregated)
+    return load_all(Warehouse(spark, output), *_read_all(spark, source))
 
 
 def load_all(
@@ -120,12 +156,7 @@ def load_all(
 
     All inputs are read and checked before the first table is touched.
     """
-    deliveries = concurrently(
-        warehouse.spark,
-        lambda: Delivery.check("registry_rows", registry),
-        lambda: Delivery.check("consolidated_rows", consolidated),
-        lambda: Delivery.check("aggregated_rows", aggregated),
-    )
+    deliveries = _check_all(warehouse.spark, registry, consolidated, aggregated)
     warehouse.recreate()
     for load, delivery in zip((load_operators, load_expenses, load_totals), deliveries):
         load(warehouse, delivery)
@@ -165,6 +196,23 @@ def record_registry_history(registry: DataFrame, output: str) -> Outcome:
     return Outcome(versions, report)
 
 
+def _read_all(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    consolidated = read_delivery(spark, source, "consolidated_rows")
+    registry = read_optional_delivery(spark, source, "registry_rows")
+    return registry, consolidated, read_optional_delivery(spark, source, "aggregated_rows")
+
+
+def _check_all(
+    spark: SparkSession, registry: DataFrame, consolidated: DataFrame, aggregated: DataFrame
+) -> tuple[Delivery, Delivery, Delivery]:
+    return concurrently(
+        spark,
+        lambda: Delivery.check("registry_rows", registry),
+        lambda: Delivery.check("consolidated_rows", consolidated),
+        lambda: Delivery.check("aggregated_rows", aggregated),
+    )
+
+
 def _table_statistics(name: str, stored: DataFrame, delivery: Delivery) -> DataFrame:
     return stored.agg(
         F.lit(name).alias("table_name"),
@@ -175,23 +223,32 @@ def _table_statistics(name: str, stored: DataFrame, delivery: Delivery) -> DataF
     )
 
 
-def _prepare_expenses(warehouse: Warehouse, delivery: Delivery) -> tuple[Outcome, NewRows]:
-    """Add the operators that delivered expenses need, and give those expenses their ids."""
-    return concurrently(
+@contextmanager
+def _operators_for(
+    warehouse: Warehouse, delivery: Delivery
+) -> Iterator[tuple[Outcome, NewRows, str]]:
+    """Write the operators that delivered expenses need, and give those expenses their ids.
+
+    The operators count only once the expenses are written, under the tag that is given here.
+    """
+    tag = uuid.uuid4().hex
+    added, new = concurrently(
         warehouse.spark,
-        lambda: _add_operators(warehouse, delivery),
+        lambda: _add_operators(warehouse, delivery, tag),
         lambda: delivery.after(warehouse.expenses.read()),
     )
+    yield added, new, tag
+    warehouse.operators.versions.confirm(tag)
 
 
-def _add_operators(warehouse: Warehouse, delivery: Delivery) -> Outcome:
+def _add_operators(warehouse: Warehouse, delivery: Delivery, tag: str | None = None) -> Outcome:
     """Uphold the foreign key: give every delivered expense an operator before it is stored."""
     missing, counts = materialize_and_count(
         merging.missing_operators(warehouse.operators.read(), delivery.rows),
         new_operators=F.count("*"),
     )
     if counts["new_operators"]:
-        warehouse.operators.append(missing)
+        warehouse.operators.append(missing, tag)
     return Outcome(missing, counts)
 
 

@@ -35,6 +35,17 @@ def load_operators(spark: SparkSession, folder: str) -> DataFrame:
     return _on_copy(jobs.load_operators, spark, folder, "registry_rows")
 
 
+def load_registry_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The operator table after upserting all raw registry files, with each one's last record."""
+    files = read_table(spark, folder, "registry_files")
+    return jobs.load_registry_files(Warehouse.copy_of(spark, folder), files).rows
+
+
+def merge_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Each operator with its expenses and totals after a whole delivery is merged into them."""
+    return jobs.merge_delivery(Warehouse.copy_of(spark, folder), folder).rows
+
+
 def load_expenses(spark: SparkSession, folder: str) -> DataFrame:
     """The expense table after appending the consolidated rows, with each row's origin."""
     return _on_copy(jobs.load_expenses, spark, folder, "consolidated_rows")

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from quarterlens.functions.numbers import money_sum
 from quarterlens.operators import consolidation, states
-from quarterlens.plans.intake.jobs import PERIODS_PER_RUN, ingest, publish_registry
+from quarterlens.plans.intake.jobs import PERIODS_PER_RUN, PORTAL_TABLES, ingest, publish_registry
 from quarterlens.plans.ledger.jobs import consolidate
 from quarterlens.plans.loading.jobs import load_all
 from quarterlens.plans.quality.jobs import aggregate
 from quarterlens.reporting import Outcome, Report, log_report, save_report, saved_report
 from quarterlens.sources.folders import Folder
-from quarterlens.sources.tables import read_table, read_tables
+from quarterlens.sources.tables import fingerprint, read_table, read_tables
 from quarterlens.sources.warehouse import Warehouse
 
 
@@ -21,15 +21,16 @@ class Run:
     """One pass through the stages, which hand over CSV files in a numbered folder under ``runs``.
 
     Each stage leaves a mark there when it is done. After a stop the same run resumes at its first
-    unfinished stage; after a finished run a new one starts.
+    unfinished stage. A new one starts after a finished run, or if the ``inputs`` have changed.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, inputs: Report):
         self._spark, self._warehouse, self._reports = spark, Warehouse(spark, output), {}
-        runs = f"{output}/runs"
-        last = max(map(int, Folder(spark, runs).names("[0-9]" * 6)), default=1)
-        is_finished = saved_report(spark, f"{runs}/{last:06d}", "refresh") is not None
-        self.folder = f"{runs}/{last + is_finished:06d}"
+        runs, self._inputs = f"{output}/runs", inputs
+        last = max(map(int, Folder(spark, runs).names("[0-9]" * 6)), default=0)
+        began, ended = (saved_report(spark, f"{runs}/{last:06d}", n) for n in ("inputs", "refresh"))
+        resumes = began == inputs and ended is None
+        self.folder = f"{runs}/{last if resumes else last + 1:06d}"
 
     def stage(self, name: str, work: Callable[[], Outcome]) -> Report:
         """Do ``work`` unless this run has done it already; either way, return its report."""
@@ -37,6 +38,7 @@ class Run:
         if report is None:
             report = work().report
             if "stopped" not in report:
+                save_report(self._spark, self.folder, "inputs", self._inputs)
                 save_report(self._spark, self.folder, f"{name}_done", report)
         self._reports[name] = report
         return report
@@ -63,7 +65,8 @@ class Run:
 def refresh(spark: SparkSession, source: str, output: str) -> Outcome:
     """Consolidate the ledger's newest quarters, aggregate them, and rebuild the tables."""
     lines, registry = read_tables(spark, source, "ledger_lines", "registry_rows")
-    run, newest = Run(spark, output), consolidation.newest_periods(lines, PERIODS_PER_RUN)
+    run = Run(spark, output, fingerprint(spark, source, "ledger_lines", "registry_rows"))
+    newest = consolidation.newest_periods(lines, PERIODS_PER_RUN)
     if len(newest) < PERIODS_PER_RUN:
         return run.give_up("the ledger has too few periods")
     recent = lines.where(consolidation.since(newest[-1]))
@@ -74,7 +77,7 @@ def refresh(spark: SparkSession, source: str, output: str) -> Outcome:
 def refresh_from_archives(spark: SparkSession, source: str, output: str) -> Outcome:
     """Like `refresh`, but from nothing more than what the portals publish."""
     pages, files = read_tables(spark, source, "listing_pages", "registry_files")
-    run = Run(spark, output)
+    run = Run(spark, output, fingerprint(spark, source, *PORTAL_TABLES))
     ingested = run.stage("ingest", lambda: ingest(spark, source, run.folder, memory=output))
     if "stopped" in ingested:
         return run.give_up(ingested["stopped"])

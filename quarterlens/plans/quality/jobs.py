@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from quarterlens.functions import numbers
 from quarterlens.operators import enrichment, validation
+from quarterlens.plans.intake.jobs import land_registry
 from quarterlens.reporting import Outcome, materialize_and_count, publish_report
 from quarterlens.schemas import MONEY_SUM
 from quarterlens.session import concurrently
+from quarterlens.sources import registry_files
 from quarterlens.sources.csv_files import NUMBERED_CONSOLIDATED_CSV, TOTALS_CSV
 from quarterlens.sources.outputs import publish
-from quarterlens.sources.tables import read_delivery
+from quarterlens.sources.tables import read_delivery, read_table
 
 
 def transform(spark: SparkSession, source: str, output: str) -> Outcome:
@@ -19,6 +21,18 @@ def transform(spark: SparkSession, source: str, output: str) -> Outcome:
     return aggregate(consolidated, read_delivery(spark, source, "registry_rows"), output)
 
 
+def transform_with_files(spark: SparkSession, source: str, output: str) -> Outcome:
+    """Like `transform`, with all raw registry files in ``source`` as the registry.
+
+    Files with too few known headers are skipped, and reported with the headers that they have.
+    """
+    consolidated = read_delivery(spark, source, "consolidated_rows")
+    entries = registry_files.enrichment_entries(read_table(spark, source, "registry_files"))
+    landed = land_registry(entries, output)
+    totals = aggregate(consolidated, registry_files.in_file_order(landed.rows), output)
+    return Outcome(totals.rows, landed.report | totals.report, landed.skipped)
+
+
 def aggregate(
     consolidated: DataFrame, registry: DataFrame, output: str, exact_cents: bool = False
 ) -> Outcome:

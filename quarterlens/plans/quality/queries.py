@@ -16,6 +16,11 @@ def validate_enrich_aggregate(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.transform(spark, folder, scratch_folder(spark, "transform")).rows
 
 
+def transform_with_registry_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The totals per name and state, with states taken straight from the raw registry files."""
+    return jobs.transform_with_files(spark, folder, scratch_folder(spark, "transform")).rows
+
+
 def flag_consolidated_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each consolidated row's tax id, value and name are good; no row is dropped."""
     consolidated = read_table(spark, folder, "consolidated_rows")

@@ -7,7 +7,8 @@ class Folder:
     """A folder that need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._hadoop_path(str(path))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -16,8 +17,17 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names in the folder that match a glob; none if it does not exist."""
-        entries = self._files.globStatus(self._child(pattern)) or []
-        return sorted(entry.getPath().getName() for entry in entries)
+        entries = self._files.globStatus(self._child(pattern))
+        if not entries:
+            return []
+        # One call into the JVM fetches all names, however many there are.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listed.split("\0"))
+
+    def size(self) -> int:
+        """The bytes of all files in the folder, which must exist."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))

@@ -2,9 +2,11 @@
 
 For a table ``name`` the folder may hold, in order of precedence:
 
+* what a job wrote there: versions in ``name/`` (operators, expenses and totals), which lie on top
+  of ``name.parquet``, or in ``name.csv/`` (registry, consolidated and aggregated rows);
 * ``name.parquet``, a Parquet file or folder;
-* ``name.csv``, a CSV file or folder (registry, consolidated and aggregated rows);
-* ``name/``, a table written by the load jobs (operators, expenses and totals);
+* ``name.csv``, a CSV file or folder from elsewhere;
+* ``name/``, a folder of plain files (archives and registry files);
 * ``portal/``, a mirror of the publishing site (listing pages, archives and registry files).
 """
 
@@ -14,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterlens import schemas
-from quarterlens.reporting import log
-from quarterlens.session import small_frame
-from quarterlens.sources import csv_files, mirror
-from quarterlens.sources.columns import require_columns
+from quarterlens.operators.ordering import number_all
+from quarterlens.reporting import Report, log
+from quarterlens.session import materialize, small_frame
+from quarterlens.sources import csv_files, mirror, registry_files
+from quarterlens.sources.columns import MissingColumns, require_columns
 from quarterlens.sources.folders import Folder
+from quarterlens.sources.versioned import Versions
 from quarterlens.sources.warehouse import Warehouse
 
 CSV_FORMATS = {
@@ -40,20 +44,24 @@ def read_table(
     Other missing columns read as null.
     """
     schema, found = schemas.TABLES[name], Folder(spark, folder)
-    if found.has(f"{name}.parquet"):
-        path = f"{folder}/{name}.parquet"
-        if required:
-            require_columns(spark.read.parquet(path), required)
-        return spark.read.schema(schema).parquet(path)
-    if name in CSV_FORMATS and found.has(f"{name}.csv"):
-        rows = CSV_FORMATS[name].read(spark, f"{folder}/{name}.csv", keep_empty_text=True)
-        return with_file_order(rows).to(schema)
-    if name in schemas.STORED_TABLES:
+    parquet, csv = f"{folder}/{name}.parquet", f"{folder}/{name}.csv"
+    if name in schemas.STORED_TABLES and found.has(name):
         stored = Warehouse(spark, folder).tables[name]
-        if stored.live_paths():
+        if paths := stored.live_paths():
+            _require(spark, paths[0], required if paths[0] == parquet else ())
             return stored.read()
-    if name in mirror.READERS and found.has("portal"):
-        return mirror.READERS[name](spark, f"{folder}/portal")
+    has_csv = name in CSV_FORMATS and found.has(f"{name}.csv")
+    is_written = has_csv and bool(Versions(spark, csv).live())
+    if found.has(f"{name}.parquet") and not is_written:
+        _require(spark, parquet, required)
+        return spark.read.schema(schema).parquet(parquet)
+    if has_csv and name == "registry_rows" and not is_written:
+        return _published_registry(spark, csv).to(schema)
+    if has_csv:
+        return with_file_order(CSV_FORMATS[name].read(spark, csv, keep_empty_text=True)).to(schema)
+    for files in (name, "portal"):
+        if name in mirror.READERS and found.has(files):
+            return mirror.READERS[name](spark, f"{folder}/{files}")
     raise FileNotFoundError(f"no table {name} in {folder}")
 
 
@@ -75,6 +83,19 @@ def read_optional_delivery(spark: SparkSession, folder: str, name: str) -> DataF
         return small_frame(spark, [], schemas.TABLES[name])
 
 
+def fingerprint(spark: SparkSession, folder: str, *names: str) -> Report:
+    """Figures that change when a file of these tables comes, goes or is written anew.
+
+    They are taken from paths, sizes and times; no file is opened.
+    """
+    forms = [name + suffix for name in names for suffix in ("", ".parquet", ".csv")]
+    forms += ["portal"] * any(name in mirror.READERS for name in names)
+    paths = [f"{folder}/{form}" for form in filter(Folder(spark, folder).has, forms)]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    state = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.count("*").alias("files"), state.alias("state")).first().asDict()
+
+
 def with_file_order(scan: DataFrame) -> DataFrame:
     """Add a ``row_id`` that rises by file name, then by position in the file, without a sort.
 
@@ -88,3 +109,16 @@ def with_file_order(scan: DataFrame) -> DataFrame:
     placed = scan.withColumns({"_file": F.input_file_name(), "_serial": serial})
     row_id = F.col("_rank") * _ROWS_PER_PARTITION + F.col("_serial")
     return placed.join(ranks, "_file", "left").select(row_id.alias("row_id"), *scan.columns)
+
+
+def _require(spark: SparkSession, path: str, required: Collection[str]) -> None:
+    if required:
+        require_columns(spark.read.parquet(path), required)
+
+
+def _published_registry(spark: SparkSession, path: str) -> DataFrame:
+    """Registry rows from files as they are published, in any known delimiter and headers."""
+    entries = materialize(registry_files.full_entries(mirror.read_files(spark, path)))
+    if refused := entries.where(F.isnotnull("problem")).first():
+        raise MissingColumns(f"{refused.url} is no registry file; it has {refused.header}")
+    return number_all(entries.where(F.col("record_no") > 0), ["url", "record_no"], "row_id")

@@ -7,8 +7,9 @@ a time and any number of readers.
 """
 
 import functools
+import posixpath
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +22,26 @@ from quarterlens.sources.folders import Folder
 # A version replaces all before it, adds rows to them, or replaces some of their periods.
 FULL, MORE, PERIODS = "full", "more", "periods"
 
-_VERSION = re.compile(r"(?P<number>\d{8})-(?P<kind>[a-z]+)(?:-(?P<tag>.+))?")
-_MARKER = "_SUCCESS"
+# A version of the kind ``from12`` replaces those numbered 12 and up.
+_FROM = "from"
+
+_VERSION = re.compile(r"(?P<number>\d{8})-(?P<kind>[a-z]+)(?P<first>\d+)?(?:-(?P<tag>.+))?")
+_MARKER, _CONFIRMED = "_SUCCESS", "_CONFIRMED"
+
+
+def _version(path: str) -> re.Match | None:
+    return _VERSION.fullmatch(posixpath.basename(path))
 
 
 class Versions:
-    """The numbered folders under ``path``."""
+    """The numbered folders under ``path``.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path
+    With a ``partner``, a tagged version counts only once the partner has completed a later one
+    with the same tag. That lets one marker commit a change of two tables.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partner: "Versions | None" = None):
+        self.path, self._partner = path, partner
         self._folder = Folder(spark, path)
 
     def write(self, writer: DataFrameWriter, kind: str = FULL, tag: str | None = None) -> str:
@@ -44,22 +56,33 @@ class Versions:
 
     def live(self, origin: Sequence[str] = ()) -> list[str]:
         """The newest complete full version, else ``origin``, and the complete ones after it."""
-        paths = []
+        paths, replaced_from = [], None
         for version in reversed(self._all()):
-            if self._is_complete(version):
+            is_replaced = replaced_from is not None and int(version["number"]) >= replaced_from
+            if not is_replaced and self._is_complete(version):
                 paths.insert(0, f"{self.path}/{version.string}")
                 if version["kind"] == FULL:
                     return paths
+                if version["kind"] == _FROM:
+                    replaced_from = int(version["first"])
         return [*origin, *paths]
 
     def has(self, tag: str) -> bool:
         """Whether a write with this tag was completed."""
         return any(version["tag"] == tag and self._is_complete(version) for version in self._all())
 
+    def confirm(self, tag: str) -> None:
+        """Note that the partner has completed ``tag``, so that its version may be cleared away."""
+        for name in self._folder.names(f"*-{tag}"):
+            self._folder.write_text(f"{name}/{_CONFIRMED}", "")
+
     def _all(self) -> list[re.Match]:
         return list(filter(None, map(_VERSION.fullmatch, self._folder.names("[0-9]*-*"))))
 
     def _is_complete(self, version: re.Match) -> bool:
+        if self._partner and version["tag"]:
+            is_confirmed = self._folder.has(f"{version.string}/{_CONFIRMED}")
+            return is_confirmed or self._partner.has(version["tag"])
         return self._folder.has(f"{version.string}/{_MARKER}")
 
     def _next_name(self, kind: str, tag: str | None = None) -> str:
@@ -82,10 +105,11 @@ class Table:
         schema: StructType,
         origin: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        partner: Versions | None = None,
     ):
         self.spark, self.schema = spark, schema
         self._origin, self._sort_by = origin, sort_by
-        self.versions = Versions(spark, path)
+        self.versions = Versions(spark, path, partner)
 
     def live_paths(self) -> list[str]:
         """The folders that make up the table, oldest first."""
@@ -99,11 +123,11 @@ class Table:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         self.versions.write(self._writer(rows), FULL)
 
-    def replace_and_reread(self, rows: DataFrame) -> DataFrame:
+    def replace_and_reread(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """`replace`, returning ``rows`` as written, even the columns that the table ignores."""
         fields = {field.name: field for field in (*rows.schema, *self.schema)}
         stored = StructType(list(fields.values()))
-        path = self.versions.write(self._writer(rows, stored), FULL)
+        path = self.versions.write(self._writer(rows, stored), FULL, tag)
         return self.spark.read.schema(stored).parquet(path)
 
     def compact(self) -> None:
@@ -138,15 +162,15 @@ class Table:
 class PeriodTable(Table):
     """A table with ``ano`` and ``trimestre`` in which single periods can be replaced."""
 
-    def replace_periods(self, rows: DataFrame) -> None:
+    def replace_periods(self, rows: DataFrame, tag: str | None = None) -> None:
         """Let ``rows`` take the place of all rows of their periods, leaving the others alone."""
         # Rebalancing gives each period few files, and a huge period many tasks.
         writer = self._writer(rows.hint("rebalance", *PERIOD))
-        self.versions.write(writer.partitionBy(*PERIOD), PERIODS)
+        self.versions.write(writer.partitionBy(*PERIOD), PERIODS, tag)
 
     def read(self) -> DataFrame:
         paths = self.live_paths()
-        reloads = {path for path in paths if path.endswith(f"-{PERIODS}")}
+        reloads = {path for path in filter(_version, paths) if _version(path)["kind"] == PERIODS}
         if not reloads:
             return self._scan(paths)
         period = F.concat(F.lit("ano="), "ano", F.lit("/trimestre="), "trimestre")
@@ -165,11 +189,49 @@ class PeriodTable(Table):
         }
 
 
-class KeyedTable(Table):
+class GrowingTable(Table):
+    """A table for frequent appends, which merges its newest versions as they pile up.
+
+    `MERGE_AT` or more versions are merged once the oldest of them no longer outweighs the rest. A
+    row is thus rewritten, and folders stay live, only logarithmically often, and a small append
+    never rewrites a large table.
+    """
+
+    MERGE_AT = 4
+
+    def append(self, rows: DataFrame, tag: str | None = None) -> None:
+        super().append(rows, tag)
+        paths = self.versions.live()
+        if len(paths) < self.MERGE_AT:
+            return
+        sizes = [Folder(self.spark, path).size() for path in paths]
+        for first in range(len(paths) - self.MERGE_AT + 1):
+            if sizes[first] <= sum(sizes[first + 1 :]):
+                return self._merge(paths[first:])
+
+    def read(self) -> DataFrame:
+        return self._combined(self.live_paths())
+
+    def _combined(self, paths: Sequence[str]) -> DataFrame:
+        return self._scan(paths)
+
+    def _merge(self, paths: Sequence[str]) -> None:
+        rows = self._combined(paths)
+        if self._sort_by:
+            rows = rows.repartitionByRange(*self._sort_by)
+        # The result also replaces whatever the oldest of the merged versions had replaced.
+        oldest = _version(paths[0])
+        first = int(oldest["first"] or oldest["number"])
+        kind = FULL if oldest["kind"] == FULL else f"{_FROM}{first}"
+        self.versions.write(self._writer(rows), kind)
+
+
+class KeyedTable(GrowingTable):
     """A table with one row per key, for frequent small upserts. Keys are never null.
 
-    An upsert writes only the changed rows, and reads lay them over the older ones. After
-    ``compact_after`` upserts the table is written whole again, which keeps reads short.
+    An append, with one row per key, is an upsert that reads nothing. Rows with one key are combined
+    when the table is read or its versions are merged: the newest wins, unless ``combine`` is given.
+    That gets rows with a rising ``version`` column, returns one per key, and must be associative.
     """
 
     def __init__(
@@ -178,40 +240,30 @@ class KeyedTable(Table):
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        compact_after: int = 16,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
     ):
-        super().__init__(spark, path, schema)
-        self.keys = list(keys)
-        self._compact_after = compact_after
-
-    def read(self) -> DataFrame:
-        paths = self.live_paths()
-        base, updates = self._scan(paths[:1]), paths[1:]
-        if not updates:
-            return base
-        changed = self._scan(updates)
-        untouched = base.join(changed.select(*self.keys), self.keys, "left_anti")
-        if len(updates) > 1:
-            newest = F.max_by(F.struct(*self.schema.names), "_metadata.file_path")
-            changed = changed.groupBy(*self.keys).agg(newest.alias("row")).select("row.*")
-        return changed.unionByName(untouched)
-
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The table's rows for the keys that occur in ``wanted``."""
-        return self.read().join(wanted.select(*self.keys), self.keys, "left_semi")
+        super().__init__(spark, path, schema, sort_by=keys)
+        self.keys, self._combine = list(keys), combine or self._newest
 
     def seed(self, rows: DataFrame) -> None:
         """Give a table that was never written its first content."""
         if not self.live_paths():
             self.replace(rows)
 
-    def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Insert ``rows``, one per key, in place of the rows with the same keys."""
-        self.append(rows, tag)
-        if len(self.live_paths()) > self._compact_after:
-            self.compact()
-
-    def upsert_once(self, rows: DataFrame, tag: str) -> None:
-        """For rows computed from the table itself, which a repeat would count twice."""
-        if not self.versions.has(tag):
-            self.upsert(rows, tag)
+    def _combined(self, paths: Sequence[str]) -> DataFrame:
+        if len(paths) < 2:
+            return self._scan(paths)
+        oldest, changes = (
+            self._scan(part).withColumn("version", F.col("_metadata.file_path"))
+            for part in (paths[:1], paths[1:])
+        )
+        touched, untouched = (
+            oldest.join(changes.select(*self.keys), self.keys, how)
+            for how in ("left_semi", "left_anti")
+        )
+        combined = self._combine(touched.unionByName(changes)).to(self.schema)
+        return combined.unionByName(untouched.drop("version"))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*self.schema.names), "version")
+        return rows.groupBy(*self.keys).agg(newest.alias("row")).select("row.*")

@@ -9,15 +9,18 @@ from quarterlens.sources.versioned import PeriodTable, Table, Versions
 
 
 class Warehouse:
-    """The stored tables in the folder ``path``.
+    """The stored tables in the folder ``path``. Readers and writers all resolve them here.
 
-    With a ``base`` folder they start out as the tables found there, which are never changed.
+    A table starts out as ``<name>.parquet`` in that folder or else as the table in the folder
+    ``base``. Neither is ever changed: what jobs write lies on top, as versions in ``<name>/``.
     """
 
     def __init__(self, spark: SparkSession, path: str, base: str | None = None):
-        self.spark, self.path, self._base = spark, path, base
-        self.operators = self._open(Table, "operators")
+        self.spark, self.path = spark, path
+        self._base = Warehouse(spark, base) if base not in (None, path) else None
         self.expenses = self._open(PeriodTable, "expenses")
+        # Operators that are added for a delivery of expenses appear together with it.
+        self.operators = self._open(Table, "operators", partner=self.expenses.versions)
         self.totals = self._open(Table, "expense_totals")
         self.tables = dict(zip(schemas.STORED_TABLES, (self.operators, self.expenses, self.totals)))
 
@@ -36,13 +39,11 @@ class Warehouse:
         for name, table in self.tables.items():
             table.read().createOrReplaceTempView(name)
 
-    def _open[T: Table](self, kind: type[T], name: str) -> T:
+    def _open[T: Table](self, kind: type[T], name: str, partner: Versions | None = None) -> T:
         path, schema = f"{self.path}/{name}", schemas.TABLES[name]
-        return kind(self.spark, path, schema, self._origin(name), sort_by=["cnpj"])
+        return kind(self.spark, path, schema, self._origin(name), ["cnpj"], partner)
 
     def _origin(self, name: str) -> list[str]:
-        if self._base is None:
-            return []
-        if Folder(self.spark, self._base).has(f"{name}.parquet"):
-            return [f"{self._base}/{name}.parquet"]
-        return Versions(self.spark, f"{self._base}/{name}").live()
+        if Folder(self.spark, self.path).has(f"{name}.parquet"):
+            return [f"{self.path}/{name}.parquet"]
+        return self._base.tables[name].live_paths() if self._base else []

@@ -3,7 +3,9 @@
 import csv
 import gzip
 import json
+import shutil
 from decimal import Decimal
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -11,6 +13,8 @@ from pyspark import TaskContext
 
 from quarterlens import cli
 from quarterlens.catalog import QUERIES
+from quarterlens.crosscheck import sql_for
+from quarterlens.operators.panels import union_all
 from quarterlens.plans.analytics.jobs import Statement, publish_statements
 from quarterlens.plans.ledger.jobs import consolidate
 from quarterlens.plans.loading import jobs as loading
@@ -20,11 +24,14 @@ from quarterlens.plans.quality.jobs import transform
 from quarterlens.sources.columns import MissingColumns
 from quarterlens.sources.tables import read_table, read_tables
 from quarterlens.sources.warehouse import Warehouse
+from tests.intake_model import IntakeModel
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     dicts,
     failing_midway,
+    read_rows,
+    run_sql,
     settings,
     stopping_at,
     tuples,
@@ -91,6 +98,81 @@ def test_the_command_line_chains_the_stages_through_one_folder(spark, three_quar
     assert "2025-Q2" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "query"),
+    [
+        ("load-operators", "operators", "load_operators"),
+        ("load-expenses", "expenses", "load_expenses"),
+        ("load-expenses", "operators", "insert_missing_operators"),
+        ("load-totals", "expense_totals", "load_totals"),
+        ("merge-expenses", "expenses", "upsert_expenses_keep_greater"),
+        ("merge-totals", "expense_totals", "upsert_totals_replace"),
+        ("merge-delivery", "expenses", "upsert_expenses_keep_greater"),
+        ("reload-periods", "operators", "insert_missing_operators"),
+        ("delete-inactive", "operators", "cascade_delete_inactive"),
+    ],
+)
+def test_a_load_builds_on_the_stored_tables_and_readers_see_it(
+    spark, awkward, tmp_path, job, table, query
+):
+    folder = str(shutil.copytree(awkward, tmp_path / "work"))
+    assert cli.main(["run", job, "--input", folder, "--output", folder]) == 0
+    stored, result = read_table(spark, folder, table), run_sql(awkward, sql_for(QUERIES[query]))
+    shared = [name for name in stored.columns if name in result.column_names]
+    remaining = (row for row in result.to_pylist() if not row.get("deleted"))
+    expected = ({name: row[name] for name in shared} for row in remaining)
+    assert_same_rows(dicts(stored.select(shared)), expected)
+
+
+def test_a_written_file_takes_the_place_of_the_delivered_table(spark, three_quarters):
+    write_tables(three_quarters, {"consolidated_rows": [{"row_id": 1, "cnpj": "stale"}]})
+    folder = ["--input", three_quarters, "--output", three_quarters]
+    assert cli.main(["run", "consolidate", *folder]) == 0
+    assert read_table(spark, three_quarters, "consolidated_rows").count() == 5
+
+
+def test_published_registry_files_feed_the_transformation_and_the_load(spark, tmp_path):
+    row = {"row_id": 1, "cnpj": TAX_ID, "razao_social": "Á", "valor_despesas": "5"}
+    source, output = write_tables(tmp_path, {"consolidated_rows": [row]}), f"{tmp_path}/output"
+    registry, folders = tmp_path / "registry_rows.csv", ["--input", source, "--output", output]
+
+    registry.write_bytes(f"Estado,cd_cnpj,registro,situação\nSP,{TAX_ID},1,a".encode("latin-1"))
+    assert cli.main(["run", "transform", *folders]) == 0
+    assert tuples(read_table(spark, output, "aggregated_rows").select("uf")) == [("SP",)]
+
+    registry.write_text(f"a;b;c;d;e;f;g;h;i;j;k\n000001;{TAX_ID};Ágil;;Plano;;;;;;rj")
+    assert cli.main(["run", "load-operators", *folders]) == 0
+    loaded = read_table(spark, output, "operators")
+    assert tuples(loaded) == [(TAX_ID, "000001", "Ágil", "Plano", "RJ")]
+
+    registry.write_text("a;b\n1;2")
+    assert cli.main(["run", "load-operators", *folders]) == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "reader", "from_rows"),
+    [
+        ("load_registry_files", "read_registry_by_position", "stream_registry_upsert"),
+        ("transform_with_registry_files", "read_registry_by_alias", "validate_enrich_aggregate"),
+    ],
+)
+def test_raw_registry_files_act_like_their_records_in_order(
+    spark, samples, tmp_path, name, reader, from_rows
+):
+    records = sorted(getattr(IntakeModel(samples), reader)(), key=itemgetter("url", "record_no"))
+    rows = [
+        {"row_id": at, "registro_operadora": record.get("registro_ans"), **record}
+        for at, record in enumerate(records)
+    ]
+    others = {table: read_rows(samples, table) for table in ("operators", "consolidated_rows")}
+    folder = write_tables(tmp_path, {"registry_rows": rows, **others})
+    expected = run_sql(folder, sql_for(QUERIES[from_rows])).to_pylist()
+    for row in (row for row in expected if "last_row_id" in row):
+        last = dict(enumerate(records)).get(row.pop("last_row_id"), {})
+        row |= {"url": last.get("url"), "record_no": last.get("record_no")}
+    assert_same_rows(dicts(QUERIES[name](spark, samples)), expected)
+
+
 def test_a_rerun_replaces_the_consolidated_file(spark, three_quarters):
     lines, registry = read_tables(spark, three_quarters, "ledger_lines", "registry_rows")
     report = consolidate(lines, registry, three_quarters).report
@@ -131,6 +213,13 @@ def test_refresh_resumes_at_the_first_unfinished_stage(spark, awkward, tmp_path)
     assert sorted(run.name for run in (tmp_path / "runs").iterdir()) == ["000001", "000002"]
 
 
+def test_a_stopped_refresh_is_not_resumed_on_other_input(spark, three_quarters, awkward, tmp_path):
+    with stopping_at("aggregated_rows.csv"):
+        refresh(spark, three_quarters, str(tmp_path))
+    rows = refresh(spark, awkward, str(tmp_path)).rows
+    assert_matches_sql(rows, QUERIES["refresh_end_to_end"], awkward)
+
+
 def test_rebuild_needs_only_the_consolidated_rows_with_all_their_columns(spark, tmp_path):
     row = {"row_id": 1, "cnpj": TAX_ID, "trimestre": "1T", "ano": "2025", "valor_despesas": "1"}
     source, output = write_tables(tmp_path / "source", {"consolidated_rows": [row]}), str(tmp_path)
@@ -163,7 +252,7 @@ def test_a_stop_changes_nothing_and_neither_does_a_rerun(
     spark, awkward, warehouse, job, delivered, table
 ):
     def content():
-        return dicts(warehouse.tables[table].read().drop("id"))
+        return dicts(union_all(stored.read().drop("id") for stored in warehouse.tables.values()))
 
     delivery, before = Delivery.read(spark, awkward, delivered), content()
     with stopping_at(table):
@@ -180,14 +269,36 @@ def test_loaded_expenses_get_new_ids_and_have_operators(spark, awkward, warehous
     delivery, stored = Delivery.read(spark, awkward, "consolidated_rows"), warehouse.expenses.read()
     with stopping_at("expenses"):
         loading.load_expenses(warehouse, delivery)
-    for _ in range(2):
-        loading.load_expenses(warehouse, delivery)
+    assert_same_rows(dicts(warehouse.operators.read()), read_rows(awkward, "operators"))
+    rerun = loading.load_expenses(warehouse, delivery).rows
+    assert_matches_sql(rerun, QUERIES["load_expenses"], awkward)
+    loading.load_expenses(warehouse, delivery)
     loaded = warehouse.expenses.read().join(stored, "id", "left_anti")
     ids = tuples(loaded.select("id"))
     assert len(set(ids)) == len(ids) == 2 * delivery.counts["accepted"]
     assert loaded.join(warehouse.operators.read(), "cnpj", "left_anti").isEmpty()
 
 
+def test_row_ids_may_lie_as_far_apart_as_hashes(spark, tmp_path):
+    row, ids = {"cnpj": TAX_ID, "trimestre": "1", "ano": "2025"}, [-(2**63), 5, 2**63 - 1]
+    rows = [row | {"row_id": row_id, "valor_despesas": str(at)} for at, row_id in enumerate(ids)]
+    folder = write_tables(tmp_path, {"consolidated_rows": rows[::-1]})
+    warehouse = Warehouse(spark, folder)
+    outcome = loading.load_expenses(warehouse, Delivery.read(spark, folder, "consolidated_rows"))
+    assert sorted(row.source_id for row in outcome.rows.collect()) == ids
+    loaded = warehouse.expenses.read().select("id", "valor_despesas")
+    assert sorted(tuples(loaded)) == [(1, 0), (2, 1), (3, 2)]
+
+
+def test_a_stopped_merge_of_a_whole_delivery_is_simply_run_again(spark, awkward, warehouse):
+    with stopping_at("expense_totals"):
+        loading.merge_delivery(warehouse, awkward)
+    outcome = loading.merge_delivery(warehouse, awkward)
+    expected = run_sql(awkward, sql_for(QUERIES["merge_delivery"])).drop_columns("origin")
+    assert_same_rows(dicts(outcome.rows.drop("origin")), expected.to_pylist())
+    assert all(outcome.report[name]["accepted"] for name in warehouse.tables)
+
+
 def test_load_counts_stay_exact_when_tasks_are_lost_and_retried(spark, awkward, tmp_path):
     def lose_first_attempt(batches):
         yield from batches
