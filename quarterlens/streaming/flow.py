@@ -51,7 +51,7 @@ class Flow:
     def upserting(cls, aggregate: DataFrame, keys: list[str], output: str, name: str) -> "Flow":
         """Mirror a streaming aggregate in a table, replacing the keys that each batch changes."""
         table = KeyedTable(aggregate.sparkSession, f"{output}/{name}", aggregate.schema, keys)
-        return cls(aggregate, table.upsert, table, output)
+        return cls(aggregate, table.append, table, output)
 
     def catch_up(self) -> DataFrame:
         """Take in the files that have not been read yet, then stop and return the table."""

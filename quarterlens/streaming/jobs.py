@@ -1,11 +1,11 @@
 """The streaming jobs. Each takes a stream and an output folder and returns its `Flow`.
 
-Running totals are streaming aggregates. Where the written table already holds all that the next
-batch needs, the batch is reduced to one row per key and merged with it, with no second copy of the
-table in a state store.
+The cost of a batch follows the batch, not the table. Running totals are streaming aggregates.
+Upserts write one row per key of the batch, and their `KeyedTable` combines it with the earlier
+ones. The two jobs that must know what came before read only the key ranges that a batch touches.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -14,14 +14,14 @@ from quarterlens.functions import numbers
 from quarterlens.functions.numbers import money_or_zero, money_sum
 from quarterlens.functions.periods import PERIOD
 from quarterlens.operators import constraints, ledger, merging, states, validation
-from quarterlens.operators.joins import lookup_join
 from quarterlens.operators.merging import EXPENSE_KEY
 from quarterlens.operators.ordering import top_within
 from quarterlens.reporting import log_report, materialize_and_count, named
 from quarterlens.schemas import DOUBLE, INT, LONG, MONEY, MONEY_SUM, TEXT, schema
 from quarterlens.session import materialize
 from quarterlens.sources import archives, unpack
-from quarterlens.sources.versioned import KeyedTable, Table
+from quarterlens.sources.skipping import near
+from quarterlens.sources.versioned import GrowingTable, KeyedTable
 from quarterlens.streaming.flow import Flow
 
 ARCHIVE_EXPENSES = schema(
@@ -42,9 +42,6 @@ LATEST_GROWTH = schema(
     newest=ArrayType(schema(ano=INT, trimestre=INT, valor_despesas=MONEY)),
 )
 
-# Landed lines are looked up by blocks of 2^20 consecutive ids.
-_ID_BLOCK_BITS = 20
-
 
 def ledger_totals(lines: DataFrame, output: str) -> Flow:
     """Keep ``ledger_totals``, the expenses per filer and quarter, current as lines arrive."""
@@ -63,8 +60,8 @@ def quality_by_day(consolidated: DataFrame, output: str) -> Flow:
 def archive_intake(fetched: DataFrame, output: str) -> Flow:
     """Unpack each archive once: its rows go to ``archive_expenses``, its fate to ``intake_log``."""
     spark = fetched.sparkSession
-    expenses = Table(spark, f"{output}/archive_expenses", ARCHIVE_EXPENSES)
-    intake_log = Table(spark, f"{output}/intake_log", INTAKE_LOG)
+    expenses = GrowingTable(spark, f"{output}/archive_expenses", ARCHIVE_EXPENSES)
+    intake_log = GrowingTable(spark, f"{output}/intake_log", INTAKE_LOG)
     is_record = F.col("record_no") > 0
     is_unreadable = F.bool_or(F.col("problem") == unpack.UNREADABLE_ARCHIVE)
 
@@ -86,19 +83,16 @@ def land_lines_once(lines: DataFrame, output: str) -> Flow:
     """Append each line to ``landed_lines`` once, however late its copies come.
 
     The table itself is the memory of what has landed, which also makes a repeated batch harmless.
-    A batch is compared only with the landed ids in the blocks that it touches.
+    A batch is compared only with the landed ids in the ranges that it touches.
     """
-    landed = Table(lines.sparkSession, f"{output}/landed_lines", schemas.LEDGER_LINES)
-    line_id = F.col("line_id")
-    block = F.shiftright(line_id, _ID_BLOCK_BITS).alias("block")
+    spark, path = lines.sparkSession, f"{output}/landed_lines"
+    landed = GrowingTable(spark, path, schemas.LEDGER_LINES, sort_by=["line_id"])
 
     def absorb(batch: DataFrame, tag: str) -> None:
         new = ledger.without_copies(batch)
         if landed.live_paths():
-            in_span = line_id.between(*batch.agg(F.min(line_id), F.max(line_id)).first())
-            known = landed.read().where(in_span).select(line_id, block)
-            nearby = lookup_join(known, batch.select(block).distinct(), "block", "left_semi")
-            new = new.join(nearby, "line_id", "left_anti")
+            known = landed.read().where(near(batch, "line_id"))
+            new = new.join(known.select("line_id"), "line_id", "left_anti")
         landed.append(new, tag)
 
     return Flow(lines, absorb, landed, output)
@@ -108,7 +102,8 @@ def registry_upsert(registry: DataFrame, stored: DataFrame, output: str) -> Flow
     """Upsert into ``current_operators``, which starts as ``stored``; higher row ids win."""
     spark = stored.sparkSession
     initial = stored.withColumn("last_row_id", F.lit(None).cast(LONG))
-    operators = KeyedTable(spark, f"{output}/current_operators", initial.schema, ["cnpj"])
+    path = f"{output}/current_operators"
+    operators = KeyedTable(spark, path, initial.schema, ["cnpj"], _newest_filled_fields)
     # Failed rows gather under the null tax id, so their count survives restarts with the rest.
     cleaned = constraints.check_operators(registry).select(
         "row_id", F.when(constraints.is_accepted(), F.col("clean")).alias("clean")
@@ -122,8 +117,7 @@ def registry_upsert(registry: DataFrame, stored: DataFrame, output: str) -> Flow
             changed_operators=F.count("cnpj"),
             failed_rows_so_far=F.max(F.when(has_failed, F.col("rows"))),
         )
-        merged = merging.overlay_operators(operators.read(), changes.where(~has_failed), "right")
-        operators.upsert(merged, tag)
+        operators.append(changes.where(~has_failed), tag)
         log_report(f"registry_upsert {tag}", counts)
 
     operators.seed(initial)
@@ -137,8 +131,7 @@ def expense_upsert(consolidated: DataFrame, stored: DataFrame, output: str) -> F
     """
     spark = stored.sparkSession
     refusals = constraints.refused(constraints.check_expenses(consolidated))
-    quarantine = Table(spark, f"{output}/refused_rows", refusals.schema)
-    expenses = KeyedTable(spark, f"{output}/merged_expenses", MERGED_EXPENSES, EXPENSE_KEY)
+    quarantine = GrowingTable(spark, f"{output}/refused_rows", refusals.schema)
 
     def per_key(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*EXPENSE_KEY).agg(
@@ -148,9 +141,10 @@ def expense_upsert(consolidated: DataFrame, stored: DataFrame, output: str) -> F
     def absorb(batch: DataFrame, tag: str) -> None:
         checked = materialize(constraints.check_expenses(batch))
         quarantine.append_once(constraints.refused(checked), tag)
-        delivered = per_key(constraints.accepted(checked).withColumn("deliveries", F.lit(1)))
-        expenses.upsert_once(per_key(expenses.lookup(delivered).unionByName(delivered)), tag)
+        delivered = constraints.accepted(checked).withColumn("deliveries", F.lit(1))
+        expenses.append_once(per_key(delivered), tag)
 
+    expenses = KeyedTable(spark, f"{output}/merged_expenses", MERGED_EXPENSES, EXPENSE_KEY, per_key)
     expenses.seed(per_key(stored.withColumn("deliveries", F.lit(0))))
     return Flow(consolidated, absorb, expenses, output)
 
@@ -166,9 +160,10 @@ def state_totals(consolidated: DataFrame, operators: DataFrame, output: str) ->
     def absorb(batch: DataFrame, tag: str) -> None:
         accepted = constraints.accepted(constraints.check_expenses(batch))
         delivered = materialize(states.annual_figures(accepted))
-        known = figures.lookup(delivered).withColumnRenamed("total_despesas", "before")
-        risen = known.join(delivered, figures.keys, "right").where(has_risen)
-        rises = risen.join(operators, "cnpj", "left").select(
+        is_near = near(delivered, "cnpj")
+        known = figures.read().where(is_near).withColumnRenamed("total_despesas", "before")
+        risen = materialize(known.join(delivered, figures.keys, "right").where(has_risen))
+        rises = risen.join(operators.where(is_near), "cnpj", "left").select(
             F.coalesce("uf", F.lit(states.UNKNOWN)).alias("uf"),
             "ano",
             before.isNull().cast(LONG).alias("operator_count"),
@@ -184,8 +179,8 @@ def state_totals(consolidated: DataFrame, operators: DataFrame, output: str) ->
             )
         )
         # Rises are measured against the old figures, so those must change last.
-        totals.upsert_once(updated, tag)
-        figures.upsert_once(risen, tag)
+        totals.append_once(updated, tag)
+        figures.append_once(risen, tag)
 
     return Flow(consolidated, absorb, totals, output)
 
@@ -196,34 +191,43 @@ def latest_growth(consolidated: DataFrame, output: str) -> Flow:
     A row carries the operator's three ``newest`` periods. An older one can never become one of
     them again, so these are all that a late or corrected quarter has to be compared with.
     """
-    spark = consolidated.sparkSession
-    table = KeyedTable(spark, f"{output}/latest_growth", LATEST_GROWTH, ["cnpj"])
-    value, newest = F.col("valor_despesas"), F.col("newest")
-    latest, previous, earlier = (
-        money_or_zero(F.get(newest, back)["valor_despesas"]) for back in range(3)
-    )
+    spark, value = consolidated.sparkSession, F.col("valor_despesas")
 
-    def greatest_per_period(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*EXPENSE_KEY).agg(F.max(value).alias("valor_despesas"))
+    def combine(rows: DataFrame) -> DataFrame:
+        return _growth_of_newest(rows.select("cnpj", F.inline("newest")))
 
     def absorb(batch: DataFrame, tag: str) -> None:
-        accepted = constraints.accepted(constraints.check_expenses(batch)).where(value > 0)
-        delivered = materialize(greatest_per_period(accepted))
-        remembered = table.lookup(delivered).select("cnpj", F.inline(newest))
-        figures = greatest_per_period(remembered.unionByName(delivered))
-        changed = (
-            top_within(figures, ["cnpj"], 3, *map(F.desc, PERIOD))
-            .groupBy("cnpj")
-            .agg(F.sort_array(F.collect_list(F.struct(*PERIOD, value)), asc=False).alias("newest"))
-            .withColumns(
-                {
-                    "ano": newest[0]["ano"],
-                    "trimestre": newest[0]["trimestre"],
-                    "period_expense": latest - previous,
-                    "growth_pct": numbers.growth_percent(latest - previous, previous - earlier),
-                }
-            )
-        )
-        table.upsert(changed, tag)
+        accepted = constraints.accepted(constraints.check_expenses(batch))
+        table.append_once(_growth_of_newest(accepted.where(value > 0)), tag)
 
+    table = KeyedTable(spark, f"{output}/latest_growth", LATEST_GROWTH, ["cnpj"], combine)
     return Flow(consolidated, absorb, table, output)
+
+
+def _newest_filled_fields(operators: DataFrame) -> DataFrame:
+    def newest(field: str) -> Column:
+        return F.max_by(field, F.when(F.isnotnull(field), F.col("version"))).alias(field)
+
+    return operators.groupBy("cnpj").agg(*map(newest, (*merging.OPERATOR_FIELDS, "last_row_id")))
+
+
+def _growth_of_newest(figures: DataFrame) -> DataFrame:
+    """The `LATEST_GROWTH` row of each operator in ``figures``."""
+    value, newest = F.col("valor_despesas"), F.col("newest")
+    latest, previous, earlier = (
+        money_or_zero(F.get(newest, back)["valor_despesas"]) for back in range(3)
+    )
+    greatest = figures.groupBy(*EXPENSE_KEY).agg(F.max(value).alias("valor_despesas"))
+    return (
+        top_within(greatest, ["cnpj"], 3, *map(F.desc, PERIOD))
+        .groupBy("cnpj")
+        .agg(F.sort_array(F.collect_list(F.struct(*PERIOD, value)), asc=False).alias("newest"))
+        .withColumns(
+            {
+                "ano": newest[0]["ano"],
+                "trimestre": newest[0]["trimestre"],
+                "period_expense": latest - previous,
+                "growth_pct": numbers.growth_percent(latest - previous, previous - earlier),
+            }
+        )
+    )

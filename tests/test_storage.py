@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterlens.schemas import INT, LONG, TEXT, schema
-from quarterlens.session import scratch_folder, shared_folder, small_frame
+from quarterlens.session import materialize, scratch_folder, shared_folder, small_frame, spread
 from quarterlens.sources.columns import MissingColumns, resolve_columns
 from quarterlens.sources.csv_files import CONSOLIDATED_CSV, CsvFormat
+from quarterlens.sources.skipping import near
 from quarterlens.sources.tables import read_table
-from quarterlens.sources.versioned import KeyedTable, PeriodTable, Table
+from quarterlens.sources.versioned import GrowingTable, KeyedTable, PeriodTable, Table
 from tests.support import failing_midway, settings, tuples
 
 HEADER = "CNPJ,RazaoSocial,Trimestre,Ano,ValorDespesas"
@@ -60,14 +61,36 @@ def test_periods_are_replaced_alone(spark, tmp_path):
     ]
 
 
-def test_upserts_replace_by_key_across_compactions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), schema(id=LONG, step=INT), ["id"], compact_after=3)
-    expected = {}
-    for step in range(6):
-        table.upsert(spark.range(step, step + 3).withColumn("step", F.lit(step)))
-        expected |= dict.fromkeys(range(step, step + 3), step)
-        assert sorted(tuples(table.read())) == sorted(expected.items())
-        assert len(table.live_paths()) <= 3
+def test_fifty_upserts_leave_few_folders_and_never_rewrite_the_large_start(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), schema(id=LONG, step=INT), ["id"])
+    table.seed(spark.range(100_000).withColumn("step", F.lit(-1)))
+    expected, [start] = dict.fromkeys(range(100_000), -1), table.live_paths()
+    for step in range(50):
+        table.append(spark.range(-step, 3 - step, 1, 1).withColumn("step", F.lit(step)))
+        expected |= dict.fromkeys(range(-step, 3 - step), step)
+        assert len(table.live_paths()) <= 8 and table.live_paths()[0] == start
+    assert sorted(tuples(table.read())) == sorted(expected.items())
+
+
+@pytest.mark.parametrize("key", ["id", "lpad(id * 9973, 14, '0')"])
+def test_a_batch_with_one_very_late_key_reads_little_of_a_large_table(spark, tmp_path, key):
+    def keys(start, end):
+        return spark.range(start, end).select(F.expr(key).alias("key"))
+
+    table = GrowingTable(spark, str(tmp_path), keys(0, 1).schema, sort_by=["key"])
+    table.append(keys(0, 1_000_000))
+    batch = keys(999_000, 1_002_000).union(keys(7, 8))
+    nearby = table.read().where(near(batch, "key"))
+    assert len(nearby.collect()) == 1_001
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 100_000
+
+
+def test_spread_fills_the_cores_but_never_lowers_parallelism(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for partitions in (1, 8 * cores):
+        rows = spread(materialize(spark.range(0, 1_000, 1, partitions)), "id")
+        assert rows.rdd.getNumPartitions() == max(partitions, cores)
 
 
 def test_any_text_survives_a_csv_hand_off(spark, tmp_path):
