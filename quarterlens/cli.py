@@ -15,6 +15,7 @@ from quarterlens.plans.loading import jobs as loading
 from quarterlens.plans.loading.delivery import Delivery
 from quarterlens.plans.loading.refresh import refresh, refresh_from_archives
 from quarterlens.plans.quality import jobs as quality
+from quarterlens.plans.serving.request_log import serve
 from quarterlens.reporting import Outcome, log
 from quarterlens.session import build_session
 from quarterlens.sources.columns import MissingColumns
@@ -33,31 +34,45 @@ def _reading(job: Callable[..., Outcome], *tables: str) -> Job:
 
 def _loading(job: Callable[[Warehouse, Delivery], Outcome], table: str) -> Job:
     return lambda spark, source, output: job(
-        Warehouse(spark, output), Delivery.read(spark, source, table)
+        Warehouse(spark, output, source), Delivery.read(spark, source, table)
     )
 
 
 def _delete_inactive(spark: SparkSession, source: str, output: str) -> Outcome:
     registry = read_delivery(spark, source, "registry_rows")
-    return loading.delete_inactive(Warehouse(spark, output), registry)
+    return loading.delete_inactive(Warehouse(spark, output, source), registry)
+
+
+def _load_registry_files(spark: SparkSession, source: str, output: str) -> Outcome:
+    files = read_tables(spark, source, "registry_files")
+    return loading.load_registry_files(Warehouse(spark, output, source), *files)
+
+
+def _merge_delivery(spark: SparkSession, source: str, output: str) -> Outcome:
+    return loading.merge_delivery(Warehouse(spark, output, source), source)
 
 
 JOBS: dict[str, Job] = {
     "ingest": intake.ingest,
     "consolidate": _reading(ledger.consolidate, "ledger_lines", "registry_rows"),
     "transform": quality.transform,
+    "transform-with-files": quality.transform_with_files,
     "rebuild": loading.rebuild,
+    "merge-delivery": _merge_delivery,
+    "serve": serve,
     "report": _reading(analytics.report, "expenses", "operators"),
     "refresh": refresh,
     "refresh-from-portal": refresh_from_archives,
     "registry": _reading(intake.publish_registry, "listing_pages", "registry_files"),
     "catalogue-archives": _reading(intake.catalogue_archives, "archives"),
     "land-expense-rows": _reading(intake.land_expense_rows, "archives"),
+    "land-any-encoding": _reading(intake.land_rows_in_any_encoding, "archives"),
     "flag": _reading(quality.flag, "consolidated_rows"),
     "export": _reading(quality.export, "consolidated_rows"),
     "quarantine": _reading(loading.quarantine, "consolidated_rows"),
     "registry-history": _reading(loading.record_registry_history, "registry_rows"),
     "load-operators": _loading(loading.load_operators, "registry_rows"),
+    "load-registry-files": _load_registry_files,
     "load-expenses": _loading(loading.load_expenses, "consolidated_rows"),
     "load-totals": _loading(loading.load_totals, "aggregated_rows"),
     "merge-expenses": _loading(loading.merge_expenses, "consolidated_rows"),

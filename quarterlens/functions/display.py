@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarterlens.functions import tax_ids
 from quarterlens.functions.numbers import money_or_zero
-from quarterlens.functions.text import ColumnOrName, as_column, digits
+from quarterlens.functions.text import ColumnOrName, digits
 
 
 def tax_id_text(tax_id: ColumnOrName) -> Column:
@@ -35,8 +35,3 @@ def short_text(value: ColumnOrName) -> Column:
     millions = F.concat(F.round(value * Decimal("1e-6"), 1).cast("string"), F.lit("M"))
     thousands = F.concat(F.round(value * Decimal("1e-3"), 0).cast("string"), F.lit("K"))
     return F.concat(F.lit("R$ "), F.when(value >= 1_000_000, millions).otherwise(thousands))
-
-
-def json_number(value: ColumnOrName) -> Column:
-    """Money as a double for clients without decimals; null counts as 0."""
-    return F.coalesce(as_column(value).cast("double"), F.lit(0.0))

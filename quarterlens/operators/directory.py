@@ -1,15 +1,17 @@
 """The operator listing, and the drill-down into one operator, for batches of requests."""
 
+import math
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterlens.functions import periods, tax_ids
-from quarterlens.functions.numbers import money_or_zero
+from quarterlens.functions.numbers import money_or_zero, money_sum
 from quarterlens.functions.text import fold, is_filled, trim
 from quarterlens.operators import search
-from quarterlens.operators.joins import lookup_join, skew_join
+from quarterlens.operators.joins import Lookup, lookup_join, skew_join
 from quarterlens.operators.ordering import number_all, number_within, one_per_key
 from quarterlens.schemas import MONEY
 from quarterlens.session import materialize
@@ -44,44 +46,85 @@ def listing_requests(requests: DataFrame) -> DataFrame:
 def answer_listings(asked: DataFrame, operators: DataFrame, same: Sequence[str] = ()) -> DataFrame:
     """The page that each of `listing_requests` asks for; an empty one is a row with place 0.
 
-    Each distinct search is run and ranked once. Requests then fetch their positions in that
-    ranking by an equi-join, so a deep page costs no more than the first.
+    The listing is sorted once and cut into stretches. The matches of each distinct search are only
+    counted per stretch, which tells where its pages lie; just those stretches are then ranked. So
+    the rows that are shuffled follow the pages asked for, however short a term or deep a page.
     """
-    asked, key = asked.where(F.isnull("refusal")), ["pattern", *same]
-    found = search.find(asked, searchable(operators.select(*LISTED)), SEARCHED, same)
-    found = materialize(found.drop("folded_id"))
-    ranked = number_within(found, key, LISTING_ORDER, "position").select(
-        *key, "position", F.struct(*LISTED).alias("operator")
+    key, page_size = ["pattern", *same], F.col("page_limit")
+    skipped = ((F.col("page").cast("long") - 1) * page_size).alias("skipped")
+    asked = asked.where(F.isnull("refusal")).select("request_id", *key, skipped, page_size)
+    found = search.find(asked, _in_stretches(searchable(operators.select(*LISTED))), SEARCHED, same)
+
+    pages = Lookup.of(_locate_pages(asked.drop("request_id").distinct(), found, key))
+    needed = replace(pages, rows=pages.rows.select(*key, "stretch", "before").distinct())
+    within = F.row_number().over(Window.partitionBy(*key, "stretch").orderBy("serial"))
+    ranked = needed.join_to(found, [*key, "stretch"]).select(
+        *key, (F.col("before") + within).alias("position"), F.struct(*LISTED).alias("operator")
     )
-    sizes = found.groupBy(*key).agg(F.count("*").alias("total_items"))
-
-    total, page_size = F.col("total_items"), F.col("page_limit")
-    skipped = (F.col("page").cast("long") - 1) * page_size
-    last = F.least(skipped + page_size, total)
-    positions = F.when(last > skipped, F.sequence(skipped + 1, last))
-    slots = (
-        lookup_join(asked.select("request_id", "page", "page_limit", *key), sizes, key, "left")
-        .fillna(0, "total_items")
-        .withColumn("position", F.explode_outer(positions))
+    slots = pages.join_to(asked, [*key, "skipped", "page_limit"]).withColumn(
+        "position", F.explode_outer(F.sequence("first", "last"))
     )
     return skew_join(slots, ranked, [*key, "position"], "left").select(
         "request_id",
-        F.coalesce(F.col("position") - skipped, F.lit(0)).cast("int").alias("place"),
+        F.coalesce(F.col("position") - F.col("skipped"), F.lit(0)).cast("int").alias("place"),
         "operator.*",
-        total,
-        page_count(total, page_size).alias("total_pages"),
+        "total_items",
+        page_count(F.col("total_items"), page_size).alias("total_pages"),
+    )
+
+
+def _in_stretches(listed: DataFrame) -> DataFrame:
+    """Add a ``serial`` that rises in listing order, and the ``stretch`` that it lies in.
+
+    Stretches are about as many as they are long, which keeps both counts and rankings small.
+    """
+    length = math.isqrt(listed.count()) + 1
+    ordered = listed.repartitionByRange(*LISTING_ORDER).sortWithinPartitions(*LISTING_ORDER)
+    numbered = materialize(ordered.withColumn("serial", F.monotonically_increasing_id()))
+    return numbered.withColumn("stretch", F.expr(f"serial div {length}"))
+
+
+def _locate_pages(pages: DataFrame, found: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each page with its search's ``total_items``, once for each stretch that it reaches into.
+
+    That stretch has ``before`` matches ahead of it, and holds the page's positions from ``first``
+    to ``last``. An empty page has one row without a stretch.
+    """
+    counted = found.groupBy(*key, "stretch").agg(F.count("*").alias("matches"))
+    through = F.sum("matches").over(Window.partitionBy(*key).orderBy("stretch"))
+    stretch = F.struct("stretch", (F.col("through") - F.col("matches")).alias("before"), "through")
+    searches = (
+        counted.withColumn("through", through)
+        .groupBy(*key)
+        .agg(F.sum("matches").alias("total_items"), F.collect_list(stretch).alias("stretches"))
+    )
+    start, end = F.col("skipped"), F.col("skipped") + F.col("page_limit")
+    reached = F.filter("stretches", lambda one: (one["through"] > start) & (one["before"] < end))
+    is_filled_page = F.isnotnull("stretch")
+    return (
+        skew_join(pages, searches, key, "left")
+        .select(*pages.columns, "total_items", F.inline_outer(reached))
+        .fillna(0, "total_items")
+        .withColumns(
+            {
+                "first": F.when(is_filled_page, F.greatest("before", start) + 1),
+                "last": F.least("through", end),
+            }
+        )
     )
 
 
 def answer_state_listings(asked: DataFrame, operators: DataFrame) -> DataFrame:
     """One row per listing request that names a state, with the tax ids of its page in order."""
     by_state = asked.where(is_filled("uf")).withColumn("uf", F.upper(trim("uf")))
-    taken = F.collect_list(F.when(F.col("place") > 0, F.struct("place", "cnpj")))
-    return (
-        answer_listings(by_state, operators, same=["uf"])
-        .groupBy("request_id", "total_items", "total_pages")
-        .agg(F.sort_array(taken)["cnpj"].alias("cnpjs"))
-    )
+    return page_contents(answer_listings(by_state, operators, same=["uf"]))
+
+
+def page_contents(answers: DataFrame) -> DataFrame:
+    """One row per request of `answer_listings`, with the tax ids of its page in order."""
+    taken = F.sort_array(F.collect_list(F.when(F.col("place") > 0, F.struct("place", "cnpj"))))
+    pages = answers.groupBy("request_id", "total_items", "total_pages")
+    return pages.agg(taken["cnpj"].alias("cnpjs"))
 
 
 def paginate(operators: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -126,7 +169,8 @@ def answer_details(
     asked: DataFrame, operators: DataFrame, totals: DataFrame, expenses: DataFrame
 ) -> DataFrame:
     """The `details` for each of `operator_requests`, all null where ``found`` is false."""
-    known = details(operators, totals, expenses)
+    requested, tables = Lookup.of(asked.select("cnpj").distinct()), (operators, totals, expenses)
+    known = details(*(requested.join_to(rows, "cnpj", "left_semi") for rows in tables))
     return skew_join(asked, known, "cnpj", "left").select(
         "request_id",
         "cnpj",
@@ -151,6 +195,12 @@ def history(operators: DataFrame, expenses: DataFrame) -> DataFrame:
     )
 
 
+def history_figures(operators: DataFrame, expenses: DataFrame) -> DataFrame:
+    """The ``entries`` and the ``total`` of each `history` that is not empty, without ranking it."""
+    figures = F.count("*").alias("entries"), money_sum("valor_despesas").alias("total")
+    return expenses.groupBy("cnpj").agg(*figures).join(operators, "cnpj", "left_semi")
+
+
 def requested_histories(asked: DataFrame, operators: DataFrame, expenses: DataFrame) -> DataFrame:
     """The `history` of the operators in `operator_requests`, once however often they are named."""
     return history(operators.join(asked.select("cnpj").distinct(), "cnpj"), expenses)

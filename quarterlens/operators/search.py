@@ -34,7 +34,9 @@ def clean_term(text: ColumnOrName) -> Column:
 
 def to_pattern(term: ColumnOrName) -> Column:
     """The form that all terms with the same meaning share: folded, without needless ``%``."""
-    return F.btrim(F.regexp_replace(fold(term), "%+", "%"), F.lit("%"))
+    pattern = F.btrim(F.regexp_replace(fold(term), "%+", "%"), F.lit("%"))
+    # Wildcards alone only ask for a length, so few such patterns are left that any row can match.
+    return F.when(pattern.rlike("[^%_]"), pattern).otherwise(F.replace(pattern, F.lit("%")))
 
 
 def matches(pattern: ColumnOrName, *folded: ColumnOrName) -> Column:
@@ -48,7 +50,8 @@ def find(
     """Each row once for each distinct search it satisfies, with that search's ``pattern``.
 
     ``folded`` names the row's searched columns, already folded. In the columns ``same``, which
-    both sides have, search and row must be equal as well.
+    both sides have, search and row must be equal as well. ``rows`` may be read twice, so they
+    should be materialized.
     """
     pattern, search, key = F.col("pattern"), ["pattern", *same], ["_hash", *same]
     longest = F.array_max(F.transform(_pieces(), lambda piece: F.length(piece)))

@@ -9,6 +9,7 @@ from quarterlens.operators import directory, search
 from quarterlens.operators.joins import skew_join
 from quarterlens.operators.ordering import top, top_within
 from quarterlens.operators.panels import stack_panels
+from quarterlens.session import materialize
 
 TOP_OPERATORS = 5
 SEARCHED = ("folded_own_name", "folded_name", "folded_id")
@@ -103,9 +104,8 @@ def searched_summaries(terms: DataFrame, operators: DataFrame, totals: DataFrame
         F.sum("total_despesas").alias("sum"), F.count("*").alias("rows")
     )
     names = directory.searchable(operators).select("cnpj", *directory.SEARCHED)
-    found = search.find(
-        terms.where(is_search), names.join(per_operator, "cnpj", "left"), directory.SEARCHED
-    )
+    names = materialize(names.join(per_operator, "cnpj", "left"))
+    found = search.find(terms.where(is_search), names, directory.SEARCHED)
     per_pattern = found.groupBy("pattern").agg(
         F.count("*").alias("operators"), F.sum("sum").alias("sum"), F.sum("rows").alias("rows")
     )
@@ -124,7 +124,7 @@ def searched_summaries(terms: DataFrame, operators: DataFrame, totals: DataFrame
 def searched_top(terms: DataFrame, shown: DataFrame, k: int = TOP_OPERATORS) -> DataFrame:
     """The ``k`` greatest of the `shown_totals` that match each non-empty term."""
     terms = terms.where(F.col("term") != "")
-    found = search.find(terms, searchable(shown), SEARCHED)
+    found = _find(terms, shown)
     best = top_within(found, ["pattern"], k, *_greatest_first())
     return skew_join(terms, best, "pattern").select("term", "place", *SHOWN)
 
@@ -132,11 +132,37 @@ def searched_top(terms: DataFrame, shown: DataFrame, k: int = TOP_OPERATORS) ->
 def searched_states(terms: DataFrame, shown: DataFrame) -> DataFrame:
     """The state totals of the `shown_totals` that match each non-empty term."""
     terms = terms.where(F.col("term") != "")
-    states = by_state(search.find(terms, searchable(shown), SEARCHED), "pattern")
+    states = by_state(_find(terms, shown), "pattern")
     answered = skew_join(terms, states, "pattern")
     return answered.select("term", "uf", "place", "total_despesas", "row_count")
 
 
+def searched_panels(terms: DataFrame, operators: DataFrame, totals: DataFrame) -> DataFrame:
+    """The whole dashboard for each of `requested_terms`: its summary, ``top`` and ``states``.
+
+    Both lists are in the order of their places. The empty term gives the unfiltered dashboard.
+    """
+
+    def listed(rows: DataFrame, name: str, *fields: str) -> DataFrame:
+        entries = F.sort_array(F.collect_list(F.struct("place", *fields)))
+        return rows.groupBy("pattern").agg(entries.alias(name))
+
+    found = _find(terms, shown_totals(totals, operators))
+    best = listed(top_within(found, ["pattern"], TOP_OPERATORS, *_greatest_first()), "top", *SHOWN)
+    states = listed(by_state(found, "pattern"), "states", "uf", "total_despesas", "row_count")
+    summaries = searched_summaries(terms, operators, totals).drop("requests")
+    keyed = summaries.withColumn("pattern", search.to_pattern("term"))
+    return (
+        skew_join(keyed, best.join(states, "pattern"), "pattern", "left")
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("top", "states")})
+        .drop("pattern")
+    )
+
+
+def _find(terms: DataFrame, shown: DataFrame) -> DataFrame:
+    return search.find(terms, materialize(searchable(shown)), SEARCHED)
+
+
 def _greatest_first() -> list[Column]:
     return [F.desc("total_despesas"), F.asc("id")]
 

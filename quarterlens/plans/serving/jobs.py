@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quarterlens import schemas
 from quarterlens.operators import directory, statistics
 from quarterlens.operators.joins import skew_join
-from quarterlens.reporting import Outcome, Report, log, log_report, publish_report
+from quarterlens.reporting import Outcome, Report, log_report, publish_report
 from quarterlens.session import concurrently, small_frame
 from quarterlens.sources.columns import MissingColumns
 from quarterlens.sources.outputs import publish, publish_json
@@ -37,12 +37,15 @@ def serve_histories(
 ) -> Outcome:
     """Answer the history requests; those that find nothing go to ``unanswered_requests``."""
     spark, asked = requests.sparkSession, directory.operator_requests(requests, "history")
-    histories = directory.requested_histories(asked, operators, expenses)
-    found = histories.where(F.col("place") == 1).select("cnpj")
-    unanswered, counts = publish(
-        skew_join(asked, found, "cnpj", "left_anti"),
-        f"{output}/unanswered_requests",
-        unanswered_requests=F.count("*"),
+    found = directory.history_figures(operators, expenses).select("cnpj")
+    histories, (unanswered, counts) = concurrently(
+        spark,
+        lambda: directory.requested_histories(asked, operators, expenses),
+        lambda: publish(
+            skew_join(asked, found, "cnpj", "left_anti"),
+            f"{output}/unanswered_requests",
+            unanswered_requests=F.count("*"),
+        ),
     )
     answers = skew_join(asked, histories, "cnpj").select("request_id", *histories.columns)
     return Outcome(answers, publish_report(spark, output, "serve_histories", counts), unanswered)
@@ -59,16 +62,24 @@ def publish_documents(documents: DataFrame, output: str) -> DataFrame:
     return publish_json(documents, f"{output}/operator_documents")
 
 
-def check_health(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each stored table can be read with its columns, and its number of rows."""
+def check_health(spark: SparkSession, folder: str) -> Outcome:
+    """Whether every value of each stored table can be read, and its number of rows.
+
+    The report also has the time of the check, and the ``cause`` for each table that fails.
+    """
 
     def probe(name: str) -> Report:
+        columns = schemas.TABLES[name].names
         try:
-            rows = read_table(spark, folder, name, required=schemas.TABLES[name].names).count()
+            table = read_table(spark, folder, name, required=columns)
+            # A bare count would be answered from the file footers, without decoding anything.
+            rows, _ = table.agg(F.count("*"), F.max(F.xxhash64(*columns))).first()
         except (FileNotFoundError, MissingColumns, PySparkException, Py4JJavaError) as error:
-            log.warning("table %s cannot be read: %s", name, error)
-            return {"table_name": name, "status": "unhealthy"}
+            cause = str(error).partition("\n\tat ")[0]
+            return {"table_name": name, "status": "unhealthy", "cause": cause}
         return {"table_name": name, "row_count": rows, "status": "healthy"}
 
-    probes = (partial(probe, name) for name in schemas.STORED_TABLES)
-    return small_frame(spark, concurrently(spark, *probes), HEALTH)
+    checked_at = datetime.now(UTC).isoformat()
+    tables = concurrently(spark, *(partial(probe, name) for name in schemas.STORED_TABLES))
+    report = log_report("health", {"checked_at": checked_at, "tables": tables})
+    return Outcome(small_frame(spark, tables, HEALTH), report)

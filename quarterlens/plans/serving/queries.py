@@ -4,13 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterlens.functions import display, periods
 from quarterlens.operators import directory, statistics
-from quarterlens.plans.serving import jobs
+from quarterlens.plans.serving import jobs, request_log
 from quarterlens.session import scratch_folder
 from quarterlens.sources.tables import read_table, read_tables
 
 _DRILL_DOWN = ("operators", "expense_totals", "expenses")
 
 
+def serve_all_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """For every request of any route, its HTTP status and the gist of its published answer."""
+    return request_log.serve(spark, folder, scratch_folder(spark, "serve")).rows
+
+
 def serve_operator_search(spark: SparkSession, folder: str) -> DataFrame:
     """For every listing request, its page of the operators that match by name or tax id."""
     requests, operators = read_tables(spark, folder, "api_requests", "operators")
@@ -92,7 +97,7 @@ def format_for_display(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_health_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each of the three stored tables can be read, and its row count."""
-    return jobs.check_health(spark, folder)
+    return jobs.check_health(spark, folder).rows
 
 
 def _terms(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,7 +73,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Ahead of costly per-row work, give a scan that would not fill the cluster to all cores.
 
-    An input that already has a partition for every core is left as it is.
+    ``rows`` are read from files or materialized. If they already have a partition for every core,
+    they are left as they are.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *keys)

@@ -77,7 +77,6 @@ MONEY_CASES = {
         "-499.99": "R$ 0K",
         "-500": "R$ -1K",
     },
-    display.json_number: {"1.50": 1.5, None: 0.0},
 }
 
 

@@ -1,9 +1,17 @@
 """The one-request reads agree with the batch answers, and unanswerable requests are reported."""
 
+import json
+from decimal import Decimal
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from quarterlens import cli, schemas
+from quarterlens.operators import directory, joins
 from quarterlens.plans.serving import dashboard, jobs, queries
 from quarterlens.plans.serving.dashboard import Dashboard
+from quarterlens.session import small_frame
 from quarterlens.sources.tables import read_tables
 from tests.awkward import TAX_IDS
 from tests.support import assert_same_rows, dicts, read_rows, tuples, write_table
@@ -99,3 +107,87 @@ def test_health_check_survives_absent_and_broken_tables(spark, tmp_path):
         ("expenses", None, "unhealthy"),
         ("expense_totals", None, "unhealthy"),
     ]
+
+
+def test_damaged_pages_and_wrong_types_are_unhealthy_and_stop_the_serving_job(spark, tmp_path):
+    write_table(tmp_path, "operators", [])
+    write_table(tmp_path, "expenses", ({"id": at, "cnpj": str(at)} for at in range(5_000)))
+    # Deliberately corrupted: the footer stays whole, so the rows can still be counted.
+    [part] = tmp_path.glob("expenses.parquet/*")
+    part.write_bytes(part.read_bytes()[:100] + bytes(20_000) + part.read_bytes()[20_100:])
+    as_text = pa.table({name: ["1"] for name in schemas.EXPENSE_TOTALS.names})
+    pq.write_table(as_text, tmp_path / "expense_totals.parquet")
+
+    health = tuples(queries.table_health_counts(spark, str(tmp_path)))
+    assert [row[1:] for row in health] == [(0, "healthy"), (None, "unhealthy"), (None, "unhealthy")]
+    assert cli.main(["run", "serve", "--input", str(tmp_path), "--output", str(tmp_path)]) == 1
+    report = json.loads((tmp_path / "reports" / "health.json").read_text())
+    assert report["checked_at"] and [bool(t.get("cause")) for t in report["tables"]] == [0, 1, 1]
+
+
+def test_the_serving_job_publishes_everything_under_its_output(spark, awkward, tmp_path):
+    def requests_in(name: str) -> set[int]:
+        return {row.request_id for row in spark.read.parquet(f"{tmp_path}/{name}/*").collect()}
+
+    assert cli.main(["run", "serve", "--input", awkward, "--output", str(tmp_path)]) == 0
+    requests, refused = read_rows(awkward, "api_requests"), requests_in("refused_requests")
+    for route in ("list", "detail", "history", "statistics"):
+        asked = {row["request_id"] for row in requests if row["route"] == route}
+        assert set() < asked - refused <= requests_in(f"answers/{route}") <= asked
+    documents = spark.read.json(f"{tmp_path}/operator_documents/*")
+    assert documents.where("part = 1").count() == len(read_rows(awkward, "operators"))
+
+
+def test_only_the_stretches_of_asked_pages_are_ranked(spark, monkeypatch):
+    names = spark.range(10_000).selectExpr("string(id) cnpj", "'a' || (id + 10000) razao_social")
+    pages = [("a", 1), ("A1", 700), ("_", 1_429), ("a", 1_430)]
+    log = [
+        {"request_id": at, "route": "list", "busca": term, "page": page, "page_limit": 7}
+        for at, (term, page) in enumerate(pages)
+    ]
+    ranked, join_to = [], joins.Lookup.join_to
+
+    def watched(lookup, left, on, how="inner"):
+        joined = join_to(lookup, left, on, how)
+        ranked.extend([joined.count()] if "stretch" in on else [])
+        return joined
+
+    monkeypatch.setattr(joins.Lookup, "join_to", watched)
+    asked = directory.listing_requests(small_frame(spark, log, schemas.API_REQUESTS))
+    answers = directory.page_contents(directory.answer_listings(asked, names.to(schemas.OPERATORS)))
+    assert sorted(tuples(answers)) == [
+        (at, 10_000, 1_429, [str(n) for n in range(10_000)[7 * page - 7 : 7 * page]])
+        for at, (_, page) in enumerate(pages)
+    ]
+    assert 0 < sum(ranked) < 700
+
+
+def test_the_dashboard_falls_back_on_a_totals_row_own_name_and_state(spark):
+    operators = [
+        {"cnpj": "1", "razao_social": "Novo"},
+        {"cnpj": "2", "razao_social": "B", "uf": "RJ"},
+    ]
+    filed = [("1", "Velho", "SP", 30), ("2", "B", "SP", 20), (None, "Velho Solto", "AM", 40)]
+    totals = [
+        {"id": at, "cnpj": cnpj, "razao_social": name, "uf": uf, "total_despesas": Decimal(total)}
+        for at, (cnpj, name, uf, total) in enumerate(filed)
+    ]
+    tables = zip((operators, [], totals), map(schemas.TABLES.get, schemas.STORED_TABLES))
+    reads = Dashboard(*(small_frame(spark, *table) for table in tables))
+
+    def panels(term):
+        rows = reads.statistics(term).orderBy("panel", "place")
+        return tuples(rows.select("panel", "razao_social", "uf", "total"))
+
+    assert panels(None)[:4] == [
+        ("state", None, "AM", 40),
+        ("state", None, "SP", 30),
+        ("state", None, "RJ", 20),
+        ("summary", None, None, 90),
+    ]
+    # An old name still finds its totals, but no operator, so the headline stays empty.
+    assert panels("velho")[2:] == [
+        ("summary", None, None, 0),
+        ("top", "Velho Solto", "AM", 40),
+        ("top", "Novo", "SP", 30),
+    ]
