@@ -4,7 +4,7 @@ Many sequences are laid end to end and stepped through side by side. Each is tak
 and return to the outside tag.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -38,7 +38,8 @@ class Crf(NamedTuple):
         unsure = np.flatnonzero(best_other >= emissions[:, OUTSIDE])
         opens = (np.diff(unsure, prepend=-2) > 1) | np.isin(unsure, bounds)
         tags = np.full(len(emissions), OUTSIDE, np.int8)
-        tags[unsure] = self._viterbi(emissions[unsure], np.append(np.flatnonzero(opens), len(unsure)))
+        stretches = np.append(np.flatnonzero(opens), len(unsure))
+        tags[unsure] = self._viterbi(emissions[unsure], stretches)
         return tags
 
     def _viterbi(self, emissions: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -80,7 +81,7 @@ class Crf(NamedTuple):
 
 
 def fit_crf(
-    features: list[np.ndarray],
+    features: Sequence[np.ndarray],
     tags: np.ndarray,
     bounds: np.ndarray,
     feature_count: int,

@@ -52,7 +52,7 @@ def attach(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     added = [name for name in results.columns if name != "key"]
     aliases = {f"_input{place}": name for place, name in enumerate(rows.columns)}
     joined = skew_join(rows.select(key, "*").toDF("key", *aliases), results, "key", "left")
-    kept = (F.col(alias).alias(name) for alias, name in aliases.items() if name.lower() not in added)
+    kept = (F.col(own).alias(name) for own, name in aliases.items() if name.lower() not in added)
     return joined.select(*kept, *added)
 
 
@@ -73,13 +73,13 @@ def store(rows: DataFrame) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, size: int, draw: Column) -> DataFrame:
-    """The ``size`` rows with the least ``draw``, a 64-bit hash, whatever the partitioning.
+    """At most ``size`` distinct rows, those with the least ``draw``, a 64-bit hash.
 
     Rows whose hash gives them no real chance are dropped first, so only a few times ``size`` rows
-    leave the tasks, however many tasks there are.
+    leave the tasks, however many tasks there are. The partitioning does not affect the sample.
     """
     share = (2 * size + 100) / max(rows.count(), 1)
-    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(size)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).distinct().orderBy(draw).limit(size)
 
 
 def per_chunk(

@@ -44,6 +44,9 @@ _HARMLESS = (
     "UTF-8 and SHA256 on x86_64",
 )
 
+# What stands between the names in a line of source code.
+_OPERATORS = (*".._((=[/-", "._", ").", "()", ", ", " = ", " == ", ": ")
+
 Example = tuple[bytes, list[tuple[int, int]]]
 
 
@@ -58,7 +61,7 @@ def planted_examples(passages: Sequence[str], count: int, placeholder: str) -> I
         is_file = rng.random() < 0.3
         parts = [(word, "", " ") for word in words[: rng.randrange(3) if is_file else None]]
         for _ in range(rng.randint(1, 5) if is_file else rng.randrange(4)):
-            if rng.random() < 0.45:
+            if rng.random() < 0.4:
                 before, value, after = _secret(rng)
             else:
                 before, value, after = _look_alike(rng, words, placeholder), "", ""
@@ -106,7 +109,7 @@ def _secret(rng: random.Random) -> tuple[str, str, str]:
 
 
 def _look_alike(rng: random.Random, words: Sequence[str], placeholder: str) -> str:
-    """Numbers, addresses, identifiers and talk about secrets, none of which is one."""
+    """Numbers, addresses, source code and talk about secrets, none of which is one."""
 
     def word() -> str:
         letters = "".join(filter(str.isalpha, rng.choice(words)))
@@ -115,6 +118,10 @@ def _look_alike(rng: random.Random, words: Sequence[str], placeholder: str) -> s
     def digits(least: int, most: int | None = None) -> str:
         return _draw(rng, string.digits, least, most)
 
+    def name() -> str:
+        stem = word()
+        return rng.choice([stem, stem.title(), stem + word().title(), stem[0].upper(), "self"])
+
     value = rng.choice(
         [
             f"{word()}.{digits(1, 3)}@{word()}{digits(0, 1)}.example.com",
@@ -134,4 +141,6 @@ def _look_alike(rng: random.Random, words: Sequence[str], placeholder: str) -> s
     kind = rng.random()
     if kind < 0.15:
         return rng.choice([*_HARMLESS, _named(rng, _SECRET_NAMES).replace("\0", placeholder)])
-    return _named(rng, _PLAIN_NAMES).replace("\0", value) if kind < 0.5 else value
+    if kind < 0.35:
+        return "".join(name() + rng.choice(_OPERATORS) for _ in range(rng.randint(1, 7))) + name()
+    return _named(rng, _PLAIN_NAMES).replace("\0", value) if kind < 0.6 else value

@@ -47,9 +47,10 @@ def train_tagger(docs: DataFrame, text_col: str = "text", examples: int = 2000)
     """
     text = text_of(text_col)
     start = F.pmod(F.hash(text), F.greatest(F.length(text) - _PASSAGE_CHARS, F.lit(1))) + 1
-    sample = bounded_sample(docs.select(column(text_col)), examples, F.xxhash64(text))
-    passages = sample.select(F.make_valid_utf8(F.substring(text, start, _PASSAGE_CHARS))).collect()
-    planted = planted_examples(sorted({row[0] for row in passages}), examples, PLACEHOLDER)
+    passage = F.make_valid_utf8(F.substring(text, start, _PASSAGE_CHARS))
+    drawn = docs.select(passage, F.xxhash64(text)).toDF("passage", "draw")
+    sample = bounded_sample(drawn, examples, F.col("draw")).collect()
+    planted = planted_examples([row.passage for row in sample], examples, PLACEHOLDER)
     contents, spans = zip(*planted)
     matched = _base_spans(pa.array(contents, pa.binary()))
     labels = (merged([*own, *((s, e) for s, _, e in found)]) for own, found in zip(spans, matched))
@@ -65,7 +66,7 @@ def find_secrets(docs: DataFrame, tagger: Tagger, text_col: str = "text") -> Dat
     """
 
     def located(texts: pa.Array, spans: list[list[Span]]) -> pa.Array:
-        rows = (found and _in_code_points(texts[at].as_py(), found) for at, found in enumerate(spans))
+        rows = (_in_code_points(texts[at].as_py(), s) if s else [] for at, s in enumerate(spans))
         return pa.array(rows, pa.list_(_SPAN))
 
     result_type = "array<struct<kind: string, start: long, end: long>>"

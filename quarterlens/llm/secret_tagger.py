@@ -1,6 +1,5 @@
 """The features by which the conditional random field recognizes secrets, and its training."""
 
-import itertools
 import string
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -21,6 +20,9 @@ from quarterlens.llm.texts import (
     owners,
 )
 
+# Shorter stretches, such as a lone mark between two odd words, could not protect anything.
+SHORTEST_SECRET = 6
+
 # Words, and the kinds of punctuation that occur in secrets or set them off.
 _TOKEN_CLASSES = byte_classes(
     WHITE_SPACE, WORD_BYTES, b"_-", b"+/", b".", b"=", b":", b"\"'`", b"@", others=9
@@ -64,32 +66,32 @@ class Tagger(NamedTuple):
         # A word seen once could only be memorized; together such words stand for the unseen ones.
         words = pc.value_counts(_lowered(tokens).take(tokens.ids))
         lexicon = words.field("values").filter(pc.greater(words.field("counts"), 1))
-        *features, (count,) = _features(tokens, lexicon)
-        crf = fit_crf(features, tags, tokens.bounds, count)
+        features, counts = zip(*_features(tokens, lexicon))
+        crf = fit_crf(features, tags, tokens.bounds, counts[-1])
         return cls(crf._replace(weights=crf.weights.astype(np.float32)), lexicon)
 
     def spans(self, texts: Texts) -> list[list[tuple[int, int]]]:
         """For each text, the byte spans of its secrets."""
         tokens = Tokens.of(texts, _TOKEN_CLASSES)
-        features = (this for this, _ in itertools.pairwise(_features(tokens, self.lexicon)))
+        features = (numbers for numbers, _ in _features(tokens, self.lexicon))
         tags = self.crf.decode(self.crf.emissions(features), tokens.bounds)
         tagged = np.flatnonzero(tags != OUTSIDE)
         spans = [[] for _ in texts.bounds[1:]]
         for at, row in zip(tagged, np.searchsorted(tokens.bounds, tagged, "right") - 1):
-            start, end = (int(edges[at] - texts.bounds[row]) for edges in (tokens.starts, tokens.ends))
+            base = texts.bounds[row]
+            start, end = int(tokens.starts[at] - base), int(tokens.ends[at] - base)
             if tags[at] == INSIDE and at > tokens.bounds[row] and tags[at - 1] != OUTSIDE:
                 start, _ = spans[row].pop()
             spans[row].append((start, end))
-        return spans
+        return [[(a, b) for a, b in found if b - a >= SHORTEST_SECRET] for found in spans]
 
 
-def _features(tokens: Tokens, lexicon: pa.Array) -> Iterator[np.ndarray]:
-    """Arrays that give each token a feature number, and lastly one with the count of features."""
+def _features(tokens: Tokens, lexicon: pa.Array) -> Iterator[tuple[np.ndarray, int]]:
+    """Arrays that give each token a feature number, each with the count of features so far."""
     base = 0
     for values, count in _traits(tokens, lexicon):
-        yield base + values
+        yield base + values, base + count
         base += count
-    yield np.array([base])
 
 
 def _traits(tokens: Tokens, lexicon: pa.Array) -> Iterator[tuple[np.ndarray, int]]:
@@ -132,7 +134,8 @@ def _shapes(vocabulary: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     changes = characters != np.roll(characters, 1)
     changes[starts] = False
     rate = np.add.reduceat(changes, starts, dtype=np.int64) / sizes
-    return kind, np.searchsorted(_LENGTH_STEPS, sizes, "right"), np.searchsorted(_CHANGE_STEPS, rate)
+    length = np.searchsorted(_LENGTH_STEPS, sizes, "right")
+    return kind, length, np.searchsorted(_CHANGE_STEPS, rate)
 
 
 def _file_kinds(tokens: Tokens, kind: np.ndarray) -> np.ndarray:

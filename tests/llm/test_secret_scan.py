@@ -29,7 +29,11 @@ def tagger(spark, samples):
 
 def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-    kinds = [("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+    kinds = [
+        ("assign", assign, 2, 12),
+        ("access", "AKIA[A-Z0-9]+", 0, 18),
+        ("hex", "[0-9a-f]+", 0, 16),
+    ]
     spans = [
         (kind, *match.span(group))
         for kind, pattern, group, least in kinds
@@ -69,7 +73,7 @@ def test_accuracy_on_unseen_secrets_in_another_language(tagger):
 
 
 def test_the_field_adds_what_the_patterns_miss(spark, tagger):
-    lines = ["émile pushed {} to the wiki", "Authorization: Bearer {}", 'and pwd = "{}" in the file']
+    lines = ["émile put {} on the wiki", "Authorization: Bearer {}", 'and pwd = "{}" in the file']
     harmless = "Call +1 (301) 555-0346 or mail jo.27@mail6.example.com from 43.21.141.162 today."
     docs = [*enumerate(map(str.format, lines, UNMATCHED)), (3, harmless)]
     rows = find_secrets(frame(spark, docs), tagger).orderBy("doc_id").collect()
