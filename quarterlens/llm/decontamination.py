@@ -126,17 +126,15 @@ def find_contamination(
     key = document_key(id_col, text_col)
     texts = docs.select(key, bytes_of(text_col))
     hits = _search(texts, benchmark, functools.partial(_hits, window=window), _HITS, block_bytes)
-    spans = F.aggregate(
-        F.sort_array(F.flatten(F.collect_set("spans"))),
-        F.array().cast(hits.schema["spans"].dataType),
-        _with_span,
-    )
-    results = hits.groupBy("key").agg(
+    spans = F.flatten(F.collect_set("spans"))
+    gathered = hits.groupBy("key").agg(
         F.max("n_words").alias("n_words"),
-        spans.alias("hit_spans"),
+        *(F.sort_array(spans[edge]).alias(f"{edge}s") for edge in ("start", "end")),
         F.max("longest_match").alias("longest_match"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids"),
     )
+    union = _union(F.col("starts"), F.col("ends"))
+    results = gathered.withColumn("hit_spans", union).drop("starts", "ends")
     n_hit = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     flags = {"n_hit": n_hit, "contaminated": F.col("longest_match") > 0}
     return attach(docs, key, results.withColumns(flags))
@@ -173,7 +171,8 @@ def longest_matches(
     texts = docs.select(column(id_col).cast("string"), bytes_of(text_col))
     found = _search(texts, benchmark, _longest, _MATCHES, block_bytes)
     best = F.max(F.struct("n_words", "doc_id", "doc_offset")).alias("best")
-    return found.groupBy("item_id", "item_offset").agg(best).select("item_id", "item_offset", "best.*")
+    suffix = ("item_id", "item_offset")
+    return found.groupBy(*suffix).agg(best).select(*suffix, "best.*")
 
 
 def _search(
@@ -190,8 +189,8 @@ def _search(
     blocks = math.ceil(size / block_bytes)
 
     def search_block(number: int) -> DataFrame:
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
-        ids, tests = (values.combine_chunks() for values in block.columns)
+        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
+        ids, tests = (values.combine_chunks() for values in block.toArrow().columns)
         shared = texts.sparkSession.sparkContext.broadcast((ids, tests))
 
         def search_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -277,9 +276,8 @@ def _longest(doc_ids: pa.Array, shard: _Shard, items: _Items) -> pa.RecordBatch:
     )
 
 
-def _with_span(spans: Column, span: Column) -> Column:
-    """Append a span that starts no earlier than the others, joining it to the last if they touch."""
-    last = F.try_element_at(spans, F.lit(-1))
-    longer = last.withField("end", F.greatest(last["end"], span["end"]))
-    joined = F.array_append(F.slice(spans, 1, F.size(spans) - 1), longer)
-    return F.when(span["start"] <= last["end"], joined).otherwise(F.array_append(spans, span))
+def _union(starts: Column, ends: Column) -> Column:
+    """The fewest spans that cover those with these starts and ends, each sorted by itself."""
+    opening = F.filter(starts, lambda start, at: (at == 0) | (start > F.get(ends, at - 1)))
+    closing = F.filter(ends, lambda end, at: F.coalesce(F.get(starts, at + 1) > end, F.lit(True)))
+    return F.zip_with(opening, closing, lambda a, b: F.struct(a.alias("start"), b.alias("end")))

@@ -38,11 +38,12 @@ def test_odd_rows_in_one_or_many_benchmark_blocks(spark):
     assert_same_rows(dicts(find_contamination(docs, benchmark, block_bytes=150)), rows)
     assert len(rows) == len(odd_documents() + LEAKS)
     corpus.assert_passed_through(rows, *outputs)
-    assert {
-        row["doc_id"]: ([(*span.values(),) for span in row["hit_spans"]], row["longest_match"], row["item_ids"])
-        for row in rows
-        if row["contaminated"]
-    } == {
+
+    def hits(row: dict) -> tuple:
+        spans = [(span["start"], span["end"]) for span in row["hit_spans"]]
+        return spans, row["longest_match"], row["item_ids"]
+
+    assert {row["doc_id"]: hits(row) for row in rows if row["contaminated"]} == {
         20: ([(1, 31)], 22, ["10", "9"]),
         23: ([(1, 3), (5, 6)], 2, ["3"]),
         None: ([(0, 5000)], 15, ["6"]),
