@@ -2,8 +2,12 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the
 corpus tables. All but the last return the columns that they were given.
+
+    spark-submit corpus_pipeline.py --input CORPUS --output TOKENS
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +20,7 @@ from quarterlens.llm.queries import training_labels
 from quarterlens.llm.secret_scan import redact_secrets, train_tagger
 from quarterlens.llm.simhash import drop_near_duplicates
 from quarterlens.llm.tables import read_corpus_table
-from quarterlens.session import spread
+from quarterlens.session import build_session, spread
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--input", required=True, help="the folder of the corpus tables")
+    parser.add_argument("--output", required=True, help="a new folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.input).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -174,6 +174,5 @@ def _score(row: dict, totals: np.ndarray, corpus: _Corpus, order: int, prior: fl
         histories[starts] = corpus.docs - block.roles
 
     target, background = np.add.reduceat(-np.log2(probabilities), starts).T / sizes
-    return pa.table(
-        {"key": row["keys"], "n_tokens": sizes, "target_loss": target, "background_loss": background}
-    )
+    losses = {"target_loss": target, "background_loss": background}
+    return pa.table({"key": row["keys"], "n_tokens": sizes, **losses})

@@ -134,7 +134,8 @@ class MergeRule:
         if string not in self._histories:
             parts, history = list(string), []
             while True:
-                offers = [self._priorities.get(a + b, -math.inf) for a, b in itertools.pairwise(parts)]
+                pairs = map("".join, itertools.pairwise(parts))
+                offers = [self._priorities.get(pair, -math.inf) for pair in pairs]
                 best = max(offers, default=-math.inf)
                 history.append((parts[0], parts[-1], best))
                 if best == -math.inf:
@@ -200,18 +201,21 @@ class Codec:
         codes = [known.get(word) or self._segment(word) for word in distinct.dictionary.to_pylist()]
         coded = Texts.of(pa.array(codes, pa.large_binary()).take(distinct.indices))
         bounds = coded.bounds[np.searchsorted(words.bounds, texts.bounds)] // 4
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), np.frombuffer(coded.data, np.int32))
+        ids = np.frombuffer(coded.data, np.int32)
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The bytes for each list of ids."""
         foreign = len(self._surfaces) - 1
         ids = lists.flatten().fill_null(foreign).to_numpy()
-        surfaces = Texts.of(self._surfaces.take(np.where((ids < 0) | (ids > foreign), foreign, ids)))
+        is_foreign = (ids < 0) | (ids > foreign)
+        surfaces = Texts.of(self._surfaces.take(np.where(is_foreign, foreign, ids)))
         bounds = surfaces.bounds[bounds_of(pc.list_value_length(lists).to_numpy())]
         texts = Texts(surfaces.data, bounds).to_arrow().cast(pa.binary())
         if not self._leading_space:
             return texts
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
+        unspaced = pc.binary_replace_slice(texts, 0, 1, b"")
+        return pc.if_else(pc.starts_with(texts, " "), unspaced, texts)
 
     def _segment(self, word: bytes) -> bytes:
         """Viterbi over one word; returns its ids, packed."""

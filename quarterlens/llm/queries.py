@@ -71,7 +71,7 @@ def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document holds secrets, with counts and a digest of the fixed patterns' matches."""
+    """Where each document holds secrets, with counts and a digest of the patterns' matches."""
 
     def joined(spans: Column) -> Column:
         named = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
@@ -99,7 +99,8 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page is allowed, with the site rule or else the pattern that decided."""
     sites = url_filters.listed(spark, SITE_RULES, "verdict", "host", "path")
-    blocked = url_filters.listed(spark, [(BLOCK, p) for p in BLOCKED_PATTERNS], "verdict", "pattern")
+    patterns = [(BLOCK, pattern) for pattern in BLOCKED_PATTERNS]
+    blocked = url_filters.listed(spark, patterns, "verdict", "pattern")
     rules = url_filters.site_rules(sites).union(url_filters.pattern_rules(blocked))
     judged = url_filters.judge_urls(read_corpus_table(spark, folder, "pages"), rules)
     return judged.select(
@@ -142,9 +143,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality, by a model that never saw the labels of a third of them."""
     docs = _texts(spark, folder)
     model = train_quality_model(docs, training_labels(spark, folder))
-    return score_quality(docs, model).select(
-        "doc_id", _is_held_out().alias("held_out"), "score", "predicted", "n_passages", "key_passage"
-    )
+    scored = score_quality(docs, model).withColumn("held_out", _is_held_out())
+    return scored.select("doc_id", "held_out", "score", "predicted", "n_passages", "key_passage")
 
 
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:

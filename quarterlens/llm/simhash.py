@@ -150,9 +150,10 @@ def link_fingerprints(fingerprints: DataFrame, distance: int, tile: int = 1024)
     tiles = F.coalesce("tiles", F.lit(1))
     own = F.pmod(F.xxhash64("fingerprint"), tiles)
     others = F.array_remove(F.sequence(F.lit(0), tiles - 1), own)
-    meetings = F.transform(others, lambda other: F.least(own, other) * tiles + F.greatest(own, other))
-    cell = F.xxhash64("key", "bucket", "meeting").alias("cell")
-    placed = sized.withColumn("meeting", F.explode_outer(meetings)).select(cell, "key", "fingerprint")
+    meetings = F.transform(others, lambda other: F.sort_array(F.array(own, other)))
+    placed = sized.withColumn("meeting", F.explode_outer(meetings)).select(
+        F.xxhash64("key", "bucket", "meeting").alias("cell"), "key", "fingerprint"
+    )
     ordered = placed.repartition("cell").sortWithinPartitions("cell")
     return ordered.mapInArrow(partial(_link_cells, ring=ring), "node long, parent long")
 
@@ -168,7 +169,7 @@ def _members(docs: DataFrame, shingle: int, distance: int, id_col: str, text_col
 
 
 def _link_cells(batches: Iterable[pa.RecordBatch], ring: Ring) -> Iterator[pa.RecordBatch]:
-    """Compare within cells. The last cell of a batch is carried into the next, where it may go on."""
+    """Compare within cells. The last cell of a batch is carried over, as it may go on."""
     rows = np.zeros((3, 0), np.int64)
     for batch in batches:
         carried = rows[:, rows[0] == rows[0, -1:]]

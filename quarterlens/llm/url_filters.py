@@ -33,7 +33,8 @@ def path_of(url: Column) -> Column:
 
 def listed(spark: SparkSession, rows: Sequence[Sequence[str]], *names: str) -> DataFrame:
     """A short rule list, given in code, as a DataFrame."""
-    return spark.range(1).select(F.inline(F.array(*(F.struct(*map(F.lit, r)) for r in rows)))).toDF(*names)
+    values = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
+    return spark.range(1, numPartitions=1).select(F.inline(values)).toDF(*names)
 
 
 def site_rules(rules: DataFrame) -> DataFrame:
@@ -57,7 +58,8 @@ def pattern_rules(rules: DataFrame) -> DataFrame:
     """
     pattern = lower_ascii(F.col("pattern"))
     body = F.array_join(F.transform(F.split(pattern, r"\*+"), _quoted), ".*")
-    start = F.when(pattern.rlike(r"\A[a-z0-9]"), "(?<![a-z0-9])").when(pattern.startswith("*"), r"\A")
+    start = F.when(pattern.startswith("*"), r"\A")
+    start = start.when(pattern.rlike(r"\A[a-z0-9]"), "(?<![a-z0-9])")
     end = F.when(pattern.rlike(r"[a-z0-9]\z"), "(?![a-z0-9])")
     regex = F.concat_ws("", F.lit("(?is)"), start, body, end)
     return _compiled(rules.where(F.col("pattern") != ""), pattern, _PATTERN, regex, pattern)

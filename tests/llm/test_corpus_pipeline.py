@@ -22,7 +22,7 @@ SECRET = (500, f'{prose(500, 150)} token = "0123456789abcdef0123" {prose(501, 15
 
 @pytest.fixture
 def folder(tmp_path):
-    labels = [{"doc_id": number, "quality": int(number < 200)} for number, _ in CLEAN[5:] + JUNK[3:]]
+    labels = [{"doc_id": n, "quality": int(n < 200)} for n, _ in CLEAN[5:] + JUNK[3:]]
     pq.write_table(pa.Table.from_pylist(labels), tmp_path / "labels.parquet")
     pq.write_table(corpus.arrow_table([(1, ITEM)], "item_id"), tmp_path / "benchmark.parquet")
     return str(tmp_path)
@@ -30,7 +30,8 @@ def folder(tmp_path):
 
 def test_each_stage_acts_on_its_own_cases_only(spark, folder):
     given = [*CLEAN, *JUNK, *COPIES, LEAK, SECRET]
-    docs, left, dropped = frame(spark, given).withColumn("n_chars", F.length("text")), dict(given), []
+    docs = frame(spark, given).withColumn("n_chars", F.length("text"))
+    left, dropped = dict(given), []
     for _, stage in corpus_pipeline.STAGES:
         assert docs.columns == ["doc_id", "text", "n_chars"]
         docs = store(stage(spark, docs, folder))
@@ -45,7 +46,8 @@ def test_each_stage_acts_on_its_own_cases_only(spark, folder):
 
 @pytest.mark.parametrize("docs", [[], [*CLEAN, *odd_documents()]], ids=["empty", "odd"])
 def test_run_on_empty_and_odd_tables(spark, folder, docs):
-    corpus.with_clashes(frame(spark, docs), "token_ids").write.parquet(f"{folder}/documents.parquet")
+    table = corpus.with_clashes(frame(spark, docs), "token_ids")
+    table.write.parquet(f"{folder}/documents.parquet")
     rows = dicts(corpus_pipeline.run(spark, folder))
     assert {row["doc_id"] for row in rows} == dict(docs).keys() - {2, 3}
     corpus.assert_passed_through(rows, "token_ids")

@@ -21,7 +21,7 @@ def events(text: str | None, order: int) -> list[tuple]:
 
 
 def counted(texts: list[str | None], order: int) -> tuple[Counter, Counter]:
-    grams = [event[-n:] for text in texts for event in events(text, order) for n in range(1, order + 1)]
+    grams = [event[n:] for text in texts for event in events(text, order) for n in range(order)]
     return Counter(grams), Counter(gram[:-1] for gram in grams)
 
 
@@ -78,7 +78,7 @@ def test_no_target_and_no_documents(spark):
 
 
 def test_junk_is_less_like_the_target_than_unlabelled_documents(spark, samples):
-    scores = {r["doc_id"]: r["loss_difference"] for r in dicts(queries.target_likeness(spark, samples))}
+    scores = dict(queries.target_likeness(spark, samples)["doc_id", "loss_difference"].collect())
     labels = {row["doc_id"]: row["quality"] for row in read_rows(samples, "labels")}
     usual = statistics.median(score for doc_id, score in scores.items() if doc_id not in labels)
     junk = [scores[doc_id] for doc_id, quality in labels.items() if quality == 0]

@@ -41,7 +41,8 @@ def test_sketches_of_overlapping_parts_merge_into_that_of_the_whole(spark):
     words = prose(1, 900).split()
     parts = [" ".join(words[start : start + 304]) for start in (0, 300, 600)]
     docs = frame(spark, [*((None, part) for part in parts), (1, " ".join(words)), (2, None)])
-    groups = dict(fingerprints.merge_groups(fingerprints.sketch_documents(docs), ["doc_id"]).collect())
+    sketched = fingerprints.sketch_documents(docs)
+    groups = dict(fingerprints.merge_groups(sketched, ["doc_id"]).collect())
     merged = fingerprints.merge(*(sketch(F.lit(part)) for part in parts), F.lit(None))
     assert groups[None] == groups[1] == spark.range(1).select(merged).first()[0]
     assert len(groups[1]) == fingerprints.SKETCH_SIZE and groups[2] == []

@@ -17,7 +17,8 @@ from tests.support import dicts
 
 @pytest.fixture(scope="module")
 def library():
-    return sentencepiece.SentencePieceProcessor(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)))
+    path = Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
+    return sentencepiece.SentencePieceProcessor(str(path))
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +59,8 @@ def test_a_unigram_model_gets_its_best_score(longer, text):
 
     @functools.cache
     def best(rest: str) -> int:
-        return max((s + best(rest[len(p) :]) for p, s in scores.items() if rest.startswith(p)), default=0)
+        starts = filter(rest.startswith, scores)
+        return max((scores[piece] + best(rest[len(piece) :]) for piece in starts), default=0)
 
     (ids,) = encoded(pieces.Codec(model), text)
     assert "".join(model.pieces[number] for number in ids) == text

@@ -36,7 +36,7 @@ def test_gradients_equal_finite_differences():
 
 
 def test_attention_finds_the_one_bad_passage_from_document_labels(spark):
-    docs = [(n, f"{prose(n, 20 * (n % 9))} {SPAM * (n % 2)}{prose(-n, 200)}") for n in range(1, 120)]
+    docs = [(n, f"{prose(n, 20 * (n % 9))} {SPAM * (n % 2)}{prose(-n, 200)}") for n in range(120)]
     labels = labelled(spark, [(n, 1 - n % 2) for n, _ in docs])
     model = train_quality_model(frame(spark, docs), labels, max_docs=100)
     unseen = frame(spark, [(1, prose(500, 900)), (2, f"{prose(501, 900)} {SPAM}")])
@@ -49,8 +49,8 @@ def test_attention_finds_the_one_bad_passage_from_document_labels(spark):
 def test_odd_rows_and_labels(spark):
     outputs = ("score", "predicted", "n_passages", "key_passage")
     docs = corpus.with_clashes(frame(spark, odd_documents()), *outputs)
-    labels = labelled(spark, [(1, 0), (4, 1), (4, 0), (5, 1), (5, 1), (6, None), (None, 1), (99, 0)])
-    rows = dicts(score_quality(docs, train_quality_model(docs, labels)))
+    labels = [(1, 0), (4, 1), (4, 0), (5, 1), (5, 1), (6, None), (None, 1), (99, 0)]
+    rows = dicts(score_quality(docs, train_quality_model(docs, labelled(spark, labels))))
     assert len(rows) == len(odd_documents())
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5) for row in rows)
     texts = {row["text"] or "" for row in rows}
@@ -78,5 +78,6 @@ def test_held_out_labels_are_predicted_but_never_learned(spark, samples, tmp_pat
     for label in tested:
         label["quality"] = 1 - label["quality"]
     pq.write_table(pa.Table.from_pylist(labels), tmp_path / "labels.parquet")
-    pq.write_table(corpus.arrow_table(corpus.sample_documents(samples)), tmp_path / "documents.parquet")
+    documents = corpus.arrow_table(corpus.sample_documents(samples))
+    pq.write_table(documents, tmp_path / "documents.parquet")
     assert_same_rows(dicts(queries.quality_scores(spark, str(tmp_path))), rows)

@@ -74,11 +74,13 @@ def test_odd_rows(spark):
     docs = [*odd_documents(), (0, prose(9, 30_000) + " more"), (None, prose(6, 70)), (11, "ONE")]
     rows, expected = corpus.with_clashes(frame(spark, docs), "fingerprint"), by_brute_force(docs)
     found = dicts(near_duplicate_groups(rows))
-    assert_same_rows([r | {"fingerprint": f"{r['fingerprint'] % 2**64:016x}"} for r in found], expected)
+    in_hex = [row | {"fingerprint": f"{row['fingerprint'] % 2**64:016x}"} for row in found]
+    assert_same_rows(in_hex, expected)
 
     kept = drop_near_duplicates(rows)
     assert kept.columns == rows.columns
-    assert sorted((row["doc_id"] for row in dicts(kept)), key=str) == [-7, 0, 1, 10, 4, 5, 6, 6, None]
+    ids = [row["doc_id"] for row in dicts(kept)]
+    assert sorted(ids, key=str) == [-7, 0, 1, 10, 4, 5, 6, 6, None]
 
 
 def test_empty_table(spark):

@@ -10,7 +10,8 @@ from tests.llm.corpus import frame
 from tests.support import dicts
 
 # Made-up addresses.
-HOSTS = "com WWW.Example.COM a.www.example.com notexample.com example.com:80 x.net xnet É.net".split()
+HOSTS = "com WWW.Example.COM a.www.example.com notexample.com example.com:80".split()
+HOSTS += ["x.net", "xnet", "É.net"]
 HOSTS += ["", "casino.org", "occasinot.org", "ads-tracker.org", "u@example.com", "a\n.com"]
 TAILS = ["", "/", "/en", "/en/", "/EN/", "/es/1?x#y", "?/en/", "#/fr/", "/ads/x/Banner", "/a.com/"]
 
@@ -57,7 +58,7 @@ def test_odd_rules_and_rows(spark, rules):
 
 
 def test_a_rule_is_indexed_under_its_rarest_whole_token(spark, rules):
-    tokens = spark.createDataFrame([(t,) for t in ["", "", "", "org", "org", "a", "gif"]], ["token"])
+    tokens = spark.createDataFrame(zip(["", "", "", "org", "org", "a", "gif"]), ["token"])
     index = {row.rule: row.token for row in rule_index(rules, tokens).collect()}
     assert (index["a.org/pub"], index["/ads/*.gif"], index["*track*"]) == ("a", "ads", "")
 
@@ -71,6 +72,7 @@ def test_no_pages_and_no_rules(spark, rules):
 def test_query_matches_its_sql(spark, samples, tmp_path):
     urls = [f"https://{host}{tail}" for host, tail in itertools.product(HOSTS, TAILS)]
     urls += [None, "", "example.com/en/", "a?b://x.net/fr/://y", urls[13]]
-    pq.write_table(corpus.arrow_table(enumerate(urls), "page_id", "url"), tmp_path / "pages.parquet")
+    pages = corpus.arrow_table(enumerate(urls), "page_id", "url")
+    pq.write_table(pages, tmp_path / "pages.parquet")
     for folder in (samples, tmp_path):
         corpus.assert_matches_its_sql(spark, queries.url_verdicts, folder)
