@@ -26,8 +26,11 @@ def sketch(text: Column, k: int = SKETCH_SIZE, shingle: int = SHINGLE_WORDS) ->
     """
 
     def least_hashes(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle + 1, F.lit(1)))
-        hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, shingle)))
+        def shingle_hash(start: Column) -> Column:
+            return F.xxhash64(*(F.get(words, start + step) for step in range(shingle)))
+
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle, F.lit(0)))
+        hashes = F.transform(starts, shingle_hash)
         return F.when(F.size(words) > 0, _least(hashes, k))
 
     return _or_empty(_let(F.array_remove(F.split(F.lower(text), r"\s+"), ""), least_hashes))
