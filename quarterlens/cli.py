@@ -34,22 +34,22 @@ def _reading(job: Callable[..., Outcome], *tables: str) -> Job:
 
 def _loading(job: Callable[[Warehouse, Delivery], Outcome], table: str) -> Job:
     return lambda spark, source, output: job(
-        Warehouse(spark, output, source), Delivery.read(spark, source, table)
+        Warehouse.continuing(spark, output, source), Delivery.read(spark, source, table)
     )
 
 
 def _delete_inactive(spark: SparkSession, source: str, output: str) -> Outcome:
     registry = read_delivery(spark, source, "registry_rows")
-    return loading.delete_inactive(Warehouse(spark, output, source), registry)
+    return loading.delete_inactive(Warehouse.continuing(spark, output, source), registry)
 
 
 def _load_registry_files(spark: SparkSession, source: str, output: str) -> Outcome:
     files = read_tables(spark, source, "registry_files")
-    return loading.load_registry_files(Warehouse(spark, output, source), *files)
+    return loading.load_registry_files(Warehouse.continuing(spark, output, source), *files)
 
 
 def _merge_delivery(spark: SparkSession, source: str, output: str) -> Outcome:
-    return loading.merge_delivery(Warehouse(spark, output, source), source)
+    return loading.merge_delivery(Warehouse.continuing(spark, output, source), source)
 
 
 JOBS: dict[str, Job] = {

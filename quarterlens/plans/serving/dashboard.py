@@ -12,6 +12,7 @@ from quarterlens.operators.joins import skew_join
 from quarterlens.operators.ordering import number_all
 from quarterlens.schemas import STORED_TABLES
 from quarterlens.sources.tables import read_tables
+from quarterlens.sources.warehouse import Warehouse
 
 # Up to this depth a page is a top-k; deeper ones would gather too many rows in one task.
 SHALLOW_ROWS = 10_000
@@ -36,7 +37,12 @@ class Dashboard:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Dashboard":
-        return cls(*read_tables(spark, folder, *STORED_TABLES))
+        """The tables in one state. If a load completes meanwhile, they are opened again."""
+        warehouse = Warehouse(spark, folder)
+        while True:
+            state, tables = warehouse.state(), read_tables(spark, folder, *STORED_TABLES)
+            if warehouse.state() == state:
+                return cls(*tables)
 
     def listing(
         self,

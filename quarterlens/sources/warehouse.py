@@ -29,6 +29,20 @@ class Warehouse:
         """A working copy, in the shared scratch folder, of the stored tables in ``base``."""
         return cls(spark, scratch_folder(spark, "warehouse"), base)
 
+    @classmethod
+    def continuing(cls, spark: SparkSession, path: str, base: str) -> "Warehouse":
+        """The tables in ``path``. One that is only in ``base`` is copied over first, so that
+        readers of ``path`` find all of it."""
+        own, based = cls(spark, path), cls(spark, path, base)
+        for name, table in based.tables.items():
+            if table.live_paths() != own.tables[name].live_paths():
+                table.compact()
+        return own
+
+    def state(self) -> list[list[str]]:
+        """The live folders of all tables, which change with every completed write."""
+        return [table.live_paths() for table in self.tables.values()]
+
     def recreate(self) -> None:
         """Drop and create the tables; children first, so that a stop orphans no expense."""
         for table in (self.totals, self.expenses, self.operators):

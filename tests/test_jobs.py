@@ -124,6 +124,13 @@ def test_a_load_builds_on_the_stored_tables_and_readers_see_it(
     assert_same_rows(dicts(stored.select(shared)), expected)
 
 
+def test_a_load_into_another_folder_leaves_whole_tables_there(spark, awkward, tmp_path):
+    assert cli.main(["run", "load-expenses", "--input", awkward, "--output", str(tmp_path)]) == 0
+    for table, query in (("expenses", "load_expenses"), ("operators", "insert_missing_operators")):
+        expected = run_sql(awkward, sql_for(QUERIES[query]))
+        assert read_table(spark, str(tmp_path), table).count() == len(expected)
+
+
 def test_a_written_file_takes_the_place_of_the_delivered_table(spark, three_quarters):
     write_tables(three_quarters, {"consolidated_rows": [{"row_id": 1, "cnpj": "stale"}]})
     folder = ["--input", three_quarters, "--output", three_quarters]
