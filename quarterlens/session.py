@@ -71,13 +71,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Ahead of costly per-row work, give a scan that would not fill the cluster to all cores.
+    """Ahead of costly per-row work, give an input that would not fill the cluster to all cores.
 
-    ``rows`` are read from files or materialized. If they already have a partition for every core,
-    they are left as they are.
+    Rows that are scanned, from files or a checkpoint, by a task for every core are left as they
+    are. Only the scans are asked: asking ``rows`` itself would run its joins and shuffles.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *keys)
+    scans = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    tasks = max(scans.apply(at).execute().getNumPartitions() for at in range(scans.size()))
+    return rows if tasks >= cores else rows.repartition(cores, *keys)
 
 
 def small_frame(
