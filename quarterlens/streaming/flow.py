@@ -50,7 +50,8 @@ class Flow:
     @classmethod
     def upserting(cls, aggregate: DataFrame, keys: list[str], output: str, name: str) -> "Flow":
         """Mirror a streaming aggregate in a table, replacing the keys that each batch changes."""
-        table = KeyedTable(aggregate.sparkSession, f"{output}/{name}", aggregate.schema, keys)
+        schema = aggregate.schema.toNullable()
+        table = KeyedTable(aggregate.sparkSession, f"{output}/{name}", schema, keys)
         return cls(aggregate, table.append, table, output)
 
     def catch_up(self) -> DataFrame:

@@ -10,7 +10,7 @@ from quarterlens import cli
 from quarterlens.crosscheck import sql_for
 from quarterlens.plans.loading.queries import quarantine_expense_rows
 from quarterlens.sources.tables import read_tables
-from quarterlens.sources.versioned import Versions
+from quarterlens.sources.versioned import GrowingTable, Versions
 from quarterlens.streaming import jobs, queries
 from quarterlens.streaming.flow import arriving
 from tests.intake_model import IntakeModel
@@ -27,6 +27,12 @@ from tests.support import (
 )
 
 
+@pytest.fixture(autouse=True)
+def early_merges(monkeypatch):
+    """Let even three batches reach a merge of versions."""
+    monkeypatch.setattr(GrowingTable, "MERGE_AT", 3)
+
+
 def stream_roughly(spark, name: str, tables: str, work: Path, last_written: str):
     """Deliver a table shuffled, in three files, to a job that is stopped twice along the way."""
     job, table, *fixed = cli.STREAMS[name]
