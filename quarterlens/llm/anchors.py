@@ -1,7 +1,8 @@
 """Anchors: for each window of a text, a part of it that is picked by the window's bytes alone.
 
 Equal windows thus have equal anchors, wherever they stand. Neighbouring windows mostly pick the
-same place, so a text has far fewer anchors than windows: one in 65 for windows of 200 bytes.
+same place, so a text has far fewer anchors than windows: with the shortest anchors, one in 65 for
+windows of 200 bytes. Longer anchors tell windows apart better, but there are more of them.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ _PLACE = np.uint64((1 << 24) - 1)
 
 
 class Anchors(NamedTuple):
-    """In text ``row``, the windows that start in ``first:end`` pick ``anchor``, at so many places."""
+    """In text ``row``, the windows starting in ``first:end`` pick ``anchor``, at so many places."""
 
     row: np.ndarray
     first: np.ndarray
@@ -27,8 +28,14 @@ class Anchors(NamedTuple):
     places: np.ndarray
 
 
-def find_anchors(texts: Texts, window: int, whole: bool) -> Iterator[Anchors]:
-    """Hash half of each window, or with ``whole`` all of it."""
+def anchor_lengths(window: int) -> list[int]:
+    """Half a window, most of it, and all of it."""
+    spare = window - GRAM
+    return sorted({GRAM + spare // 2, window - spare // 12, window})
+
+
+def find_anchors(texts: Texts, window: int, length: int) -> Iterator[Anchors]:
+    """The anchors of one of the `anchor_lengths`, hashed."""
     count = len(texts.data) - window + 1
     if count <= 0:
         return
@@ -37,10 +44,7 @@ def find_anchors(texts: Texts, window: int, whole: bool) -> Iterator[Anchors]:
     text_edges = np.concatenate([texts.bounds, last_windows + 1])
     for start in range(0, count, _BLOCK):
         stop = min(start + _BLOCK, count)
-        if whole:
-            picked, length = np.arange(start, stop), window
-        else:
-            picked, length = _half_windows(grams, start, stop, window)
+        picked = _pick(grams, start, stop, window, length)
         changes = is_first(picked)
         changes[text_edges[(start <= text_edges) & (text_edges < stop)] - start] = True
         first = start + np.flatnonzero(changes)
@@ -53,21 +57,24 @@ def find_anchors(texts: Texts, window: int, whole: bool) -> Iterator[Anchors]:
             # A periodic text picks one anchor again and again; it is listed once.
             opens = np.flatnonzero(is_first(hashes, row))
             closes, base = np.append(opens[1:], len(row)), texts.bounds[row[opens]]
-            yield Anchors(
-                row[opens], first[opens] - base, end[closes - 1] - base, hashes[opens], closes - opens
-            )
+            first, end = first[opens] - base, end[closes - 1] - base
+            yield Anchors(row[opens], first, end, hashes[opens], closes - opens)
+
 
+def _pick(grams: np.ndarray, start: int, stop: int, window: int, length: int) -> np.ndarray:
+    """Where each window's anchor starts: at the gram of least hash that leaves room for it.
 
-def _half_windows(grams: np.ndarray, start: int, stop: int, window: int) -> tuple[np.ndarray, int]:
-    """Pick the half window that begins, or else ends, with the window's gram of least hash."""
-    width, slack = window - GRAM + 1, (window - GRAM) // 2
+    Half a window can also end at any later gram, so for that length all grams compete.
+    """
+    slack = window - length
+    width = window - GRAM + 1 if 2 * length <= window + GRAM else slack + 1
     held = grams[start : stop + width - 1]
     least, covered = mix(held, 0) & ~_PLACE | np.arange(len(held), dtype=np.uint64), 1
     while covered < width:
         step = min(covered, width - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
     place = (least & _PLACE).view(np.int64)
-    return start + place - slack * (place - np.arange(stop - start) > slack), GRAM + slack
+    return start + place - (length - GRAM) * (place - np.arange(stop - start) > slack)
 
 
 def _hashes(grams: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:

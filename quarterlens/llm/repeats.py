@@ -11,11 +11,12 @@ windows always meet:
    window's length.
 
 An anchor in boilerplate could draw a third of the corpus into one shard. The pieces around such
-crowded anchors are therefore dealt out a second time, with whole windows as anchors. That parts
-them by their differing surroundings. Hashes only decide where bytes are compared.
+crowded anchors are therefore dealt out again with longer anchors, at last whole windows. That parts
+them by their differing surroundings. Anchors only decide where bytes are compared.
 """
 
 import itertools
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 from operator import itemgetter
@@ -25,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterlens.llm.anchors import GRAM, find_anchors
+from quarterlens.llm.anchors import GRAM, anchor_lengths, find_anchors
 from quarterlens.llm.frames import attach, bytes_of, digest, document_key, store
 from quarterlens.llm.induced_sorting import Spill, suffix_array
 from quarterlens.llm.texts import Texts, bounds_of, chunks, is_first, merged
@@ -70,20 +71,20 @@ def remove_repeats(
     sort = partial(_sort_shards, window=window, shard_bytes=shard_bytes, spill=spill)
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def repeated_starts(texts: DataFrame, whole: bool) -> DataFrame:
-        pieces = _deal(texts, window, whole, crowd)
+    def repeated_starts(texts: DataFrame, length: int, *longer: int) -> DataFrame:
+        pieces = _deal(texts, window, length, crowd if longer else math.inf)
         distinct = pieces.groupBy("shard", "key", "content").agg(F.sum("copies").alias("copies"))
         # Sorting costs far more per byte than Spark expects, so it must not merge these tasks.
         shards = distinct.where(F.col("shard") != _CROWDED).repartition(tasks, "shard")
         found = shards.sortWithinPartitions("shard").mapInArrow(sort, _STARTS)
-        if not whole and not pieces.where(F.col("shard") == _CROWDED).isEmpty():
+        if longer and not pieces.where(F.col("shard") == _CROWDED).isEmpty():
             crowded = store(distinct.where(F.col("shard") == _CROWDED).drop("shard"))
-            found = found.unionByName(repeated_starts(crowded, whole=True))
+            found = found.unionByName(repeated_starts(crowded, *longer))
         placed = skew_join(pieces.select("parent", "offset", "key"), found, "key")
         return placed.selectExpr("parent AS key", "offset + first AS first", "offset + end AS end")
 
     span = F.struct(F.col("first").alias("start"), (F.col("end") + window - 1).alias("end"))
-    spans = repeated_starts(texts, whole=False).groupBy("key").agg(F.collect_set(span))
+    spans = repeated_starts(texts, *anchor_lengths(window)).groupBy("key").agg(F.collect_set(span))
     marked = attach(docs, key, store(spans.toDF("key", "removed_spans")))
     cut = F.arrow_udf(_cut_out, _CUT)(bytes_of(text_col), "removed_spans")
     return marked.withColumns(
@@ -91,28 +92,30 @@ def remove_repeats(
     )
 
 
-def _deal(texts: DataFrame, window: int, whole: bool, crowd: int) -> DataFrame:
+def _deal(texts: DataFrame, window: int, length: int, crowd: float) -> DataFrame:
     """The pieces of ``texts`` that may hold repeated windows, each with its shard."""
-    anchors = store(texts.mapInArrow(partial(_list_anchors, window=window, whole=whole), _ANCHORS))
+    list_anchors = partial(_list_anchors, window=window, length=length)
+    anchors = store(texts.mapInArrow(list_anchors, _ANCHORS))
     home = F.shiftrightunsigned(F.xxhash64("key", F.floor(F.col("first") / _HOME_BYTES)), 1)
-    shard = F.min(home) if whole else F.when(F.count("*") > crowd, _CROWDED).otherwise(F.min(home))
+    shard = F.when(F.count("*") > crowd, _CROWDED).otherwise(F.min(home))
     shared = anchors.groupBy("anchor").agg(shard.alias("shard"), F.sum("occurrences").alias("n"))
     routes = store(
         skew_join(anchors, store(shared.where("n > 1").drop("n")), "anchor")
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("first", "end", "shard"))).alias("routes"))
     )
-    pieces = skew_join(texts, routes, "key").mapInArrow(partial(_cut_pieces, window=window), _PIECES)
+    cut_pieces = partial(_cut_pieces, window=window)
+    pieces = skew_join(texts, routes, "key").mapInArrow(cut_pieces, _PIECES)
     return store(pieces.withColumn("key", digest(F.col("content"))))
 
 
 def _list_anchors(
-    batches: Iterable[pa.RecordBatch], window: int, whole: bool
+    batches: Iterable[pa.RecordBatch], window: int, length: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in chunks(batch["content"]):
             texts = batch[part]
-            for found in find_anchors(Texts.of(texts["content"]), window, whole):
+            for found in find_anchors(Texts.of(texts["content"]), window, length):
                 yield pa.record_batch(
                     {
                         "key": texts["key"].take(found.row),

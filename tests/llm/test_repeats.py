@@ -92,15 +92,15 @@ def test_patchwork_over_many_shards_on_disk(spark, window, crowd):
     rng = random.Random(window)
     patches = [prose(seed, rng.randint(1, 25)) for seed in range(40)] + ["ab" * 40, "é" * 50]
     docs = [(number, "".join(rng.choices(patches, k=rng.randint(0, 4)))) for number in range(60)]
-    found = remove_repeats(frame(spark, docs), window, shard_bytes=1, crowd=crowd, spill=Spill(64, 64))
-    assert_exact(dicts(found), docs, window)
+    tiny = {"shard_bytes": 1, "crowd": crowd, "spill": Spill(64, 64)}
+    assert_exact(dicts(remove_repeats(frame(spark, docs), window, **tiny)), docs, window)
 
 
 def test_boilerplate_in_every_document_is_spread_over_shards(spark):
     banner = prose(0, 40)
-    docs = frame(spark, [(n, f"{prose(n, 20)} {banner} {prose(-n - 999, 20)}") for n in range(1, 900)])
-    texts = docs.selectExpr("binary(string(doc_id)) AS key", "binary(text) AS content", "1L AS copies")
-    pieces = repeats._deal(texts, window=200, whole=True, crowd=0).dropDuplicates(["key"])
+    docs = frame(spark, [(n, f"{prose(n, 20)} {banner} {prose(n + 999, 20)}") for n in range(900)])
+    texts = docs.selectExpr("binary(string(doc_id)) key", "binary(text) content", "1L copies")
+    pieces = repeats._deal(texts, window=200, length=200, crowd=900).dropDuplicates(["key"])
     largest = pieces.groupBy("shard").count().agg(F.max("count")).first()[0]
     assert largest < 900 / 5
 
