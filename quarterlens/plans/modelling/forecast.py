@@ -14,6 +14,8 @@ from quarterlens.reporting import Outcome, log_report, materialize_and_count
 # Log ratios beyond this are unit errors or upheavals rather than growth, and are cut back to it.
 _MAX_LOG_RATIO = 0.35
 _TREND_YEARS = 3
+# Within one year, growth cannot be told from the seasons. This share of a rise counts as growth.
+_DRIFT_CREDIT = 0.2
 
 
 def forecast_half_year(expenses: DataFrame, base_year: int) -> Outcome:
@@ -101,4 +103,4 @@ def _fit(examples: DataFrame, count: int) -> Column:
 def _pooled_growth(features: DataFrame) -> Column:
     """A year's log growth, from the median rise of the spending rate within years."""
     [median] = features.agg(F.median(F.round("drift", 4))).first()
-    return _limited(F.lit(median or 0.0))
+    return F.lit(_DRIFT_CREDIT * (median or 0.0))

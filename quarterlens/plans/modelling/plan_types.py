@@ -1,8 +1,7 @@
 """Suggesting an operator's plan type from the words of its name and its state."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +10,9 @@ from quarterlens.reporting import Outcome, log_report, materialize_and_count
 
 # Every word is hashed to one of these, so the model has a fixed size and no word is left out.
 _WORD_BUCKETS = 1 << 18
-# Added to every bucket. It is small because nearly all of them are empty for any one plan type.
-_SMOOTHING = 0.003
+# Each word is taken to occur this often more, spread like the plan types themselves. A rare word,
+# mostly a proper name, therefore says little without being ignored.
+_SMOOTHING = 4.0
 
 
 def infer_plan_types(operators: DataFrame) -> Outcome:
@@ -50,9 +50,13 @@ def _words() -> Column:
 
 
 def _predict(train: DataFrame, rows: DataFrame) -> DataFrame:
+    """Plan types weigh the same while words are counted; thresholds then restore their priors."""
+    labels, sizes = zip(*sorted(train.groupBy("modalidade").count().collect()))
+    rarities = [sum(sizes) / size for size in sizes]
+    label = F.array_position(F.lit(list(labels)), F.col("modalidade")) - 1
+    examples = train.withColumns({"label": label, "weight": F.lit(rarities)[label]})
     words = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS)
-    labels = StringIndexer(inputCol="modalidade", outputCol="label")
-    pipeline = Pipeline(stages=[labels, words, NaiveBayes(smoothing=_SMOOTHING)])
-    labels, words, classifier = pipeline.fit(train).stages
-    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels)
-    return names.transform(classifier.transform(words.transform(rows)))
+    learner = NaiveBayes(smoothing=_SMOOTHING, weightCol="weight", thresholds=rarities)
+    predicted = learner.fit(words.transform(examples)).transform(words.transform(rows))
+    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(labels))
+    return names.transform(predicted)

@@ -136,8 +136,11 @@ def test_broken_histories_get_finite_positive_forecasts(spark, awkward):
     assert all(0 < row["predicted"] < math.inf for row in rows)
 
 
-@pytest.mark.parametrize(("first_year", "model"), [(2023, "regression"), (2024, "pooled growth")])
-def test_a_few_short_histories_still_give_a_fitted_growth(spark, first_year, model):
+@pytest.mark.parametrize(
+    ("first_year", "model", "growth"),
+    [(2023, "regression", 1.2), (2024, "pooled growth", 1.2**forecast._DRIFT_CREDIT)],
+)
+def test_a_few_short_histories_still_give_a_fitted_growth(spark, first_year, model, growth):
     def filed(operator: int, year: int, quarter: int) -> dict:
         spent = sum(operator * 10**6 * 1.2 ** (year - 2024 + past / 4) for past in range(quarter))
         period = {"ano": year, "trimestre": quarter}
@@ -147,7 +150,7 @@ def test_a_few_short_histories_still_give_a_fitted_growth(spark, first_year, mod
     expenses = small_frame(spark, list(itertools.starmap(filed, periods)), schemas.EXPENSES)
     outcome = forecast.forecast_half_year(expenses, 2024)
     growths = [row.predicted / float(row.baseline) for row in outcome.rows.collect()]
-    assert outcome.report["model"] == model and growths == pytest.approx([1.2] * 5, rel=0.02)
+    assert outcome.report["model"] == model and growths == pytest.approx([growth] * 5, rel=0.02)
 
 
 def test_one_rare_word_among_very_many_decides_a_plan_type(spark):
