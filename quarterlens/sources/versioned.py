@@ -107,7 +107,7 @@ class Table:
         sort_by: Sequence[str] = (),
         partner: Versions | None = None,
     ):
-        self.spark, self.schema = spark, schema
+        self.spark, self.schema = spark, schema.toNullable()
         self._origin, self._sort_by = origin, sort_by
         self.versions = Versions(spark, path, partner)
 
