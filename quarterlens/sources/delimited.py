@@ -27,7 +27,7 @@ def record_runs(text: IO[str], delimiter: str, size: int) -> Iterator[list[str]]
     unfinished = ""
     while more := text.read(max(size, len(unfinished))) + text.readline():
         lines = unfinished + more
-        if '"' in lines:
+        if _may_end_in_quotes(lines, delimiter):
             records = record.findall(lines)
         else:
             records = list(filter(None, lines.replace("\r\n", "\n").split("\n")))
@@ -39,6 +39,12 @@ def record_runs(text: IO[str], delimiter: str, size: int) -> Iterator[list[str]]
         yield [unfinished]
 
 
+def _may_end_in_quotes(lines: str, delimiter: str) -> bool:
+    """A line can only do so if its last undoubled quote stands where a field may start."""
+    backwards = "\n" + lines.replace('""', "")[::-1] + "\n" if '"' in lines else ""
+    return bool(re.search(f'\\n[^"\\n]*+"[{re.escape(delimiter)}\\n]', backwards))
+
+
 def header_of(text: IO[str], delimiter: str) -> list[str]:
     """The fields of the first record; none if there is no record."""
     mark = re.escape(delimiter)
@@ -53,21 +59,22 @@ def as_record(fields: Iterable[str], delimiter: str) -> str:
 
 
 def split_record(record: Column, delimiter: Column) -> Column:
-    """A record's fields, still with their quotes."""
-    mark = F.concat(F.lit("\\"), delimiter)
+    """A record's fields. Most have no quotes or needless ones around all, and need no pattern."""
+    quote, mark = F.lit('"'), F.concat(F.lit("\\"), delimiter)
+    bare = F.replace(record, quote)
+    requoted = F.concat(quote, F.replace(bare, delimiter, F.concat(quote, delimiter, quote)), quote)
+    is_plain = ~record.contains(quote) | (record == requoted)
     field = F.concat(mark, F.lit(f'((?:"{_INSIDE}"?)?+[^'), mark, F.lit("]*+)"))
-    with_quotes = F.regexp_extract_all(F.concat(delimiter, record), field, 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, mark, -1))
+    written = F.regexp_extract_all(F.concat(delimiter, record), field, 1)
+    return F.when(is_plain, F.split(bare, mark, -1)).otherwise(F.transform(written, _unquoted))
 
 
 def field_at(fields: Column, place: Column) -> Column:
-    """The value of the field at ``place``; null if it is empty or the record is too short."""
-    field = F.try_element_at(fields, place)
+    """A record's field at ``place``; null if it is empty or the record is too short."""
+    return F.nullif(F.try_element_at(fields, place), F.lit(""))
+
+
+def _unquoted(field: Column) -> Column:
     inside = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
-    between = F.substring(field, 2, F.length(field) - 2)
-    return (
-        F.when(field.isin("", '"', '""'), None)
-        .when(field.isNull() | ~field.startswith('"'), field)
-        .when(field.endswith('"') & ~between.contains('"'), between)
-        .otherwise(F.concat(inside, F.regexp_extract(field, _QUOTED, 2)))
-    )
+    value = F.concat(inside, F.regexp_extract(field, _QUOTED, 2))
+    return F.when(field.startswith('"'), value).otherwise(field)
