@@ -6,8 +6,11 @@ from some segment on every chain of ``l`` of the ``m`` segments differs in at mo
 others serve as a bucket key: 32 bits at distance 3, where plain pigeonholing gives 16. The longer
 chains then prune each bucket's candidates before the full Hamming check.
 
-Copies are searched once, as one fingerprint. A bucket of more than a tile is cut into tiles that
-different tasks compare, and tasks pass on only enough links to keep their groups connected.
+Copies are searched once, as one fingerprint. A cloud of near copies can still crowd a bucket, so
+the bits that its key leaves open are laid in a ring of their own, whose keys part it again. At
+distance 3 that leaves 16 bits open: no bucket exceeds 65,536 fingerprints, however large the cloud.
+A bucket of more than a tile is cut into tiles that different tasks compare, and tasks pass on only
+enough links to keep their groups connected.
 """
 
 import itertools
@@ -23,10 +26,9 @@ from pyspark.sql import functions as F
 from quarterlens.llm.frames import bytes_of, column, document_key, per_chunk, store
 from quarterlens.llm.texts import is_first
 from quarterlens.operators.identity import connected_components, spanning_stars
-from quarterlens.operators.joins import lookup_join, skew_join, unused_name
+from quarterlens.operators.joins import Lookup, skew_join, unused_name
 
 SEGMENTS = 8
-SEGMENT_BITS = 64 // SEGMENTS
 
 _SHINGLES_AT_ONCE = 1 << 15
 
@@ -43,15 +45,23 @@ class Ring:
         self.keyed = max(length for length, budget in enumerate(self.budgets) if budget <= 1)
         free = [place for place in range(self.keyed) if self.budgets[place + 1]] or [None]
         keys = list(itertools.product(range(SEGMENTS), free))
-        self.masks = [self._mask(start, {*range(self.keyed)} - {place}) for start, place in keys]
+        self._keys = [(start, {*range(self.keyed)} - {place}) for start, place in keys]
+        self.masks = self.finer_masks(0)
         self._chains = np.array(
             [[self._mask(start, range(length)) for start, _ in keys] for length in range(SEGMENTS)]
         ).view(np.uint64)
 
+    def finer_masks(self, equal: int) -> list[int]:
+        """Close fingerprints that agree in the bits of ``equal`` agree in one of these masks."""
+        return [equal | self._mask(start, places, equal) for start, places in self._keys]
+
     @staticmethod
-    def _mask(start: int, places: Iterable[int]) -> int:
-        segment = (1 << SEGMENT_BITS) - 1
-        bits = sum(segment << (start + place) % SEGMENTS * SEGMENT_BITS for place in places)
+    def _mask(start: int, places: Iterable[int], equal: int = 0) -> int:
+        """These segments, counted from ``start``, of the ring of all bits outside ``equal``."""
+        ring = [1 << bit for bit in range(64) if not equal >> bit & 1]
+        width = len(ring) // SEGMENTS
+        firsts = ((start + place) % SEGMENTS * width for place in places)
+        bits = sum(sum(ring[first : first + width]) for first in firsts)
         return bits - (bits >> 63 << 64)
 
     def close(self, differences: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -136,28 +146,49 @@ def drop_near_duplicates(
 def link_fingerprints(fingerprints: DataFrame, distance: int, tile: int = 1024) -> DataFrame:
     """Edges (``node``, ``parent``) that connect the same ``fingerprint`` values as all links do."""
     ring = Ring(distance)
-    masks = F.array(*(F.lit(mask).cast("long") for mask in ring.masks))
-    entries = (
-        fingerprints.select("fingerprint")
-        .distinct()
-        .select("fingerprint", F.posexplode(masks).alias("key", "mask"))
-        .select("fingerprint", "key", F.expr("fingerprint & mask").alias("bucket"))
-    )
-    sizes = entries.groupBy("key", "bucket").agg(F.ceil(F.count("*") / tile).alias("tiles"))
-    sized = lookup_join(entries, sizes.where("tiles > 1"), ["key", "bucket"], "left")
-
     # Every two tiles of a bucket meet once, which also compares each tile with itself.
-    tiles = F.coalesce("tiles", F.lit(1))
-    own = F.pmod(F.xxhash64("fingerprint"), tiles)
-    others = F.array_remove(F.sequence(F.lit(0), tiles - 1), own)
+    own = F.pmod(F.xxhash64("fingerprint"), "tiles")
+    others = F.array_remove(F.sequence(F.lit(0), F.col("tiles") - 1), own)
     meetings = F.transform(others, lambda other: F.sort_array(F.array(own, other)))
-    placed = sized.withColumn("meeting", F.explode_outer(meetings)).select(
-        F.xxhash64("key", "bucket", "meeting").alias("cell"), "key", "fingerprint"
+    placed = (
+        fill_buckets(fingerprints, ring, tile)
+        .withColumn("meeting", F.explode_outer(meetings))
+        .select(F.xxhash64("bucket", "meeting").alias("cell"), "key", "fingerprint")
     )
     ordered = placed.repartition("cell").sortWithinPartitions("cell")
     return ordered.mapInArrow(partial(_link_cells, ring=ring), "node long, parent long")
 
 
+def fill_buckets(fingerprints: DataFrame, ring: Ring, tile: int) -> DataFrame:
+    """Each distinct ``fingerprint`` in each ``bucket`` it is sought in, with ``key`` and ``tiles``.
+
+    A bucket is parted by finer keys where that takes fewer copies of it than its tiles would.
+    """
+    keyed = F.posexplode(_longs(ring.masks)).alias("key", "mask")
+    entries = fingerprints.select("fingerprint").distinct().select("fingerprint", keyed)
+    sized, most_tiles = _sized(entries, tile)
+    if most_tiles <= len(ring.masks):
+        return sized
+    is_crowded = F.col("tiles") > len(ring.masks)
+    finer = F.array(*(_longs(ring.finer_masks(mask)) for mask in ring.masks))[F.col("key")]
+    crowded = store(sized.where(is_crowded).select("fingerprint", "key"))
+    parted, _ = _sized(crowded.withColumn("mask", F.explode(finer)), tile)
+    return sized.where(~is_crowded).unionByName(parted)
+
+
+def _sized(entries: DataFrame, tile: int) -> tuple[DataFrame, int]:
+    """The entries with their ``bucket`` and its ``tiles``, and the most tiles that any has."""
+    bucket = F.xxhash64("key", "mask", F.expr("fingerprint & mask")).alias("bucket")
+    placed = entries.select(bucket, "key", "fingerprint")
+    sizes = placed.groupBy("bucket").agg(F.ceil(F.count("*") / tile).alias("tiles"))
+    large = Lookup.of(sizes.where("tiles > 1"), most=F.max("tiles"))
+    return large.join_to(placed, "bucket", "left").fillna({"tiles": 1}), large.figures["most"] or 1
+
+
+def _longs(values: Iterable[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
+
+
 def _members(docs: DataFrame, shingle: int, distance: int, id_col: str, text_col: str) -> DataFrame:
     """Each row's id, key and fingerprint, and the least fingerprint of its group as ``root``."""
     signed = docs.select(column(id_col), document_key(id_col, text_col), simhash(text_col, shingle))

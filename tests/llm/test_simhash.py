@@ -10,6 +10,7 @@ from quarterlens.llm import queries
 from quarterlens.llm.simhash import (
     Ring,
     drop_near_duplicates,
+    fill_buckets,
     link_fingerprints,
     near_duplicate_groups,
 )
@@ -55,6 +56,37 @@ def test_every_spread_of_differing_bits_passes_some_key_and_its_chains(distance)
         assert len(ring.close(np.full(len(keys), difference, np.uint64), keys))
 
 
+@pytest.mark.parametrize("distance", range(1, 8))
+def test_bits_that_differ_outside_a_key_spare_one_of_its_finer_keys(distance):
+    ring, rng = Ring(distance), random.Random(distance)
+    for mask in ring.masks:
+        finer = ring.finer_masks(mask)
+        outside = [1 << bit for bit in range(64) if not mask >> bit & 1]
+        for _ in range(300):
+            difference = sum(rng.sample(outside, distance))
+            assert any(not key & difference for key in finer)
+
+
+def test_finer_keys_leave_16_bits_open_at_distance_3():
+    ring = Ring(3)
+    finer = [key for mask in ring.masks for key in ring.finer_masks(mask)]
+    assert {(~key % 2**64).bit_count() for key in finer} == {16}
+
+
+def test_a_crowded_bucket_is_parted_and_loses_no_link(spark):
+    ring, rng, tile = Ring(3), random.Random(0), 8
+    outside = [1 << bit for bit in range(63) if not ring.masks[0] >> bit & 1]
+    values = {-1 ^ sum(rng.sample(outside, rng.randint(3, 7))) for _ in range(600)}
+    rows = spark.createDataFrame([(value,) for value in values], "fingerprint long")
+    sizes = fill_buckets(rows, ring, tile).where("key = 0").groupBy("bucket").count()
+    assert max(row["count"] for row in sizes.collect()) < len(values) / 5
+
+    roots = dict(connected_components(link_fingerprints(rows, 3, tile)).collect())
+    expected = {value: min(group) for value, group in groups_of(values, 3).items()}
+    assert 50 < len(set(expected.values())) < len(values) - 50
+    assert {value: roots.get(value, value) for value in values} == expected
+
+
 @pytest.mark.parametrize("distance, tile", [(3, 4), (5, 1024)])
 def test_clouds_of_close_fingerprints_lose_no_link(spark, distance, tile):
     rng = random.Random(distance)
