@@ -44,15 +44,21 @@ def shard_of(key: Column, weights: Weights) -> Column:
 def assign_shards(rows: DataFrame, weights: Weights, key_col: str = "doc_id") -> DataFrame:
     """Add each row's ``shard``, and its ``slot`` there: gapless from 0, in a stable random order.
 
-    Rows with equal keys, null included, share a shard and get neighbouring slots. No shard is
-    ever held by one task. Texts play no part, so null, empty and long ones are nothing special.
+    Rows with equal keys, null included, share a shard and get neighbouring slots. No shard, key
+    or repeated row is gathered in one task. Texts play no part, so null, empty and long ones are
+    nothing special.
     """
     key = column(key_col)
     kept = [name for name in rows.columns if name.lower() not in ("shard", "slot")]
     row = F.struct(*map(column, kept))
-    # The hash of the whole row orders equal keys, and lets a hot key span many tasks.
+    # A hot key must span many tasks. Its rows are ordered by their hash, and exact copies, which
+    # can swap slots unnoticed, by the partition that they come from.
     hashable = [column(name) for name, kind in rows.dtypes if "map<" not in kind]
-    order = {"draw": F.xxhash64(key.cast("string")), "tie": F.xxhash64(*hashable)}
+    order = {
+        "draw": F.xxhash64(key.cast("string")),
+        "tie": F.xxhash64(*hashable),
+        "origin": F.spark_partition_id(),
+    }
     dealt = rows.select(row, shard_of(key, weights), *order.values()).toDF("row", "shard", *order)
     numbered = number_by_slices(dealt, ["shard"], list(order), "position")
     return numbered.select("row.*", "shard", (F.col("position") - 1).alias("slot"))

@@ -9,7 +9,7 @@ from quarterlens.llm import queries
 from quarterlens.llm.sharding import assign_shards, shard_of, write_shards
 from tests.llm import corpus
 from tests.llm.corpus import frame, odd_documents
-from tests.support import dicts
+from tests.support import dicts, settings
 
 KEYS = 40_000
 
@@ -56,6 +56,14 @@ def test_odd_rows_get_the_same_places_in_any_partitioning(spark):
     assert assign_shards(frame(spark, []), 3).collect() == []
 
 
+def test_copies_of_one_row_are_numbered_by_many_tasks(spark):
+    copies = spark.range(8000, numPartitions=8).select((F.col("id") * 0).alias("doc_id"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = dicts(assign_shards(copies, 3).withColumn("task", F.spark_partition_id()))
+    assert len(rows) == 8000 and max(Counter(row["task"] for row in rows).values()) <= 3000
+    assert_gapless(rows)
+
+
 def test_written_shards_are_in_slot_order(spark, tmp_path):
     write_shards(assign_shards(spark.range(500), 2, "id"), str(tmp_path / "shards"))
     files = sorted(tmp_path.glob("shards/shard=1/*.parquet"))
