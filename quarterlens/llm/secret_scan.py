@@ -32,6 +32,9 @@ BASE_PATTERNS = {
 TAGGED = "crf"
 KINDS = (*BASE_PATTERNS, TAGGED)
 
+# The groups of a fixed pattern. They differ in an assignment, whose match begins with its name.
+_WHOLE_MATCH, _SECRET = 0, 1
+
 _PASSAGE_CHARS = 200
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
@@ -42,7 +45,7 @@ Span = tuple[int, int, int]
 def train_tagger(docs: DataFrame, text_col: str = "text", examples: int = 2000) -> Tagger:
     """Fit the field on ``examples`` passages of 200 characters, sampled by hash from ``docs``.
 
-    Their labels are the matches of the fixed patterns and the secrets that `secret_examples`
+    Their labels are the secrets that the fixed patterns match and those that `secret_examples`
     plants. Without any text, the planted lines alone are learned.
     """
     text = text_of(text_col)
@@ -52,7 +55,7 @@ def train_tagger(docs: DataFrame, text_col: str = "text", examples: int = 2000)
     sample = bounded_sample(drawn, examples, F.col("draw")).collect()
     planted = planted_examples([row.passage for row in sample], examples, PLACEHOLDER)
     contents, spans = zip(*planted)
-    matched = _base_spans(pa.array(contents, pa.binary()))
+    matched = _base_spans(pa.array(contents, pa.binary()), _SECRET)
     labels = (merged([*own, *((s, e) for s, _, e in found)]) for own, found in zip(spans, matched))
     return Tagger.fit(zip(contents, labels))
 
@@ -61,8 +64,9 @@ def find_secrets(docs: DataFrame, tagger: Tagger, text_col: str = "text") -> Dat
     """Add ``secrets``: the ``kind``, ``start`` and exclusive ``end`` of each, in code points.
 
     They are ordered by start and then as in `KINDS`, and those of different kinds may overlap. A
-    tagged span inside a pattern's match is not listed again. Null and empty texts have no
-    secrets. Rows do not affect each other, and nothing is shuffled.
+    pattern's span is its whole match, so an assignment's includes its name, and a tagged span
+    inside it is not listed again. Null and empty texts have no secrets. Rows do not affect each
+    other, and nothing is shuffled.
     """
 
     def located(texts: pa.Array, spans: list[list[Span]]) -> pa.Array:
@@ -70,13 +74,14 @@ def find_secrets(docs: DataFrame, tagger: Tagger, text_col: str = "text") -> Dat
         return pa.array(rows, pa.list_(_SPAN))
 
     result_type = "array<struct<kind: string, start: long, end: long>>"
-    return docs.withColumn("secrets", _scan(docs, tagger, text_col, located, result_type))
+    secrets = _scan(docs, tagger, text_col, _WHOLE_MATCH, located, result_type)
+    return docs.withColumn("secrets", secrets)
 
 
 def redact_secrets(
     docs: DataFrame, tagger: Tagger, text_col: str = "text", length_col: str | None = None
 ) -> DataFrame:
-    """Put `PLACEHOLDER` in place of each stretch that `find_secrets` covers.
+    """Put `PLACEHOLDER` in place of each secret of `find_secrets`; an assignment keeps its name.
 
     ``length_col`` is set to the new length of a changed text. Rows without secrets, those with
     null texts included, stay exactly as they are.
@@ -91,7 +96,7 @@ def redact_secrets(
         rows = (redact(texts[at].as_py(), s) if s else None for at, s in enumerate(spans))
         return pa.array(rows, pa.binary())
 
-    changed = _scan(docs, tagger, text_col, redacted, "binary").cast("string")
+    changed = _scan(docs, tagger, text_col, _SECRET, redacted, "binary").cast("string")
     updates = {text_col: changed} | ({length_col: F.length(changed)} if length_col else {})
     return docs.withColumns({name: F.coalesce(new, column(name)) for name, new in updates.items()})
 
@@ -100,13 +105,14 @@ def _scan(
     docs: DataFrame,
     tagger: Tagger,
     text_col: str,
+    group: int,
     report: Callable[[pa.Array, list[list[Span]]], pa.Array],
     result_type: str,
 ) -> Column:
     shared = per_worker(docs.sparkSession, Tagger._make, tagger)
 
     def scan(texts: pa.Array) -> pa.Array:
-        spans = _base_spans(texts)
+        spans = _base_spans(texts, group)
         for found, tagged in zip(spans, shared().spans(Texts.of(texts))):
             reach, candidates = 0, [(start, KINDS.index(TAGGED), end) for start, end in tagged]
             listed, found[:] = sorted(found + candidates), []
@@ -119,14 +125,14 @@ def _scan(
     return per_chunk(scan, bytes_of(text_col), result_type)
 
 
-def _base_spans(texts: pa.Array) -> list[list[Span]]:
+def _base_spans(texts: pa.Array, group: int) -> list[list[Span]]:
     spans = [[] for _ in range(len(texts))]
     for kind, (pattern, least) in enumerate(BASE_PATTERNS.values()):
         # Arrow tells quickly which texts match at all; only those are searched for the places.
         matching = pc.indices_nonzero(pc.match_substring_regex(texts, pattern))
         for row in matching.to_pylist():
-            matches = re.finditer(pattern, texts[row].as_py())
-            spans[row] += [(m.start(1), kind, m.end(1)) for m in matches if len(m[1]) >= least]
+            matches = (m for m in re.finditer(pattern, texts[row].as_py()) if len(m[1]) >= least)
+            spans[row] += [(m.start(group), kind, m.end(group)) for m in matches]
     return spans
 
 

@@ -35,7 +35,7 @@ def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", "[0-9a-f]+", 0, 16),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -96,6 +96,14 @@ def test_odd_rows_and_the_edges_of_the_patterns(spark, tagger):
     corpus.assert_passed_through(rows, "secrets")
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    docs = frame(spark, [(1, f'😀 Token = "{HEX}" password={"x" * 11}')])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    [row] = queries.secret_spans(spark, str(tmp_path)).collect()
+    assert (row.n_assign, row.n_access, row.n_hex) == (1, 0, 1)
+    assert row.base_sha256 == hashlib.sha256(b"assign:2:31,hex:11:31").hexdigest()
+
+
 def test_redaction_changes_only_texts_with_secrets(spark, tagger):
     docs = frame(spark, [(1, f'é token = "{HEX}" and {UNMATCHED[0]}'), (2, None), (3, "plain")])
     once = redact_secrets(docs.withColumn("n", F.lit(-1)), tagger, length_col="n")
