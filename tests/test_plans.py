@@ -3,10 +3,12 @@
 import contextlib
 import io
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from quarterlens import session
 from quarterlens.catalog import QUERIES
 from quarterlens.operators import joins, ledger, ordering
 from quarterlens.operators.joins import lookup_join, skew_join
@@ -63,6 +65,13 @@ def test_no_task_gets_a_hot_group_whole(spark, skewed, monkeypatch):
     assert max(task.hot_rows for task in tasks) <= 6_000
 
 
+def test_a_wider_shuffle_may_have_more_hot_groups(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "HOT_GROUP_ROWS", 3)
+    rows = spark.range(100).select((F.col("id") % 20).alias("key"))
+    assert len(ordering.hot_group_hashes(rows, ["key"])) == 8
+    assert len(ordering.hot_group_hashes(rows, ["key"], tasks=25)) == 20
+
+
 def test_only_what_proves_small_is_broadcast(spark, skewed, monkeypatch):
     lookup = skewed.select("key").distinct()
     with settings(spark, NO_BROADCASTS):
@@ -103,6 +112,23 @@ def test_ordinary_filings_are_shuffled_once_and_copies_are_dropped_without_sorti
         assert "Sort" not in plan_of(rows)
 
 
+@pytest.mark.parametrize("filings", [1_000, 4_000])
+def test_a_larger_ledger_is_rolled_up_by_more_tasks_not_larger_ones(spark, monkeypatch, filings):
+    monkeypatch.setattr(session, "TASK_ROWS", 400)
+    is_parent = F.col("id") < filings
+    lines = spark.range(2 * filings).select(
+        F.col("id").alias("line_id"),
+        (F.col("id") % 10).cast("string").alias("source_file"),
+        (F.col("id") % filings).cast("string").alias("reg_ans"),
+        F.when(is_parent, "41").otherwise("411").alias("cd_conta_contabil"),
+        F.when(is_parent, "3,00").otherwise("1,00").alias("vl_saldo_final"),
+    )
+    rows = ledger.rollup_mismatches(lines).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(int(row.reg_ans) for row in rows) == list(range(filings))
+    assert {(row.account, row.children, row.difference) for row in rows} == {("41", 1, 2)}
+    assert 2 * max(Counter(row.task for row in rows).values()) <= 600
+
+
 def test_a_lookup_filters_every_table_at_the_scan(spark, samples):
     plan = plan_of(Dashboard.open(spark, samples).detail("00.000.000/0001-91"))
     assert len(re.findall(r"PushedFilters: .*EqualTo\(cnpj,00000000000191\)", plan)) == 3
