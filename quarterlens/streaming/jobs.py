@@ -5,7 +5,7 @@ Upserts write one row per key of the batch, and their `KeyedTable` combines it w
 ones. The two jobs that must know what came before read only the key ranges that a batch touches.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -18,7 +18,7 @@ from quarterlens.operators.merging import EXPENSE_KEY
 from quarterlens.operators.ordering import top_within
 from quarterlens.reporting import log_report, materialize_and_count, named
 from quarterlens.schemas import DOUBLE, INT, LONG, MONEY, MONEY_SUM, TEXT, schema
-from quarterlens.session import materialize
+from quarterlens.session import materialize, tasks_for
 from quarterlens.sources import archives, unpack
 from quarterlens.sources.skipping import near
 from quarterlens.sources.versioned import GrowingTable, KeyedTable
@@ -84,16 +84,27 @@ def land_lines_once(lines: DataFrame, output: str) -> Flow:
 
     The table itself is the memory of what has landed, which also makes a repeated batch harmless.
     A batch is compared only with the landed ids in the ranges that it touches.
+
+    Dropping copies sorts whole rows, so they are first cut into id ranges of bounded size. A larger
+    batch thus makes more tasks and not larger ones.
     """
     spark, path = lines.sparkSession, f"{output}/landed_lines"
     landed = GrowingTable(spark, path, schemas.LEDGER_LINES, sort_by=["line_id"])
 
+    def in_ranges(rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(tasks_for(spark, rows.count()), "line_id")
+
+    def not_landed(batch: DataFrame) -> DataFrame:
+        known = landed.read().where(near(batch, "line_id"))
+        # Landed ids travel with the batch; a join would deal both to the session's partitions.
+        marks = known.select("line_id", F.lit(True).alias("has_landed"))
+        marked = in_ranges(batch.unionByName(marks, allowMissingColumns=True))
+        has_landed = F.count("has_landed").over(Window.partitionBy("line_id")) > 0
+        return marked.withColumn("has_landed", has_landed).where("NOT has_landed")
+
     def absorb(batch: DataFrame, tag: str) -> None:
-        new = ledger.without_copies(batch)
-        if landed.live_paths():
-            known = landed.read().where(near(batch, "line_id"))
-            new = new.join(known.select("line_id"), "line_id", "left_anti")
-        landed.append(new, tag)
+        new = not_landed(batch) if landed.live_paths() else in_ranges(batch)
+        landed.append(ledger.without_copies(new), tag)
 
     return Flow(lines, absorb, landed, output)
 

@@ -5,8 +5,9 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from quarterlens import cli
+from quarterlens import cli, session
 from quarterlens.crosscheck import sql_for
 from quarterlens.plans.loading.queries import quarantine_expense_rows
 from quarterlens.sources.tables import read_tables
@@ -98,6 +99,21 @@ def test_each_archive_is_taken_in_once(spark, tmp_path):
     )
 
 
+def test_lines_land_and_merge_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 200)
+    for part, end in enumerate([1_000, 2_000, 4_000]):
+        ids = [*range(end), *range(0, end, 3)]
+        lines = [{"line_id": n, "descricao": f"line {n}"} for n in ids]
+        write_table(tmp_path, "ledger_lines", lines, part=str(part))
+        stream = arriving(spark, str(tmp_path), "ledger_lines")
+        landed = jobs.land_lines_once(stream, f"{tmp_path}/output").catch_up()
+        rows = landed.select("line_id", "descricao").collect()
+        assert sorted(rows) == [(n, f"line {n}") for n in range(end)]
+        files = landed.groupBy(F.input_file_name()).count().collect()
+        assert max(file["count"] for file in files) <= 300
+    assert len(Versions(spark, f"{tmp_path}/output/landed_lines").live()) == 1
+
+
 def test_a_run_without_new_files_writes_nothing(spark, awkward, tmp_path):
     command = ["stream", "ledger-totals", "--input", awkward, "--output", str(tmp_path)]
     for _ in range(2):
