Scan each input of ingest_latest_quarters once

Symptom: ingest_latest_quarters read 115,624 rows for 19,203 input rows, and the excess grew with the square of the number of archives.
Evidence: On 0.03 GB, each of 8 waves scanned all 11,203 archives and broadcast its urls twice, and the 6,000 listing pages were scanned 4 times.
Fix: Read once and reuse: pages are parsed in one pass, new archives are copied to small scratch files of which a wave reads only its own, and periods are joined once after the waves. Progress is saved as often as before.
Effect: at 1 GB of input CPU 736 -> 634 s, shuffle 0.28 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 10.40 -> 0.39 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 3999 -> 1718 s, shuffle 1.71 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 369.78 -> 2.35 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 113 -> 113 MB; with hot keys, at 1 GB of input CPU 691 -> 610 s, shuffle 0.28 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 10.40 -> 0.39 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -1,8 +1,9 @@
 """The intake job, and the readers that land archives and registry files as tables."""
 
+import itertools
 import math
 from collections import Counter
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from quarterlens.operators.panels import union_all
 from quarterlens.plans.ledger.jobs import publish_consolidated
 from quarterlens.reporting import Outcome, log_report, materialize_and_count, publish_report
 from quarterlens.schemas import INT, LONG, MONEY_SUM, TEXT, schema
-from quarterlens.session import concurrently, materialize, small_frame
+from quarterlens.session import concurrently, materialize, once, scratch_folder, small_frame
 from quarterlens.sources import archives as archive_files
 from quarterlens.sources import listings, registry_files, unpack
 from quarterlens.sources.csv_files import REGISTRY_CSV
@@ -29,6 +30,13 @@ PERIODS_PER_RUN = 3
 ARCHIVES_PER_CORE = 64
 PORTAL_TABLES = ("listing_pages", "archives", "registry_files")
 
+# Archives neither shrink nor repeat, and each of these steps would copy them in memory.
+_PLAIN_PARQUET = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+}
+
 # What is kept of an archive once it is taken in: its sums per filer, and its skipped members.
 TAKEN_IN = schema(
     url=TEXT,
@@ -64,11 +72,12 @@ def ingest(
     written if too few periods are listed or no expense is found.
     """
     pages, archives, files = read_tables(spark, source, *PORTAL_TABLES)
+    parsed = once(lambda: materialize(listings.parsed_portal_pages(pages)))
     taken_in = Table(spark, f"{memory or output}/taken_in", TAKEN_IN)
     parts, ids = concurrently(
         spark,
-        lambda: _take_in_newest(pages, archives, taken_in, periods),
-        lambda: current_id_map(pages, files),
+        lambda: _take_in_newest(parsed(), archives, taken_in, periods),
+        lambda: current_id_map(parsed(), files),
     )
     if "stopped" in parts.report:
         return Outcome(small_frame(spark, [], INGESTED), log_report("ingest", parts.report))
@@ -210,30 +219,27 @@ def _take_in_newest(
     figures = {"expense_rows": F.zeroifnull(F.sum("records")), **archive_files.problem_counts()}
     parts, counts = [], Counter(dict.fromkeys(figures, 0))
 
-    def take(sums: DataFrame) -> bool:
-        part, found = materialize_and_count(sums, **figures)
-        parts.append(part)
-        counts.update(found)
-        return found["expense_rows"] > 0
-
     if taken_in.live_paths():
         reusable = known.where(~F.col("problem").eqNullSafe(unpack.UNREADABLE_ARCHIVE))
-        take(skew_join(reusable, wanted, "url"))
+        reused, found = materialize_and_count(skew_join(reusable, wanted, "url"), **figures)
+        parts.append(reused)
+        counts.update(found)
         wanted = wanted.join(reusable.select("url").distinct(), "url", "left_anti")
     report = {"periods": newest, "reused_expense_rows": counts["expense_rows"]}
 
-    new = Lookup.of(wanted, archives=F.count("*"))
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    waves = max(1, math.ceil(new.figures["archives"] / (cores * ARCHIVES_PER_CORE)))
-    for number in range(waves):
-        wave = replace(new, rows=new.rows.where(F.pmod(F.xxhash64("url"), F.lit(waves)) == number))
-        sums = (
-            archive_files.expense_entries(wave.join_to(archives, "url", "left_semi"))
+    new, unpacked = Lookup.of(wanted, archives=F.count("*")), []
+    for wave in _waves(new.join_to(archives, "url", "left_semi"), new.figures["archives"]):
+        sums, found = materialize_and_count(
+            archive_files.expense_entries(wave)
             .groupBy("url", "member", "problem", "filer_id", "filed_name")
-            .agg(F.count("amount").alias("records"), money_sum("amount").alias("amount"))
+            .agg(F.count("amount").alias("records"), money_sum("amount").alias("amount")),
+            **figures,
         )
-        if take(wave.join_to(sums, "url")):
-            taken_in.append(parts[-1])
+        unpacked.append(sums)
+        counts.update(found)
+        if found["expense_rows"]:
+            taken_in.append(sums)
+    parts.append(new.join_to(union_all(unpacked), "url"))
 
     if not counts["expense_rows"]:
         report["stopped"] = "no expense row was found"
@@ -241,5 +247,31 @@ def _take_in_newest(
     return Outcome(rows, report | counts, _with_problem(rows).select("url", "member", "problem"))
 
 
+def _waves(archives: DataFrame, listed: int) -> Iterable[DataFrame]:
+    """The ``archives`` at hand out of so many ``listed``, in one or more waves.
+
+    Picking each wave by a filter would read all archives once per wave. Instead they are copied to
+    small scratch files in one scan, and a wave reads only its own files.
+    """
+    spark = archives.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(listed / (cores * ARCHIVES_PER_CORE))
+    if waves <= 1:
+        return [archives]
+
+    folder, packed = scratch_folder(spark, "waves"), archives.select("url", "content")
+    writer = packed.write.options(**_PLAIN_PARQUET, maxRecordsPerFile=math.ceil(ARCHIVES_PER_CORE))
+    writer.parquet(folder)
+    read = spark.read.schema(packed.schema).parquet
+    copied = read(folder)
+    if not copied.groupBy("url").count().where("count > 1").isEmpty():
+        # A restart skips every url that was saved, so rows with one url must share a wave.
+        wave = F.pmod(F.xxhash64("url"), F.lit(waves))
+        return (copied.where(wave == number) for number in range(waves))
+    files = sorted(copied.inputFiles())
+    files_per_core = max(1, round(len(files) / (waves * cores)))
+    return (read(*own) for own in itertools.batched(files, cores * files_per_core))
+
+
 def _with_problem(entries: DataFrame) -> DataFrame:
     return entries.where(F.isnotnull("problem"))

@@ -17,6 +17,7 @@ ACCOUNTS_ROOT = "/contabil/"
 REGISTRY_ROOT = "/cadastro/"
 
 _YEAR_FOLDER = r"([0-9]{4})/\z"
+_YEAR_PAGE = ACCOUNTS_ROOT + _YEAR_FOLDER
 
 # Comments, scripts and other tags are matched too, and capture nothing: that way an anchor that
 # is merely quoted inside one of them is stepped over.
@@ -32,14 +33,22 @@ _HREF_ATTRIBUTE = rf"(?i)(href(?![^\s/=]){_VALUE})|[^\s/=]++{_VALUE}"
 _HREF_VALUE = r"""(?is)\Ahref\s*=?\s*(?:"(.*)"|'(.*)'|(.*))\z"""
 
 
+def parsed_portal_pages(pages: DataFrame) -> DataFrame:
+    """The root, year and registry pages, with ``hrefs`` in place of ``html``.
+
+    `listed_archives` and `registry_links` take pages in this form too, so they can share one read.
+    """
+    url = F.col("url")
+    is_used = url.endswith(ACCOUNTS_ROOT) | url.rlike(_YEAR_PAGE) | url.endswith(REGISTRY_ROOT)
+    return _parsed(pages.where(is_used))
+
+
 def extract_links(pages: DataFrame) -> DataFrame:
     """Every link of every page in document order, marking year folders and the first CSV file."""
-    anchors = F.regexp_extract_all("html", F.lit(_MARKUP), 2)
-    hrefs = _decode_entities(F.array_compact(F.transform(anchors, _href)))
     first_csv = F.array_position(F.transform("hrefs", lambda href: href.endswith(".csv")), True)
     place = F.col("index") + 1
     return (
-        pages.select("url", hrefs.alias("hrefs"))
+        _parsed(pages)
         .withColumn("first_csv", first_csv)
         .select("url", "first_csv", F.posexplode_outer("hrefs").alias("index", "href"))
         .where(F.col("href").isNotNull())
@@ -56,11 +65,10 @@ def extract_links(pages: DataFrame) -> DataFrame:
 def listed_archives(pages: DataFrame) -> DataFrame:
     """``url``, ``ano`` and ``trimestre`` of the archives reached from a root by a year folder."""
     url, target = F.col("url"), F.concat("url", "href").alias("url")
-    year_page = ACCOUNTS_ROOT + _YEAR_FOLDER
     roots = pages.where(url.endswith(ACCOUNTS_ROOT))
     reached = extract_links(roots).where("is_year_folder").select(target)
-    links = extract_links(pages.where(url.rlike(year_page))).join(reached, "url", "left_semi")
-    period = periods.archive_period("href", F.regexp_extract(url, year_page, 1))
+    links = extract_links(pages.where(url.rlike(_YEAR_PAGE))).join(reached, "url", "left_semi")
+    period = periods.archive_period("href", F.regexp_extract(url, _YEAR_PAGE, 1))
     return (
         links.select(target, period.alias("period"))
         .groupBy("url")
@@ -89,6 +97,15 @@ def registry_links(pages: DataFrame) -> DataFrame:
     return linked.select(F.col("url").alias("page"), F.concat("url", "href").alias("url"))
 
 
+def _parsed(pages: DataFrame) -> DataFrame:
+    """Each page's ``url`` and ``hrefs``; `parsed_portal_pages` have them already."""
+    if pages.columns == ["url", "hrefs"]:
+        return pages
+    anchors = F.regexp_extract_all("html", F.lit(_MARKUP), 2)
+    hrefs = _decode_entities(F.array_compact(F.transform(anchors, _href)))
+    return pages.select("url", hrefs.alias("hrefs"))
+
+
 def _href(attributes: Column) -> Column:
     found = F.array_remove(F.regexp_extract_all(attributes, F.lit(_HREF_ATTRIBUTE), 1), "")
     return F.regexp_replace(F.get(found, 0), _HREF_VALUE, "$1$2$3")

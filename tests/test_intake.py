@@ -118,6 +118,48 @@ def test_a_stop_while_unpacking_keeps_the_finished_waves(spark, samples, tmp_pat
     assert_same_rows(dicts(resumed.rows), dicts(whole.rows))
 
 
+def test_ingest_reads_each_input_row_once_however_many_waves(spark, samples, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "ARCHIVES_PER_CORE", 16 / spark.sparkContext.defaultParallelism)
+    tables = read_tables(spark, samples, *jobs.PORTAL_TABLES)
+    reads = [spark.sparkContext.accumulator(0) for _ in tables]
+
+    def counted(table, rows_read):
+        def count(batches):
+            for batch in batches:
+                rows_read.add(len(batch))
+                yield batch
+
+        return table.mapInArrow(count, table.schema)
+
+    monkeypatch.setattr(jobs, "read_tables", lambda *_: map(counted, tables, reads))
+    outcome = jobs.ingest(spark, samples, str(tmp_path))
+    assert_same_rows(dicts(outcome.rows), IntakeModel(samples).ingest_latest_quarters())
+    assert len(list((tmp_path / "taken_in").iterdir())) > 1
+    assert [rows_read.value for rows_read in reads] == [table.count() for table in tables]
+
+
+@pytest.mark.parametrize("copies", [0, 1, 2])
+def test_waves_change_nothing_for_absent_odd_or_repeated_archives(
+    spark, tmp_path, monkeypatch, copies
+):
+    tables = portal_tables()
+    source = write_tables(tmp_path, tables | {"archives": tables["archives"] * copies})
+    whole = jobs.ingest(spark, source, f"{tmp_path}/whole")
+    monkeypatch.setattr(jobs, "ARCHIVES_PER_CORE", 4 / spark.sparkContext.defaultParallelism)
+    in_waves = jobs.ingest(spark, source, f"{tmp_path}/waves")
+    assert_same_rows(dicts(in_waves.rows), dicts(whole.rows))
+    assert in_waves.report | {"written_to": None} == whole.report | {"written_to": None}
+
+
+@pytest.mark.parametrize("links_of", [listings.listed_archives, listings.registry_links])
+def test_parsed_pages_give_the_same_links_also_if_null_or_repeated(spark, links_of):
+    rows = portal_tables()["listing_pages"] * 2
+    rows += [{"html": '<a href="a.csv">'}, {"url": f"{SITE}/cadastro/"}]
+    pages = small_frame(spark, rows, schemas.LISTING_PAGES)
+    parsed = listings.parsed_portal_pages(pages)
+    assert_same_rows(dicts(links_of(parsed)), dicts(links_of(pages)))
+
+
 def test_ingest_writes_the_consolidated_file_and_reports(spark, site, tmp_path):
     outcome = jobs.ingest(spark, site, str(tmp_path))
 
