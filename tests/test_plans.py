@@ -4,6 +4,7 @@ import contextlib
 import io
 import re
 from collections import Counter
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from quarterlens.operators import joins, ledger, ordering
 from quarterlens.operators.joins import lookup_join, skew_join
 from quarterlens.plans.serving.dashboard import Dashboard
 from quarterlens.sources.tables import read_table
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql, settings, tuples
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = {
@@ -31,6 +32,12 @@ def plan_of(rows) -> str:
     return text.getvalue()
 
 
+def shuffled_columns(rows) -> list[list[str]]:
+    """The column names that each shuffle of the plan carries."""
+    inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan_of(rows))
+    return [re.findall(r"(\w+)#\d+", columns) for columns in inputs]
+
+
 @pytest.fixture
 def skewed(spark):
     """Rows of which a third have one key."""
@@ -112,6 +119,41 @@ def test_ordinary_filings_are_shuffled_once_and_copies_are_dropped_without_sorti
         assert "Sort" not in plan_of(rows)
 
 
+def test_restating_shuffles_lines_once_and_then_only_totals(spark, samples):
+    rows = ledger.restated_totals(read_table(spark, samples, "ledger_lines"))
+    assert ["account" in columns for columns in shuffled_columns(rows)] == [True, False]
+
+
+def test_a_larger_ledger_is_restated_by_more_tasks(spark, samples, monkeypatch):
+    def tasks(lines) -> int:
+        plan = plan_of(ledger.restated_totals(lines))
+        return int(re.search(r"hashpartitioning\(hash#\w+, (\d+)\)", plan)[1])
+
+    monkeypatch.setattr(session, "TASK_ROWS", 1_000)
+    lines = read_table(spark, samples, "ledger_lines")
+    assert tasks(lines.union(lines)) == pytest.approx(2 * tasks(lines), abs=1)
+
+
+def test_a_hot_account_is_not_gathered_for_restating(spark, skewed, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 40_000)
+    lines = skewed.select(
+        F.col("id").alias("line_id"),
+        F.col("key").cast("string").alias("reg_ans"),
+        F.lit(2025).alias("ano"),
+        F.lit(1).alias("trimestre"),
+        F.lit("41").alias("cd_conta_contabil"),
+        F.col("id").cast("string").alias("vl_saldo_final"),
+        F.lit("2025-05-01").cast("timestamp_ntz").alias("received_at"),
+    )
+    standing = mock.Mock(wraps=ledger._standing)
+    monkeypatch.setattr(ledger, "_standing", standing)
+    hot = ledger.restated_totals(lines).where("superseded > 0")
+    assert tuples(hot) == [("0", 2025, 1, 89_997, 1, 29_999)]
+    tasks = [call.args[0].groupBy(F.spark_partition_id()).count() for call in standing.mock_calls]
+    sizes = [size for counted in tasks for _, size in counted.collect()]
+    assert sum(sizes) == 90_000 and max(sizes) < 30_000
+
+
 @pytest.mark.parametrize("filings", [1_000, 4_000])
 def test_a_larger_ledger_is_rolled_up_by_more_tasks_not_larger_ones(spark, monkeypatch, filings):
     monkeypatch.setattr(session, "TASK_ROWS", 400)
