@@ -119,6 +119,11 @@ def test_ordinary_filings_are_shuffled_once_and_copies_are_dropped_without_sorti
         assert "Sort" not in plan_of(rows)
 
 
+def test_parsed_balances_shuffle_one_amount_a_line(spark, samples):
+    rows = ledger.parsed_balances(read_table(spark, samples, "ledger_lines"))
+    assert shuffled_columns(rows) == [["readable", "line_id", "amount_grouped"]]
+
+
 def test_restating_shuffles_lines_once_and_then_only_totals(spark, samples):
     rows = ledger.restated_totals(read_table(spark, samples, "ledger_lines"))
     assert ["account" in columns for columns in shuffled_columns(rows)] == [True, False]
